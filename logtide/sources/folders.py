@@ -1,0 +1,66 @@
+"""Folders on whichever file system the cluster uses, and intermediate results that outlive an executor."""
+
+from __future__ import annotations
+
+import tempfile
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+
+from logtide.session import is_local
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that every executor can reach, named by ``spark.checkpoint.dir``.
+
+    Only a local session may leave the setting out; it then gets a temporary folder.
+    """
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if folder is None:
+        if not is_local(spark):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+        folder = tempfile.mkdtemp(prefix="logtide-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return folder.rstrip("/")
+
+
+def new_folder(spark: SparkSession, purpose: str) -> str:
+    """The path of an unused folder inside the shared one."""
+    return f"{shared_folder(spark)}/logtide/{purpose}-{uuid4().hex}"
+
+
+def next_version(spark: SparkSession, folder: str) -> str:
+    """The path of the next numbered subfolder, for saving something without overwriting its predecessor."""
+    latest = max((int(name) for name in list_names(spark, folder) if name.isdigit()), default=0)
+    return f"{folder}/{latest + 1:06d}"
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into the shared folder, cutting their lineage."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names inside a folder; none if it is missing."""
+    file_system, location = _locate(spark, folder)
+    if not file_system.exists(location):
+        return []
+    return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
+
+
+def create_folder(spark: SparkSession, folder: str) -> None:
+    file_system, location = _locate(spark, folder)
+    file_system.mkdirs(location)
+
+
+def _locate(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
