@@ -1,0 +1,148 @@
+"""Building blocks that keep ordered and joined work spread out when one key holds much of the data.
+
+Stored metrics have at most one row per subject and window, so a window function over one subject's *windows*
+is bounded by the calendar. Anything ordered over raw events, clients or requests has no such bound and goes
+through the helpers here.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+# Keys are broadcast as 8-byte hashes, so this bounds the broadcast to some tens of megabytes.
+BROADCAST_KEY_LIMIT = 1_000_000
+
+
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """Union by column name; a column that a frame lacks is null there."""
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` cached within the block. A lost executor's share is recomputed from the lineage."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Use every core for costly per-row work on a scan with few splits. A large scan is left as it is."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+
+
+def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Add costly columns such that later filters use their values.
+
+    Spark pushes a filter below a projection by copying the projected expression into every place where the
+    filter mentions it, which would run a parser many times per row. It does not push below a generator.
+    """
+    values = F.struct(*(value.alias(name) for name, value in columns.items()))
+    return rows.select("*", F.inline(F.array(values)))
+
+
+def top_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], limit: int) -> DataFrame:
+    """The first ``limit`` rows of each group, with their ``rank``.
+
+    For limits up to 1,000 Spark cuts each task's rows before the shuffle, so a large group never meets whole.
+    """
+    rank = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+    return rows.withColumn("rank", rank).filter(F.col("rank") <= limit)
+
+
+def running_totals(
+    rows: DataFrame,
+    group: Sequence[str],
+    slice_by: Column,
+    order: Sequence[Column | str],
+    amounts: Mapping[str, Column],
+) -> DataFrame:
+    """Add, for each of ``amounts``, its sum over the group's rows up to and including this one.
+
+    Rows are ordered by ``slice_by`` and then by ``order``. Each slice is summed on its own, and only one
+    subtotal per slice is brought together per group. Groups and slices must not be null.
+    """
+    keys = [*group, "_slice"]
+    sliced = rows.withColumn("_slice", slice_by)
+    so_far = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    earlier = Window.partitionBy(*group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (
+        sliced.groupBy(*keys)
+        .agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
+        .select(*keys, *(F.sum(name).over(earlier).alias(f"_carried_{name}") for name in amounts))
+    )
+    return (
+        sliced.withColumns({name: F.sum(amount).over(so_far) for name, amount in amounts.items()})
+        .join(carried, keys)
+        .select(
+            *rows.columns,
+            *((F.zeroifnull(name) + F.zeroifnull(f"_carried_{name}")).alias(name) for name in amounts),
+        )
+    )
+
+
+def number_rows(
+    rows: DataFrame, group: Sequence[str], slice_by: Column, order: Sequence[Column | str], name: str
+) -> DataFrame:
+    """Number each group's rows from 1, by ``slice_by`` and then ``order``, without sorting it in one task."""
+    numbered = running_totals(rows, group, slice_by, order, {name: F.lit(1)})
+    return numbered.withColumn(name, F.col(name).cast("int"))
+
+
+def consecutive_pairs(rows: DataFrame, group: Sequence[str], slice_by: Column, order: Sequence[str]) -> DataFrame:
+    """Each two neighbouring rows of a group, as structs ``earlier`` and ``later`` of the ``order`` columns.
+
+    ``slice_by`` must rise with the order. Neighbours are found inside each slice first; then only the first
+    and last row of every slice are brought together to link the slices.
+    """
+    inside = Window.partitionBy(*group, "_slice").orderBy(*order)
+    linked = rows.withColumn("_slice", slice_by).select(
+        *group,
+        F.lag(F.struct(*order)).over(inside).alias("earlier"),
+        F.struct(*order).alias("later"),
+        F.lead(F.lit(False), default=True).over(inside).alias("_closes"),
+    )
+    opens = F.col("earlier").isNull()
+    across = linked.filter(opens | F.col("_closes")).select(
+        *group,
+        opens.alias("_opens"),
+        F.lag("later").over(Window.partitionBy(*group).orderBy("later", "_closes")).alias("earlier"),
+        "later",
+    )
+    columns = [*group, "earlier", "later"]
+    return linked.select(columns).union(across.filter("_opens").select(columns)).filter(~opens)
+
+
+def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join ``rows`` with a ``summary`` made per ``keys``, such that a hot key is split over many tasks.
+
+    Adaptive execution splits a skewed join only if both inputs come straight from a shuffle. A summary is
+    already partitioned by the keys and would be joined in place; passing it through a generator prevents that.
+    """
+    return rows.join(summary.select(F.inline(F.array(F.struct(*summary.columns)))), list(keys), how)
+
+
+def narrow_to(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Drop rows whose keys are not ``wanted`` ahead of a shuffle, if few enough keys are wanted to broadcast.
+
+    This only saves work. Other rows may remain, all of them when many keys are wanted, so the caller must
+    still match exactly. ``wanted`` is read twice and should be materialized.
+    """
+    if wanted.count() > BROADCAST_KEY_LIMIT:
+        return rows
+    hashes = wanted.select(F.xxhash64(*keys).alias("_wanted"))
+    return rows.join(F.broadcast(hashes), F.xxhash64(*keys) == F.col("_wanted"), "left_semi")
+
+
+def latest_per_key(writes: DataFrame, key: Sequence[str], version: str) -> DataFrame:
+    """The row with the greatest ``version`` of each key. Rows with equal key and version must be copies."""
+    values = [F.max_by(name, version).alias(name) for name in writes.columns if name not in (*key, version)]
+    return writes.groupBy(*key).agg(F.max(version).alias(version), *values).select(writes.columns)
