@@ -7,9 +7,11 @@ from __future__ import annotations
 
 import json
 import logging
+from collections.abc import Iterable
 from dataclasses import asdict
 from datetime import date, datetime, timezone
 
+from pyspark.ml.classification import NaiveBayesModel
 from pyspark.ml.util import MLWritable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +23,7 @@ from logtide.operators.relational import union_all
 from logtide.plans.reads import current_tables
 from logtide.sources.archive import read_events, read_table
 from logtide.sources.folders import materialize, new_folder, next_version
+from logtide.sources.store import MetricTables
 from logtide.sources.tables import ParquetTable, TableLayout
 
 log = logging.getLogger(__name__)
@@ -88,13 +91,20 @@ def answer_questions(
     ``today`` anchors words such as "last week". By default it is the newest day with stored metrics.
     """
     histories = (read_table(spark, data_dir, name) for name in ("path_writes", "ip_writes", "status_writes"))
-    stored_days = union_all(histories).agg(utc_day(F.min("window_start")), utc_day(F.max("window_start")))
-    first_day, last_day = stored_days.first()
-    today = today or last_day or datetime.now(timezone.utc).date()
-    requests = questions.to_requests(_routed_questions(spark, data_dir, output), min(first_day or today, today), today)
+    requests = questions.to_requests(_routed_questions(spark, data_dir, output), *_calendar(histories, today))
     return questions.answer_questions(requests, current_tables(spark, data_dir))
 
 
+def ask(question: str, model_folder: str, tables: MetricTables, today: date | None = None) -> str:
+    """Answer one question from the metric tables, with the router that ``classify_question_metric`` saved."""
+    spark = tables.by_status.sparkSession
+    routes = read_report(spark, model_folder)["routes"]
+    model = NaiveBayesModel.load(f"{model_folder}/model") if routes else None
+    asked = spark.range(1, numPartitions=1).select(F.col("id").alias("question_id"), F.lit(question).alias("question"))
+    requests = questions.to_requests(routing.route(asked, model, routes), *_calendar([tables.by_status], today))
+    return questions.answer_questions(requests, tables).first().answer
+
+
 def mine_path_templates(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Learn route templates from the raw paths, store each path's template, and total the traffic per route."""
     table = ParquetTable(spark, output or new_folder(spark, "templates"), PATH_TEMPLATES)
@@ -121,6 +131,13 @@ def _routed_questions(spark: SparkSession, data_dir: str, output: str | None) ->
     return routed
 
 
+def _calendar(series: Iterable[DataFrame], today: date | None) -> tuple[date, date]:
+    """The first day with metrics, and ``today``, by default the last one."""
+    first, last = union_all(series).agg(utc_day(F.min("window_start")), utc_day(F.max("window_start"))).first()
+    today = today or last or datetime.now(timezone.utc).date()
+    return min(first or today, today), today
+
+
 def _run_folder(spark: SparkSession, output: str | None, purpose: str) -> str:
     return next_version(spark, output or new_folder(spark, purpose))
 

@@ -13,7 +13,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logtide.functions.events import present, total
+from logtide.functions.events import total
 from logtide.functions.times import parse_instant
 from logtide.operators.messages import decode_messages
 from logtide.operators.metrics import rank_clients
@@ -42,7 +42,8 @@ def stream_metric_store(
     """The whole streaming job: decode the messages and keep all five metric tables current."""
     folder = output or new_folder(spark, "stream")
     store = open_store(spark, folder)
-    replay(_message_batches(spark, data_dir), folder, partial(metrics.start_metric_store, store=store, settings=settings))
+    start = partial(metrics.start_metric_store, store=store, quarantine=folder, settings=settings)
+    replay(_message_batches(spark, data_dir), folder, start)
     return store_contents(store.read())
 
 
@@ -91,7 +92,7 @@ def resume_metric_stream(
 
     def run_next_delivery(group_type: type[StreamGroup]) -> None:
         with group_type(spark, f"{folder}/checkpoints", catch_up=True) as group:
-            metrics.start_metric_store(group, next(inbox), store, settings)
+            metrics.start_metric_store(group, next(inbox), store, folder, settings)
 
     def totals(stage: str) -> DataFrame:
         return store_totals(store.read()).select(F.lit(stage).alias("stage"), "*")
@@ -112,7 +113,7 @@ def stream_late_data(
 
     def start(group: StreamGroup, events: DataFrame) -> None:
         metrics.start_path_metrics(group, events, store, settings)
-        metrics.start_quarantine(group, events, f"{folder}/set_aside_events", "path")
+        metrics.start_quarantine(group, events, folder, "path")
 
     counters = replay(weekly_deliveries(read_events(spark, data_dir)).values(), folder, start)
     log.info("%d events set aside, %d late updates dropped", counters["set_aside"], counters["late_updates_dropped"])

@@ -20,6 +20,7 @@ from logtide.sources.store import MetricStore
 from logtide.sources.tables import Table
 from logtide.streaming.group import StreamGroup
 
+SET_ASIDE = "set_aside_events"
 CLOSED_WINDOW_SCHEMA = "status_class string, window_start timestamp, count bigint, day date"
 
 
@@ -27,19 +28,19 @@ def start_metric_store(
     group: StreamGroup,
     messages: DataFrame,
     store: MetricStore,
+    quarantine: str,
     settings: MetricSettings = DEFAULTS,
-    quarantine: str | None = None,
 ) -> None:
     """Start the path, client and status branches on a stream of messages.
 
-    Under a lateness limit, events with a missing or far-future time are set aside in ``quarantine``.
+    Under a lateness limit, events with a missing or far-future time are kept in a table below ``quarantine``.
     """
     events = decode_messages(messages)
     start_path_metrics(group, events, store, settings)
     start_ip_metrics(group, events, store, settings)
     start_status_metrics(group, events, store, settings)
     if settings.lateness_minutes is not None:
-        start_quarantine(group, events, quarantine or f"{group.checkpoints}/set_aside_events")
+        start_quarantine(group, events, quarantine)
 
 
 def start_path_metrics(
@@ -90,9 +91,9 @@ def start_closed_windows(
 
 
 def start_quarantine(group: StreamGroup, events: DataFrame, folder: str, *needed: str) -> None:
-    """Keep the events that ``within_lateness`` sets aside, by their day of arrival."""
+    """Keep the events that ``within_lateness`` sets aside in a table below ``folder``, by day of arrival."""
     set_aside = events.filter(~_usable(needed)).observe("quarantine", F.count("*").alias("set_aside"))
-    group.append_by_day("quarantine", set_aside.withColumn("day", utc_day("received_at")), folder)
+    group.append_by_day("quarantine", set_aside.withColumn("day", utc_day("received_at")), f"{folder}/{SET_ASIDE}")
 
 
 def within_lateness(events: DataFrame, settings: MetricSettings, *needed: str) -> DataFrame:
