@@ -17,12 +17,13 @@ def section(path: Column | str) -> Column:
 
 def directory(path: Column | str) -> Column:
     """The path through the last slash before its query string."""
-    return F.regexp_extract(path, r"^[^?]*/", 0)
+    location = without_query(path)
+    return F.left(location, F.length(location) - F.length(F.substring_index(location, "/", -1)))
 
 
 def directory_depth(folder: Column | str) -> Column:
     """0 for ``/``, 1 for ``/a/`` and so on."""
-    return F.regexp_count(folder, F.lit("/")) - 1
+    return F.length(folder) - F.length(F.replace(folder, F.lit("/"))) - 1
 
 
 def enclosing_directories(folder: Column | str) -> Column:

@@ -1,23 +1,24 @@
 """Iterative graph algorithms on a table of edges from ``source`` to ``target``.
 
-Every pass is materialized in the shared folder, so plans stay short and a lost executor costs one pass at most.
+Every pass is written to the shared folder, so plans stay short and a lost executor costs one pass at most.
 """
 
 from __future__ import annotations
 
 import math
-from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logtide.operators.relational import cached, union_all
+from logtide.operators.relational import cached, join_summary, union_all
 from logtide.sources.folders import materialize
 
 # The edges that leave one node are split into shards of about this many.
 EDGES_PER_SHARD = 1_000_000
-STEPS_PER_PASS = 10
-LEVELS_PER_PLAN = 32
+
+_STEPS_PER_PASS = 12
+_PASSES_PER_UNION = 32
+_GREATEST_DEPTH = 2**31 - 1
 
 
 def page_rank(
@@ -29,7 +30,7 @@ def page_rank(
     that no edge leaves. If one step changes every x by between a and b, every scaled score is within
     (b - a) / (1 - b) of its limit, which is the rule for stopping.
     """
-    ends = union_all([edges.select(F.col("source").alias("node"), "weight"), edges.select(F.col("target").alias("node"))])
+    ends = union_all([edges.select(F.col("source").alias("node"), "weight"), edges.select("target").toDF("node")])
     nodes = materialize(
         ends.groupBy("node")
         .agg(F.sum("weight").alias("leaving"), (F.floor(F.count("weight") / edges_per_shard) + 1).alias("shards"))
@@ -42,11 +43,9 @@ def page_rank(
     tasks = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     scores = nodes.select("id", "shards", F.lit(1 / (1 - damping)).alias("score"))
     error = math.inf
-    with cached(_walk_table(edges, nodes).repartition(tasks, *keys)) as walk:
+    with cached(materialize(_walk_table(edges, nodes)).repartition(tasks, *keys)) as walk:
         while error > tolerance:
-            for _ in range(STEPS_PER_PASS):
-                scores = _step(walk, scores, keys, damping)
-            scores = materialize(scores)
+            scores = materialize(_take_steps(walk, scores, keys, damping))
             least, most, score_sum = scores.agg(F.min("change"), F.max("change"), F.sum("score")).first()
             error = (most - least) / (1 - most) if most < 1 else math.inf
     return nodes.join(scores, "id").select("node", (F.col("score") / score_sum).alias("score"))
@@ -55,9 +54,7 @@ def page_rank(
 def _walk_table(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """The edges between node ids with their probability. A loop of probability 0 keeps each node in the walk."""
     sources = nodes.select(F.col("node").alias("source"), "id", "leaving", "shards")
-    targets = nodes.select(
-        F.col("node").alias("target"), F.col("id").alias("target_id"), F.col("shards").alias("target_shards")
-    )
+    targets = nodes.select("node", "id", "shards").toDF("target", "target_id", "target_shards")
     moves = (
         edges.join(sources, "source")
         .join(targets, "target")
@@ -72,38 +69,60 @@ def _walk_table(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     return moves.union(nodes.select("id", F.lit(0), "id", "shards", F.lit(0.0)))
 
 
-def _step(walk: DataFrame, scores: DataFrame, keys: list[str], damping: float) -> DataFrame:
-    """Move the scores along the edges. Only scores are shuffled; the cached edges stay where they are."""
-    if "shard" in keys:
-        scores = scores.withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
+def _take_steps(walk: DataFrame, scores: DataFrame, keys: list[str], damping: float) -> DataFrame:
+    """Move the scores along the edges several times. Only scores are shuffled; the cached edges stay put."""
     score = 1 + damping * F.sum(F.col("score") * F.col("probability"))
     previous = F.max(F.when(F.col("probability") == 0, F.col("score")))
-    return (
-        walk.join(scores.hint("shuffle_hash"), keys)
-        .groupBy(F.col("target_id").alias("id"))
-        .agg(F.max("target_shards").alias("shards"), (score - previous).alias("change"), score.alias("score"))
-    )
+    arrived = [F.max("target_shards").alias("shards"), (score - previous).alias("change"), score.alias("score")]
+    every_shard, target = F.explode(F.sequence(F.lit(0), F.col("shards") - 1)), F.col("target_id").alias("id")
+    for _ in range(_STEPS_PER_PASS):
+        leaving = scores.withColumn("shard", every_shard) if "shard" in keys else scores
+        scores = walk.join(leaving.hint("shuffle_hash"), keys).groupBy(target).agg(*arrived)
+    return scores
 
 
 def shortest_depths(edges: DataFrame, roots: DataFrame) -> DataFrame:
     """Each ``node`` reachable from ``roots``, with its least ``depth`` and the smallest ``parent`` that gives it.
 
-    Edges into reached nodes are dropped level by level, so the long thin end of a search scans little.
+    The search works on routes, which have a length and begin at a node or, with a null source, at the roots.
+    Each pass settles the nodes nearest to the roots, as a breadth-first search does. It also bypasses every node
+    that only one other leads to, so a crawler's walk through thousands of pages takes logarithmically many passes.
     """
-    frontier = materialize(roots.select("node", F.lit(0).alias("depth")))
-    levels = [frontier.withColumn("parent", F.lit(None).cast(edges.schema["source"].dataType))]
-    for depth in count(1):
-        edges = materialize(edges.join(frontier.select(F.col("node").alias("target")), "target", "left_anti"))
-        frontier = materialize(
-            edges.join(frontier.select(F.col("node").alias("source")), "source", "left_semi")
-            .groupBy(F.col("target").alias("node"))
-            .agg(F.min("source").alias("parent"))
+    from_roots = F.col("source").isNull()
+    first_routes = [
+        edges.select("source", "target", F.lit(1).cast("long").alias("length"), F.col("source").alias("parent")),
+        roots.select(F.col("node").alias("target"), F.lit(0).alias("length")),
+    ]
+    routes = materialize(union_all(first_routes))
+    reached = [routes.limit(0)]
+    while (nearest := routes.filter(from_roots).agg(F.min("length")).first()[0]) is not None:
+        certain = materialize(
+            routes.groupBy("target")
+            .agg(F.min(F.struct("source", "length", "parent")).alias("best"), F.max("source").alias("last_source"))
+            .select("target", "best.*", "last_source")
+            .filter(F.col("source").eqNullSafe(F.col("last_source")) | (from_roots & (F.col("length") == nearest)))
+            .drop("last_source")
         )
-        if frontier.isEmpty():
-            return union_all(levels)
-        levels.append(frontier.withColumn("depth", F.lit(depth)))
-        if len(levels) == LEVELS_PER_PLAN:
-            levels = [materialize(union_all(levels).hint("rebalance"))]
+        settled, bypassed = certain.filter(from_roots), certain.filter(~from_roots)
+        # Bypasses come first, as they can make a route begin at a node that has just been settled.
+        routes = materialize(_prepend(settled, _prepend(bypassed, routes.join(settled, "target", "left_anti"))))
+        reached.append(settled)
+        if len(reached) == _PASSES_PER_UNION:
+            reached = [materialize(union_all(reached).hint("rebalance"))]
+    return union_all(reached).select("target", F.col("length").cast("int"), "parent").toDF("node", "depth", "parent")
+
+
+def _prepend(certain: DataFrame, routes: DataFrame) -> DataFrame:
+    """Extend backwards each route that begins at a node whose own best route is ``certain``."""
+    lead_ins = certain.select("target", "source", "length").toDF("source", "origin", "lead_in")
+    extended = routes.join(lead_ins, "source", "left").select(
+        F.when(F.col("lead_in").isNull(), F.col("source")).otherwise(F.col("origin")).alias("source"),
+        "target",
+        (F.col("length") + F.zeroifnull("lead_in")).alias("length"),
+        "parent",
+    )
+    # Routes around a cycle that nothing leads into would double in length forever.
+    return extended.filter(~F.col("source").eqNullSafe(F.col("target")) & (F.col("length") <= _GREATEST_DEPTH))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -111,28 +130,29 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Each pass merges every node into the neighbour that comes first in a new pseudo-random order. That removes a
     constant share of the nodes, so even a long chain takes a logarithmic number of passes. See Bögeholz, Brand
-    and Todor, "In-database connected component analysis" (2020).
+    and Todor, "In-database connected component analysis" (2020). ``edges`` should be materialized.
     """
     merges = []
-    edges = materialize(edges.select("source", "target"))
     while not merges or not edges.isEmpty():
-        first = F.least(*(F.struct(F.xxhash64(F.lit(len(merges)), end), F.col(end).alias("node")) for end in edges.columns))
-        merge = materialize(
-            edges.select(F.explode(F.array("source", "target")).alias("node"), first.alias("first"))
-            .groupBy("node")
-            .agg(F.min("first")["node"].alias("component"))
-        )
+        merge = _first_neighbours(edges, seed=len(merges))
         merges.append(merge)
+        merged_sources = join_summary(edges, merge.toDF("source", "a"), ["source"])
         edges = materialize(
-            edges.join(merge.toDF("source", "a"), "source")
-            .join(merge.toDF("target", "b"), "target")
+            join_summary(merged_sources, merge.toDF("target", "b"), ["target"])
             .filter(F.col("a") != F.col("b"))
             .select(F.least("a", "b").alias("source"), F.greatest("a", "b").alias("target"))
             .distinct()
         )
     components = merges.pop()
     for merge in reversed(merges):
-        components = merge.join(components.toDF("component", "merged"), "component", "left").select(
+        components = join_summary(merge, components.toDF("component", "merged"), ["component"], "left").select(
             "node", F.coalesce("merged", "component").alias("component")
         )
     return components
+
+
+def _first_neighbours(edges: DataFrame, seed: int) -> DataFrame:
+    ends = ["source", "target"]
+    first = F.least(*(F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("node")) for end in ends))
+    candidates = edges.select(F.explode(F.array(*ends)).alias("node"), first.alias("first"))
+    return candidates.groupBy("node").agg(F.min("first")["node"].alias("component"))

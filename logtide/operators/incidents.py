@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -11,7 +12,7 @@ from logtide.functions.addresses import is_ipv4, octets
 from logtide.functions.events import first_with_most, is_client_error, is_error, is_server_error, present, total
 from logtide.functions.times import MICROS_PER_DAY, MINUTES_PER_DAY, plus_minutes, utc_day, window_start
 from logtide.operators.metrics import metrics_by_ip, metrics_by_status, per_window, with_windows
-from logtide.operators.relational import narrow_to, running_totals, top_per_group
+from logtide.operators.relational import compute_once, narrow_to, running_totals, top_per_group
 from logtide.operators.spikes import ANOMALY_KEY, SPIKE_METRICS, by_rule, find_anomalies
 from logtide.settings import DEFAULTS, WINDOW_MINUTES, MetricSettings
 from logtide.sources.folders import materialize
@@ -109,18 +110,21 @@ def floor_sweep(
 ) -> DataFrame:
     """How many alerts each rule would have raised under every window length and floor.
 
-    Events are counted once, per minute, and the longer windows are summed from those counts.
+    Events are counted once, per minute, and the longer windows are summed from those counts. That happens
+    inside blocks of time that hold whole windows of every length, and only in blocks that reach the lowest floor.
     """
     setting = ["metric", "window_minutes", "threshold"]
     lengths = F.explode(F.lit(list(window_minutes)))
     thresholds = F.explode(F.lit(list(floors)).cast("array<bigint>"))
     alerts = (
         per_window(by_rule(events), ["metric", "subject"], F.count("*").alias("value"), minutes=1)
+        .withColumn("block", window_start("window_start", math.lcm(*window_minutes)))
+        .withColumn("block_value", F.sum("value").over(Window.partitionBy("metric", "subject", "block")))
+        .filter(F.col("block_value") >= min(floors))
         .withColumn("window_minutes", lengths)
         .withColumn("window_start", window_start("window_start", F.col("window_minutes")))
-        .groupBy("metric", "subject", "window_minutes", "window_start")
+        .groupBy("metric", "subject", "block", "window_minutes", "window_start")
         .agg(F.sum("value").alias("value"))
-        .filter(F.col("value") >= min(floors))
         .withColumn("threshold", thresholds)
         .filter(F.col("value") >= F.col("threshold"))
         .groupBy(setting)
@@ -186,11 +190,12 @@ def subnet_spikes(events: DataFrame, settings: MetricSettings = DEFAULTS) -> Dat
     """The /24 networks that reach the request floor, ``distributed`` if none of their addresses does alone."""
     numbers = F.col("octets")
     subnet = F.concat(F.concat_ws(".", numbers[0], numbers[1], numbers[2]), F.lit(".0/24"))
-    addresses = with_windows(events.filter(is_ipv4(F.col("client_ip"))), settings.window_minutes)
+    client = F.col("client_ip")
     return (
-        addresses.withColumn("octets", octets(F.col("client_ip")))
+        compute_once(metrics_by_ip(events, settings.window_minutes), octets=F.when(is_ipv4(client), octets(client)))
+        .filter(present("octets"))
         .groupBy(subnet.alias("subnet"), numbers[3].alias("address"), "window_start")
-        .agg(F.count("*").alias("load"))
+        .agg(F.sum("request_count").alias("load"))
         .groupBy("subnet", "window_start")
         .agg(
             F.sum("load").alias("requests"),

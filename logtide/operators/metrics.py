@@ -45,8 +45,9 @@ def metrics_by_ip(events: DataFrame, minutes: int = WINDOW_MINUTES) -> DataFrame
 
 def metrics_by_status(events: DataFrame, minutes: int = WINDOW_MINUTES) -> DataFrame:
     """Responses per status class and window."""
-    classified = events.withColumn("status_class", status_class())
-    return per_window(classified, ["status_class"], F.count("*").alias("count"), minutes=minutes)
+    rounded = events.withColumn("status", F.col("status") - F.col("status") % 100)
+    counts = per_window(rounded, ["status"], F.count("*").alias("count"), minutes=minutes)
+    return counts.select(status_class().alias("status_class"), "window_start", "count")
 
 
 def rank_clients(by_ip: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from logtide.functions.events import is_not_found, is_success, present
 from logtide.operators.graphs import connected_components, page_rank, shortest_depths
 from logtide.operators.relational import join_summary
-from logtide.operators.visits import page_views, steps
+from logtide.operators.visits import links, page_views
 from logtide.sources.folders import materialize
 
 HOME_PAGE = "/"
@@ -42,12 +42,12 @@ def probe_campaigns(events: DataFrame) -> DataFrame:
         .agg(F.min("client_ip").alias("first_client"), F.bool_or(~present("client_ip")).alias("worked"))
         .filter(~F.col("worked"))
     )
-    links = materialize(join_summary(answers, nonexistent, ["path"]).groupBy("client_ip", "first_client").count())
-    components = connected_components(links.toDF("source", "target", "count")).withColumnRenamed("node", "client_ip")
-    clients = materialize(links.groupBy("client_ip").agg(F.sum("count").alias("probed_paths")).join(components, "client_ip"))
+    shared = materialize(join_summary(answers, nonexistent, ["path"]).groupBy("client_ip", "first_client").count())
+    components = connected_components(shared.toDF("source", "target", "count")).withColumnRenamed("node", "client_ip")
+    clients = materialize(shared.groupBy("client_ip").agg(F.sum("count").alias("probed_paths")).join(components, "client_ip"))
     campaigns = clients.groupBy("component").agg(F.min("client_ip").alias("campaign"), F.count("*").alias("campaign_clients"))
     return join_summary(clients, campaigns, ["component"]).select("client_ip", "campaign", "campaign_clients", "probed_paths")
 
 
 def _navigation_edges(events: DataFrame) -> DataFrame:
-    return materialize(steps(events).groupBy("from_path", "to_path").count().toDF("source", "target", "weight"))
+    return materialize(links(events).drop("clients").toDF("source", "target", "weight"))

@@ -11,8 +11,8 @@ from logtide.operators.relational import compute_once
 
 REJECT_REASONS = ("format", "timestamp", "host")
 
-# Every Latin-1 character that counts as white space.
-_BLANKS = r"\x09-\x0d\x1c-\x20\x85\xa0"
+# Every Latin-1 character that counts as white space. Java matches a list several times faster than ranges.
+_BLANKS = r"\t\n\x0b\f\r\x1c\x1d\x1e\x1f \x85\xa0"
 _MARGIN = f"[{_BLANKS}]*+"
 _GAP = f"[{_BLANKS}]++"
 _WORD = f"[^{_BLANKS}]++"
@@ -34,7 +34,7 @@ _LINE = _GAP.join(
 
 # Its time: 12/Mar/2025:10:22:07 -0400
 _TIME = (
-    r"(?<day>\d\d?)/(?<month>[A-Za-z]{3})/(?!0000)(?<year>\d{4}):(?<hour>\d\d?):(?<minute>\d\d?):(?<second>\d\d?)"
+    r"(?<day>\d\d?)/(?<month>\w{3})/(?!0000)(?<year>\d{4}):(?<hour>\d\d?):(?<minute>\d\d?):(?<second>\d\d?)"
     rf"{_GAP}(?:Z|(?<zoneHours>[+-]\d\d):?(?<zoneMinutes>\d\d))"
 )
 

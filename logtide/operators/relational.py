@@ -14,9 +14,15 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from logtide.sources.folders import materialize
+
 # Keys are broadcast as 8-byte hashes, so this bounds the broadcast to some tens of megabytes.
 BROADCAST_KEY_LIMIT = 1_000_000
 
+# A key is busy if it has at least this many rows and is among this many most frequent keys.
+BUSY_KEY_ROWS = 5_000
+BUSY_KEYS = 100_000
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Union by column name; a column that a frame lacks is null there."""
@@ -97,28 +103,40 @@ def number_rows(
     return numbered.withColumn(name, F.col(name).cast("int"))
 
 
-def consecutive_pairs(rows: DataFrame, group: Sequence[str], slice_by: Column, order: Sequence[str]) -> DataFrame:
+def consecutive_pairs(
+    rows: DataFrame, group: Sequence[str], order: Sequence[str], slice_by: Column | None = None
+) -> DataFrame:
     """Each two neighbouring rows of a group, as structs ``earlier`` and ``later`` of the ``order`` columns.
 
-    ``slice_by`` must rise with the order. Neighbours are found inside each slice first; then only the first
-    and last row of every slice are brought together to link the slices.
+    Groups that may be large need a ``slice_by`` that rises with the order. Neighbours are then found inside each
+    slice, and only the first and last row of every slice are brought together to link the slices.
     """
-    inside = Window.partitionBy(*group, "_slice").orderBy(*order)
-    linked = rows.withColumn("_slice", slice_by).select(
+    slices = [] if slice_by is None else [slice_by]
+    inside = Window.partitionBy(*group, *slices).orderBy(*order)
+    linked = rows.select(
         *group,
         F.lag(F.struct(*order)).over(inside).alias("earlier"),
         F.struct(*order).alias("later"),
         F.lead(F.lit(False), default=True).over(inside).alias("_closes"),
     )
     opens = F.col("earlier").isNull()
-    across = linked.filter(opens | F.col("_closes")).select(
-        *group,
-        opens.alias("_opens"),
-        F.lag("later").over(Window.partitionBy(*group).orderBy("later", "_closes")).alias("earlier"),
-        "later",
-    )
-    columns = [*group, "earlier", "later"]
-    return linked.select(columns).union(across.filter("_opens").select(columns)).filter(~opens)
+    pairs = linked.filter(~opens).drop("_closes")
+    if slice_by is None:
+        return pairs
+    ends = linked.filter(opens | F.col("_closes")).withColumn("_opens", opens)
+    across = ends.withColumn("earlier", F.lag("later").over(Window.partitionBy(*group).orderBy("later", "_closes")))
+    return pairs.union(across.filter(F.col("_opens") & F.col("earlier").isNotNull()).select(pairs.columns))
+
+
+def split_busy(rows: DataFrame, key: str, least_rows: int = BUSY_KEY_ROWS) -> tuple[DataFrame, DataFrame]:
+    """The rows of ordinary keys, whose groups each fit a task, and those of busy keys, which need slicing.
+
+    At most ``BUSY_KEYS`` hashes are broadcast, and any key beyond them has at most that fraction of the rows.
+    """
+    counts = rows.groupBy(F.xxhash64(key).alias("_busy")).count().filter(F.col("count") >= least_rows)
+    busy = F.broadcast(materialize(counts.orderBy(F.desc("count")).limit(BUSY_KEYS).select("_busy")))
+    is_busy = F.xxhash64(key) == F.col("_busy")
+    return rows.join(busy, is_busy, "left_anti"), rows.join(busy, is_busy, "left_semi")
 
 
 def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

@@ -72,6 +72,7 @@ def _widened_templates(shapes: DataFrame, least_variants: int) -> DataFrame:
             "template",
             "hits",
             "place",
+            "segment",
             F.col("whole").bitwiseXOR(_placed_hash(F.col("segment"), F.col("place"))).alias("rest"),
             F.regexp_extract("segment", rf"(?<=.){_EXTENSION}\z", 0).alias("extension"),
         )
@@ -79,12 +80,19 @@ def _widened_templates(shapes: DataFrame, least_variants: int) -> DataFrame:
     family = ["rest", "place", "extension"]
     families = (
         candidates.groupBy(family)
-        .agg(F.count("*").alias("variants"), F.sum("hits").alias("family_hits"))
-        .filter(F.col("variants") >= least_variants)
+        .agg(
+            F.count("*").alias("variants"),
+            F.sum("hits").alias("family_hits"),
+            F.bool_or(F.col("segment").startswith(VARIABLE)).alias("has_identifiers"),
+        )
+        .filter(F.col("variants") > 1)
     )
+    one_of_many = (F.col("variants") >= least_variants) & (F.col("hits") < OWN_ROUTE_SHARE * F.col("family_hits"))
+    # A hexadecimal identifier may happen to have no digit, and then only its neighbours give it away.
+    stray_identifier = F.col("has_identifiers") & F.col("segment").rlike(rf"^\p{{XDigit}}+{_EXTENSION}\z")
     chosen = (
         join_summary(candidates, families, family)
-        .filter(F.col("hits") < OWN_ROUTE_SHARE * F.col("family_hits"))
+        .filter(one_of_many | stray_identifier)
         .groupBy("template")
         .agg(F.max(F.struct("variants", "place", "extension")).alias("best"))
     )

@@ -95,7 +95,7 @@ def daily_summary(events: DataFrame, settings: MetricSettings = DEFAULTS) -> Dat
 def gaps(events: DataFrame, least_windows: int = 3, minutes: int = WINDOW_MINUTES) -> DataFrame:
     """The runs of at least ``least_windows`` empty windows between two with traffic: outages or lost logs."""
     windows = per_window(events, [], F.count("*").alias("requests"), minutes=minutes)
-    neighbours = consecutive_pairs(windows, [], utc_day("window_start"), ["window_start", "requests"])
+    neighbours = consecutive_pairs(windows, [], ["window_start", "requests"], slice_by=utc_day("window_start"))
     start, end = plus_minutes("earlier.window_start", minutes), F.col("later.window_start")
     length = (F.unix_micros(end) - F.unix_micros(start)) / (minutes * MICROS_PER_MINUTE)
     return neighbours.select(

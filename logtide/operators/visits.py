@@ -1,6 +1,7 @@
 """What clients do over time: visits, steps from path to path, and returning week after week.
 
-A proxy can send a large part of all requests, so nothing here sorts a client's events in one task.
+An ordinary client's events are put in order with one shuffle. A proxy can send a large part of all requests, so
+the events of busy clients take a longer way on which they never meet in one task.
 """
 
 from __future__ import annotations
@@ -11,22 +12,22 @@ from pyspark.sql import functions as F
 from logtide.functions.events import is_error, present, total
 from logtide.functions.times import plus_minutes, utc_week, window_start
 from logtide.operators.metrics import per_window, with_windows
-from logtide.operators.relational import consecutive_pairs, join_summary
+from logtide.operators.relational import BUSY_KEY_ROWS, consecutive_pairs, join_summary, split_busy, union_all
 from logtide.settings import SESSION_GAP_MINUTES
 
 
-def session_fragments(events: DataFrame, *measures: Column, gap: int = SESSION_GAP_MINUTES) -> DataFrame:
+def session_fragments(events: DataFrame, gap: int = SESSION_GAP_MINUTES) -> DataFrame:
     """Summarise each client's events per window as long as the gap, in which no pause can end a visit."""
-    return per_window(
-        events,
-        ["client_ip"],
+    return per_window(events, ["client_ip"], *_fragment_measures(), minutes=gap)
+
+
+def _fragment_measures() -> list[Column]:
+    return [
         F.min("event_time").alias("session_start"),
         F.max("event_time").alias("session_end"),
         F.count("*").alias("requests"),
         total("bytes").alias("total_bytes"),
-        *measures,
-        minutes=gap,
-    )
+    ]
 
 
 def number_sessions(fragments: DataFrame, gap: int = SESSION_GAP_MINUTES) -> DataFrame:
@@ -47,23 +48,19 @@ def session_measures() -> list[Column]:
     ]
 
 
-def sessions(events: DataFrame, gap: int = SESSION_GAP_MINUTES) -> DataFrame:
+def sessions(events: DataFrame, gap: int = SESSION_GAP_MINUTES, busy_rows: int = BUSY_KEY_ROWS) -> DataFrame:
     """Each client's visits, with their volume, errors, number of paths, and entry and exit path."""
+    timed = with_windows(events.filter(present("client_ip")), gap)
+    ordinary, busy = split_busy(timed, "client_ip", busy_rows)
+    instants = ordinary.withColumns({"session_start": F.col("event_time"), "session_end": F.col("event_time")})
     fragment = ["client_ip", "window_start"]
-    numbers = number_sessions(session_fragments(events, gap=gap), gap).select(*fragment, "session")
-    per_path = (
-        with_windows(events.filter(present("client_ip")), gap)
-        .groupBy(*fragment, "path")
-        .agg(
-            F.min("event_time").alias("session_start"),
-            F.max("event_time").alias("session_end"),
-            F.count("*").alias("requests"),
-            total("bytes").alias("total_bytes"),
-            F.count_if(is_error()).alias("errors"),
-        )
-        .join(numbers, fragment)
-        .groupBy("client_ip", "session", "path")
-        .agg(*session_measures(), F.sum("errors").alias("errors"))
+    numbers = number_sessions(session_fragments(busy, gap), gap).select(*fragment, "session")
+    return _describe_sessions(number_sessions(instants, gap)).union(_describe_sessions(busy.join(numbers, fragment)))
+
+
+def _describe_sessions(numbered_events: DataFrame) -> DataFrame:
+    per_path = numbered_events.groupBy("client_ip", "session", "path").agg(
+        *_fragment_measures(), F.count_if(is_error()).alias("errors")
     )
     return (
         per_path.groupBy("client_ip", "session")
@@ -78,30 +75,30 @@ def sessions(events: DataFrame, gap: int = SESSION_GAP_MINUTES) -> DataFrame:
     )
 
 
-def steps(events: DataFrame, gap: int = SESSION_GAP_MINUTES) -> DataFrame:
-    """One row for each time that a client went from one path straight to another within a visit.
-
-    Requests of the same instant are taken in the order of their paths.
-    """
-    views = page_views(events).distinct()
-    pairs = consecutive_pairs(views, ["client_ip"], window_start("event_time", 1), ["event_time", "path"])
-    same_visit = F.col("later.event_time") <= plus_minutes("earlier.event_time", gap)
-    return pairs.filter(same_visit & (F.col("earlier.path") != F.col("later.path"))).select(
-        "client_ip", F.col("earlier.path").alias("from_path"), F.col("later.path").alias("to_path")
-    )
-
-
 def page_views(events: DataFrame) -> DataFrame:
     columns = ["client_ip", "event_time", "path"]
     return events.filter(present(*columns)).select(columns)
 
 
-def links(events: DataFrame) -> DataFrame:
-    """The navigation graph: how many ``transitions`` lead from one path to another, by how many ``clients``."""
-    return (
-        steps(events)
-        .groupBy("from_path", "to_path")
-        .agg(F.count("*").alias("transitions"), F.count_distinct("client_ip").alias("clients"))
+def links(events: DataFrame, gap: int = SESSION_GAP_MINUTES, busy_rows: int = BUSY_KEY_ROWS) -> DataFrame:
+    """The navigation graph: how many ``transitions`` lead from one path straight to another, by how many ``clients``.
+
+    A transition lies within one visit. Requests of the same instant are taken in the order of their paths.
+    """
+    order = ["event_time", "path"]
+    ordinary, busy = split_busy(page_views(events), "client_ip", busy_rows)
+    neighbours = [
+        consecutive_pairs(ordinary, ["client_ip"], order),
+        consecutive_pairs(busy.distinct(), ["client_ip"], order, slice_by=window_start("event_time", 1)),
+    ]
+    from_path, to_path = F.col("earlier.path"), F.col("later.path")
+    moved = (from_path != to_path) & (F.col("later.event_time") <= plus_minutes("earlier.event_time", gap))
+    per_client = union_all(
+        pairs.filter(moved).groupBy("client_ip", from_path.alias("from_path"), to_path.alias("to_path")).count()
+        for pairs in neighbours
+    )
+    return per_client.groupBy("from_path", "to_path").agg(
+        F.sum("count").alias("transitions"), F.count("*").alias("clients")
     )
 
 

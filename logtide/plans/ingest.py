@@ -70,7 +70,7 @@ def message_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def republish_events(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish the archived events again, to a folder or Kafka topic, to give a new consumer the history."""
-    events = read_events(spark, data_dir)
+    events = spread(read_events(spark, data_dir))
     publish_events(events, open_topic(output or new_folder(spark, "topic")))
     return messages.encode_events(events.filter(messages.is_publishable())).select(
         F.col("msg_key").cast("string").alias("message_key"),

@@ -1,4 +1,4 @@
-"""The streaming jobs run over archived tables, which are replayed in order of arrival.
+"""The streaming jobs run over archived tables, which are replayed in several micro-batches.
 
 Each returns what its job left in storage. Unless it says otherwise, the archive counts as a backlog, so nothing
 is dropped as late. ``output`` holds the replayed input, the checkpoints and the tables, and must be new.
@@ -23,7 +23,7 @@ from logtide.plans.metrics import store_contents, store_totals
 from logtide.settings import BACKLOG, DEFAULTS, MetricSettings
 from logtide.sources.archive import read_events, read_table
 from logtide.sources.folders import new_folder
-from logtide.sources.replay import deliver, even_deliveries, split_at, weekly_deliveries
+from logtide.sources.replay import deliver, even_deliveries, split_at, stream_table, weekly_deliveries
 from logtide.sources.store import MetricStore, open_store
 from logtide.sources.tables import ParquetTable, TableLayout, read_appended
 from logtide.streaming import alerts, ingest, metrics, recovery, sessions, summaries
@@ -32,7 +32,6 @@ from logtide.streaming.group import StreamGroup, replay
 
 log = logging.getLogger(__name__)
 
-MICRO_BATCHES = 3
 DRILL_STOP = "2025-03-12T14:22:30Z"
 
 
@@ -42,8 +41,8 @@ def stream_metric_store(
     """The whole streaming job: decode the messages and keep all five metric tables current."""
     folder = output or new_folder(spark, "stream")
     store = open_store(spark, folder)
-    start = partial(metrics.start_metric_store, store=store, quarantine=folder, settings=settings)
-    replay(_message_batches(spark, data_dir), folder, start)
+    with _catching_up(spark, folder) as group:
+        metrics.start_metric_store(group, _messages(spark, data_dir, folder), store, folder, settings)
     return store_contents(store.read())
 
 
@@ -134,7 +133,8 @@ def stream_closed_windows(
 def stream_event_archive(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Land every message once in the event archive or the dead-letter table, and total both by day."""
     folder = output or new_folder(spark, "stream")
-    replay(_message_batches(spark, data_dir), folder, partial(ingest.start_event_archive, folder=folder))
+    with _catching_up(spark, folder) as group:
+        ingest.start_event_archive(group, _messages(spark, data_dir, folder), folder)
     tables = {"archive": ingest.read_archive(spark, folder), "dead_letter": ingest.read_dead_letters(spark, folder)}
     stored = union_all(table.withColumn("destination", F.lit(name)) for name, table in tables.items())
     return stored.groupBy("destination", "day").agg(
@@ -146,70 +146,78 @@ def stream_spike_alerts(
     spark: SparkSession, data_dir: str, output: str | None = None, settings: MetricSettings = BACKLOG
 ) -> DataFrame:
     """One alert per spike, with the arrival time of the event that reached the floor."""
-    batches = _event_batches(spark, data_dir, "client_ip", "status")
-    return _run_into(batches, output, alerts.ALERTS, partial(alerts.start_spike_alerts, settings=settings))
+    folder = output or new_folder(spark, "stream")
+    events = read_events(spark, data_dir).select("event_time", "client_ip", "status", "received_at")
+    replay(even_deliveries(events), folder, partial(alerts.start_spike_alerts, folder=folder, settings=settings))
+    return _stored(spark, folder, alerts.ALERTS)
 
 
 def stream_sliding_error_rate(
     spark: SparkSession, data_dir: str, output: str | None = None, settings: MetricSettings = BACKLOG
 ) -> DataFrame:
     """The past hour's traffic and error rate, advancing every window."""
-    batches = _event_batches(spark, data_dir, "status")
-    return _run_into(batches, output, summaries.ERROR_RATES, partial(summaries.start_error_rates, settings=settings))
+    folder = output or new_folder(spark, "stream")
+    with _catching_up(spark, folder) as group:
+        summaries.start_error_rates(group, _events(spark, data_dir, folder, "status"), folder, settings)
+    return _stored(spark, folder, summaries.ERROR_RATES)
 
 
 def stream_approx_clients(
     spark: SparkSession, data_dir: str, output: str | None = None, settings: MetricSettings = BACKLOG
 ) -> DataFrame:
     """Each window's requests and its estimated distinct clients and paths."""
-    batches = _event_batches(spark, data_dir, "client_ip", "path")
-    return _run_into(batches, output, summaries.AUDIENCE, partial(summaries.start_audience, settings=settings))
+    folder = output or new_folder(spark, "stream")
+    with _catching_up(spark, folder) as group:
+        summaries.start_audience(group, _events(spark, data_dir, folder, "client_ip", "path"), folder, settings)
+    return _stored(spark, folder, summaries.AUDIENCE)
 
 
 def stream_client_registry(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """One running record per client: first and last seen, totals and latest path."""
-    batches = _event_batches(spark, data_dir, "client_ip", "path", "status", "bytes")
-    return _run_into(batches, output, summaries.CLIENT_REGISTRY, summaries.start_client_registry)
+    folder = output or new_folder(spark, "stream")
+    with _catching_up(spark, folder) as group:
+        events = _events(spark, data_dir, folder, "client_ip", "path", "status", "bytes")
+        summaries.start_client_registry(group, events, folder)
+    return _stored(spark, folder, summaries.CLIENT_REGISTRY)
 
 
 def stream_client_sessions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Client visits, extended and merged as out-of-order messages arrive."""
-
-    def start(group: StreamGroup, messages: DataFrame, folder: str) -> None:
-        sessions.start_sessions(group, decode_messages(messages), folder)
-
-    return _run_into(_message_batches(spark, data_dir), output, sessions.SESSIONS, start)
+    folder = output or new_folder(spark, "stream")
+    deliveries = map(spread, even_deliveries(read_table(spark, data_dir, "log_messages")))
+    replay(deliveries, folder, lambda group, messages: sessions.start_sessions(group, decode_messages(messages), folder))
+    return _stored(spark, folder, sessions.SESSIONS)
 
 
 def stream_failure_recovery(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Server errors, each with the client's next successful retry if there was one."""
-    batches = _event_batches(spark, data_dir, "client_ip", "path", "status")
-    return _run_into(batches, output, recovery.FAILURES, recovery.start_failure_recovery)
+    folder = output or new_folder(spark, "stream")
+    with _catching_up(spark, folder) as group:
+        recovery.start_failure_recovery(group, _events(spark, data_dir, folder, "client_ip", "path", "status"), folder)
+    return _stored(spark, folder, recovery.FAILURES)
+
+
+def _catching_up(spark: SparkSession, folder: str) -> StreamGroup:
+    return StreamGroup(spark, f"{folder}/checkpoints", catch_up=True)
 
 
-def _message_batches(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    return [spread(batch) for batch in even_deliveries(read_table(spark, data_dir, "log_messages"), MICRO_BATCHES)]
+def _messages(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
+    return stream_table(spark, data_dir, "log_messages", f"{folder}/inbox")
 
 
-def _event_batches(spark: SparkSession, data_dir: str, *columns: str) -> list[DataFrame]:
-    return even_deliveries(read_events(spark, data_dir).select("event_time", "received_at", *columns), MICRO_BATCHES)
+def _events(spark: SparkSession, data_dir: str, folder: str, *columns: str) -> DataFrame:
+    return stream_table(spark, data_dir, "access_events", f"{folder}/inbox", "event_time", "received_at", *columns)
 
 
 def _run_branch(
-    spark: SparkSession, data_dir: str, output: str | None, settings: MetricSettings, start_branch: Callable[..., None]
+    spark: SparkSession, data_dir: str, output: str | None, settings: MetricSettings, start: Callable[..., None]
 ) -> MetricStore:
     folder = output or new_folder(spark, "stream")
     store = open_store(spark, folder)
-
-    def start(group: StreamGroup, messages: DataFrame) -> None:
-        start_branch(group, decode_messages(messages), store, settings)
-
-    replay(_message_batches(spark, data_dir), folder, start)
+    with _catching_up(spark, folder) as group:
+        start(group, decode_messages(_messages(spark, data_dir, folder)), store, settings)
     return store
 
 
-def _run_into(batches: list[DataFrame], output: str | None, layout: TableLayout, start: Callable[..., None]) -> DataFrame:
-    spark = batches[0].sparkSession
-    folder = output or new_folder(spark, "stream")
-    replay(batches, folder, partial(start, folder=folder))
+def _stored(spark: SparkSession, folder: str, layout: TableLayout) -> DataFrame:
     return ParquetTable(spark, folder, layout).read().drop("day")

@@ -32,16 +32,24 @@ def is_local(spark: SparkSession) -> bool:
 
 
 @contextmanager
-def default_options(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
-    """Within the block, apply those of ``options`` that the session does not set itself."""
-    missing = {key: value for key, value in options.items() if spark.conf.get(key, None) is None}
-    for key, value in missing.items():
+def session_options(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
+    """Apply ``options`` within the block, and leave the session as it was."""
+    before = {key: spark.conf.get(key, None) for key in options}
+    for key, value in options.items():
         spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in missing:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def unless_set(spark: SparkSession, options: Mapping[str, str]) -> dict[str, str]:
+    """Those of ``options`` for which the session has no choice of its own."""
+    return {key: value for key, value in options.items() if spark.conf.get(key, None) is None}
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

@@ -20,9 +20,8 @@ def shared_folder(spark: SparkSession) -> str:
     if folder is None:
         if not is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="logtide-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="logtide-"))
+        folder = context.getCheckpointDir()
     return folder.rstrip("/")
 
 
@@ -38,9 +37,13 @@ def next_version(spark: SparkSession, folder: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, cutting their lineage."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    """Compute ``rows`` once into a table in the shared folder, cutting their lineage.
+
+    Unlike a checkpoint, a table has a true size, by which Spark decides whether a later join may broadcast it.
+    """
+    folder = new_folder(rows.sparkSession, "stage")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 def exists(spark: SparkSession, path: str) -> bool:

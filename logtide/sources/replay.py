@@ -1,18 +1,36 @@
-"""Feeding an archived table to a streaming job, one delivery at a time."""
+"""Feeding an archived table to a streaming job: file by file, or in deliveries that keep the order of arrival."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
 from logtide.functions.times import midnight, utc_week
+from logtide.sources.archive import read_table, table_path
 
+MICRO_BATCHES = 3
+MOST_FILES_PER_BATCH = 10_000
 
-def even_deliveries(rows: DataFrame, count: int, by: str = "received_at") -> list[DataFrame]:
+
+def stream_table(spark: SparkSession, data_dir: str, name: str, inbox: str, *columns: str) -> DataFrame:
+    """An archived table as a stream of at least ``MICRO_BATCHES`` micro-batches, in no particular order.
+
+    The table's own files are streamed. Only a table with too few of them is first split into ``inbox``.
+    """
+    rows, folder = read_table(spark, data_dir, name).select(*columns or "*"), table_path(data_dir, name)
+    files = len(rows.inputFiles())
+    if files < MICRO_BATCHES:
+        files, folder = MICRO_BATCHES * max(1, spark.sparkContext.defaultParallelism // 2), inbox
+        rows.repartitionByRange(files, "received_at").write.parquet(inbox)
+    reader = spark.readStream.option("maxFilesPerTrigger", min(files // MICRO_BATCHES, MOST_FILES_PER_BATCH))
+    return reader.schema(rows.schema).parquet(folder)
+
+
+def even_deliveries(rows: DataFrame, count: int = MICRO_BATCHES, by: str = "received_at") -> list[DataFrame]:
     """Split ``rows`` into ``count`` equally long stretches of a time or integer column, in its order."""
     is_time = isinstance(rows.schema[by].dataType, TimestampType)
     position = F.unix_micros(by) if is_time else F.col(by)

@@ -78,6 +78,10 @@ class ParquetTable:
         """The current rows. Filters on key columns and on ``day`` reach the files."""
         return self._resolve(*self._live_folders()).filter(~F.col("deleted")).drop("deleted")
 
+    def read_versions(self) -> DataFrame:
+        """All rows that are not compacted away yet, without the shuffle that picks each key's latest."""
+        return union_all(map(self._scan, self._live_folders())).filter(~F.col("deleted")).drop("deleted", "write")
+
     def upsert(self, rows: DataFrame, label: str = "", delete: DataFrame | None = None) -> None:
         """Insert or replace ``rows`` and drop the rows in ``delete``, at the cost of writing just those."""
         if self.has_write(label):

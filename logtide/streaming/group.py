@@ -9,7 +9,7 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from logtide.session import default_options, is_local
+from logtide.session import is_local, session_options, unless_set
 from logtide.sources.replay import deliver
 
 log = logging.getLogger(__name__)
@@ -22,6 +22,13 @@ STATE_OPTIONS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# To serve chains of stateful operators, Spark judges late events by the watermark of the micro-batch before.
+# These queries have one such operator, and without that delay a window closes exactly when the settings say.
+_CURRENT_WATERMARK = {"spark.sql.streaming.statefulOperator.allowMultiple": "false"}
+
+# An empty micro-batch changes no row of an updating query, and the next real one releases the same state.
+_NO_EMPTY_BATCHES = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+
 BatchWriter = Callable[[DataFrame, str], None]
 
 
@@ -60,7 +67,7 @@ class StreamGroup:
         if is_local(self.spark):
             # State partitions are never coalesced, and Spark's default of 200 is meant for a cluster.
             options["spark.sql.shuffle.partitions"] = str(self.spark.sparkContext.defaultParallelism)
-        with default_options(self.spark, options):
+        with session_options(self.spark, unless_set(self.spark, options) | _CURRENT_WATERMARK):
             self.queries[name] = writer.trigger(**trigger).start(checkpointLocation=f"{self.checkpoints}/{name}")
 
     def for_each_batch(self, name: str, rows: DataFrame, write: BatchWriter) -> None:
@@ -73,7 +80,8 @@ class StreamGroup:
             query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
             write(batch, f"{query_id}-{batch_id}")
 
-        self.start(name, rows.writeStream.outputMode("update").foreachBatch(write_labelled))
+        with session_options(self.spark, _NO_EMPTY_BATCHES):
+            self.start(name, rows.writeStream.outputMode("update").foreachBatch(write_labelled))
 
     def append_by_day(self, name: str, rows: DataFrame, folder: str) -> None:
         """Start a query that appends each row exactly once to a Parquet table partitioned by ``day``."""

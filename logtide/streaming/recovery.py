@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from logtide.functions.events import is_server_error, is_success, present
 from logtide.functions.times import plus_minutes, utc_day, window_start
-from logtide.operators.relational import cached, union_all
+from logtide.operators.relational import cached, narrow_to, union_all
 from logtide.sources.tables import ParquetTable, TableLayout, on_days_of
 from logtide.streaming.group import StreamGroup
 
@@ -61,7 +61,7 @@ def match_retries(events: DataFrame, label: str, folder: str, minutes: int = RET
         .agg(F.sum("failures").alias("failures"), F.min("recovered_at").alias("before"), F.bool_or("new").alias("new"))
     )
     with cached(known):
-        matched = with_next_success(known, successes.read().filter(nearby), minutes)
+        matched = with_next_success(known, successes.read_versions().filter(nearby), minutes)
         updated = matched.withColumn("recovered_at", F.least("recovered_at", "before"))
         failures.upsert(updated.filter(F.col("new") | ~F.col("recovered_at").eqNullSafe(F.col("before"))), label)
 
@@ -80,11 +80,12 @@ def with_next_success(failures: DataFrame, successes: DataFrame, minutes: int =
         F.col("event_time").alias("moment"),
         F.col("event_time").alias("succeeded_at"),
         F.explode(F.array(own_slot, plus_minutes(own_slot, -minutes))).alias("slot"),
-    ).join(waiting.select(slot), slot, "left_semi")
+    )
+    relevant = narrow_to(offered, waiting, slot).distinct()
     later = Window.partitionBy(slot).orderBy(-F.unix_micros("moment")).rangeBetween(Window.unboundedPreceding, -1)
     in_time = F.col("next_success") <= plus_minutes("failed_at", minutes)
     return (
-        union_all([waiting, offered])
+        union_all([waiting, relevant])
         .withColumn("next_success", F.min("succeeded_at").over(later))
         .filter(present("failed_at"))
         .select(*failures.columns, F.when(in_time, F.col("next_success")).alias("recovered_at"))
