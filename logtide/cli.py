@@ -149,7 +149,8 @@ def build_parser() -> ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def command(action: Callable[[SparkSession, Namespace], None], *option_groups: Callable) -> ArgumentParser:
-        options = commands.add_parser(action.__name__.replace("_", "-"), help=action.__doc__, description=action.__doc__)
+        name = action.__name__.replace("_", "-")
+        options = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
         options.set_defaults(action=action)
         for add_options in option_groups:
             add_options(options)
@@ -161,7 +162,9 @@ def build_parser() -> ArgumentParser:
     command(stream_metrics, _topic_options, _store_options, _metric_options, _lateness_options, _stream_options)
     command(stream_archive, _topic_options, _output_option, _stream_options)
 
-    options = command(stream_alerts, _logs_option, _topic_options, _store_options, _metric_options, _lateness_options, _stream_options)
+    options = command(
+        stream_alerts, _logs_option, _topic_options, _store_options, _metric_options, _lateness_options, _stream_options
+    )
     options.add_argument("--files-per-batch", type=int, help="most log files to read in one micro-batch")
     options.set_defaults(window_minutes=1, lateness_minutes=None)
 

@@ -60,7 +60,8 @@ def mentioned_period(text: Column, today: date) -> Column:
     prose = F.regexp_replace(text, _PATH, " ")
     moments = F.transform(F.regexp_extract_all(F.upper(prose), F.lit(_MOMENT), 0), _with_seconds)
     last = F.try_element_at(moments, F.lit(-1))
-    written = F.when(F.size(moments) > 0, _period(F.get(moments, 0), F.regexp_replace(last, r"^[\d-]+\z", f"$0{_END_OF_DAY}")))
+    through_last = F.regexp_replace(last, r"^[\d-]+\z", f"$0{_END_OF_DAY}")
+    written = F.when(F.size(moments) > 0, _period(F.get(moments, 0), through_last))
     lower = F.lower(prose)
     return F.coalesce(written, *_relative_periods(lower, F.lit(today)), _named_month(lower, today))
 
@@ -80,7 +81,10 @@ def _relative_periods(text: Column, today: Column) -> list[Column]:
 
 def _named_month(text: Column, today: date) -> Column:
     month = F.coalesce(
-        *(F.when(text.rlike(rf"{_phrase(f'in {name}')}|\b{name} \d{{4}}"), number) for number, name in enumerate(MONTH_NAMES, 1))
+        *(
+            F.when(text.rlike(_phrase(f"in {name}") + rf"|\b{name} \d{{4}}"), number)
+            for number, name in enumerate(MONTH_NAMES, 1)
+        )
     )
     written_year = F.regexp_substr(text, F.lit(r"\b[12]\d{3}\b(?!\.\d)")).cast("int")
     first = F.make_date(F.coalesce(written_year, today.year - (month > today.month).cast("int")), month, F.lit(1))

@@ -45,7 +45,9 @@ def forecast_week(hourly: DataFrame) -> DataFrame:
     training = hourly.filter(hour < 0).withColumns(
         {"hour_of_day": F.pmod(hour, HOURS_PER_DAY), "weekday": F.floor(F.pmod(hour, HOURS_PER_WEEK) / HOURS_PER_DAY)}
     )
-    neighbours = [F.struct(F.lit(shift).alias("shift"), F.lit(weight).alias("weight")) for shift, weight in _SMOOTHING.items()]
+    neighbours = [
+        F.struct(F.lit(shift).alias("shift"), F.lit(weight).alias("weight")) for shift, weight in _SMOOTHING.items()
+    ]
     profiles = (
         training.groupBy("status_class", "hour_of_day")
         .agg(F.median("count").alias("usual"))
@@ -71,7 +73,7 @@ def forecast_week(hourly: DataFrame) -> DataFrame:
 def forecast_errors(forecast: DataFrame, hourly: DataFrame) -> dict[str, float]:
     """The summed absolute error of the forecast, and of repeating the previous week."""
     key = ["status_class", "hour"]
-    week_before = hourly.select("status_class", (F.col("hour") + HOURS_PER_WEEK).alias("hour"), F.col("count").alias("baseline"))
+    week_before = hourly.withColumn("hour", F.col("hour") + HOURS_PER_WEEK).withColumnRenamed("count", "baseline")
     compared = forecast.join(hourly, key).join(week_before, key, "left").fillna(0)
     errors = [F.sum(F.abs(F.col(name) - F.col("count"))).alias(f"{name}_error") for name in ("forecast", "baseline")]
     return compared.agg(*errors).first().asDict()

@@ -31,7 +31,8 @@ def with_features(questions: DataFrame) -> DataFrame:
     for pattern, kind in _ARGUMENT_KINDS.items():
         text = F.regexp_replace(text, pattern, f" {kind} ")
     words = questions.withColumn("words", F.regexp_extract_all(text, F.lit(r"[\p{L}_]+"), 0))
-    terms = NGram(n=2, inputCol="words", outputCol="pairs").transform(words).withColumn("terms", F.concat("words", "pairs"))
+    paired = NGram(n=2, inputCol="words", outputCol="pairs").transform(words)
+    terms = paired.withColumn("terms", F.concat("words", "pairs"))
     return HashingTF(numFeatures=_HASHED_TERMS, binary=True, inputCol="terms", outputCol="features").transform(terms)
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -42,7 +42,10 @@ def client_features(events: DataFrame) -> DataFrame:
 def fit_scaling(clients: DataFrame) -> Scaling:
     """The ``mean`` and population standard ``deviation`` of each feature."""
     moments = [
-        F.struct(F.zeroifnull(F.avg(name)).alias("mean"), F.zeroifnull(F.stddev_pop(name)).alias("deviation")).alias(name)
+        F.struct(
+            F.zeroifnull(F.avg(name)).alias("mean"),
+            F.zeroifnull(F.stddev_pop(name)).alias("deviation"),
+        ).alias(name)
         for name in FEATURES
     ]
     return clients.agg(*moments).first().asDict(recursive=True)
@@ -58,11 +61,12 @@ def standardize(clients: DataFrame, scaling: Scaling) -> DataFrame:
 
 
 def fit_segments(clients: DataFrame, segments: int = SEGMENTS, restarts: int = RESTARTS) -> KMeansModel | None:
-    """The tightest of several k-means fits, as one alone can settle badly; ``None`` without clients."""
+    """The tightest of several k-means fits, as one alone can settle badly; ``None`` if no two clients differ."""
     with cached(clients.select("features")) as points:
-        if points.isEmpty():
+        if points.filter(F.exists(vector_to_array("features"), lambda feature: feature != 0)).isEmpty():
             return None
-        starts = [KMeans(k=segments, seed=seed, tol=0.01, maxIter=40, predictionCol="cluster") for seed in range(restarts)]
+        k_means = partial(KMeans, k=segments, tol=0.01, maxIter=40, predictionCol="cluster")
+        starts = [k_means(seed=seed) for seed in range(restarts)]
         models = run_together(clients.sparkSession, *(partial(start.fit, points) for start in starts))
     return min(models, key=lambda model: model.summary.trainingCost)
 

@@ -79,7 +79,9 @@ def disagreements(stored: DataFrame, recounted: DataFrame) -> DataFrame:
         paired.groupBy("day").agg(F.least(F.count("stored_count"), F.count("recount")).alias("rows")).filter("rows > 0")
     )
     problem = (
-        F.when(F.col("stored_count").isNull(), "missing").when(F.col("recount").isNull(), "extra").otherwise("different")
+        F.when(F.col("stored_count").isNull(), "missing")
+        .when(F.col("recount").isNull(), "extra")
+        .otherwise("different")
     )
     return (
         paired.filter(~F.col("stored_count").eqNullSafe(F.col("recount")))

@@ -28,7 +28,9 @@ class InvalidRequest(ValueError):
         self.error = error
 
 
-def path_series(by_path: DataFrame, path: str, start: Moment, end: Moment, limit: int | None = RANGE_LIMIT) -> DataFrame:
+def path_series(
+    by_path: DataFrame, path: str, start: Moment, end: Moment, limit: int | None = RANGE_LIMIT
+) -> DataFrame:
     """The windows of one exact path that start from ``start`` through ``end``, newest first."""
     return _windows(by_path, PATH_SERIES, path, start, end, limit)
 
@@ -45,7 +47,9 @@ def status_series(
     return _windows(by_status, STATUS_SERIES, status_class, start, end, limit)
 
 
-def path_totals(by_path: DataFrame, path: str, start: Moment, end: Moment, limit: int | None = RANGE_LIMIT) -> DataFrame:
+def path_totals(
+    by_path: DataFrame, path: str, start: Moment, end: Moment, limit: int | None = RANGE_LIMIT
+) -> DataFrame:
     """The hits and bytes of ``path_series`` in one row; no row if it is empty."""
     return _summed(path_series(by_path, path, start, end, limit), PATH_SERIES)
 

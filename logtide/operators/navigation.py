@@ -16,13 +16,14 @@ HOME_PAGE = "/"
 
 def path_importance(events: DataFrame) -> DataFrame:
     """Each path's PageRank in the navigation graph: the share of time that a typical visitor spends on it."""
-    return page_rank(_navigation_edges(events)).withColumnRenamed("node", "path")
+    return page_rank(materialize(_navigation_edges(events))).withColumnRenamed("node", "path")
 
 
 def click_depths(events: DataFrame, home: str = HOME_PAGE) -> DataFrame:
     """For every path, the fewest observed steps from ``home`` and the path before it; null if never reached."""
     paths = page_views(events).select("path").distinct()
-    reached = shortest_depths(_navigation_edges(events).drop("weight"), paths.filter(F.col("path") == home).toDF("node"))
+    roots = paths.filter(F.col("path") == home).toDF("node")
+    reached = shortest_depths(_navigation_edges(events), roots)
     depths = reached.select(F.col("node").alias("path"), "depth", F.col("parent").alias("via_path"))
     return paths.join(depths, "path", "left")
 
@@ -44,10 +45,14 @@ def probe_campaigns(events: DataFrame) -> DataFrame:
     )
     shared = materialize(join_summary(answers, nonexistent, ["path"]).groupBy("client_ip", "first_client").count())
     components = connected_components(shared.toDF("source", "target", "count")).withColumnRenamed("node", "client_ip")
-    clients = materialize(shared.groupBy("client_ip").agg(F.sum("count").alias("probed_paths")).join(components, "client_ip"))
-    campaigns = clients.groupBy("component").agg(F.min("client_ip").alias("campaign"), F.count("*").alias("campaign_clients"))
-    return join_summary(clients, campaigns, ["component"]).select("client_ip", "campaign", "campaign_clients", "probed_paths")
+    probers = shared.groupBy("client_ip").agg(F.sum("count").alias("probed_paths"))
+    clients = materialize(probers.join(components, "client_ip"))
+    campaigns = clients.groupBy("component").agg(
+        F.min("client_ip").alias("campaign"), F.count("*").alias("campaign_clients")
+    )
+    members = join_summary(clients, campaigns, ["component"])
+    return members.select("client_ip", "campaign", "campaign_clients", "probed_paths")
 
 
 def _navigation_edges(events: DataFrame) -> DataFrame:
-    return materialize(links(events).drop("clients").toDF("source", "target", "weight"))
+    return links(events).drop("clients").toDF("source", "target", "weight")

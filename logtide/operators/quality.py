@@ -70,7 +70,8 @@ def _with_high_marks(events: DataFrame) -> DataFrame:
     earlier_arrivals = (
         Window.partitionBy("minute").orderBy(F.unix_micros("received_at")).rangeBetween(Window.unboundedPreceding, -1)
     )
-    carried = timed.groupBy("minute").agg(newest).select("minute", F.max("newest").over(earlier_minutes).alias("carried"))
+    per_minute = timed.groupBy("minute").agg(newest)
+    carried = per_minute.select("minute", F.max("newest").over(earlier_minutes).alias("carried"))
     return (
         timed.groupBy("minute", "received_at", "window_start")
         .agg(newest, F.count("*").alias("events"))

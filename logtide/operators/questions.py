@@ -79,13 +79,18 @@ def answer_questions(requests: DataFrame, tables: MetricTables, minutes: int = W
     """
     validated = materialize(validate_requests(requests))
     answers = union_all(
-        [_total_answers(validated, tables), _leader_answers(validated, tables, minutes), _anomaly_answers(validated, tables)]
+        [
+            _total_answers(validated, tables),
+            _leader_answers(validated, tables, minutes),
+            _anomaly_answers(validated, tables),
+        ]
     )
     error = F.col("error")
     in_scope = ~error.eqNullSafe("unknown_metric")
     reasons = F.create_map(*(F.lit(text) for entry in ERRORS.items() for text in entry))
     refusal = F.when(in_scope, F.format_string("This cannot be answered: %s.", reasons[error])).otherwise(_OUT_OF_SCOPE)
-    outcome = F.coalesce(F.when(~in_scope, "out_of_scope"), error, F.when(present("value"), "answered"), F.lit("no_data"))
+    found = F.when(present("value"), "answered").otherwise("no_data")
+    outcome = F.when(in_scope, F.coalesce(error, found)).otherwise("out_of_scope")
     return (
         validated.drop("from_time", "to_time")
         .join(answers, "request_id", "left")
@@ -103,10 +108,10 @@ def answer_questions(requests: DataFrame, tables: MetricTables, minutes: int = W
 def _total_answers(validated: DataFrame, tables: MetricTables) -> DataFrame:
     # A sentence presents its total as complete, so the limit on windows is lifted.
     totals = widened_totals(requested_ranges(validated, *RANGE_METRICS), all_series(tables), limit=None)
-    metric = F.col("metric")
+    metric, hits, served = F.col("metric"), _counted("value", "hit"), _counted("total_bytes", "byte")
     finding = (
         F.when(~present("value"), F.format_string("No traffic is stored for %s", "subject"))
-        .when(metric == HITS_FOR_PATH, F.format_string("%s had %s and served %s", "subject", _counted("value", "hit"), _counted("total_bytes", "byte")))
+        .when(metric == HITS_FOR_PATH, F.format_string("%s had %s and served %s", "subject", hits, served))
         .when(metric == IP_VOLUME, F.format_string("%s made %s", "subject", _counted("value", "request")))
         .otherwise(F.format_string("Class %s had %s", "subject", _counted("value", "response")))
     )
@@ -146,14 +151,16 @@ def _anomaly_answers(validated: DataFrame, tables: MetricTables) -> DataFrame:
     """A question that names a client or class gets only its anomalies. The ``scope`` of all is the empty text."""
     scope = ["day", "scope"]
     scoped = tables.anomalies.withColumn("scope", F.explode(F.array_distinct(F.array(F.lit(""), "subject"))))
-    entry = F.format_string("%s with %d requests (floor %d) from %s UTC", "subject", "value", "threshold", utc_text("window_start"))
+    start = utc_text("window_start")
+    entry = F.format_string("%s with %d requests (floor %d) from %s UTC", "subject", "value", "threshold", start)
     largest = top_per_group(scoped, scope, [F.desc("value"), "window_start", "subject"], NAMED_ANOMALIES)
     digests = largest.groupBy(scope).agg(_listed(entry, "rank").alias("largest"))
     digests = digests.join(scoped.groupBy(scope).agg(F.count("*").alias("value")), scope)
     asked = valid_requests(validated, ANOMALY_LIST).withColumn("scope", F.coalesce("subject", F.lit("")))
     about = F.concat_ws(" for ", F.col("day").cast("string"), "subject")
     answer = F.when(
-        present("value"), F.format_string("%s flagged on %s. Largest: %s.", _counted("value", "spike"), about, "largest")
+        present("value"),
+        F.format_string("%s flagged on %s. Largest: %s.", _counted("value", "spike"), about, "largest"),
     ).otherwise(F.format_string("Nothing was flagged on %s.", about))
     return join_summary(asked, digests, scope, "left").select("request_id", "value", answer.alias("answer"))
 

@@ -94,6 +94,7 @@ def answer_requests(validated: DataFrame, tables: MetricTables) -> DataFrame:
     ``outcome`` is ``answered``, ``no_data`` or the request's error.
     """
     totals = range_totals(requested_ranges(validated, *RANGE_METRICS), all_series(tables))
+    leaders = read_top_ips(validated, tables.leaderboard)
     answers = union_all(
         [
             totals.filter(F.col("windows_aggregated") > 0).select(
@@ -104,7 +105,7 @@ def answer_requests(validated: DataFrame, tables: MetricTables) -> DataFrame:
                 F.when(F.col("metric") == HITS_FOR_PATH, F.col("total_bytes")).alias("total_bytes"),
                 "windows_aggregated",
             ),
-            read_top_ips(validated, tables.leaderboard).withColumnsRenamed({"client_ip": "subject", "request_count": "value"}),
+            leaders.withColumnsRenamed({"client_ip": "subject", "request_count": "value"}),
             read_anomalies(validated, tables.anomalies).withColumnRenamed("metric", "anomaly_metric"),
         ]
     )

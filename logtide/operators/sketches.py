@@ -100,7 +100,10 @@ def section_overlap(events: DataFrame, sections: int = 20) -> DataFrame:
         events.select(section("path").alias("section"), "client_ip")
         .filter(present("client_ip"))
         .groupBy("section")
-        .agg(F.count("section").alias("hits"), F.theta_sketch_agg(F.xxhash64("client_ip"), SKETCH_BITS).alias("clients"))
+        .agg(
+            F.count("section").alias("hits"),
+            F.theta_sketch_agg(F.xxhash64("client_ip"), SKETCH_BITS).alias("clients"),
+        )
         .filter(F.col("hits") > 0)
         .orderBy(F.desc("hits"), "section")
         .limit(sections)

@@ -41,7 +41,7 @@ def with_templates(paths: DataFrame, least_variants: int = LEAST_VARIANTS) -> Da
     passes end when nothing changes.
     """
     shaped = paths.withColumn("shape", F.regexp_replace(without_query("path"), _IDENTIFIER, VARIABLE))
-    shapes = materialize(shaped.groupBy("shape").agg(F.sum("hits").alias("hits")).withColumn("template", F.col("shape")))
+    shapes = materialize(shaped.groupBy("shape", F.col("shape").alias("template")).agg(F.sum("hits").alias("hits")))
     while not (wider := materialize(_widened_templates(shapes, least_variants))).isEmpty():
         merged = shapes.join(wider, "template", "left")
         shapes = materialize(merged.select("shape", "hits", F.coalesce("wider", "template").alias("template")))
@@ -97,8 +97,9 @@ def _widened_templates(shapes: DataFrame, least_variants: int) -> DataFrame:
         .agg(F.max(F.struct("variants", "place", "extension")).alias("best"))
     )
     variable = F.concat(F.lit(VARIABLE), "best.extension")
-    wider = F.transform(segments, lambda segment, place: F.when(place == F.col("best.place"), variable).otherwise(segment))
-    return chosen.select("template", F.array_join(wider, "/").alias("wider")).filter(F.col("wider") != F.col("template"))
+    wider = F.transform(segments, lambda name, place: F.when(place == F.col("best.place"), variable).otherwise(name))
+    widened = chosen.select("template", F.array_join(wider, "/").alias("wider"))
+    return widened.filter(F.col("wider") != F.col("template"))
 
 
 def _placed_hash(segment: Column, place: Column) -> Column:

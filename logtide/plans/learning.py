@@ -42,7 +42,8 @@ def forecast_status_traffic(
     hourly = materialize(forecast.hourly_counts(read_events(spark, data_dir), cutoff))
     week = materialize(forecast.forecast_week(hourly))
     write_report(spark, _run_folder(spark, output, "forecast"), forecast.forecast_errors(week, hourly))
-    return week.select("status_class", plus_minutes(instant(cutoff), 60 * F.col("hour")).alias("hour_start"), "forecast")
+    hour_start = plus_minutes(instant(cutoff), 60 * F.col("hour"))
+    return week.select("status_class", hour_start.alias("hour_start"), "forecast")
 
 
 def classify_robot_clients(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -63,7 +64,8 @@ def cluster_clients(spark: SparkSession, data_dir: str, output: str | None = Non
     model = segments.fit_segments(scaled)
     centres = [] if model is None else [centre.tolist() for centre in model.clusterCenters()]
     sizes = [] if model is None else model.summary.clusterSizes
-    write_report(spark, _run_folder(spark, output, "segments"), {"scaling": scaling, "centres": centres, "sizes": sizes})
+    figures = {"scaling": scaling, "centres": centres, "sizes": sizes}
+    write_report(spark, _run_folder(spark, output, "segments"), figures)
     return segments.assign(scaled, model)
 
 

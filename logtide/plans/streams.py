@@ -126,7 +126,8 @@ def stream_closed_windows(
     folder = output or new_folder(spark, "stream")
     table = f"{folder}/closed_windows"
     events = read_events(spark, data_dir).select("event_time", "status", "received_at")
-    replay(weekly_deliveries(events).values(), folder, partial(metrics.start_closed_windows, folder=table, settings=settings))
+    start = partial(metrics.start_closed_windows, folder=table, settings=settings)
+    replay(weekly_deliveries(events).values(), folder, start)
     return read_appended(spark, table, metrics.CLOSED_WINDOW_SCHEMA).drop("day")
 
 
@@ -138,7 +139,9 @@ def stream_event_archive(spark: SparkSession, data_dir: str, output: str | None
     tables = {"archive": ingest.read_archive(spark, folder), "dead_letter": ingest.read_dead_letters(spark, folder)}
     stored = union_all(table.withColumn("destination", F.lit(name)) for name, table in tables.items())
     return stored.groupBy("destination", "day").agg(
-        F.count("*").alias("messages"), F.count_distinct("client_ip").alias("clients"), total("bytes").alias("total_bytes")
+        F.count("*").alias("messages"),
+        F.count_distinct("client_ip").alias("clients"),
+        total("bytes").alias("total_bytes"),
     )
 
 
@@ -185,7 +188,7 @@ def stream_client_sessions(spark: SparkSession, data_dir: str, output: str | Non
     """Client visits, extended and merged as out-of-order messages arrive."""
     folder = output or new_folder(spark, "stream")
     deliveries = map(spread, even_deliveries(read_table(spark, data_dir, "log_messages")))
-    replay(deliveries, folder, lambda group, messages: sessions.start_sessions(group, decode_messages(messages), folder))
+    replay(deliveries, folder, lambda group, stream: sessions.start_sessions(group, decode_messages(stream), folder))
     return _stored(spark, folder, sessions.SESSIONS)
 
 

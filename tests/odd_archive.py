@@ -64,7 +64,8 @@ def _line(random, each):
     time = _local_time(random, each).strftime("%d/%b/%Y:%H:%M:%S %z")
     path = (each["path"] or "-").strip()
     line = log_line(each["client_ip"] or "host.example", time, f"GET {path} HTTP/1.1", f"{each['status'] or '-'} 7")
-    damaged = ["", line[:40], f"\xa0{line}\t", line.replace("/20", "/x0"), line.replace("GET", "G3T"), f"{line}\r{line}"]
+    damaged = ["", line[:40], f"\xa0{line}\t", line.replace("/20", "/x0"), line.replace("GET", "G3T")]
+    damaged.append(f"{line}\r{line}")
     return random.choice(damaged) if random.random() < 0.02 else line
 
 
@@ -87,10 +88,12 @@ def _writes(random, subjects):
 
 
 def _request(random, request_id):
-    subjects = {"hits_for_path": PATHS + [" \t"], "ip_volume": CLIENTS, "status_distribution": ["2xx", "4xx", "5xx", "9xx"]}
+    classes = ["2xx", "4xx", "5xx", "9xx"]
+    subjects = {"hits_for_path": PATHS + [" \t"], "ip_volume": CLIENTS, "status_distribution": classes}
     metric = random.choice([*subjects, *subjects, "top_ips", "anomalies"] * 4 + [None, "Top_ips"])
     bad_times = [None, "", "yesterday", "2025-3-7", "2025-02-30", "2025-03-10T24:00:00", "2025-03-10T00:00:00+19:00"]
-    starts = ["2025-01-01", "2025-03-02T23:50:00", "2025-03-10", "2025-03-12T10:20:00-04:00", "2025-03-09 05:20:00.0000009Z"]
+    starts = ["2025-01-01", "2025-03-02T23:50:00", "2025-03-10", "2025-03-12T10:20:00-04:00"]
+    starts.append("2025-03-09 05:20:00.0000009Z")
     ends = ["2025-03-10", "2025-03-12T19:50:00+05:30", "2025-03-12T14:19:59.999999", "2030-01-01"]
     start, end = random.choice(starts * 9 + bad_times), random.choice(ends * 9 + bad_times)
     if random.random() < 0.25:

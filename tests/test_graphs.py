@@ -16,7 +16,8 @@ def exact_page_rank(edges):
         moves[place[source], place[target]] = weight
     moves[moves.sum(axis=1) == 0] = 1
     moves /= moves.sum(axis=1, keepdims=True)
-    return dict(zip(nodes, np.linalg.solve(np.eye(len(nodes)) - 0.85 * moves.T, np.full(len(nodes), 0.15 / len(nodes)))))
+    jumps = np.full(len(nodes), 0.15 / len(nodes))
+    return dict(zip(nodes, np.linalg.solve(np.eye(len(nodes)) - 0.85 * moves.T, jumps)))
 
 
 def breadth_first(edges, root):
@@ -45,7 +46,8 @@ def passes(monkeypatch):
 
 
 def depths(spark, edges):
-    found = graphs.shortest_depths(frame(spark, "source string, target string", edges), frame(spark, "node string", [("0",)]))
+    roots = frame(spark, "node string", [("0",)])
+    found = graphs.shortest_depths(frame(spark, "source string, target string", edges), roots)
     return {node: (depth, parent) for node, depth, parent in rows(found)}
 
 

@@ -22,7 +22,8 @@ def test_the_forecast_beats_repeating_the_previous_week(spark, medium_archive, f
     week = rows(learning.forecast_status_traffic(spark, medium_archive, folder))
 
     error = sum(abs(value - actual.get((name, hour), 0)) for name, hour, value in week)
-    baseline = sum(abs(actual.get((name, hour - timedelta(7)), 0) - actual.get((name, hour), 0)) for name, hour, _ in week)
+    week_later = {(name, hour + timedelta(7)): count for (name, hour), count in actual.items() if hour}
+    baseline = sum(abs(week_later.get(row[:2], 0) - actual.get(row[:2], 0)) for row in week)
     assert len({row[:2] for row in week}) == 840 and min(value for *_, value in week) >= 0
     assert error < baseline
     assert report(spark, folder) == {"forecast_error": pytest.approx(error), "baseline_error": baseline}
@@ -70,7 +71,7 @@ def test_routing_ignores_letter_case_and_surrounding_spaces(spark, medium_archiv
     asked = read_table(spark, medium_archive, "operator_questions")
     shouted = asked.withColumn("question", F.concat(F.lit("  "), F.upper("question"), F.lit(" ")))
     model = routing.fit(asked)
-    plain, loud = (sorted_rows(routing.route(each, *model), "question_id", "predicted_metric") for each in (asked, shouted))
+    plain, loud = (sorted_rows(routing.route(each, *model).drop("question")) for each in (asked, shouted))
     assert plain == loud
 
 

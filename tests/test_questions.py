@@ -81,7 +81,7 @@ def test_periods(spark):
 @pytest.mark.parametrize(
     "finder, expected",
     [
-        (mentions.mentioned_path, {"views of /a/b.html?": "/a/b.html", "is / up": "/", "(/s?q=1)": "/s?q=1", "07/03": None}),
+        (mentions.mentioned_path, {"of /a/b.html?": "/a/b.html", "is / up": "/", "(/s?q=1)": "/s?q=1", "07/03": None}),
         (mentions.mentioned_address, {"by 10.0.0.1.": "10.0.0.1", "by 10.20.59 today": "10.20.59", "HTTP 1.1": None}),
         (mentions.mentioned_class, {"4XXreplies": "4xx", "number of redirets": "3xx", "all errors": None}),
         (mentions.mentioned_length, {"top 20 at 2025-03-24T19:40:00Z": 20, "busiest at 2025-03-24 19:40": None}),
@@ -92,7 +92,8 @@ def test_subjects_and_lengths(spark, finder, expected):
 
 
 def test_answers_are_sentences_about_stored_figures(spark):
-    by_path = frame(spark, BY_PATH.schema, [("/docs/", NOON, 3, 0), ("/docs/", at(10), 4, 1), ("/docs/", at(720), 9, 9)])
+    docs = [("/docs/", NOON, 3, 0), ("/docs/", at(10), 4, 1), ("/docs/", at(720), 9, 9)]
+    by_path = frame(spark, BY_PATH.schema, docs)
     by_ip = frame(spark, BY_IP.schema, [("10.0.0.1", NOON, 600), ("10.0.0.2", NOON, 1), ("10.0.0.3", NOON, 1)])
     by_status = frame(spark, BY_STATUS.schema, [("5xx", at(10), 250)])
     tables = MetricTables(by_path, by_ip, by_status, by_ip, anomaly_feed(by_ip, by_status))

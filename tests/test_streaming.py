@@ -69,7 +69,8 @@ def test_closed_windows_are_appended_once_and_open_ones_withheld(spark, folder):
 def test_a_clock_far_ahead_is_set_aside_and_closes_nothing(spark, folder):
     store = open_store(spark, folder)
     batches = deliveries(spark, [event(), event(at(days=4000), received_at=NOON)], [event(at(1))])
-    counters = replay(map(as_messages, batches), folder, partial(metrics.start_metric_store, store=store, quarantine=folder))
+    start = partial(metrics.start_metric_store, store=store, quarantine=folder)
+    counters = replay(map(as_messages, batches), folder, start)
     assert rows(store.by_status.read(), "window_start", "count") == [(NOON, 2)]
     assert rows(spark.read.parquet(f"{folder}/{metrics.SET_ASIDE}"), "event_time") == [(at(days=4000),)]
     assert counters["set_aside"] == 1
