@@ -131,9 +131,14 @@ def ask(spark: SparkSession, args: Namespace) -> None:
 
 
 def compact(spark: SparkSession, args: Namespace) -> None:
-    """Compact the Parquet store while no job writes to it, and print the folders that can then be removed."""
+    """Fold pending upserts into the Parquet store's days. No other job may be writing to it."""
     for table in open_store(spark, args.store):
         table.compact()
+
+
+def superseded(spark: SparkSession, args: Namespace) -> None:
+    """Print the folders of the Parquet store that new reads no longer use."""
+    for table in open_store(spark, args.store):
         for folder in table.superseded_folders():
             print(folder)
 
@@ -187,7 +192,8 @@ def build_parser() -> ArgumentParser:
     options.add_argument("question")
     options.add_argument("--model", required=True, help="folder saved by the job classify_question_metric")
 
-    command(compact).add_argument("--store", required=True, help="folder of the metric store")
+    for upkeep in (compact, superseded):
+        command(upkeep).add_argument("--store", required=True, help="folder of the metric store")
 
     options = command(run, _data_option, _output_option, _metric_options, _lateness_options)
     options.add_argument("job", choices=sorted(ARCHIVE_JOBS), metavar="JOB", help="one of: %(choices)s")

@@ -11,11 +11,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logtide.operators.relational import cached, join_summary, union_all
+from logtide.session import SHUFFLE_PARTITIONS, session_options
 from logtide.sources.folders import materialize
 
 # The edges that leave one node are split into shards of about this many.
 EDGES_PER_SHARD = 1_000_000
 
+_LEAST_EDGES_PER_TASK = 50_000
 _STEPS_PER_PASS = 12
 _PASSES_PER_UNION = 32
 _GREATEST_DEPTH = 2**31 - 1
@@ -33,17 +35,19 @@ def page_rank(
     ends = union_all([edges.select(F.col("source").alias("node"), "weight"), edges.select("target").toDF("node")])
     nodes = materialize(
         ends.groupBy("node")
-        .agg(F.sum("weight").alias("leaving"), (F.floor(F.count("weight") / edges_per_shard) + 1).alias("shards"))
-        .withColumn("id", F.monotonically_increasing_id())
+        .agg(F.sum("weight").alias("leaving"), F.count("weight").alias("edges"))
+        .withColumns({"id": F.monotonically_increasing_id(), "shards": F.floor(F.col("edges") / edges_per_shard) + 1})
     )
-    (most_shards,) = nodes.agg(F.max("shards")).first()
+    most_shards, edge_count = nodes.agg(F.max("shards"), F.sum("edges")).first()
     if most_shards is None:
         return nodes.select("node", F.lit(0.0).alias("score"))
     keys = ["id", "shard"] if most_shards > 1 else ["id"]
-    tasks = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Scores must keep the partitioning of the cached edges, so Spark cannot size these shuffles itself.
+    tasks = min(int(edges.sparkSession.conf.get(SHUFFLE_PARTITIONS)), 2 + edge_count // _LEAST_EDGES_PER_TASK)
     scores = nodes.select("id", "shards", F.lit(1 / (1 - damping)).alias("score"))
     error = math.inf
-    with cached(materialize(_walk_table(edges, nodes)).repartition(tasks, *keys)) as walk:
+    walk = materialize(_walk_table(edges, nodes)).repartition(tasks, *keys)
+    with session_options(edges.sparkSession, {SHUFFLE_PARTITIONS: str(tasks)}), cached(walk):
         while error > tolerance:
             scores = materialize(_take_steps(walk, scores, keys, damping))
             least, most, score_sum = scores.agg(F.min("change"), F.max("change"), F.sum("score")).first()

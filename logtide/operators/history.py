@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logtide.functions.events import total
 from logtide.functions.times import midnight, utc_day
 from logtide.operators.relational import latest_per_key, union_all
 from logtide.operators.spikes import ANOMALY_KEY, floor_of_metric, ip_rule_counts, status_rule_counts
@@ -90,6 +91,25 @@ def disagreements(stored: DataFrame, recounted: DataFrame) -> DataFrame:
     )
 
 
+def unbalanced_windows(by_path: DataFrame, by_ip: DataFrame, by_status: DataFrame) -> DataFrame:
+    """The windows in which the three series add up to different totals, and the ``shortfall`` of the smallest.
+
+    All three count the same requests, so a difference means that a branch lags, lost data or skipped events.
+    """
+    counts = {
+        "path_total": by_path.select("window_start", "hit_count"),
+        "ip_total": by_ip.select("window_start", "request_count"),
+        "status_total": by_status.select("window_start", "count"),
+    }
+    return (
+        union_all(series.toDF("window_start", name) for name, series in counts.items())
+        .groupBy("window_start")
+        .agg(*(total(name).alias(name) for name in counts))
+        .withColumn("shortfall", F.greatest(*counts) - F.least(*counts))
+        .filter(F.col("shortfall") > 0)
+    )
+
+
 def downsample(by_path: DataFrame, detailed_days: int = DETAILED_DAYS) -> DataFrame:
     """Fold path windows into daily rows, except in the last ``detailed_days`` before the newest window's day."""
     cutoff = by_path.select(midnight(F.date_sub(utc_day(F.max("window_start")), detailed_days))).scalar()

@@ -1,7 +1,7 @@
 """Many time-range reads at once, without pairing every request with every window of its subject.
 
 ``series`` has one row per ``metric``, ``subject`` and ``window_start``; its other columns are amounts.
-``ranges`` has ``metric``, ``subject`` and the inclusive bounds ``from_time`` and ``to_time``.
+``ranges`` has distinct rows with ``metric``, ``subject`` and the inclusive bounds ``from_time`` and ``to_time``.
 
 Popular subjects have both the longest series and the most requests, so a join on the subject would grow with
 their product. Instead the distinct bounds are sorted into the series, and a range's totals are the difference
@@ -14,13 +14,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logtide.functions.times import midnight, utc_day, utc_month
-from logtide.operators.relational import join_summary, running_totals, union_all
+from logtide.operators.relational import running_totals, union_all
+from logtide.session import SHUFFLE_PARTITIONS
 
 # A range read covers at most this many windows, the newest ones.
 RANGE_LIMIT = 10_000
 
 _SUBJECT = ["metric", "subject"]
-_RANGE = [*_SUBJECT, "from_time", "to_time"]
 _FROM, _STORED, _TO = -1, 0, 1
 
 
@@ -28,12 +28,12 @@ def range_rows(ranges: DataFrame, series: DataFrame, limit: int | None = RANGE_L
     """Each range with each of its newest ``limit`` windows, whose ``position`` counts from the newest."""
     series = _asked_for(series, ranges)
     matched = F.col("matched") if limit is None else F.least("matched", F.lit(limit))
-    spans = _spans(ranges, series, []).filter(F.col("matched") > 0)
     # Each request is about to become thousands of rows, so share them out before Spark sizes tasks by input.
-    tasks = int(ranges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = int(ranges.sparkSession.conf.get(SHUFFLE_PARTITIONS))
     wanted = (
-        join_summary(ranges, spans, _RANGE)
-        .repartition(tasks, *ranges.columns)
+        _spans(ranges, series, [])
+        .filter(F.col("matched") > 0)
+        .repartition(tasks, "ordinal", *ranges.columns)
         .withColumn("position", F.explode(F.sequence(F.lit(1), matched.cast("int"))))
         .withColumn("ordinal", F.col("ordinal") - F.col("position") + 1)
     )
@@ -48,17 +48,17 @@ def range_totals(ranges: DataFrame, series: DataFrame, limit: int | None = RANGE
     """
     series = _asked_for(series, ranges)
     amounts = [name for name in series.columns if name not in (*_SUBJECT, "window_start")]
-    spans = _spans(ranges, series, amounts).filter(F.col("matched") > 0)
+    spans = _spans(ranges, series, amounts)
     if limit is not None:
         too_long = F.col("matched") > limit
         spans = spans.join(_trailing_totals(series, amounts, limit), [*_SUBJECT, "ordinal"], "left").withColumns(
             {name: F.when(too_long, F.col(f"trailing_{name}")).otherwise(F.col(name)) for name in amounts}
             | {"matched": F.least("matched", F.lit(limit))}
         )
-    return join_summary(ranges, spans, _RANGE, "left").select(
+    return spans.select(
         *ranges.columns,
-        *(F.col(name).cast("bigint") for name in amounts),
-        F.zeroifnull("matched").alias("windows_aggregated"),
+        *(F.when(F.col("matched") > 0, F.col(name).cast("bigint")).alias(name) for name in amounts),
+        F.col("matched").alias("windows_aggregated"),
     )
 
 
@@ -96,24 +96,24 @@ def _wide(amount: str) -> Column:
 
 
 def _spans(ranges: DataFrame, series: DataFrame, amounts: list[str]) -> DataFrame:
-    """Per distinct range: the ``ordinal`` of its newest window, the windows ``matched``, and their amounts."""
+    """Each range with the ``ordinal`` of its newest window, the windows ``matched``, and their amounts."""
     ends = [
         F.struct(F.col(bound).alias("window_start"), F.lit(side).alias("side"))
         for bound, side in (("from_time", _FROM), ("to_time", _TO))
     ]
-    bounds = ranges.select(_RANGE).distinct().select("*", F.inline(F.array(*ends)))
+    bounds, mark = ranges.select("*", F.inline(F.array(*ends))), [*_SUBJECT, "window_start", "side"]
     stored = series.select(*_SUBJECT, "window_start", F.lit(_STORED).alias("side"), *amounts)
     side = F.col("side")
     timeline = running_totals(
-        union_all([stored, bounds]),
+        union_all([stored, bounds.select(mark).distinct()]),
         _SUBJECT,
         utc_day("window_start"),
         ["window_start", "side"],
         {"windows": (side == _STORED).cast("long"), **{f"running_{name}": _wide(name) for name in amounts}},
     )
     return (
-        timeline.filter(side != _STORED)
-        .groupBy(_RANGE)
+        bounds.join(timeline.filter(side != _STORED), mark)
+        .groupBy(ranges.columns)
         .agg(
             F.max("windows").alias("ordinal"),
             F.sum(side * F.col("windows")).alias("matched"),

@@ -11,6 +11,10 @@ from logtide.operators.metrics import metrics_by_ip, per_window
 from logtide.operators.relational import consecutive_pairs
 from logtide.settings import DEFAULTS, WINDOW_MINUTES, MetricSettings
 
+# Each alert level with the burn rate that must hold over both its long and its short span of minutes. They mean
+# spending 2% of a month's error budget in one hour, or 5% in six; the short span shows that it is still going on.
+BURN_ALERTS = {"fast": (14.4, 60, 10), "slow": (6.0, 360, 30)}
+
 
 def error_counters() -> list[Column]:
     """The aggregates ``requests``, ``count_4xx`` and ``count_5xx``."""
@@ -92,6 +96,33 @@ def daily_summary(events: DataFrame, settings: MetricSettings = DEFAULTS) -> Dat
     )
 
 
+def budget_burn(events: DataFrame, error_budget: float = 0.005) -> DataFrame:
+    """Per window with traffic, how fast server errors use up ``error_budget``, the share of requests that may fail.
+
+    ``burn_60m`` is the error rate of the hour that ends with the window, in multiples of the budget, and so on.
+    ``alert`` is the first of ``BURN_ALERTS`` that holds. Unlike a fixed floor, it means the same at any traffic.
+    """
+    spans = sorted({span for _, *both in BURN_ALERTS.values() for span in both})
+    age = F.col("age")
+
+    def within(span: int, count: str) -> Column:
+        return F.sum(F.when(age < span, F.col(count)))
+
+    burns = [(within(s, "count_5xx") / within(s, "requests") / error_budget).alias(f"burn_{s}m") for s in spans]
+    alerts = [
+        F.when(F.least(f"burn_{long}m", f"burn_{short}m") >= rate, level)
+        for level, (rate, long, short) in BURN_ALERTS.items()
+    ]
+    return (
+        per_window(events.filter(present("status")), [], *error_counters())
+        .withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(spans[-1] - 1), F.lit(WINDOW_MINUTES))))
+        .groupBy(plus_minutes("window_start", age).alias("window_start"))
+        .agg(within(WINDOW_MINUTES, "requests").alias("requests"), *burns)
+        .filter(present("requests"))
+        .withColumn("alert", F.coalesce(*alerts))
+    )
+
+
 def gaps(events: DataFrame, least_windows: int = 3, minutes: int = WINDOW_MINUTES) -> DataFrame:
     """The runs of at least ``least_windows`` empty windows between two with traffic: outages or lost logs."""
     windows = per_window(events, [], F.count("*").alias("requests"), minutes=minutes)

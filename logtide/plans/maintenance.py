@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import replace
 from functools import partial
 
@@ -12,6 +13,7 @@ from logtide.functions.times import utc_day
 from logtide.operators import history
 from logtide.operators.metrics import metrics_by_ip, metrics_by_path, rank_clients
 from logtide.operators.relational import cached, union_all
+from logtide.plans.reads import current_tables
 from logtide.session import run_together
 from logtide.settings import DEFAULTS, MetricSettings
 from logtide.sources.archive import read_events, read_table
@@ -56,11 +58,11 @@ def compact_metric_store(spark: SparkSession, data_dir: str, output: str | None
     """Compact the three write histories into tables of current rows, and report per day what was kept."""
     folder = output or new_folder(spark, "store")
 
-    def compact(layout: TableLayout, source: str, current, count: str) -> DataFrame:
+    def compact(layout: TableLayout, source: str, current: Callable[[DataFrame], DataFrame], count: str) -> DataFrame:
         writes, table = read_table(spark, data_dir, source), ParquetTable(spark, folder, layout)
         table.replace(current(writes))
-        kept = table.read().groupBy("day")
-        kept = kept.agg(
+        stored_days = table.read().groupBy("day")
+        kept = stored_days.agg(
             F.count("*").alias("current_rows"),
             F.count_distinct(layout.key[0]).alias("subjects"),
             F.sum(count).alias("value_total"),
@@ -144,6 +146,12 @@ def reconcile_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.disagreements(stored, metrics_by_ip(read_events(spark, data_dir)))
 
 
+def audit_branch_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The windows on which the stored path, client and status series disagree. It needs no raw events."""
+    tables = current_tables(spark, data_dir)
+    return history.unbalanced_windows(tables.by_path, tables.by_ip, tables.by_status)
+
+
 def downsample_old_metrics(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the path series with its older windows folded into days, leaving all totals as they are."""
     table = ParquetTable(spark, output or new_folder(spark, "store"), DOWNSAMPLED_PATHS)

@@ -1,6 +1,15 @@
 """The results of ``logtide.plans.maintenance`` in DuckDB SQL."""
 
-from logtide.plans.common_sql import CURRENT_IPS, CURRENT_PATHS, current, day, first_day, midnight, window
+from logtide.plans.common_sql import (
+    CURRENT_IPS,
+    CURRENT_PATHS,
+    CURRENT_STATUSES,
+    current,
+    day,
+    first_day,
+    midnight,
+    window,
+)
 from logtide.plans.metrics_sql import METRICS_BY_IP, METRICS_BY_PATH, RANK_IN_WINDOW
 
 _DAY = day("window_start")
@@ -73,6 +82,16 @@ WHERE s.request_count IS DISTINCT FROM r.request_count
   AND {_DAY} IN (SELECT {_DAY} FROM stored_rows INTERSECT SELECT {_DAY} FROM recounted)
 """
 
+AUDIT_BRANCH_TOTALS = f"""
+SELECT window_start, CAST(coalesce(p, 0) AS BIGINT) AS path_total, CAST(coalesce(i, 0) AS BIGINT) AS ip_total,
+       CAST(coalesce(s, 0) AS BIGINT) AS status_total,
+       greatest(path_total, ip_total, status_total) - least(path_total, ip_total, status_total) AS shortfall
+FROM (SELECT window_start, sum(hit_count) AS p FROM {CURRENT_PATHS} GROUP BY 1)
+FULL JOIN (SELECT window_start, sum(request_count) AS i FROM {CURRENT_IPS} GROUP BY 1) USING (window_start)
+FULL JOIN (SELECT window_start, sum(request_count) AS s FROM {CURRENT_STATUSES} GROUP BY 1) USING (window_start)
+WHERE shortfall > 0
+"""
+
 DOWNSAMPLE_OLD_METRICS = f"""
 WITH marked AS (
     SELECT *, window_start >= (SELECT {midnight(day("max(window_start)") + " - 14")} FROM path_writes) AS recent

@@ -43,6 +43,16 @@ def top_ips_by_window(spark: SparkSession, data_dir: str, settings: MetricSettin
     return ranked.select("window_start", "client_ip", "request_count", "rank")
 
 
+def ip_spikes(spark: SparkSession, data_dir: str, settings: MetricSettings = DEFAULTS) -> DataFrame:
+    """The client rule alone, such as a block list needs. It reads only the client and the time."""
+    return spikes.ip_spikes(metrics_by_ip(spark, data_dir, settings), settings)
+
+
+def status_spikes(spark: SparkSession, data_dir: str, settings: MetricSettings = DEFAULTS) -> DataFrame:
+    """The error rule alone. It shuffles a few rows per window, however many clients there are."""
+    return spikes.status_spikes(metrics_by_status(spark, data_dir, settings), settings)
+
+
 def anomalies(spark: SparkSession, data_dir: str, settings: MetricSettings = DEFAULTS) -> DataFrame:
     """The windows in which a client or an error class reached its floor."""
     return spikes.find_anomalies(read_events(spark, data_dir), settings)

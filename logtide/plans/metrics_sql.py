@@ -70,3 +70,5 @@ METRICS_BY_IP = by_ip("access_events")
 METRICS_BY_STATUS = by_status("access_events")
 TOP_IPS_BY_WINDOW = f"SELECT window_start, client_ip, request_count, {RANK_IN_WINDOW} AS rank FROM ({METRICS_BY_IP})"
 ANOMALIES = anomalies("access_events")
+IP_SPIKES = f"SELECT * FROM ({ANOMALIES}) WHERE metric = 'ip_request_spike'"
+STATUS_SPIKES = f"SELECT * FROM ({ANOMALIES}) WHERE metric <> 'ip_request_spike'"

@@ -22,6 +22,11 @@ def daily_traffic_summary(spark: SparkSession, data_dir: str, settings: MetricSe
     return traffic.daily_summary(read_events(spark, data_dir), settings)
 
 
+def error_budget_burn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How fast server errors use up the budget of a 99.5% availability objective, and when that calls for an alert."""
+    return traffic.budget_burn(read_events(spark, data_dir))
+
+
 def traffic_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches without any logged traffic, which the sparse metric tables hide."""
     return traffic.gaps(read_events(spark, data_dir))

@@ -35,6 +35,20 @@ FROM (SELECT day, count(*) AS requests, {TOTAL_BYTES} AS total_bytes, count(DIST
 JOIN peaks USING (day) LEFT JOIN flags USING (day)
 """
 
+
+def _burn(minutes: int) -> str:
+    span = f"OVER (ORDER BY epoch_us(window_start) RANGE {(minutes - 10) * MINUTE} PRECEDING)"
+    return f"sum(failed) {span} / sum(requests) {span} / 5e-3 AS burn_{minutes}m"
+
+
+ERROR_BUDGET_BURN = f"""
+SELECT *, CASE WHEN burn_60m >= 14.4 AND burn_10m >= 14.4 THEN 'fast'
+               WHEN burn_360m >= 6 AND burn_30m >= 6 THEN 'slow' END AS alert
+FROM (SELECT window_start, requests, {_burn(10)}, {_burn(30)}, {_burn(60)}, {_burn(360)}
+      FROM (SELECT window_start, count(*) AS requests, count(*) FILTER (status BETWEEN 500 AND 599) AS failed
+            FROM {_TIMED} WHERE status IS NOT NULL GROUP BY 1))
+"""
+
 TRAFFIC_GAPS = f"""
 SELECT {plus("previous", 10)} AS gap_start, window_start AS gap_end,
        (epoch_us(window_start) - epoch_us(previous)) // {10 * MINUTE} - 1 AS empty_windows,

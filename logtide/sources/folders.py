@@ -56,7 +56,10 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     file_system, location = _locate(spark, folder)
     if not file_system.exists(location):
         return []
-    return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
+    # Fetched as one text, "{folder/a,folder/b}", since every call into the JVM is a round trip.
+    paths = _java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.listStatus(location))
+    listing = _java(spark, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+    return sorted(name[:-1] for name in listing.split(f"{file_system.makeQualified(location)}/")[1:])
 
 
 def create_folder(spark: SparkSession, folder: str) -> None:
@@ -64,6 +67,11 @@ def create_folder(spark: SparkSession, folder: str) -> None:
     file_system.mkdirs(location)
 
 
+def _java(spark: SparkSession, class_name: str):
+    """PySpark has no file API of its own, so Hadoop's is reached through the session's JVM."""
+    return getattr(spark._jvm, class_name)
+
+
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = _java(spark, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

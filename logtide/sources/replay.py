@@ -34,8 +34,8 @@ def even_deliveries(rows: DataFrame, count: int = MICRO_BATCHES, by: str = "rece
     """Split ``rows`` into ``count`` equally long stretches of a time or integer column, in its order."""
     is_time = isinstance(rows.schema[by].dataType, TimestampType)
     position = F.unix_micros(by) if is_time else F.col(by)
-    first, last = rows.agg(F.min(position), F.max(position)).first()
-    cuts = [] if first is None else [F.lit(first + (last - first) * step // count) for step in range(1, count)]
+    first, last = rows.agg(F.zeroifnull(F.min(position)), F.zeroifnull(F.max(position))).first()
+    cuts = [F.lit(first + (last - first) * step // count) for step in range(1, count)]
     return split_at(rows, by, [F.timestamp_micros(cut) if is_time else cut for cut in cuts])
 
 

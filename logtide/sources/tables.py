@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
 from itertools import takewhile
+from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,6 +20,7 @@ from logtide.sources.folders import exists, list_names
 COMPACT_AFTER = 50
 
 _ALL, _DAYS, _CHANGES = "all", "days", "changes"
+_UNLABELLED = "unlabelled-"
 
 
 @dataclass(frozen=True)
@@ -55,6 +57,15 @@ class TableLayout:
         return [F.desc(name[1:]) if name.startswith("-") else F.asc(name) for name in names]
 
 
+class _Write(NamedTuple):
+    """One subfolder of a table. It holds ``all`` of the table, some whole ``days``, or ``changes`` to rows."""
+
+    number: int
+    kind: str
+    label: str
+    folder: str
+
+
 @dataclass(frozen=True)
 class ParquetTable:
     """A keyed table in the folder ``root/<name>``, created by its first write.
@@ -97,7 +108,7 @@ class ParquetTable:
 
     def merge(self, rows: DataFrame) -> None:
         """Upsert a large batch and lay out the days it touches for reading."""
-        if next(self._finished_writes(), None) is None:
+        if next(self._live_writes(), None) is None:
             self.replace(rows)
         else:
             self.upsert(rows)
@@ -124,18 +135,23 @@ class ParquetTable:
             self._lay_out(current, _ALL)
 
     def has_write(self, label: str) -> bool:
-        return bool(label) and any(_label(write) == label and self._finished(write) for write in self._writes())
+        return bool(label) and any(write.label == label and self._finished(write) for write in self._writes())
 
     def superseded_folders(self) -> list[str]:
-        """The folders that no new read will use, for a retention job to remove.
+        """The folders that no new read will use, for a retention job to remove once running reads have ended.
 
-        The newest upsert and the outer folders of day writes stay: their labels keep repeats harmless.
+        The newest upsert and the outer folders of labelled day writes stay, so that repeating them is harmless.
         """
-        laid_out, pending = self._live_folders()
-        finished = [write for write in self._writes() if self._finished(write)]
-        folders = [write for write in finished if _kind(write) == _CHANGES][1:]
-        folders += [part for write in finished if _kind(write) != _CHANGES for part in self._parts(write).values()]
-        return sorted(set(folders) - {*laid_out, *pending})
+        finished = list(filter(self._finished, self._writes()))
+        laid_out, pending = map(set, self._live_folders())
+        upserts = [write.folder for write in finished if write.kind == _CHANGES]
+        superseded = set(upserts[1:]) - pending
+        for write in finished:
+            if write.kind != _CHANGES:
+                parts = set(self._parts(write).values())
+                unused = write.label.startswith(_UNLABELLED) and not parts & laid_out
+                superseded |= {write.folder} if parts and unused else parts - laid_out
+        return sorted(superseded)
 
     def _stored(self, rows: DataFrame, deleted: bool = False) -> DataFrame:
         return self.layout.with_day(self.layout.conform(rows)).withColumn("deleted", F.lit(deleted))
@@ -147,9 +163,10 @@ class ParquetTable:
         self._commit(rows, kind, label, self.layout.partition_columns)
 
     def _commit(self, rows: DataFrame, kind: str, label: str, partition_by: list[str] | None = None) -> None:
-        number = max(map(_number, self._writes()), default=0) + 1
+        number = max((write.number for write in self._writes()), default=0) + 1
+        name = f"{number:010d}-{kind}-{label or _UNLABELLED + uuid4().hex}"
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(f"{self.folder}/write={number:010d}-{kind}-{label or uuid4().hex}", partitionBy=partition_by)
+        writer.parquet(f"{self.folder}/write={name}", partitionBy=partition_by)
 
     def _resolve(self, laid_out: list[str], changes: list[str]) -> DataFrame:
         """The latest version of each key. Fresh deletions stay marked, so an emptied day is still rewritten."""
@@ -174,38 +191,41 @@ class ParquetTable:
         """The newest laid-out folder of each day, and the upserts made since."""
         laid_out: dict[str, str] = {}
         pending: list[str] = []
-        for write in self._finished_writes():
-            if _kind(write) == _CHANGES:
-                pending.append(write)
+        for write in self._live_writes():
+            if write.kind == _CHANGES:
+                pending.append(write.folder)
             else:
                 laid_out = self._parts(write) | laid_out
         return list(laid_out.values()), pending
 
     def _pending_changes(self) -> list[str]:
-        return list(takewhile(lambda write: _kind(write) == _CHANGES, self._finished_writes()))
+        return [write.folder for write in takewhile(lambda write: write.kind == _CHANGES, self._live_writes())]
 
-    def _finished_writes(self) -> Iterator[str]:
+    def _live_writes(self) -> Iterator[_Write]:
         """The writes that still matter, newest first: a laid-out write includes all upserts before it."""
         compacted = False
         for write in self._writes():
-            if (compacted and _kind(write) == _CHANGES) or not self._finished(write):
+            if (compacted and write.kind == _CHANGES) or not self._finished(write):
                 continue
             yield write
-            compacted = _kind(write) != _CHANGES
-            if _kind(write) == _ALL:
+            compacted = write.kind != _CHANGES
+            if write.kind == _ALL:
                 return
 
-    def _writes(self) -> list[str]:
-        names = list_names(self.spark, self.folder)
-        return [f"{self.folder}/{name}" for name in reversed(names) if name.startswith("write=")]
+    def _writes(self) -> Iterator[_Write]:
+        for name in reversed(list_names(self.spark, self.folder)):
+            if name.startswith("write="):
+                number, kind, label = name.removeprefix("write=").split("-", 2)
+                yield _Write(int(number), kind, label, f"{self.folder}/{name}")
 
-    def _finished(self, write: str) -> bool:
-        return exists(self.spark, f"{write}/_SUCCESS")
+    def _finished(self, write: _Write) -> bool:
+        return exists(self.spark, f"{write.folder}/_SUCCESS")
 
-    def _parts(self, write: str) -> dict[str, str]:
+    def _parts(self, write: _Write) -> dict[str, str]:
         if not self.layout.time:
-            return {"": write}
-        return {name: f"{write}/{name}" for name in list_names(self.spark, write) if name.startswith("day=")}
+            return {"": write.folder}
+        names = list_names(self.spark, write.folder)
+        return {name: f"{write.folder}/{name}" for name in names if name.startswith("day=")}
 
 
 @dataclass(frozen=True)
@@ -249,19 +269,3 @@ def on_days_of(rows: DataFrame) -> Column:
 
 def _no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(1).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
-
-
-def _name_parts(write: str) -> list[str]:
-    return write.rpartition("/write=")[2].split("-", 2)
-
-
-def _number(write: str) -> int:
-    return int(_name_parts(write)[0])
-
-
-def _kind(write: str) -> str:
-    return _name_parts(write)[1]
-
-
-def _label(write: str) -> str:
-    return _name_parts(write)[2]

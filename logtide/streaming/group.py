@@ -5,11 +5,12 @@ from __future__ import annotations
 import logging
 from collections import Counter
 from collections.abc import Callable, Iterable
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from logtide.session import is_local, session_options, unless_set
+from logtide.session import SHUFFLE_PARTITIONS, is_local, session_options, unless_set
 from logtide.sources.replay import deliver
 
 log = logging.getLogger(__name__)
@@ -22,12 +23,8 @@ STATE_OPTIONS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-# To serve chains of stateful operators, Spark judges late events by the watermark of the micro-batch before.
-# These queries have one such operator, and without that delay a window closes exactly when the settings say.
-_CURRENT_WATERMARK = {"spark.sql.streaming.statefulOperator.allowMultiple": "false"}
-
-# An empty micro-batch changes no row of an updating query, and the next real one releases the same state.
-_NO_EMPTY_BATCHES = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+# A query copies the session's options as it starts, so queries that need different ones start in turn.
+_STARTING = Lock()
 
 BatchWriter = Callable[[DataFrame, str], None]
 
@@ -61,14 +58,11 @@ class StreamGroup:
         finally:
             self.stop()
 
-    def start(self, name: str, writer: DataStreamWriter) -> None:
+    def start(self, name: str, writer: DataStreamWriter, output_mode: str = "append") -> None:
         trigger = {"availableNow": True} if self.catch_up else {"processingTime": f"{self.interval_seconds} seconds"}
-        options = dict(STATE_OPTIONS)
-        if is_local(self.spark):
-            # State partitions are never coalesced, and Spark's default of 200 is meant for a cluster.
-            options["spark.sql.shuffle.partitions"] = str(self.spark.sparkContext.defaultParallelism)
-        with session_options(self.spark, unless_set(self.spark, options) | _CURRENT_WATERMARK):
-            self.queries[name] = writer.trigger(**trigger).start(checkpointLocation=f"{self.checkpoints}/{name}")
+        writer = writer.outputMode(output_mode).trigger(**trigger)
+        with _STARTING, session_options(self.spark, self._query_options(output_mode)):
+            self.queries[name] = writer.start(checkpointLocation=f"{self.checkpoints}/{name}")
 
     def for_each_batch(self, name: str, rows: DataFrame, write: BatchWriter) -> None:
         """Start a query that calls ``write`` with each micro-batch's new or changed rows and its label.
@@ -80,8 +74,7 @@ class StreamGroup:
             query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
             write(batch, f"{query_id}-{batch_id}")
 
-        with session_options(self.spark, _NO_EMPTY_BATCHES):
-            self.start(name, rows.writeStream.outputMode("update").foreachBatch(write_labelled))
+        self.start(name, rows.writeStream.foreachBatch(write_labelled), "update")
 
     def append_by_day(self, name: str, rows: DataFrame, folder: str) -> None:
         """Start a query that appends each row exactly once to a Parquet table partitioned by ``day``."""
@@ -102,6 +95,20 @@ class StreamGroup:
         for query in self.queries.values():
             query.stop()
 
+    def _query_options(self, output_mode: str) -> dict[str, str]:
+        defaults = dict(STATE_OPTIONS)
+        if is_local(self.spark):
+            # State partitions are never coalesced, and Spark's default of 200 is meant for a cluster.
+            defaults[SHUFFLE_PARTITIONS] = str(self.spark.sparkContext.defaultParallelism)
+        return {
+            **unless_set(self.spark, defaults),
+            # To serve chains of stateful operators, Spark judges late events by the watermark of the micro-batch
+            # before. These queries have one such operator, so a window can close exactly when the settings say.
+            "spark.sql.streaming.statefulOperator.allowMultiple": "false",
+            # An empty micro-batch appends the windows that have just closed, but never updates a row.
+            "spark.sql.streaming.noDataMicroBatches.enabled": str(output_mode == "append").lower(),
+        }
+
     def _count_progress(self, name: str, query: StreamingQuery) -> None:
         counted, latest = self._counted_batch.get(name, -1), query.lastProgress
         if latest is None or latest.batchId <= counted:
