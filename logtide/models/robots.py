@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -41,18 +41,18 @@ def behaviour(events: DataFrame) -> DataFrame:
     return events.filter(present("client_ip")).groupBy("client_ip").agg(array_to_vector(features).alias("features"))
 
 
-def fit(clients: DataFrame, labels: DataFrame) -> RandomForestClassificationModel | None:
-    """A forest in which robots and people weigh the same; ``None`` unless both occur outside the held-out labels."""
+def fit(clients: DataFrame, labels: DataFrame) -> LogisticRegressionModel | None:
+    """A model in which robots and people weigh the same; ``None`` unless both occur outside the held-out labels."""
     reviewed = labels.filter(present("is_robot") & ~F.col("holdout"))
     training = clients.join(reviewed, "client_ip").select("features", F.col("is_robot").cast("double").alias("label"))
     robots, people = training.agg(F.count_if(F.col("label") == 1), F.count_if(F.col("label") == 0)).first()
     if not robots or not people:
         return None
     weighted = training.withColumn("weight", F.when(F.col("label") == 1, people / robots).otherwise(1.0))
-    return RandomForestClassifier(numTrees=30, maxDepth=5, weightCol="weight", seed=1).fit(weighted)
+    return LogisticRegression(weightCol="weight", regParam=0.01, maxIter=50).fit(weighted)
 
 
-def score(clients: DataFrame, model: RandomForestClassificationModel | None) -> DataFrame:
+def score(clients: DataFrame, model: LogisticRegressionModel | None) -> DataFrame:
     """Each client's ``robot_score`` from 0 to 1, and ``predicted_robot`` from 0.5 on. Without a model all are 0."""
     if model is None:
         scored = clients.withColumn("robot_score", F.lit(0.0))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from logtide.functions.events import is_error, present
 from logtide.operators.metrics import with_windows
-from logtide.operators.relational import cached
+from logtide.relational import cached
 from logtide.session import run_together
 
 FEATURES = ("log_requests", "log_paths", "log_windows", "error_share")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from logtide.functions.events import is_error, is_not_found, is_success, present, total
 from logtide.functions.paths import directory, directory_depth, enclosing_directories
 from logtide.functions.times import midnight, utc_day, utc_month, utc_week, window_start
-from logtide.operators.relational import top_per_group
+from logtide.relational import top_per_group
 
 
 def path_rollups(by_path: DataFrame) -> DataFrame:

@@ -10,9 +10,9 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logtide.operators.relational import cached, join_summary, union_all
+from logtide.folders import materialize
+from logtide.relational import cached, join_summary, union_all
 from logtide.session import SHUFFLE_PARTITIONS, session_options
-from logtide.sources.folders import materialize
 
 # The edges that leave one node are split into shards of about this many.
 EDGES_PER_SHARD = 1_000_000

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from logtide.functions.events import total
 from logtide.functions.times import midnight, utc_day
-from logtide.operators.relational import latest_per_key, union_all
 from logtide.operators.spikes import ANOMALY_KEY, floor_of_metric, ip_rule_counts, status_rule_counts
+from logtide.relational import latest_per_key, union_all
 from logtide.settings import DEFAULTS, MetricSettings
 
 DETAILED_DAYS = 14

@@ -8,14 +8,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from logtide.folders import materialize
 from logtide.functions.addresses import is_ipv4, octets
 from logtide.functions.events import first_with_most, is_client_error, is_error, is_server_error, present, total
 from logtide.functions.times import MICROS_PER_DAY, MINUTES_PER_DAY, plus_minutes, utc_day, window_start
 from logtide.operators.metrics import metrics_by_ip, metrics_by_status, per_window, with_windows
-from logtide.operators.relational import compute_once, narrow_to, running_totals, top_per_group
 from logtide.operators.spikes import ANOMALY_KEY, SPIKE_METRICS, by_rule, find_anomalies
+from logtide.relational import compute_once, narrow_to, running_totals, top_per_group
 from logtide.settings import DEFAULTS, WINDOW_MINUTES, MetricSettings
-from logtide.sources.folders import materialize
 
 SWEEP_WINDOW_MINUTES = (1, 5, 10, 60)
 SWEEP_FLOORS = (50, 100, 200, 500, 1000, 2000)

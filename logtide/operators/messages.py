@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from logtide.functions.events import present, status_class
 from logtide.functions.times import parse_instant, utc_day
-from logtide.operators.relational import compute_once
+from logtide.relational import compute_once
 
 # The fields of a message and their types.
 MESSAGE_FIELDS = {

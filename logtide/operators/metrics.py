@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from logtide.functions.addresses import network
 from logtide.functions.events import present, status_class, total
 from logtide.functions.times import window_start
-from logtide.operators.relational import number_rows
+from logtide.relational import number_rows
 from logtide.settings import WINDOW_MINUTES
 
 

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logtide.folders import materialize
 from logtide.functions.events import is_not_found, is_success, present
 from logtide.operators.graphs import connected_components, page_rank, shortest_depths
-from logtide.operators.relational import join_summary
 from logtide.operators.visits import links, page_views
-from logtide.sources.folders import materialize
+from logtide.relational import join_summary
 
 HOME_PAGE = "/"
 

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logtide.functions.addresses import is_dotted_quad
 from logtide.functions.times import MONTH_NAMES
-from logtide.operators.relational import compute_once
+from logtide.relational import compute_once
 
 REJECT_REASONS = ("format", "timestamp", "host")
 
@@ -91,30 +93,33 @@ def ingest_counts(lines: DataFrame) -> DataFrame:
 
 
 def _captures(text: str, pattern: str, pieces: list[str]) -> Column:
-    """An array of ``pieces`` filled in from one match of the whole text; groups are empty without a match.
+    """An array of ``pieces`` filled with the named groups of one match of the whole text, or with empty text.
 
     ``regexp_extract`` would match once per group. Only the last piece may hold spaces.
     """
-    joined = F.regexp_replace(text, rf"(?s)\A(?:{pattern}|.*)\z", " ".join(pieces))
+    groups = {name: f"${number}" for number, name in enumerate(re.findall(r"\(\?<(\w+)>", pattern), 1)}
+    joined = F.regexp_replace(text, rf"(?s)\A(?:{pattern}|.*)\z", " ".join(pieces).format(**groups))
     return F.split(joined, " ", len(pieces))
 
 
 def _split_fields(lines: DataFrame) -> DataFrame:
-    words = ["host", "method", "path", "status", "size"]
-    pieces = [f"${{{name}}}" for name in words] + ["${time}]${protocol}"]
-    fields = F.col("_fields")
-    time_and_protocol = F.split(fields[len(words)], "]", 2)
+    pieces = ["{host}", "{method}", "{path}", "{status}", "{size}", "{time}]{protocol}"]
+    host, method, path, status, size, rest = (F.col("_fields")[place] for place in range(len(pieces)))
     return lines.withColumn("_fields", _captures("line", _LINE, pieces)).withColumns(
         {
-            **{name: fields[place] for place, name in enumerate(words)},
-            "time": time_and_protocol[0],
-            "protocol": time_and_protocol[1],
+            "host": host,
+            "time": F.substring_index(rest, "]", 1),
+            "method": method,
+            "path": path,
+            "protocol": F.substr(rest, F.instr(rest, "]") + 1),
+            "status": status,
+            "size": size,
         }
     )
 
 
 def _parse_times(fields: DataFrame) -> DataFrame:
-    pieces = ["${year}", "${month}", "${day}", "${hour}", "${minute}", "${second}", "${zoneHours}:${zoneMinutes}"]
+    pieces = ["{year}", "{month}", "{day}", "{hour}", "{minute}", "{second}", "{zoneHours}:{zoneMinutes}"]
     year, month_name, day, hour, minute, second, zone = (F.col("_time")[place] for place in range(len(pieces)))
     month = F.find_in_set(F.lower(month_name), F.lit(",".join(name[:3] for name in MONTH_NAMES)))
     timestamp = F.concat(

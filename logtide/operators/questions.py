@@ -11,6 +11,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logtide.folders import materialize
 from logtide.functions.events import present
 from logtide.functions.mentions import (
     mentioned_address,
@@ -22,7 +23,6 @@ from logtide.functions.mentions import (
 from logtide.functions.times import utc_text, window_start
 from logtide.operators.ranges import widened_totals
 from logtide.operators.reads import all_series, read_top_ips, requested_ranges
-from logtide.operators.relational import compute_once, join_summary, top_per_group, union_all
 from logtide.operators.requests import (
     ANOMALY_LIST,
     ERRORS,
@@ -34,8 +34,8 @@ from logtide.operators.requests import (
     valid_requests,
     validate_requests,
 )
+from logtide.relational import compute_once, join_summary, top_per_group, union_all
 from logtide.settings import WINDOW_MINUTES
-from logtide.sources.folders import materialize
 from logtide.sources.store import MetricTables
 
 # An answer counts all anomalies of its day and spells out this many, the largest.

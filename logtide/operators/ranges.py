@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logtide.functions.times import midnight, utc_day, utc_month
-from logtide.operators.relational import running_totals, union_all
+from logtide.relational import running_totals, union_all
 from logtide.session import SHUFFLE_PARTITIONS
 
 # A range read covers at most this many windows, the newest ones.

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from logtide.functions.addresses import network
 from logtide.operators.ranges import RANGE_LIMIT, range_rows, range_totals
-from logtide.operators.relational import join_summary, narrow_to, number_rows, top_per_group, union_all
 from logtide.operators.requests import (
     ANOMALY_LIST,
     HITS_FOR_PATH,
@@ -21,6 +20,7 @@ from logtide.operators.requests import (
     TOP_IPS,
     valid_requests,
 )
+from logtide.relational import join_summary, narrow_to, number_rows, top_per_group, union_all
 from logtide.sources.store import MetricTables
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from logtide.functions.addresses import is_ipv4
 from logtide.functions.events import STANDARD_CLASSES, present
 from logtide.functions.times import parse_day, parse_instant
-from logtide.operators.relational import compute_once
+from logtide.relational import compute_once
 
 HITS_FOR_PATH = "hits_for_path"
 IP_VOLUME = "ip_volume"

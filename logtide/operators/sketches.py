@@ -12,7 +12,7 @@ from logtide.functions.events import present, status_class
 from logtide.functions.paths import section
 from logtide.functions.times import utc_day
 
-# 2^14 registers take about 16 KB and give a standard error of 0.8%. Small sets take less and are near exact.
+# A sketch of 2^14 entries has a standard error of 0.8%. Small sets take less room and are near exact.
 SKETCH_BITS = 14
 ROLLING_DAYS = (1, 7, 30)
 PERCENTILES = (50, 95, 99)
@@ -29,11 +29,14 @@ def distinct_estimate(column: str) -> Column:
 
 
 def path_visitors(events: DataFrame) -> DataFrame:
-    """Per path and UTC day, the exact hits and the estimated number of distinct clients."""
+    """Per path and UTC day, the exact hits and the estimated number of distinct clients.
+
+    A theta sketch's estimate depends on the set of clients alone, not on their order or how often they occur.
+    """
     return (
         _with_day(events, "path", "client_ip")
         .groupBy("path", "day")
-        .agg(F.count("*").alias("hits"), distinct_estimate("client_ip").alias("visitors"))
+        .agg(F.count("*").alias("hits"), F.theta_sketch_estimate(_client_sample()).alias("visitors"))
     )
 
 
@@ -100,10 +103,7 @@ def section_overlap(events: DataFrame, sections: int = 20) -> DataFrame:
         events.select(section("path").alias("section"), "client_ip")
         .filter(present("client_ip"))
         .groupBy("section")
-        .agg(
-            F.count("section").alias("hits"),
-            F.theta_sketch_agg(F.xxhash64("client_ip"), SKETCH_BITS).alias("clients"),
-        )
+        .agg(F.count("section").alias("hits"), _client_sample().alias("clients"))
         .filter(F.col("hits") > 0)
         .orderBy(F.desc("hits"), "section")
         .limit(sections)
@@ -124,5 +124,9 @@ def section_overlap(events: DataFrame, sections: int = 20) -> DataFrame:
     )
 
 
+def _client_sample() -> Column:
+    return F.theta_sketch_agg(F.xxhash64("client_ip"), SKETCH_BITS)
+
+
 def _with_day(events: DataFrame, *needed: str) -> DataFrame:
     return events.filter(present("event_time", *needed)).withColumn("day", utc_day("event_time"))

@@ -9,10 +9,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logtide.folders import materialize
 from logtide.functions.events import first_with_most, is_error, present, total
 from logtide.functions.paths import without_query
-from logtide.operators.relational import join_summary
-from logtide.sources.folders import materialize
+from logtide.relational import join_summary
 
 VARIABLE = "{var}"
 LEAST_VARIANTS = 20

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from logtide.functions.events import first_with_most, is_client_error, is_server_error, present, total
 from logtide.functions.times import MICROS_PER_MINUTE, MINUTES_PER_DAY, midnight, plus_minutes, utc_day
 from logtide.operators.metrics import metrics_by_ip, per_window
-from logtide.operators.relational import consecutive_pairs
+from logtide.relational import consecutive_pairs
 from logtide.settings import DEFAULTS, WINDOW_MINUTES, MetricSettings
 
 # Each alert level with the burn rate that must hold over both its long and its short span of minutes. They mean

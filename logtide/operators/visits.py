@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from logtide.functions.events import is_error, present, total
 from logtide.functions.times import plus_minutes, utc_week, window_start
 from logtide.operators.metrics import per_window, with_windows
-from logtide.operators.relational import BUSY_KEY_ROWS, consecutive_pairs, join_summary, split_busy, union_all
+from logtide.relational import BUSY_KEY_ROWS, consecutive_pairs, join_summary, split_busy, union_all
 from logtide.settings import SESSION_GAP_MINUTES
 
 

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from logtide.folders import new_folder
 from logtide.operators import sketches
 from logtide.sources.archive import read_events
-from logtide.sources.folders import new_folder
 from logtide.sources.tables import ParquetTable, TableLayout
 
 DAILY_CLIENTS = TableLayout("daily_client_sketches", "day date, requests bigint, clients binary", key=("day",))

@@ -7,10 +7,10 @@ import logging
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from logtide.folders import new_folder
 from logtide.operators import messages, parsing, quality
-from logtide.operators.relational import spread
+from logtide.relational import spread
 from logtide.sources.archive import read_events, read_table
-from logtide.sources.folders import new_folder
 from logtide.sources.log_files import read_log_lines
 from logtide.sources.tables import ParquetTable, TableLayout
 from logtide.sources.topics import Topic, open_topic

@@ -16,13 +16,13 @@ from pyspark.ml.util import MLWritable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logtide.folders import materialize, new_folder, next_version
 from logtide.functions.times import instant, plus_minutes, utc_day
 from logtide.models import forecast, robots, routing, segments, unusual
 from logtide.operators import questions, templates
-from logtide.operators.relational import union_all
 from logtide.plans.reads import current_tables
+from logtide.relational import union_all
 from logtide.sources.archive import read_events, read_table
-from logtide.sources.folders import materialize, new_folder, next_version
 from logtide.sources.store import MetricTables
 from logtide.sources.tables import ParquetTable, TableLayout
 

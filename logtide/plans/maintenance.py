@@ -9,15 +9,15 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logtide.folders import materialize, new_folder
 from logtide.functions.times import utc_day
 from logtide.operators import history
 from logtide.operators.metrics import metrics_by_ip, metrics_by_path, rank_clients
-from logtide.operators.relational import cached, union_all
 from logtide.plans.reads import current_tables
+from logtide.relational import cached, union_all
 from logtide.session import run_together
 from logtide.settings import DEFAULTS, MetricSettings
 from logtide.sources.archive import read_events, read_table
-from logtide.sources.folders import materialize, new_folder
 from logtide.sources.replay import even_deliveries, weekly_deliveries
 from logtide.sources.store import ANOMALIES, BY_IP, BY_PATH, BY_STATUS, LEADERBOARD
 from logtide.sources.tables import ParquetTable, TableLayout, on_days_of

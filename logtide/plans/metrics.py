@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logtide.folders import materialize
 from logtide.functions.events import present, status_class, total
 from logtide.operators import metrics, spikes
 from logtide.operators.parsing import parse_lines, rejected_lines
-from logtide.operators.relational import union_all
+from logtide.relational import union_all
 from logtide.session import run_together
 from logtide.settings import DEFAULTS, MetricSettings
 from logtide.sources.archive import read_events
-from logtide.sources.folders import materialize
 from logtide.sources.log_files import read_log_lines
 from logtide.sources.store import LAYOUTS, MetricStore, MetricTables
 from logtide.sources.tables import ParquetTable, TableLayout

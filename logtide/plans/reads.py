@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logtide.folders import materialize, new_folder
 from logtide.operators import history, ranges, reads, requests
 from logtide.operators.reads import IP_SERIES, PATH_SERIES, STATUS_SERIES
 from logtide.operators.spikes import anomaly_feed
 from logtide.plans.metrics import load_metric_store
 from logtide.settings import DEFAULTS, MetricSettings
 from logtide.sources.archive import read_events, read_table
-from logtide.sources.folders import materialize, new_folder
 from logtide.sources.store import MetricTables, open_store
 from logtide.sources.tables import ParquetTable, TableLayout
 

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from logtide.folders import materialize
 from logtide.operators import content, incidents, navigation, traffic, visits
 from logtide.operators.metrics import metrics_by_path
 from logtide.operators.spikes import find_anomalies
 from logtide.settings import DEFAULTS, MetricSettings
 from logtide.sources.archive import read_events
-from logtide.sources.folders import materialize
 
 
 def status_share_series(spark: SparkSession, data_dir: str) -> DataFrame:

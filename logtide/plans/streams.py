@@ -13,16 +13,16 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logtide.folders import new_folder
 from logtide.functions.events import total
 from logtide.functions.times import parse_instant
 from logtide.operators.messages import decode_messages
 from logtide.operators.metrics import rank_clients
-from logtide.operators.relational import spread, union_all
 from logtide.operators.spikes import IP_SPIKE
 from logtide.plans.metrics import store_contents, store_totals
+from logtide.relational import spread, union_all
 from logtide.settings import BACKLOG, DEFAULTS, MetricSettings
 from logtide.sources.archive import read_events, read_table
-from logtide.sources.folders import new_folder
 from logtide.sources.replay import deliver, even_deliveries, split_at, stream_table, weekly_deliveries
 from logtide.sources.store import MetricStore, open_store
 from logtide.sources.tables import ParquetTable, TableLayout, read_appended

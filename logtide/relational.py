@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logtide.sources.folders import materialize
+from logtide.folders import materialize
 
 # Keys are broadcast as 8-byte hashes, so this bounds the broadcast to some tens of megabytes.
 BROADCAST_KEY_LIMIT = 1_000_000

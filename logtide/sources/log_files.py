@@ -15,7 +15,8 @@ def read_log_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_log_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """The same lines as a stream. Each file is read once, so it must be complete when it appears."""
-    reader = spark.readStream
+    # By default Spark skips a file that is a week older than the newest one, as a restored log may well be.
+    reader = spark.readStream.option("maxFileAge", "36500d")
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return _decoded(reader.text(folder, recursiveFileLookup=True))

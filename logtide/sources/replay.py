@@ -17,7 +17,7 @@ MOST_FILES_PER_BATCH = 10_000
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, inbox: str, *columns: str) -> DataFrame:
-    """An archived table as a stream of at least ``MICRO_BATCHES`` micro-batches, in no particular order.
+    """An archived table as a stream of several micro-batches, in no particular order.
 
     The table's own files are streamed. Only a table with too few of them is first split into ``inbox``.
     """

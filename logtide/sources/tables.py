@@ -12,9 +12,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from logtide.folders import exists, list_names
 from logtide.functions.times import utc_day
-from logtide.operators.relational import latest_per_key, union_all
-from logtide.sources.folders import exists, list_names
+from logtide.relational import latest_per_key, union_all
 
 # A read has to resolve all upserts since the last compaction, so there are never more than this many.
 COMPACT_AFTER = 50
@@ -263,8 +263,8 @@ def read_appended(spark: SparkSession, folder: str, schema: str) -> DataFrame:
 
 def on_days_of(rows: DataFrame) -> Column:
     """A filter for the values of ``day`` in ``rows``, as literals so that a scan skips all other days."""
-    days = rows.select(F.unix_date("day")).distinct().collect()
-    return F.col("day").isin([F.date_from_unix_date(F.lit(day)) for (day,) in days])
+    days = [f"date_from_unix_date({day})" for (day,) in rows.select(F.unix_date("day")).distinct().collect()]
+    return F.expr(f"day IN ({', '.join(days)})") if days else F.lit(False)
 
 
 def _no_rows(spark: SparkSession, schema: StructType) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from logtide.sources.folders import create_folder, exists, list_names
+from logtide.folders import create_folder, exists, list_names
 
 DEFAULT_PARTITIONS = 3
 

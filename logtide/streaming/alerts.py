@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logtide.operators.metrics import with_windows
-from logtide.operators.relational import cached, narrow_to, top_per_group
 from logtide.operators.spikes import ANOMALY_KEY, by_rule, floor_of_metric
+from logtide.relational import cached, narrow_to, top_per_group
 from logtide.settings import DEFAULTS, MetricSettings
 from logtide.sources.tables import ParquetTable, TableLayout, on_days_of
 from logtide.streaming.group import StreamGroup

@@ -8,8 +8,8 @@ from logtide.functions.events import present
 from logtide.functions.times import utc_day
 from logtide.operators.messages import MESSAGE_FIELDS, decode_messages, encode_events
 from logtide.operators.parsing import accepted_events, classify_lines, line_counters
-from logtide.operators.relational import cached
 from logtide.operators.spikes import find_anomalies
+from logtide.relational import cached
 from logtide.settings import DEFAULTS, MetricSettings
 from logtide.sources.tables import Table, read_appended
 from logtide.sources.topics import Topic

@@ -13,8 +13,8 @@ from logtide.functions.events import has_plausible_time, present
 from logtide.functions.times import utc_day
 from logtide.operators.messages import decode_messages
 from logtide.operators.metrics import metrics_by_ip, metrics_by_path, metrics_by_status
-from logtide.operators.relational import cached
 from logtide.operators.spikes import ip_spikes, status_spikes
+from logtide.relational import cached
 from logtide.settings import DEFAULTS, MetricSettings
 from logtide.sources.store import MetricStore
 from logtide.sources.tables import Table

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from logtide.functions.events import is_server_error, is_success, present
 from logtide.functions.times import plus_minutes, utc_day, window_start
-from logtide.operators.relational import cached, narrow_to, union_all
+from logtide.relational import cached, narrow_to, union_all
 from logtide.sources.tables import ParquetTable, TableLayout, on_days_of
 from logtide.streaming.group import StreamGroup
 

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logtide.functions.times import plus_minutes, utc_day
-from logtide.operators.relational import cached, union_all
 from logtide.operators.visits import number_sessions, session_fragments, session_measures
+from logtide.relational import cached, union_all
 from logtide.settings import SESSION_GAP_MINUTES
 from logtide.sources.tables import ParquetTable, TableLayout
 from logtide.streaming.group import StreamGroup

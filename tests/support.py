@@ -91,20 +91,19 @@ def query(archive, sql):
 
 
 def assert_matches_sql(result, archive, sql):
-    """Check names, types and rows, with doubles equal to nine places, and return the number of rows."""
+    """Check the names, types and rows of a DataFrame or Arrow table, with doubles equal to nine places."""
     with connect(archive) as database:
-        database.register("actual", result.toArrow())
+        database.register("actual", result if isinstance(result, pa.Table) else result.toArrow())
         database.execute(f"CREATE TABLE expected AS {sql}")
-
-        def columns_of(table):
-            return [column[:2] for column in database.execute(f"DESCRIBE {table}").fetchall()]
-
-        assert columns_of("actual") == columns_of("expected")
-        columns = ", ".join(f'round("{name}", 9)' if kind == "double" else f'"{name}"' for name, kind in result.dtypes)
+        actual, expected = (
+            [column[:2] for column in database.execute(f"DESCRIBE {table}").fetchall()]
+            for table in ("actual", "expected")
+        )
+        assert actual == expected
+        columns = ", ".join(f'round("{name}", 9)' if kind == "DOUBLE" else f'"{name}"' for name, kind in actual)
         for left, right in (("actual", "expected"), ("expected", "actual")):
             surplus = database.execute(f"SELECT {columns} FROM {left} EXCEPT ALL SELECT {columns} FROM {right}")
             assert surplus.fetchall() == [], f"rows only in {left}"
-        return database.execute("SELECT count(*) FROM actual").fetchall()[0][0]
 
 
 def executed_plan(result):

@@ -1,4 +1,5 @@
 import json
+import os
 import shlex
 
 import pytest
@@ -56,7 +57,8 @@ def test_the_alert_chain_resumes_and_reads_only_new_files(logtide, logs, folder)
     assert logtide(f"{listing} --day 2025-03-12") == []
 
     later = [log_line(time="12/Mar/2025:17:30:59 +0530"), log_line(time="12/Mar/2025:12:01:00 Z")]
-    (logs / "second.log").write_text("\n".join(later))
+    (logs / "restored.log").write_text("\n".join(later))
+    os.utime(logs / "restored.log", (1e9, 1e9))
 
     assert json.loads(logtide(alerts)[0])["lines"] == 2
     assert [json.loads(line)["value"] for line in logtide(f"{listing} --day 2025-03-12")] == [3]

@@ -1,4 +1,6 @@
-"""Every job with an exact result gives the rows that its SQL states."""
+"""Every job with an exact result gives the rows that its SQL states, and every job copes with empty tables."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -17,16 +19,31 @@ STATED = {
 FIXED_ROWS = {"lateness_profile": 7, "spike_floor_sweep": 72, "forecast_status_traffic": 840}
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_ordinary_traffic(spark, small_archive, name):
-    assert_matches_sql(ARCHIVE_JOBS[name](spark, small_archive), small_archive, STATED[name])
+@pytest.fixture(scope="module")
+def results(request, spark):
+    """The coming result of each selected case. On small input jobs mostly wait for Spark, so several run at once."""
+
+    def run(name, folder):
+        return ARCHIVE_JOBS[name](spark.newSession(), folder).toArrow()
+
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (case["name"], case["archive"]): pool.submit(run, case["name"], request.getfixturevalue(case["archive"]))
+        for case in cases
+    }
+    pool.shutdown(cancel_futures=True)
 
 
+@pytest.mark.parametrize("archive", ["small_archive", "odd_archive"])
 @pytest.mark.parametrize("name", STATED)
-def test_odd_rows(spark, odd_archive, name):
-    assert assert_matches_sql(ARCHIVE_JOBS[name](spark, odd_archive), odd_archive, STATED[name]) > 0
+def test_result_equals_sql(request, results, name, archive):
+    result = results[name, archive].result()
+    assert_matches_sql(result, request.getfixturevalue(archive), STATED[name])
+    assert result.num_rows > 0 or archive != "odd_archive", "the odd rows should exercise every job"
 
 
+@pytest.mark.parametrize("archive", ["empty_archive"])
 @pytest.mark.parametrize("name", ARCHIVE_JOBS)
-def test_empty_tables(spark, empty_archive, name):
-    assert len(ARCHIVE_JOBS[name](spark, empty_archive).collect()) == FIXED_ROWS.get(name, 0)
+def test_empty_tables(results, name, archive):
+    assert results[name, archive].result().num_rows == FIXED_ROWS.get(name, 0)

@@ -5,11 +5,11 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from logtide.operators import incidents, relational, visits
+from logtide import folders, relational
+from logtide.operators import incidents, visits
 from logtide.operators.metrics import rank_clients
 from logtide.plans import ingest, metrics, reports, reports_sql
 from logtide.session import session_options
-from logtide.sources import folders
 from logtide.sources.archive import read_events
 from logtide.sources.store import BY_IP
 from tests.support import NOON, assert_matches_sql, executed_plan, frame, sorted_rows
