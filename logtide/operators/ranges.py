@@ -10,7 +10,7 @@ of the running totals at its two ends. The work is that of one sort, plus the si
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from logtide.functions.times import midnight, utc_day, utc_month
@@ -86,7 +86,7 @@ def _asked_for(series: DataFrame, ranges: DataFrame) -> DataFrame:
     return series.join(ranges.select(_SUBJECT).distinct(), _SUBJECT, "left_semi")
 
 
-def _history() -> Window:
+def _history() -> WindowSpec:
     return Window.partitionBy(*_SUBJECT).orderBy("window_start")
 
 

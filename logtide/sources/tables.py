@@ -46,8 +46,8 @@ class TableLayout:
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """The declared columns of ``rows``, with the declared types."""
-        fields = StructType.fromDDL(self.schema).fields
-        return rows.select(*(F.col(column.name).cast(column.dataType) for column in fields))
+        schema = StructType.fromDDL(self.schema)
+        return rows.selectExpr(*(f"CAST({column.name} AS {column.dataType.simpleString()})" for column in schema))
 
     def with_day(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn("day", utc_day(self.time)) if self.time else rows
@@ -87,11 +87,11 @@ class ParquetTable:
 
     def read(self) -> DataFrame:
         """The current rows. Filters on key columns and on ``day`` reach the files."""
-        return self._resolve(*self._live_folders()).filter(~F.col("deleted")).drop("deleted")
+        return self._resolve(*self._live_folders()).filter("NOT deleted").drop("deleted")
 
     def read_versions(self) -> DataFrame:
         """All rows that are not compacted away yet, without the shuffle that picks each key's latest."""
-        return union_all(map(self._scan, self._live_folders())).filter(~F.col("deleted")).drop("deleted", "write")
+        return union_all(map(self._scan, self._live_folders())).filter("NOT deleted").drop("deleted", "write")
 
     def upsert(self, rows: DataFrame, label: str = "", delete: DataFrame | None = None) -> None:
         """Insert or replace ``rows`` and drop the rows in ``delete``, at the cost of writing just those."""
@@ -170,11 +170,13 @@ class ParquetTable:
 
     def _resolve(self, laid_out: list[str], changes: list[str]) -> DataFrame:
         """The latest version of each key. Fresh deletions stay marked, so an emptied day is still rewritten."""
-        versions = self._scan(laid_out).filter(~F.col("deleted"))
-        if changes:
-            key = [*self.layout.key, *self.layout.partition_columns]
-            versions = latest_per_key(union_all([versions, self._scan(changes)]), key, self.layout.version or "write")
-        return versions.drop("write")
+        if not changes:
+            return self._scan(laid_out).filter("NOT deleted").drop("write")
+        versions = self._scan(changes)
+        if laid_out:
+            versions = versions.union(self._scan(laid_out).filter("NOT deleted"))
+        key = [*self.layout.key, *self.layout.partition_columns]
+        return latest_per_key(versions, key, self.layout.version or "write").drop("write")
 
     def _scan(self, folders: list[str]) -> DataFrame:
         schema = StructType.fromDDL(self.layout.schema)

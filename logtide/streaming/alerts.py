@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from logtide.operators.metrics import with_windows
 from logtide.operators.spikes import ANOMALY_KEY, by_rule, floor_of_metric
 from logtide.relational import cached, narrow_to, top_per_group
+from logtide.session import session_options
 from logtide.settings import DEFAULTS, MetricSettings
 from logtide.sources.tables import ParquetTable, TableLayout, on_days_of
 from logtide.streaming.group import StreamGroup
@@ -59,12 +60,15 @@ def raise_alerts(events: DataFrame, label: str, folder: str, settings: MetricSet
         with cached(totals):
             crossing = totals.filter((F.col("lacking") > 0) & (F.col("value") >= F.col("threshold")))
             if not crossing.isEmpty():
-                alerts.upsert(_with_deciding_arrival(crossing, counted, settings), label)
+                _write_alerts(alerts, label, crossing, counted, max(settings.ip_floor, settings.status_floor))
             counts.upsert(totals, label)
 
 
-def _with_deciding_arrival(crossing: DataFrame, counted: DataFrame, settings: MetricSettings) -> DataFrame:
-    highest_floor = max(settings.ip_floor, settings.status_floor)
+def _write_alerts(
+    alerts: ParquetTable, label: str, crossing: DataFrame, counted: DataFrame, highest_floor: int
+) -> None:
     first = top_per_group(narrow_to(counted, crossing, ANOMALY_KEY), ANOMALY_KEY, ["received_at"], highest_floor)
     deciding = first.join(crossing, ANOMALY_KEY).filter(F.col("rank") == F.col("lacking"))
-    return deciding.withColumnRenamed("received_at", "alerted_at")
+    # Have Spark cut each task's events before the shuffle however high the floors are set.
+    with session_options(counted.sparkSession, {"spark.sql.optimizer.windowGroupLimitThreshold": str(highest_floor)}):
+        alerts.upsert(deciding.withColumnRenamed("received_at", "alerted_at"), label)
