@@ -14,6 +14,9 @@ from logtide.functions.times import window_start
 from logtide.relational import number_rows
 from logtide.settings import WINDOW_MINUTES
 
+# The column that carries the watermark of a stream under a lateness limit.
+WATERMARK_TIME = "watermark_time"
+
 
 def with_windows(events: DataFrame, minutes: int = WINDOW_MINUTES) -> DataFrame:
     """The events that have a time, each with the ``window_start`` of its tumbling window."""
@@ -24,12 +27,11 @@ def per_window(
     events: DataFrame, subjects: list[str], *measures: Column, minutes: int = WINDOW_MINUTES
 ) -> DataFrame:
     """Aggregate ``measures`` by ``subjects`` and ``window_start``."""
-    known = events.filter(present("event_time", *subjects))
-    if not events.isStreaming:
-        return with_windows(known, minutes).groupBy(*subjects, "window_start").agg(*measures)
-    # Only Spark's own window column carries a watermark, which is what lets a stream release closed windows.
-    window = F.window("event_time", f"{minutes} minutes").alias("window_start")
-    return known.groupBy(*subjects, window).agg(*measures).withColumn("window_start", F.col("window_start.start"))
+    keys = [*subjects, "window_start"]
+    # A stream releases the state of closed windows only if it also groups by a window of its watermarked column.
+    closing = [F.window(WATERMARK_TIME, f"{minutes} minutes")] if WATERMARK_TIME in events.columns else []
+    known = with_windows(events.filter(present("event_time", *subjects)), minutes)
+    return known.groupBy(*keys, *closing).agg(*measures).drop("window")
 
 
 def metrics_by_path(events: DataFrame, minutes: int = WINDOW_MINUTES) -> DataFrame:

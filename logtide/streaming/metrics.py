@@ -10,9 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logtide.functions.events import has_plausible_time, present
-from logtide.functions.times import utc_day
+from logtide.functions.times import EPOCH, instant, utc_day
 from logtide.operators.messages import decode_messages
-from logtide.operators.metrics import metrics_by_ip, metrics_by_path, metrics_by_status
+from logtide.operators.metrics import WATERMARK_TIME, metrics_by_ip, metrics_by_path, metrics_by_status
 from logtide.operators.spikes import ip_spikes, status_spikes
 from logtide.relational import cached
 from logtide.settings import DEFAULTS, MetricSettings
@@ -104,7 +104,9 @@ def within_lateness(events: DataFrame, settings: MetricSettings, *needed: str) -
     """
     if settings.lateness_minutes is None:
         return events
-    return events.filter(_usable(needed)).withWatermark("event_time", f"{settings.lateness_minutes} minutes")
+    # Spark's watermark starts at the epoch, which would make earlier stamps late before anything has arrived.
+    usable = events.filter(_usable(needed)).withColumn(WATERMARK_TIME, F.greatest("event_time", instant(EPOCH)))
+    return usable.withWatermark(WATERMARK_TIME, f"{settings.lateness_minutes} minutes")
 
 
 def _usable(needed: tuple[str, ...]) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logtide.functions.events import is_error, present, total
-from logtide.operators.metrics import per_window
+from logtide.operators.metrics import WATERMARK_TIME, per_window
 from logtide.operators.sketches import distinct_estimate
 from logtide.operators.traffic import error_counters, error_rate
 from logtide.settings import DEFAULTS, MetricSettings
@@ -40,10 +40,15 @@ CLIENT_REGISTRY = TableLayout(
 def start_error_rates(
     group: StreamGroup, events: DataFrame, folder: str, settings: MetricSettings = DEFAULTS, span_minutes: int = 60
 ) -> None:
-    """Keep traffic and error rate current over spans that advance by one window length."""
-    span = F.window("event_time", f"{span_minutes} minutes", f"{settings.window_minutes} minutes")
+    """Keep traffic and error rate current over spans that advance by one window length.
+
+    Under a lateness limit, events stamped before 1970 are always late.
+    """
+    time = "event_time" if settings.lateness_minutes is None else WATERMARK_TIME
+    span = F.window(time, f"{span_minutes} minutes", f"{settings.window_minutes} minutes")
     rates = (
         within_lateness(events.filter(present("event_time", "status")), settings)
+        .filter(F.col(time) == F.col("event_time"))
         .groupBy(span)
         .agg(*error_counters())
         .withColumns({"window_start": F.col("window.start"), "error_rate": error_rate()})

@@ -8,10 +8,10 @@ from tests.support import event, log_line, utc
 
 # Sunday night before a change of week, and the night on which North America moves its clocks.
 ANCHORS = [utc(text) for text in ("2025-03-02T23:50", "2025-03-09T05:20", "2025-03-10T00:00", "2025-03-12T14:20")]
-WRONG_CLOCKS = [utc("1999-12-31T23:59:59.999999"), utc("2040-02-29T00:00")]
+WRONG_CLOCKS = [utc(text) for text in ("1582-10-10T12:00", "1969-12-31T23:59:59.999999", "9996-02-29T00:00")]
 CLIENTS = ["10.1.0.1"] * 4 + ["10.1.0.10", "10.1.0.9", "10.001.000.001", "10.10.0.1", "999.1.1.1", "::1", "10.1", ""]
 PATHS = ["/"] * 3 + ["/a", "/A", "/a/", "/a/b/c.html", "/a//b?x=/y/", "/é/😀", "/é/￮", '/q"\\ ', "*", "?/", ""]
-STATUSES = [200] * 4 + [0, 99, 101, 304, 399, 400, 404, 404, 499, 500, 503, 599, 600, 999, -1, -404]
+STATUSES = [200] * 4 + [0, 99, 101, 304, 399, 400, 404, 404, 499, 500, 503, 599, 600, 999, -1, -404, -(2**31)]
 SIZES = [0, 1, 512, 5_000_000_000, -3]
 OFFSET_MICROS = [0, 0, 1, -1, 59_000_000, 300_000_000, 600_000_000, 599_999_999, 1_800_000_000, 1_800_000_001]
 
