@@ -9,6 +9,7 @@ import sys
 from argparse import SUPPRESS, ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import replace
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -197,6 +198,9 @@ def build_parser() -> ArgumentParser:
 
     options = command(run, _data_option, _output_option, _metric_options, _lateness_options)
     options.add_argument("job", choices=sorted(ARCHIVE_JOBS), metavar="JOB", help="one of: %(choices)s")
+    options.add_argument("--cutoff", type=datetime.fromisoformat, default=SUPPRESS, help="start of a forecast week")
+    options.add_argument("--today", type=date.fromisoformat, default=SUPPRESS, help="the day questions were asked")
+    options.add_argument("--stop-at", type=datetime.fromisoformat, default=SUPPRESS, help="when a drill crashes")
     return parser
 
 
@@ -278,9 +282,9 @@ def _group(spark: SparkSession, args: Namespace) -> StreamGroup:
 
 
 def _optional_arguments(job: Callable, args: Namespace) -> dict:
-    """``settings`` and ``output`` if the job takes them. The options that were given amend its own defaults."""
+    """The optional arguments that the job takes. The options that were given amend its own defaults."""
     parameters = inspect.signature(job).parameters
-    arguments = {}
+    arguments = {name: value for name, value in vars(args).items() if name in parameters}
     if "settings" in parameters:
         arguments["settings"] = _settings(args, parameters["settings"].default)
     if "output" in parameters:

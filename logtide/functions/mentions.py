@@ -80,17 +80,18 @@ def _relative_periods(text: Column, today: Column) -> list[Column]:
 
 
 def _named_month(text: Column, today: date) -> Column:
-    month = F.coalesce(
-        *(
-            F.when(text.rlike(_phrase(f"in {name}") + rf"|\b{name} \d{{4}}"), number)
-            for number, name in enumerate(MONTH_NAMES, 1)
-        )
-    )
+    month = F.coalesce(*(F.when(text.rlike(_month(name)), number) for number, name in enumerate(MONTH_NAMES, 1)))
     written_year = F.regexp_substr(text, F.lit(r"\b[12]\d{3}\b(?!\.\d)")).cast("int")
     first = F.make_date(F.coalesce(written_year, today.year - (month > today.month).cast("int")), month, F.lit(1))
     return F.when(month.isNotNull(), _days(first, F.last_day(first)))
 
 
+def _month(name: str) -> str:
+    """A pattern for a month's name. On its own, "may" is more likely a verb."""
+    alone = r"\bmay \d{4}" if name == "may" else rf"\b{name}\b"
+    return "|".join([alone, _phrase(f"in {name}")])
+
+
 def _with_seconds(moment: Column) -> Column:
     return F.regexp_replace(F.translate(moment, " ", "T"), r"T\d\d:\d\d(?![\d:])", "$0:00")
 

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from logtide.folders import materialize
 from logtide.functions.times import midnight, utc_day, utc_month
 from logtide.relational import running_totals, union_all
 from logtide.session import SHUFFLE_PARTITIONS
@@ -26,7 +27,7 @@ _FROM, _STORED, _TO = -1, 0, 1
 
 def range_rows(ranges: DataFrame, series: DataFrame, limit: int | None = RANGE_LIMIT) -> DataFrame:
     """Each range with each of its newest ``limit`` windows, whose ``position`` counts from the newest."""
-    series = _asked_for(series, ranges)
+    ranges, series = _staged(ranges, series)
     matched = F.col("matched") if limit is None else F.least("matched", F.lit(limit))
     # Each request is about to become thousands of rows, so share them out before Spark sizes tasks by input.
     tasks = int(ranges.sparkSession.conf.get(SHUFFLE_PARTITIONS))
@@ -46,7 +47,7 @@ def range_totals(ranges: DataFrame, series: DataFrame, limit: int | None = RANGE
 
     A range without windows has null sums.
     """
-    series = _asked_for(series, ranges)
+    ranges, series = _staged(ranges, series)
     amounts = [name for name in series.columns if name not in (*_SUBJECT, "window_start")]
     spans = _spans(ranges, series, amounts)
     if limit is not None:
@@ -82,8 +83,10 @@ def widened_totals(ranges: DataFrame, series: DataFrame, limit: int | None = RAN
     return settled.groupBy("request_id").agg(first.alias("attempt")).select("attempt.*")
 
 
-def _asked_for(series: DataFrame, ranges: DataFrame) -> DataFrame:
-    return series.join(ranges.select(_SUBJECT).distinct(), _SUBJECT, "left_semi")
+def _staged(ranges: DataFrame, series: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The ranges and the series of their subjects. Both are read several times, the whole store only once."""
+    ranges = materialize(ranges)
+    return ranges, materialize(series.join(ranges.select(_SUBJECT).distinct(), _SUBJECT, "left_semi"))
 
 
 def _history() -> WindowSpec:

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
+from datetime import datetime, timezone
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from logtide.folders import new_folder
 from logtide.functions.events import total
-from logtide.functions.times import parse_instant
+from logtide.functions.times import instant
 from logtide.operators.messages import decode_messages
 from logtide.operators.metrics import rank_clients
 from logtide.operators.spikes import IP_SPIKE
@@ -32,7 +33,7 @@ from logtide.streaming.group import StreamGroup, replay
 
 log = logging.getLogger(__name__)
 
-DRILL_STOP = "2025-03-12T14:22:30Z"
+DRILL_STOP = datetime(2025, 3, 12, 14, 22, 30, tzinfo=timezone.utc)
 
 
 def stream_metric_store(
@@ -81,12 +82,12 @@ def resume_metric_stream(
     data_dir: str,
     output: str | None = None,
     settings: MetricSettings = BACKLOG,
-    stop_at: str = DRILL_STOP,
+    stop_at: datetime = DRILL_STOP,
 ) -> DataFrame:
     """A restart drill: crash the streaming job in mid-window, resume it, and total the tables after each stage."""
     folder = output or new_folder(spark, "drill")
     store = open_store(spark, folder)
-    early, late = split_at(read_table(spark, data_dir, "log_messages"), "received_at", [parse_instant(F.lit(stop_at))])
+    early, late = split_at(read_table(spark, data_dir, "log_messages"), "received_at", [instant(stop_at)])
     inbox = deliver(map(spread, [*even_deliveries(early, 2), late]), f"{folder}/inbox")
 
     def run_next_delivery(group_type: type[StreamGroup]) -> None:
@@ -115,8 +116,10 @@ def stream_late_data(
         metrics.start_quarantine(group, events, folder, "path")
 
     counters = replay(weekly_deliveries(read_events(spark, data_dir)).values(), folder, start)
-    log.info("%d events set aside, %d late updates dropped", counters["set_aside"], counters["late_updates_dropped"])
-    return store.by_path.read().drop("day")
+    stored = store.by_path.read().drop("day")
+    (counted,) = stored.agg(total("hit_count")).first()
+    log.info("%d events set aside, %d dropped as late", counters["set_aside"], counters["admitted"] - counted)
+    return stored
 
 
 def stream_closed_windows(

@@ -92,7 +92,9 @@ def start_closed_windows(
 
 def start_quarantine(group: StreamGroup, events: DataFrame, folder: str, *needed: str) -> None:
     """Keep the events that ``within_lateness`` sets aside in a table below ``folder``, by day of arrival."""
-    set_aside = events.filter(~_usable(needed)).observe("quarantine", F.count("*").alias("set_aside"))
+    usable = _usable(needed)
+    counts = F.count_if(usable).alias("admitted"), F.count_if(~usable).alias("set_aside")
+    set_aside = events.observe("quarantine", *counts).filter(~usable)
     group.append_by_day("quarantine", set_aside.withColumn("day", utc_day("received_at")), f"{folder}/{SET_ASIDE}")
 
 

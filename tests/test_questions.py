@@ -24,7 +24,7 @@ PERIODS = {
     "YESTERDAY": ("2025-03-11", "2025-03-11T23:59:59"),
     "10.0.0.1last wek": ("2025-03-03", "2025-03-09T23:59:59"),
     "last month": ("2025-02-01", "2025-02-28T23:59:59"),
-    "in December": ("2024-12-01", "2024-12-31T23:59:59"),
+    "during December": ("2024-12-01", "2024-12-31T23:59:59"),
     "/news/2020-01-01/ in July 1995": ("1995-07-01", "1995-07-31T23:59:59"),
     "may I see /today/": (None, None),
 }

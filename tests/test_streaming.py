@@ -17,7 +17,7 @@ from logtide.sources.tables import ParquetTable, read_appended
 from logtide.streaming import alerts, ingest, metrics, recovery, sessions
 from logtide.streaming.drill import CrashingGroup
 from logtide.streaming.group import StreamGroup, replay
-from tests.support import NOON, assert_matches_sql, at, event, events_frame, rows, sorted_rows
+from tests.support import NOON, assert_matches_sql, at, event, events_frame, rows, sorted_rows, write_archive
 
 # A window in two parts, an event that closes it, and then one too late and one just in time.
 LATE_MINUTES = [(1, 2, 3), (4, 5), (30,), (6, 24)]
@@ -73,7 +73,7 @@ def test_a_clock_far_ahead_is_set_aside_and_closes_nothing(spark, folder):
     counters = replay(map(as_messages, batches), folder, start)
     assert rows(store.by_status.read(), "window_start", "count") == [(NOON, 2)]
     assert rows(spark.read.parquet(f"{folder}/{metrics.SET_ASIDE}"), "event_time") == [(at(days=4000),)]
-    assert counters["set_aside"] == 1
+    assert (counters["admitted"], counters["set_aside"]) == (2, 1)
 
 
 def test_a_spike_spread_over_replayed_micro_batches_is_stored_once_and_whole(spark, folder):
@@ -153,6 +153,14 @@ def test_failures_and_retries_match_in_any_order_of_arrival(spark, folder):
     ]
 
 
+def test_the_events_lost_to_lateness_are_reported_exactly(spark, tmp_path, caplog):
+    a_week_late = [event(received_at=at(days=7))] * 3
+    archive = write_archive(tmp_path, access_events=[event(at(30)), event(path=None), *a_week_late])
+    with caplog.at_level("INFO", "logtide"):
+        assert rows(streams.stream_late_data(spark, archive), "window_start") == [(at(30),)]
+    assert "1 events set aside, 3 dropped as late" in caplog.text
+
+
 def test_a_table_of_many_files_is_streamed_in_place(spark, odd_archive, folder):
     read_events(spark, odd_archive).repartition(7).write.parquet(table_path(folder, "access_events"))
     registry = streams.stream_client_registry(spark, folder, f"{folder}/run")
