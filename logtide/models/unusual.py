@@ -28,7 +28,7 @@ class WindowModel:
     def whitening(self) -> np.ndarray:
         """One row of weights per direction with variance, turning centred features into unit normal coordinates.
 
-        The rank is judged on correlations, so a feature on a small scale, such as a rare error, still counts.
+        The rank is taken from correlations, so a feature on a small scale, such as a rare error, still counts.
         """
         covariance = np.array(self.covariance)
         variances = covariance.diagonal()

@@ -219,11 +219,11 @@ def baseline_anomalies(events: DataFrame, least_excess: int = 20, deviations: in
         .rangeBetween(-BASELINE_DAYS * MICROS_PER_DAY, -MICROS_PER_DAY)
     )
     with_quiet_days = F.concat(F.collect_list("count").over(previous_week), F.array_repeat(F.lit(0), BASELINE_DAYS))
-    judged_from = events.select(plus_minutes(F.min("received_at"), BASELINE_DAYS * MINUTES_PER_DAY)).scalar()
+    scored_from = events.select(plus_minutes(F.min("received_at"), BASELINE_DAYS * MINUTES_PER_DAY)).scalar()
     return (
         metrics_by_status(events)
         .withColumn("history", F.slice(with_quiet_days, 1, BASELINE_DAYS))
-        .filter((F.col("window_start") >= judged_from) & (F.col("count") >= least_excess))
+        .filter((F.col("window_start") >= scored_from) & (F.col("count") >= least_excess))
         .withColumn("baseline", _median(F.col("history")))
         .withColumn("deviation", _median(F.transform("history", lambda count: F.abs(count - F.col("baseline")))))
         .withColumn("threshold", F.col("baseline") + F.greatest(F.lit(least_excess), deviations * F.col("deviation")))

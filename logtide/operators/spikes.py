@@ -47,12 +47,12 @@ def by_rule(events: DataFrame) -> DataFrame:
 
 
 def ip_rule_counts(by_ip: DataFrame) -> DataFrame:
-    """Client counts with the ``metric``, ``subject`` and ``value`` that the client rule judges."""
+    """Client counts with the ``metric``, ``subject`` and ``value`` that the client rule tests."""
     return by_ip.select("*", *_client_rule(), F.col("request_count").alias("value"))
 
 
 def status_rule_counts(by_status: DataFrame) -> DataFrame:
-    """Counts of the error classes with the ``metric``, ``subject`` and ``value`` that the error rule judges."""
+    """Counts of the error classes with the ``metric``, ``subject`` and ``value`` that the error rule tests."""
     errors = by_status.filter(F.col("status_class").isin(*ERROR_CLASSES))
     return errors.select("*", *_error_rule(F.col("status_class")), F.col("count").alias("value"))
 

@@ -112,11 +112,11 @@ WITH marked AS (
            max(event_time) OVER (ORDER BY epoch_us(received_at)
                                  RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS high_mark
     FROM access_events WHERE event_time <= {plus("received_at", 60)}
-), judged AS (
+), checked AS (
     SELECT *, {plus("window_start", 10)} <= {plus("high_mark", "-delay_minutes")} AS late
     FROM unnest([0, 1, 5, 15, 60, 360, 1440]) AS delays(delay_minutes) LEFT JOIN marked ON true
 )
 SELECT delay_minutes, count(window_start) AS events, count(*) FILTER (late) AS late_events,
        count(DISTINCT window_start) FILTER (late) AS windows_affected
-FROM judged GROUP BY 1
+FROM checked GROUP BY 1
 """

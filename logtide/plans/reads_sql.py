@@ -22,7 +22,7 @@ WITH padded AS (
     SELECT *, {instant("from_full")} AS since, {instant("to_full")} AS until_time,
            {day(instant("day_full"))} AS asked_day, coalesce(nullif(n, 0), 10) AS list_length
     FROM padded
-), judged AS (
+), checked AS (
     SELECT *, CASE
         WHEN metric IS NULL OR NOT (ranged OR metric IN ('top_ips', 'anomalies')) THEN 'unknown_metric'
         WHEN ranged AND (subject IS NULL OR from_text IS NULL OR to_text IS NULL)
@@ -44,7 +44,7 @@ SELECT request_id, metric, subject, error,
        CASE WHEN error IS NULL AND ranged THEN until_time END AS to_time,
        CASE WHEN error IS NULL AND metric = 'anomalies' THEN asked_day END AS day,
        CASE WHEN error IS NULL AND metric = 'top_ips' THEN list_length END AS n
-FROM judged
+FROM checked
 )"""
 _VALID = f"(SELECT * FROM {_CHECKED} WHERE error IS NULL)"
 

@@ -102,7 +102,7 @@ class StreamGroup:
             defaults[SHUFFLE_PARTITIONS] = str(self.spark.sparkContext.defaultParallelism)
         return {
             **unless_set(self.spark, defaults),
-            # To serve chains of stateful operators, Spark judges late events by the watermark of the micro-batch
+            # To serve chains of stateful operators, Spark drops late events by the watermark of the micro-batch
             # before. These queries have one such operator, so a window can close exactly when the settings say.
             "spark.sql.streaming.statefulOperator.allowMultiple": "false",
             # An empty micro-batch appends the windows that have just closed, but never updates a row.
