@@ -274,14 +274,14 @@ WITH RECURSIVE probes AS MATERIALIZED (
     SELECT DISTINCT client_ip, path FROM access_events
     ANTI JOIN (SELECT path FROM access_events WHERE status BETWEEN 200 AND 399) USING (path)
     WHERE status = 404 AND client_ip IS NOT NULL AND path IS NOT NULL
-), links AS MATERIALIZED (
-    SELECT DISTINCT a.client_ip AS one, b.client_ip AS other FROM probes AS a JOIN probes AS b USING (path)
-), connected(client_ip, peer) AS (
-    SELECT client_ip, client_ip FROM probes
-    UNION
-    SELECT other, peer FROM connected JOIN links ON one = client_ip WHERE peer < other
+), labelled(client_ip, campaign) USING KEY (client_ip) AS (
+    SELECT DISTINCT client_ip, client_ip FROM probes
+    UNION ALL
+    SELECT client_ip, min(offered)
+    FROM (SELECT path, min(campaign) AS offered FROM labelled JOIN probes USING (client_ip) GROUP BY path)
+    JOIN probes USING (path) JOIN recurring.labelled AS known USING (client_ip)
+    WHERE offered < known.campaign GROUP BY client_ip
 )
 SELECT client_ip, campaign, count(*) OVER (PARTITION BY campaign) AS campaign_clients, probed_paths
-FROM (SELECT client_ip, min(peer) AS campaign FROM connected GROUP BY 1)
-JOIN (SELECT client_ip, count(*) AS probed_paths FROM probes GROUP BY 1) USING (client_ip)
+FROM labelled JOIN (SELECT client_ip, count(*) AS probed_paths FROM probes GROUP BY 1) USING (client_ip)
 """
