@@ -8,8 +8,10 @@ from logtide.cli import main
 from logtide.plans.reads import ANSWERS
 from logtide.sources.archive import table_path
 from logtide.sources.tables import ParquetTable
-from logtide.streaming.summaries import ERROR_RATES
-from tests.support import log_line, rows, sorted_rows, write_archive
+from logtide.streaming.alerts import ALERTS
+from logtide.streaming.sessions import SESSIONS
+from logtide.streaming.summaries import AUDIENCE, CLIENT_REGISTRY, ERROR_RATES
+from tests.support import log_line, rows, sorted_rows, utc, write_archive
 
 MARCH = "--from 2025-03-01 --to 2025-04-01"
 
@@ -79,6 +81,27 @@ def test_requests_and_questions_are_answered_from_a_backfilled_store(spark, logt
     assert answer.startswith("/a had 3 hits and served 30 bytes")
 
 
+@pytest.mark.parametrize(
+    "name, layout, column, expected",
+    [
+        ("audience", AUDIENCE, "clients", [2]),
+        ("client-registry", CLIENT_REGISTRY, "requests", [1, 2]),
+        ("sessions", SESSIONS, "requests", [1, 2]),
+        ("spike-alerts", ALERTS, "subject", ["10.0.0.1"]),
+    ],
+)
+def test_further_tables_are_kept_from_a_topic(spark, logtide, logs, folder, name, layout, column, expected):
+    logtide(f"publish-logs --logs {logs} --topic {folder}/topic")
+    places = f"--topic {folder}/topic --output {folder} --checkpoints {folder}/checkpoints"
+    logtide(f"stream {name} {places} --catch-up --ip-floor 2")
+    assert [value for (value,) in sorted_rows(ParquetTable(spark, folder, layout).read(), column)] == expected
+
+
+def test_options_reach_a_job_over_the_archive(spark, logtide, empty_archive, folder):
+    logtide(f"run forecast_status_traffic --data {empty_archive} --output {folder} --cutoff 2025-03-20")
+    assert min(rows(spark.read.parquet(f"{folder}/result"), "hour_start")) == (utc("2025-03-20"),)
+
+
 def test_an_invalid_read_is_refused(spark, capsys, folder):
     assert main(shlex.split(f"read ip-series --store {folder} --subject not-an-address {MARCH}")) == 2
     assert "bad_subject" in capsys.readouterr().err

@@ -106,6 +106,20 @@ def test_upserts_are_compacted_and_superseded_folders_can_go(table, counts, monk
     assert table.has_write("batch-3")
 
 
+def test_removing_superseded_folders_keeps_the_record_of_loads(spark, tmp_path, counts):
+    table = ParquetTable(spark, str(tmp_path / "a folder, oddly named"), BY_IP)
+    table.replace(counts(("a", NOON, 1)))
+    table.replace_days(counts(("a", NOON, 2)), "load-1")
+    table.replace_days(counts(("a", NOON, 3)), "load-2")
+    for path in table.superseded_folders():
+        shutil.rmtree(path)
+
+    table.replace_days(counts(("a", NOON, 2)), "load-1")
+
+    assert stored(table) == [("a", NOON, 3)]
+    assert len(list(Path(table.folder).rglob("*.parquet"))) == 1
+
+
 def test_a_connector_gets_exactly_the_declared_columns(spark, folder, counts):
     table = ConnectorTable(spark, "parquet", BY_IP, {"path": folder})
     table.upsert(counts(("a", NOON, 1)).withColumn("extra", F.lit(1)))
