@@ -90,7 +90,7 @@ def find_secrets(docs: DataFrame, reach: int = REACH) -> DataFrame:
     if reach < 1:
         raise ValueError("the reach must be at least one character")
     parts = materialize(_locate_parts(ids_and_texts(docs)))
-    certain = parts.filter(F.col("kind").isNull() | F.col("kind").isin(STRONG_KINDS))
+    certain = parts.withColumn("kind", F.when(F.col("kind").isin(STRONG_KINDS), F.col("kind")))
     order = F.array_position(F.lit(_KINDS), F.col("kind")).alias("order")
     in_order = F.sort_array(F.collect_set(F.when(F.col("kind").isNotNull(), F.struct("start", order, "kind", "end"))))
     spans = F.transform(in_order, lambda span: F.struct(*(span[name].alias(name) for name in ("kind", "start", "end"))))
@@ -98,7 +98,7 @@ def find_secrets(docs: DataFrame, reach: int = REACH) -> DataFrame:
 
 
 def _locate_parts(texts: DataFrame) -> DataFrame:
-    """The ``kind``, ``start``, ``end`` and ``scope`` of all matches. Each text also has a row without a kind.
+    """The ``kind``, ``start``, ``end`` and ``scope`` of all matches. A text without any has a row of nulls.
 
     Spark's patterns give no positions. They follow from running totals of the matches and the gaps between them.
     """
