@@ -16,6 +16,7 @@ Field = tuple[int, int, Sequence[str]]
 
 _MONTHS = "January February March April May June July August September October November December".split()
 _FIRST_DAY, _END_DAY = date(1900, 1, 1), date(2100, 1, 1)
+_ALPHABETS = (digits, ascii_lowercase, "àáâãäåæçèéêëìíîïðñòóôõöøùúûüýþ")
 _OCTETS_BY_WIDTH = {width: [str(n) for n in range(256) if len(str(n)) == width] for width in (1, 2, 3)}
 
 
@@ -87,8 +88,9 @@ def _octet_fields(address: str) -> list[Field]:
 
 
 def _mailbox_fields(address: str) -> list[Field]:
+    """The letters and digits before the at sign. Each stays in its own alphabet; letters of any other stay as is."""
     mailbox = enumerate(address.partition("@")[0])
-    return [(at, at + 1, digits if letter.isdigit() else ascii_lowercase) for at, letter in mailbox if letter.isalnum()]
+    return [(at, at + 1, alphabet) for at, letter in mailbox for alphabet in _ALPHABETS if letter.lower() in alphabet]
 
 
 def passes_luhn(number: str) -> bool:
@@ -124,7 +126,7 @@ _OTHER_PHONE = r"\+[2-9]\d(?:[ -]?\d){6,13}"
 _EMAIL = r"(?<![\w.%+-])[\w.%+-]{1,64}@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}"
 
 FORMATS = (
-    Identifier("email", re.compile(_EMAIL, re.ASCII), _mailbox_fields),
+    Identifier("email", re.compile(_EMAIL), _mailbox_fields),
     Identifier("iban", _alone(_IBAN), _digit_fields(0), passes_mod_97),
     Identifier("card", _alone(_CARD), _digit_fields(1), passes_luhn),
     Identifier("ssn", _alone(r"\d{3}-\d\d-\d{4}"), _digit_fields(0), is_social_security_number),
