@@ -11,6 +11,7 @@ the lowest score. Rows are scored on their own, from their text alone, and nothi
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -42,9 +43,6 @@ THRESHOLD = 0.5
 _STEM_BYTES = (4, 5, 6, 7)
 _SWAPS_PER_MENTION = 3
 
-# The likelihood-ratio statistic that a feature needs. Chance gives about one feature in 30,000 as much.
-_LEAST_EVIDENCE = 16.0
-
 # Up to 60 words without the end of a sentence or line.
 _SENTENCE = re.compile(r"\w+(?:[^\w.!?\n]+\w+){0,59}")
 
@@ -115,7 +113,7 @@ def _examples(texts: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
 
 
 def _telling_features(examples: DataFrame, limit: int) -> HashSet:
-    """The features that toxic examples hold most surely more often than their share of all features explains."""
+    """The features that toxic examples hold more often than their lengths explain, by a likelihood-ratio test."""
 
     def distinct_features(texts: pa.Array) -> list[list[np.ndarray]]:
         every_row = np.arange(1, len(texts))
@@ -124,7 +122,7 @@ def _telling_features(examples: DataFrame, limit: int) -> HashSet:
 
     held = map_values(examples, distinct_features, "features array<long>").select("toxic", F.explode("features"))
     counts = materialize(held.groupBy("col").agg(F.sum("toxic").alias("toxic"), F.count("*").alias("holders")))
-    rate = counts.agg(F.sum("toxic") / F.sum("holders")).first()[0]
+    rate, candidates = counts.agg(F.sum("toxic") / F.sum("holders"), F.count("*")).first()
     if not rate or rate == 1:
         return HashSet(np.zeros(0, np.uint64))
 
@@ -132,7 +130,8 @@ def _telling_features(examples: DataFrame, limit: int) -> HashSet:
         return F.zeroifnull(2 * seen * F.log(seen / (F.col("holders") * share)))
 
     evidence = surprise(F.col("toxic"), rate) + surprise(F.col("holders") - F.col("toxic"), 1 - rate)
-    telling = counts.filter((F.col("toxic") > rate * F.col("holders")) & (evidence >= _LEAST_EVIDENCE))
+    # The more features there are to choose from, the more evidence chance alone gives to some.
+    telling = counts.filter((F.col("toxic") > rate * F.col("holders")) & (evidence >= math.log(candidates)))
     return HashSet(telling.orderBy(F.desc(evidence), "col").limit(limit).toArrow()["col"].to_numpy().view(np.uint64))
 
 
