@@ -58,8 +58,10 @@ def exact_duplicates(docs: DataFrame, block_bytes: int = BLOCK_BYTES, rows_per_l
 
 def drop_exact_duplicates(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """One row of ``docs`` for each text, the one with the largest id. Rows without an id stay unless repeated."""
-    copies = exact_duplicates(docs, block_bytes).filter(~F.col("kept"))
-    return without_ids(docs, copies).dropDuplicates(["doc_id", "text"])
+    kept = without_ids(docs, exact_duplicates(docs, block_bytes).filter(~F.col("kept")))
+    # Looking at the ids alone spares the texts a second shuffle unless some row is repeated.
+    repeated = docs.groupBy("doc_id").count().filter(F.col("count") > 1)
+    return kept if repeated.isEmpty() else kept.dropDuplicates(["doc_id", "text"])
 
 
 def _blocks(docs: DataFrame, block_bytes: int) -> DataFrame:

@@ -20,6 +20,9 @@ ASCII_SPACE = " \t\n\x0b\x0c\r"
 # A task works on about this much text at a time, or on one document if that is longer.
 SLICE_BYTES = 1 << 19
 
+# Decisions about documents are sent to the corpus up to this size in memory. Beyond it, the corpus is shuffled.
+BROADCAST_BYTES = 32 << 20
+
 
 def whole_text() -> Column:
     return F.coalesce(F.col("text"), F.lit(""))
@@ -30,9 +33,16 @@ def ids_and_texts(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text"))
 
 
+def broadcast_if_small(rows: DataFrame, row_bytes: Column) -> DataFrame:
+    """Store ``rows``, and mark them for broadcast if their ``row_bytes`` add up to at most ``BROADCAST_BYTES``."""
+    stored = materialize(rows)
+    size = stored.agg(F.sum(row_bytes)).first()[0] or 0
+    return F.broadcast(stored) if size <= BROADCAST_BYTES else stored
+
+
 def without_ids(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose id is not ``dropped``. The ids are stored first, so that Spark knows their size."""
-    ids = materialize(dropped.select("doc_id"))
+    """The rows of ``docs`` whose id is not ``dropped``."""
+    ids = broadcast_if_small(dropped.select("doc_id"), F.lit(32))
     return docs.join(ids, docs["doc_id"] == ids["doc_id"], "left_anti")
 
 
