@@ -60,8 +60,8 @@ def test_a_dense_dump_and_repeated_or_unnamed_rows(spark):
 
 def test_the_job_equals_a_plain_search_for_the_secrets_that_stand_alone(spark, odd_corpus, tmp_path):
     random = Random(8)
-    pieces = ["token", "SECRET", "Api_Key", "paſſword", "toKen", "=", ": ", '"', " ", "\n", "😀", "abc", "AKIA", "user"]
-    pieces += [ACCESS[:15], "7", HEX[:31], HEX]
+    pieces = ["token", "SECRET", "Api_Key", "paſſword", "toKen", "=", ": ", '"', " ", "\n"]
+    pieces += ["😀", "abc", "AKIA", "user", ACCESS[:15], "7", HEX[:31], HEX]
     texts = ["".join(random.choices(pieces, k=30)) for _ in range(400)] + [doc["text"] for doc in stored(odd_corpus)]
     archive = write_tables(tmp_path, documents=[{"doc_id": number, "text": text} for number, text in enumerate(texts)])
 

@@ -40,9 +40,11 @@ def test_the_search_misses_nothing_around_the_threshold(spark, threshold, block_
         words = random.choice(items)[1].split()
         cut, filler = random.randint(0, len(words)), prose(f"filler {number}", random.choice([0, 5, 900]))
         del words[: random.randint(0, len(words) // 3)]
-        texts.append(f"{filler} “{' '.join(words[:cut]).upper()}” {random.choice(['', filler])} {', '.join(words[cut:])}")
+        quoted, listed = " ".join(words[:cut]).upper(), ", ".join(words[cut:])
+        texts.append(f"{filler} “{quoted}” {random.choice(['', filler])} {listed}")
 
-    found = decontamination.find_leaks(corpus(spark, texts), items_frame(spark, items), float(threshold), 5, block_bytes)
+    docs = corpus(spark, texts)
+    found = decontamination.find_leaks(docs, items_frame(spark, items), float(threshold), block_bytes=block_bytes)
 
     assert sorted_rows(found) == list(all_leaks(enumerate(texts), items, threshold)) != []
 

@@ -32,9 +32,10 @@ def test_shards_meet_the_tolerance_although_a_third_of_the_rows_are_copies(spark
 
 def test_small_groups_of_copies_stay_together_and_partitioning_changes_nothing(spark):
     texts = [f"text {number % 150}" for number in range(450)] + ["long" * 30]
-    placed = sorted_rows(sharding.shard_documents(corpus(spark, texts), 7), "doc_id", "text", "shard", "slot")
+    columns = ["doc_id", "text", "shard", "slot"]
+    placed = sorted_rows(sharding.shard_documents(corpus(spark, texts), 7), *columns)
     assert len({(text, shard) for _, text, shard, _ in placed}) == 151
-    assert placed == sorted_rows(sharding.shard_documents(corpus(spark, texts, 1), 7), "doc_id", "text", "shard", "slot")
+    assert placed == sorted_rows(sharding.shard_documents(corpus(spark, texts, 1), 7), *columns)
 
 
 def test_a_shard_is_numbered_by_several_tasks_after_one_exchange(spark):
@@ -55,7 +56,8 @@ def test_repeated_and_unnamed_rows_are_written_with_their_columns(spark, folder)
 def test_the_job_places_every_document(spark, odd_corpus):
     placed = records(jobs.assign_shards(spark, odd_corpus))
     texts = {doc["doc_id"]: (doc["text"] or "").encode() for doc in stored(odd_corpus)}
-    assert sorted((row["doc_id"], row["size"], row["text_crc32"], row["law"], row["grown_shard"]) for row in placed) == [
-        (doc_id, len(text) + 8, crc32(text), "bytes", None) for doc_id, text in sorted(texts.items())
+    assert sorted((row["doc_id"], row["size"], row["text_crc32"]) for row in placed) == [
+        (doc_id, len(text) + 8, crc32(text)) for doc_id, text in sorted(texts.items())
     ]
+    assert {(row["law"], row["grown_shard"]) for row in placed} == {("bytes", None)}
     assert_balanced_and_gapless(placed, jobs.SHARDS, 0.001)

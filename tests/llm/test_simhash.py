@@ -44,7 +44,8 @@ def test_every_partitioning_and_allocation_finds_exactly_the_close_pairs(
 
 
 def test_the_allocation_is_the_cheapest_of_all():
-    costs = [np.hstack([np.zeros((50, 1)), part.cumsum(axis=1)]) for part in np.random.default_rng(1).random((3, 50, 3))]
+    rings = np.random.default_rng(1).random((3, 50, 3))
+    costs = [np.hstack([np.zeros((50, 1)), part.cumsum(axis=1)]) for part in rings]
     thresholds, totals = hamming.allocate_thresholds(costs, distance=2)
     assert set(thresholds.sum(axis=1)) == {0} and len(set(map(tuple, thresholds))) > 3
     for query, (chosen, total) in enumerate(zip(thresholds, totals)):
