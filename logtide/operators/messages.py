@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from secrets import token_hex
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,6 +30,16 @@ _WRITE_OPTIONS = {
 }
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# Names the brackets around a message and marks their end. A message cannot guess it, so it cannot close them.
+_SEAL = f"s{token_hex(8)}"
+_FLAWED = f"{_SEAL}_flawed"
+
+# The JSON reader gives up on a whole message at a number of a thousand characters, unless it is put in quotes.
+_UP_TO_OVERLONG_NUMBER = (
+    r'\G((?:"(?:[^"\\]++|\\.)*+"|(?![-\d][-+.\deE]{900})[^"])*+)'
+    r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][-+]?\d++)?+)(?!\s*:)"
+)
+
 
 def encode_events(events: DataFrame) -> DataFrame:
     """Add ``msg_key`` (the client) and ``msg_value`` (a JSON object), both UTF-8.
@@ -54,15 +66,16 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     throughout; a missing or mistyped field is null alone.
     """
     # The JSON reader stops after the first value. Inside brackets it must account for the whole message.
-    bracketed = F.concat(F.lit('{"values":['), F.col("msg_value").cast("string"), F.lit("]}"))
+    bracketed = F.concat(F.lit(f'{{"{_SEAL}":['), F.col("msg_value").cast("string"), F.lit(f',{{"host":"{_SEAL}"}}]}}'))
     typed = F.from_json(
         bracketed,
-        f"values {_array_of(MESSAGE_FIELDS)}, flawed string",
-        {**_STRICT_JSON, "columnNameOfCorruptRecord": "flawed"},
+        f"{_SEAL} {_array_of(MESSAGE_FIELDS)}, {_FLAWED} string",
+        {**_STRICT_JSON, "columnNameOfCorruptRecord": _FLAWED},
     )
     # The few flawed messages are read again with untyped numbers, to tell which of their fields are sound.
     untyped = {name: kind if kind == "string" else "variant" for name, kind in MESSAGE_FIELDS.items()}
-    salvaged = F.from_json("_typed.flawed", f"values {_array_of(untyped)}", _STRICT_JSON)
+    readable = F.regexp_replace(f"_typed.{_FLAWED}", _UP_TO_OVERLONG_NUMBER, '$1"$2"')
+    salvaged = F.from_json(readable, f"{_SEAL} {_array_of(untyped)}", _STRICT_JSON)
     parsed = compute_once(compute_once(messages, _typed=typed), _salvaged=salvaged)
     events = parsed.select(*messages.columns, *(_field(name).alias(name) for name in MESSAGE_FIELDS))
     timed = compute_once(events, event_time=parse_instant(F.col("timestamp")))
@@ -91,8 +104,9 @@ def _array_of(fields: dict[str, str]) -> str:
 def _field(name: str) -> Column:
     kind = MESSAGE_FIELDS[name]
     typed, salvaged = (
-        F.when(F.size(values) == 1, F.get(values, 0)[name]) for values in ("_typed.values", "_salvaged.values")
+        F.when(F.get(values, 1)["host"] == _SEAL, F.get(values, 0)[name])
+        for values in (f"_typed.{_SEAL}", f"_salvaged.{_SEAL}")
     )
     if kind != "string":
         salvaged = F.when(F.schema_of_variant(salvaged) == "BIGINT", salvaged.try_cast(kind))
-    return F.when(F.col("_typed.flawed").isNull(), typed).otherwise(salvaged)
+    return F.when(F.col(f"_typed.{_FLAWED}").isNull(), typed).otherwise(salvaged)

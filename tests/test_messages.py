@@ -28,6 +28,10 @@ DECODED = {
     **dict.fromkeys([None, "", "null", "7", "heartbeat", '[{"path": "/a"}]', "{'path': '/a'}"], {}),
     **dict.fromkeys(['{"path": "/a"', '{"path": "/a", "status": "x", "host": "cut', '{"path": "/a",}'], {}),
     **dict.fromkeys(['{"path": "/a"} x', '{"path": "/a"}{}', '{"path": "/a"},{}', '{"path": "/a", "x": NaN}'], {}),
+    **dict.fromkeys(['{"path":"/a"}]} junk', '{"path":"/a"}],"x":[1', '1],"values":[{"path":"/a"}'], {}),
+    f'{{"path": "/a", "bytes": {"9" * 1200}, "x": [-0.{"1" * 1200}], "status": {"9" * 400}}}': {"path": "/a"},
+    f'{{"path": "\\"{"9" * 1200}", "host": {"8" * 1200}}}': {"path": '"' + "9" * 1200, "host": "8" * 1200},
+    f'{{"path": "/a", {"9" * 1200}: 1}}': {},
 }
 TIMES = {
     "2025-03-12T08:00:00-04:00": NOON,
