@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+from contextlib import closing
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,13 +37,17 @@ def next_version(spark: SparkSession, folder: str) -> str:
     return f"{folder}/{latest + 1:06d}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, split_by: str | None = None) -> DataFrame:
     """Compute ``rows`` once into a table in the shared folder, cutting their lineage.
 
     Unlike a checkpoint, a table has a true size, by which Spark decides whether a later join may broadcast it.
+    A reader of one value of ``split_by`` scans only that value's files. The table's own new folder is released
+    when the application ends.
     """
     folder = new_folder(rows.sparkSession, "stage")
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, partitionBy=split_by)
+    file_system, location = _locate(rows.sparkSession, folder)
+    file_system.deleteOnExit(location)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
@@ -67,6 +72,22 @@ def create_folder(spark: SparkSession, folder: str) -> None:
     file_system.mkdirs(location)
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file that appears whole or not at all."""
+    file_system, location = _locate(spark, path)
+    draft = location.suffix(".draft")
+    with closing(file_system.create(draft)) as stream:
+        stream.write(text.encode())
+    if not file_system.rename(draft, location):
+        raise OSError(f"cannot create {path}")
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return stream.readAllBytes().decode()
+
+
 def _java(spark: SparkSession, class_name: str):
     """PySpark has no file API of its own, so Hadoop's is reached through the session's JVM."""
     return getattr(spark._jvm, class_name)

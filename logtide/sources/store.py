@@ -45,7 +45,6 @@ ANOMALIES = TableLayout(
     key=("window_start", "metric", "subject"),
     order=("-window_start", "metric", "subject"),
     time="window_start",
-    shared=True,
 )
 LAYOUTS = (BY_PATH, BY_IP, BY_STATUS, LEADERBOARD, ANOMALIES)
 

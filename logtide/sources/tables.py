@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+import json
+import logging
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, field
-from itertools import takewhile
+from threading import RLock
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -12,15 +14,28 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from logtide.folders import exists, list_names
+from logtide.folders import exists, list_names, read_text, write_text
 from logtide.functions.times import utc_day
 from logtide.relational import latest_per_key, union_all
 
+log = logging.getLogger(__name__)
+
 # A read has to resolve all upserts since the last compaction, so there are never more than this many.
 COMPACT_AFTER = 50
 
-_ALL, _DAYS, _CHANGES = "all", "days", "changes"
-_UNLABELLED = "unlabelled-"
+# Writes are filed in a tree with this many entries per folder, so finding the newest never lists them all.
+FAN_OUT = 100
+_LEVELS = ("era", "age", "generation")
+
+_LAYOUT, _CHANGES = "layout", "changes"
+_CONTENTS = "_contents.json"
+_WRITE_LOCKS: dict[str, RLock] = {}
+
+Selection = Callable[[DataFrame], DataFrame]
+
+
+def _everything(rows: DataFrame) -> DataFrame:
+    return rows
 
 
 @dataclass(frozen=True)
@@ -29,7 +44,7 @@ class TableLayout:
 
     ``time`` names the key column whose UTC ``day`` partitions the table. ``order`` is the row order that suits
     its reads, with ``-`` for descending. The last write of a key wins, unless ``version`` names a column that
-    decides instead. A ``shared`` table has several concurrent writers, each with keys of its own.
+    decides instead.
     """
 
     name: str
@@ -38,7 +53,6 @@ class TableLayout:
     order: tuple[str, ...] = ()
     time: str | None = None
     version: str | None = None
-    shared: bool = False
 
     @property
     def partition_columns(self) -> list[str]:
@@ -58,7 +72,7 @@ class TableLayout:
 
 
 class _Write(NamedTuple):
-    """One subfolder of a table. It holds ``all`` of the table, some whole ``days``, or ``changes`` to rows."""
+    """One subfolder of a table. It holds ``changes`` to rows, or a new ``layout`` of some or all days."""
 
     number: int
     kind: str
@@ -66,15 +80,26 @@ class _Write(NamedTuple):
     folder: str
 
 
+class _State(NamedTuple):
+    """What a table consists of: the contents that its newest layout records, and the upserts made since."""
+
+    days: dict[str, str]
+    loads: list[str]
+    folded: list[str]
+    pending: list[_Write]
+
+
 @dataclass(frozen=True)
 class ParquetTable:
     """A keyed table in the folder ``root/<name>``, created by its first write.
 
-    Every write is a new numbered subfolder that counts once Spark has marked it with ``_SUCCESS``. Nothing is
-    overwritten, so readers never see half a write and an interrupted job can simply run again. A write may carry
-    a ``label``; one whose label is already in the table is skipped.
+    Every write is a new numbered subfolder that counts once it is marked as finished. Nothing is overwritten, so
+    readers never see half a write and an interrupted job can simply run again. A layout records the folder of
+    every day, so neither a read nor a write looks further back than the newest one.
 
-    Only upserts into a shared table may run concurrently. Any other write needs the table to itself.
+    A write may carry a ``label``, and is skipped if the table knows that label. Those of ``replace_days`` are
+    known for good, and those of upserts until the second compaction after them. The threads of one application
+    may write at once; two applications may not.
     """
 
     spark: SparkSession
@@ -85,9 +110,12 @@ class ParquetTable:
     def folder(self) -> str:
         return f"{self.root}/{self.layout.name}"
 
-    def read(self) -> DataFrame:
-        """The current rows. Filters on key columns and on ``day`` reach the files."""
-        return self._resolve(*self._live_folders()).filter("NOT deleted").drop("deleted")
+    def read(self, select_keys: Selection = _everything) -> DataFrame:
+        """The current rows. Filters on key columns and on ``day`` reach the files.
+
+        A choice of keys that is no filter, such as a join, runs ahead of the shuffle if given as ``select_keys``.
+        """
+        return self._resolve(*self._live_folders(), select_keys).filter("NOT deleted").drop("deleted")
 
     def read_versions(self) -> DataFrame:
         """All rows that are not compacted away yet, without the shuffle that picks each key's latest."""
@@ -95,88 +123,102 @@ class ParquetTable:
 
     def upsert(self, rows: DataFrame, label: str = "", delete: DataFrame | None = None) -> None:
         """Insert or replace ``rows`` and drop the rows in ``delete``, at the cost of writing just those."""
-        if self.has_write(label):
-            return
-        changes = self._stored(rows)
-        if delete is not None:
-            changes = changes.unionByName(self._stored(delete, deleted=True))
-        if order := self.layout.sort_order():
-            changes = changes.sortWithinPartitions(*order)
-        self._commit(changes, _CHANGES, label)
-        if not self.layout.shared and len(self._pending_changes()) >= COMPACT_AFTER:
-            self.compact()
-
-    def merge(self, rows: DataFrame) -> None:
+        with self._lock:
+            if self.has_write(label):
+                return
+            changes = self._stored(rows)
+            if delete is not None:
+                changes = changes.unionByName(self._stored(delete, deleted=True))
+            if order := self.layout.sort_order():
+                changes = changes.sortWithinPartitions(*order)
+            self._commit(changes, _CHANGES, label)
+            if len(self._state().pending) >= COMPACT_AFTER:
+                self.compact()
+
+    def merge(self, rows: DataFrame, delete: DataFrame | None = None) -> None:
         """Upsert a large batch and lay out the days it touches for reading."""
-        if next(self._live_writes(), None) is None:
-            self.replace(rows)
-        else:
-            self.upsert(rows)
-            self.compact()
+        with self._lock:
+            if any(self._live_folders()):
+                self.upsert(rows, delete=delete)
+                self.compact()
+            else:
+                self.replace(rows)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
-        self._lay_out(self._stored(rows), _ALL)
+        with self._lock:
+            self._lay_out(self._stored(rows), keep_other_days=False)
 
     def replace_days(self, rows: DataFrame, label: str = "") -> None:
         """Make ``rows`` the whole content of the days they fall on."""
-        if not self.has_write(label):
-            self.compact()
-            self._lay_out(self._stored(rows), _DAYS, label)
+        with self._lock:
+            if not self.has_write(label):
+                self.compact()
+                self._lay_out(self._stored(rows), label)
 
     def compact(self) -> None:
         """Fold pending upserts into the days they touch. Other days are neither read nor written."""
-        if not (changes := self._pending_changes()):
-            return
-        current = self._resolve(*self._live_folders())
-        if self.layout.time:
-            self._lay_out(current.filter(on_days_of(self._scan(changes))), _DAYS)
-        else:
-            self._lay_out(current, _ALL)
+        with self._lock:
+            laid_out, changes = self._live_folders()
+            if changes:
+                current = self._resolve(laid_out, changes)
+                self._lay_out(current.filter(on_days_of(self._scan(changes))) if self.layout.time else current)
 
     def has_write(self, label: str) -> bool:
-        return bool(label) and any(write.label == label and self._finished(write) for write in self._writes())
+        if not label:
+            return False
+        state = self._state()
+        return label in (*state.loads, *state.folded, *(write.label for write in state.pending))
 
     def superseded_folders(self) -> list[str]:
-        """The folders that no new read will use, for a retention job to remove once running reads have ended.
-
-        The newest upsert and the outer folders of labelled day writes stay, so that repeating them is harmless.
-        """
+        """The folders that no new read will use, for a retention job to remove once running reads have ended."""
         finished = list(filter(self._finished, self._writes()))
-        laid_out, pending = map(set, self._live_folders())
-        upserts = [write.folder for write in finished if write.kind == _CHANGES]
-        superseded = set(upserts[1:]) - pending
+        live = {folder for folders in self._live_folders() for folder in folders}
+        newest_layout = next((write for write in finished if write.kind == _LAYOUT), None)
+        superseded: set[str] = set()
         for write in finished:
-            if write.kind != _CHANGES:
-                parts = set(self._parts(write).values())
-                unused = write.label.startswith(_UNLABELLED) and not parts & laid_out
-                superseded |= {write.folder} if parts and unused else parts - laid_out
+            parts = set(self._parts(write).values())
+            superseded |= parts - live if parts & live or write == newest_layout else {write.folder}
         return sorted(superseded)
 
+    @property
+    def _lock(self) -> RLock:
+        return _WRITE_LOCKS.setdefault(self.folder, RLock())
+
     def _stored(self, rows: DataFrame, deleted: bool = False) -> DataFrame:
         return self.layout.with_day(self.layout.conform(rows)).withColumn("deleted", F.lit(deleted))
 
-    def _lay_out(self, rows: DataFrame, kind: str, label: str = "") -> None:
+    def _lay_out(self, rows: DataFrame, label: str = "", keep_other_days: bool = True) -> None:
         # Ranges split a busy day over many files, each covering its own stretch of the read order.
         if order := self.layout.sort_order():
             rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-        self._commit(rows, kind, label, self.layout.partition_columns)
-
-    def _commit(self, rows: DataFrame, kind: str, label: str, partition_by: list[str] | None = None) -> None:
-        number = max((write.number for write in self._writes()), default=0) + 1
-        name = f"{number:010d}-{kind}-{label or _UNLABELLED + uuid4().hex}"
+        before = self._state()
+        written = self._commit(rows, _LAYOUT, label, self.layout.partition_columns)
+        days = {day: folder.removeprefix(self.folder) for day, folder in self._parts(written).items()}
+        contents = {
+            "days": before.days | days if keep_other_days else days,
+            "loads": [*before.loads, label] if label else before.loads,
+            "folded": [write.label for write in before.pending] or before.folded,
+        }
+        write_text(self.spark, f"{written.folder}/{_CONTENTS}", json.dumps(contents))
+
+    def _commit(self, rows: DataFrame, kind: str, label: str, partition_by: list[str] | None = None) -> _Write:
+        number = next((write.number for write in self._writes()), 0) + 1
+        levels = (f"{name}={number // FAN_OUT ** (len(_LEVELS) - depth):08d}" for depth, name in enumerate(_LEVELS))
+        folder = "/".join([self.folder, *levels, f"write={number:010d}-{kind}-{label or uuid4().hex}"])
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(f"{self.folder}/write={name}", partitionBy=partition_by)
+        writer.parquet(folder, partitionBy=partition_by)
+        return _Write(number, kind, label, folder)
 
-    def _resolve(self, laid_out: list[str], changes: list[str]) -> DataFrame:
+    def _resolve(self, laid_out: list[str], changes: list[str], select_keys: Selection = _everything) -> DataFrame:
         """The latest version of each key. Fresh deletions stay marked, so an emptied day is still rewritten."""
         if not changes:
-            return self._scan(laid_out).filter("NOT deleted").drop("write")
+            return select_keys(self._scan(laid_out)).filter("NOT deleted").drop("write")
         versions = self._scan(changes)
         if laid_out:
             versions = versions.union(self._scan(laid_out).filter("NOT deleted"))
         key = [*self.layout.key, *self.layout.partition_columns]
-        return latest_per_key(versions, key, self.layout.version or "write").drop("write")
+        return latest_per_key(select_keys(versions), key, self.layout.version or "write").drop("write")
 
     def _scan(self, folders: list[str]) -> DataFrame:
         schema = StructType.fromDDL(self.layout.schema)
@@ -191,40 +233,34 @@ class ParquetTable:
 
     def _live_folders(self) -> tuple[list[str], list[str]]:
         """The newest laid-out folder of each day, and the upserts made since."""
-        laid_out: dict[str, str] = {}
-        pending: list[str] = []
-        for write in self._live_writes():
-            if write.kind == _CHANGES:
-                pending.append(write.folder)
-            else:
-                laid_out = self._parts(write) | laid_out
-        return list(laid_out.values()), pending
-
-    def _pending_changes(self) -> list[str]:
-        return [write.folder for write in takewhile(lambda write: write.kind == _CHANGES, self._live_writes())]
-
-    def _live_writes(self) -> Iterator[_Write]:
-        """The writes that still matter, newest first: a laid-out write includes all upserts before it."""
-        compacted = False
-        for write in self._writes():
-            if (compacted and write.kind == _CHANGES) or not self._finished(write):
-                continue
-            yield write
-            compacted = write.kind != _CHANGES
-            if write.kind == _ALL:
-                return
-
-    def _writes(self) -> Iterator[_Write]:
-        for name in reversed(list_names(self.spark, self.folder)):
-            if name.startswith("write="):
-                number, kind, label = name.removeprefix("write=").split("-", 2)
-                yield _Write(int(number), kind, label, f"{self.folder}/{name}")
+        state = self._state()
+        return [self.folder + place for place in state.days.values()], [write.folder for write in state.pending]
+
+    def _state(self) -> _State:
+        pending: list[_Write] = []
+        for write in filter(self._finished, self._writes()):
+            if write.kind == _LAYOUT:
+                return _State(**json.loads(read_text(self.spark, f"{write.folder}/{_CONTENTS}")), pending=pending)
+            pending.append(write)
+        return _State({}, [], [], pending)
+
+    def _writes(self, below: str = "") -> Iterator[_Write]:
+        """The writes, newest first. A folder is listed only when the caller gets that far."""
+        for name in reversed(list_names(self.spark, self.folder + below)):
+            level, _, value = name.partition("=")
+            if level in _LEVELS:
+                yield from self._writes(f"{below}/{name}")
+            elif level == "write":
+                if not below:
+                    raise ValueError(f"{self.folder} has the flat layout of version 0.1 and must be loaded anew")
+                number, kind, label = value.split("-", 2)
+                yield _Write(int(number), kind, label, f"{self.folder}{below}/{name}")
 
     def _finished(self, write: _Write) -> bool:
-        return exists(self.spark, f"{write.folder}/_SUCCESS")
+        return exists(self.spark, f"{write.folder}/{_CONTENTS if write.kind == _LAYOUT else '_SUCCESS'}")
 
     def _parts(self, write: _Write) -> dict[str, str]:
-        if not self.layout.time:
+        if write.kind == _CHANGES or not self.layout.time:
             return {"": write.folder}
         names = list_names(self.spark, write.folder)
         return {name: f"{write.folder}/{name}" for name in names if name.startswith("day=")}
@@ -249,7 +285,10 @@ class ConnectorTable:
         writer = self.layout.conform(rows).write.format(self.source_format)
         writer.options(table=self.layout.name, **self.options).mode("append").save()
 
-    def merge(self, rows: DataFrame) -> None:
+    def merge(self, rows: DataFrame, delete: DataFrame | None = None) -> None:
+        """Write ``rows``. Appending cannot delete, so rows in ``delete`` are only reported."""
+        if delete is not None and (stale := delete.count()):
+            log.warning("%d rows of %s no longer hold and must be deleted in the database", stale, self.layout.name)
         self.upsert(rows)
 
 

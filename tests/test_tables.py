@@ -1,4 +1,5 @@
 import shutil
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -6,6 +7,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from logtide.plans import maintenance
+from logtide.session import run_together
 from logtide.sources import tables
 from logtide.sources.store import ANOMALIES, BY_IP
 from logtide.sources.tables import ConnectorTable, ParquetTable
@@ -61,7 +63,7 @@ def test_a_labelled_write_is_made_once(table, counts):
 def test_an_unfinished_write_is_invisible_and_can_be_repeated(table, counts):
     table.upsert(counts(("a", NOON, 1)))
     table.upsert(counts(("a", NOON, 2)), "second")
-    next(Path(table.folder).glob("*second/_SUCCESS")).unlink()
+    next(Path(table.folder).rglob("*second/_SUCCESS")).unlink()
     assert stored(table) == [("a", NOON, 1)]
     table.upsert(counts(("a", NOON, 2)), "second")
     assert stored(table) == [("a", NOON, 2)]
@@ -101,11 +103,52 @@ def test_upserts_are_compacted_and_superseded_folders_can_go(table, counts, monk
     for path in superseded:
         shutil.rmtree(path)
 
-    assert len(superseded) == 4
+    assert len(superseded) == 5
     assert stored(table) == [("a", NOON, 0), ("a", TOMORROW, 3)]
     assert table.has_write("batch-3")
 
 
+def test_an_unfinished_layout_is_invisible(table, counts):
+    table.upsert(counts(("a", NOON, 1)))
+    table.replace(counts(("b", NOON, 2)))
+    next(Path(table.folder).rglob("_contents.json")).unlink()
+    assert stored(table) == [("a", NOON, 1)]
+
+
+def test_two_concurrent_writers_compact_their_table_as_they_go(spark, folder, monkeypatch):
+    monkeypatch.setattr(tables, "COMPACT_AFTER", 4)
+
+    def flag(metric):
+        for value in range(4):
+            flags = [(None, NOON, metric, "every batch", value, 1), (None, at(days=value), metric, "once", value, 1)]
+            ParquetTable(spark, folder, ANOMALIES).upsert(frame(spark, ANOMALIES.schema, flags))
+
+    run_together(spark, partial(flag, "clients"), partial(flag, "errors"))
+
+    anomalies = ParquetTable(spark, folder, ANOMALIES).read()
+    assert all("day=" in name for name in anomalies.inputFiles())
+    assert sorted_rows(anomalies, "metric", "value") == [(m, n) for m in ("clients", "errors") for n in (0, 1, 2, 3, 3)]
+
+
+def test_writes_and_reads_list_no_more_as_the_history_grows(table, counts, monkeypatch):
+    monkeypatch.setattr(tables, "COMPACT_AFTER", 2)
+    monkeypatch.setattr(tables, "FAN_OUT", 3)
+    listed, list_names = [], tables.list_names
+
+    def counting(*arguments):
+        names = list_names(*arguments)
+        listed[-1] += sum(name.startswith("write=") for name in names)
+        return names
+
+    monkeypatch.setattr(tables, "list_names", counting)
+    for number in range(12):
+        listed.append(0)
+        table.upsert(counts(("a", at(days=number), number)), f"batch-{number}")
+        table.read()
+    assert listed[-2:] == listed[2:4]
+    assert stored(table) == [("a", at(days=number), number) for number in range(12)]
+
+
 def test_removing_superseded_folders_keeps_the_record_of_loads(spark, tmp_path, counts):
     table = ParquetTable(spark, str(tmp_path / "a folder, oddly named"), BY_IP)
     table.replace(counts(("a", NOON, 1)))
