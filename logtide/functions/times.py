@@ -37,6 +37,11 @@ def plus_minutes(time: Column | str, minutes: int | Column) -> Column:
     return F.timestamp_micros(F.unix_micros(time) + _micros(minutes))
 
 
+def just_before(time: Column | str) -> Column:
+    """The last instant before ``time``, which turns an exclusive end into an inclusive one."""
+    return F.timestamp_micros(F.unix_micros(time) - 1)
+
+
 def utc_day(time: Column | str) -> Column:
     micros = F.unix_micros(time)
     return F.date_from_unix_date(((micros - F.pmod(micros, MICROS_PER_DAY)) / MICROS_PER_DAY).cast("int"))

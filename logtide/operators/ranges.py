@@ -1,6 +1,7 @@
 """Many time-range reads at once, without pairing every request with every window of its subject.
 
-``series`` has one row per ``metric``, ``subject`` and ``window_start``; its other columns are amounts.
+``series`` has one row per ``metric``, ``subject`` and ``window_start``; its other columns, but for the
+``day`` by which a store is partitioned, are amounts.
 ``ranges`` has distinct rows with ``metric``, ``subject`` and the inclusive bounds ``from_time`` and ``to_time``.
 
 Popular subjects have both the longest series and the most requests, so a join on the subject would grow with
@@ -14,9 +15,10 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from logtide.folders import materialize
-from logtide.functions.times import midnight, utc_day, utc_month
+from logtide.functions.times import just_before, midnight, utc_day, utc_month
 from logtide.relational import running_totals, union_all
 from logtide.session import SHUFFLE_PARTITIONS
+from logtide.sources.pruning import during
 
 # A range read covers at most this many windows, the newest ones.
 RANGE_LIMIT = 10_000
@@ -52,7 +54,9 @@ def range_totals(ranges: DataFrame, series: DataFrame, limit: int | None = RANGE
     spans = _spans(ranges, series, amounts)
     if limit is not None:
         too_long = F.col("matched") > limit
-        spans = spans.join(_trailing_totals(series, amounts, limit), [*_SUBJECT, "ordinal"], "left").withColumns(
+        long_subjects = series.groupBy(_SUBJECT).agg(F.count("*").alias("matched")).filter(too_long)
+        trailing = _trailing_totals(series.join(long_subjects, _SUBJECT, "left_semi"), amounts, limit)
+        spans = spans.join(trailing, [*_SUBJECT, "ordinal"], "left").withColumns(
             {name: F.when(too_long, F.col(f"trailing_{name}")).otherwise(F.col(name)) for name in amounts}
             | {"matched": F.least("matched", F.lit(limit))}
         )
@@ -63,15 +67,22 @@ def range_totals(ranges: DataFrame, series: DataFrame, limit: int | None = RANGE
     )
 
 
-def widened_totals(ranges: DataFrame, series: DataFrame, limit: int | None = RANGE_LIMIT) -> DataFrame:
+def widened_totals(
+    ranges: DataFrame, series: DataFrame, limit: int | None = RANGE_LIMIT, end_at_midnight: bool = True
+) -> DataFrame:
     """``range_totals`` per ``request_id``, retrying an empty range with its whole UTC days, then whole months.
 
-    ``refine_count`` is the number of retries used, and the bounds are those of the last attempt.
+    ``refine_count`` is the number of retries used, and the bounds are those of the last attempt. A widened range
+    includes the midnight that ends it, unless ``end_at_midnight`` is off.
     """
+
+    def up_to(day: Column) -> Column:
+        return midnight(day) if end_at_midnight else just_before(midnight(day))
+
     bounds = [
         (F.col("from_time"), F.col("to_time")),
-        (midnight(utc_day("from_time")), midnight(F.date_add(utc_day("to_time"), 1))),
-        (midnight(utc_month("from_time")), midnight(F.add_months(utc_month("to_time"), 1))),
+        (midnight(utc_day("from_time")), up_to(F.date_add(utc_day("to_time"), 1))),
+        (midnight(utc_month("from_time")), up_to(F.add_months(utc_month("to_time"), 1))),
     ]
     attempts = [
         F.struct(F.lit(count).alias("refine_count"), start.alias("from_time"), end.alias("to_time"))
@@ -84,9 +95,10 @@ def widened_totals(ranges: DataFrame, series: DataFrame, limit: int | None = RAN
 
 
 def _staged(ranges: DataFrame, series: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The ranges and the series of their subjects. Both are read several times, the whole store only once."""
+    """The ranges, and their subjects' series during them. Both are read several times, the store only once."""
     ranges = materialize(ranges)
-    return ranges, materialize(series.join(ranges.select(_SUBJECT).distinct(), _SUBJECT, "left_semi"))
+    asked = during(series, "window_start", ranges, "from_time", "to_time").drop("day")
+    return ranges, materialize(asked.join(ranges.select(_SUBJECT).distinct(), _SUBJECT, "left_semi"))
 
 
 def _history() -> WindowSpec:

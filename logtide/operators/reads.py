@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logtide.functions.addresses import network
+from logtide.functions.times import just_before, midnight
 from logtide.operators.ranges import RANGE_LIMIT, range_rows, range_totals
 from logtide.operators.requests import (
     ANOMALY_LIST,
@@ -21,6 +22,7 @@ from logtide.operators.requests import (
     valid_requests,
 )
 from logtide.relational import join_summary, narrow_to, number_rows, top_per_group, union_all
+from logtide.sources.pruning import during
 from logtide.sources.store import MetricTables
 
 
@@ -35,7 +37,8 @@ class Series:
     def keyed(self, metrics: DataFrame) -> DataFrame:
         """The series under the ``metric`` and ``subject`` by which requests name it."""
         subject = F.col(self.subject).alias("subject")
-        return metrics.select(F.lit(self.metric).alias("metric"), subject, "window_start", *self.totals)
+        times = [name for name in ("day", "window_start") if name in metrics.columns]
+        return metrics.select(F.lit(self.metric).alias("metric"), subject, *times, *self.totals)
 
 
 PATH_SERIES = Series(HITS_FOR_PATH, "path", {"hit_count": "total_hits", "byte_total": "total_bytes"})
@@ -68,7 +71,8 @@ def read_totals(
 def read_top_ips(validated: DataFrame, leaderboard: DataFrame) -> DataFrame:
     """For each valid request, the ``n`` busiest clients of the window that starts exactly at ``from_time``."""
     requests = valid_requests(validated, TOP_IPS).select("request_id", F.col("from_time").alias("window_start"), "n")
-    asked = narrow_to(leaderboard, requests.select("window_start").distinct(), ["window_start"])
+    nearby = during(leaderboard, "window_start", requests, "window_start", "window_start")
+    asked = narrow_to(nearby, requests.select("window_start").distinct(), ["window_start"])
     leaders = top_per_group(asked, ["window_start"], [F.desc("request_count"), "client_ip"], MAX_TOP)
     return (
         join_summary(requests, leaders, ["window_start"])
@@ -80,14 +84,19 @@ def read_top_ips(validated: DataFrame, leaderboard: DataFrame) -> DataFrame:
 def read_anomalies(validated: DataFrame, anomalies: DataFrame) -> DataFrame:
     """For each valid request, all anomalies of its UTC day: newest first, then by metric and subject."""
     requests = valid_requests(validated, ANOMALY_LIST).select("request_id", "day")
-    newest = (-F.unix_micros("window_start")).alias("newest")
-    slice_by = F.struct(newest, "metric", network(F.col("subject")).alias("network"))
-    listed = number_rows(anomalies, ["day"], slice_by, ["subject"], "position")
-    return requests.join(listed, "day").select(
+    asked = during(anomalies, "window_start", requests, midnight("day"), just_before(midnight(F.col("day") + 1)))
+    return requests.join(number_anomalies(asked, ["day"]), "day").select(
         "request_id", "position", "window_start", "metric", "subject", "value", "threshold"
     )
 
 
+def number_anomalies(anomalies: DataFrame, group: list[str]) -> DataFrame:
+    """Add each anomaly's ``position`` in its group: newest first, then by metric and subject."""
+    newest = (-F.unix_micros("window_start")).alias("newest")
+    slice_by = F.struct(newest, "metric", network(F.col("subject")).alias("network"))
+    return number_rows(anomalies, group, slice_by, ["subject"], "position")
+
+
 def answer_requests(validated: DataFrame, tables: MetricTables) -> DataFrame:
     """Answer requests of all five kinds in one table, with at least one row per request.
 

@@ -31,14 +31,20 @@ def spark(tmp_path_factory):
     return session
 
 
+def sample_archive(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def small_archive():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return sample_archive("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_archive():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return sample_archive("sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -1,5 +1,6 @@
 """Building small inputs and comparing results."""
 
+import re
 from datetime import datetime, timedelta, timezone
 
 import duckdb
@@ -110,3 +111,9 @@ def executed_plan(result):
     """The physical plan with which ``result`` finally ran."""
     result.collect()
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def days_scanned(result):
+    """The dates in the partition filters of the scans of ``result``."""
+    filters = re.findall(r"PartitionFilters: \[(.*?)\]", executed_plan(result))
+    return set(re.findall(r"\d{4}-\d\d-\d\d", " ".join(filters)))

@@ -3,11 +3,15 @@ from random import Random
 
 import pytest
 
-from logtide.operators import lookups
+from logtide.operators import lookups, reads
+from logtide.operators import ranges as range_reads
 from logtide.operators.lookups import InvalidRequest
 from logtide.operators.ranges import range_rows, range_totals
+from logtide.operators.requests import validate_requests
+from logtide.plans.reads import current_tables
+from logtide.sources import pruning
 from logtide.sources.store import open_store
-from tests.support import NOON, at, executed_plan, frame, rows, sorted_rows
+from tests.support import NOON, at, days_scanned, executed_plan, frame, rows, sorted_rows
 
 MARCH = ("2025-03-01", "2025-04-01T00:00:00Z")
 SERIES = "metric string, subject string, window_start timestamp, value bigint"
@@ -88,6 +92,41 @@ def test_a_lookup_prunes_days_and_pushes_its_subject_into_the_scan(tables):
     assert "EqualTo(path,/i)" in plan
 
 
+@pytest.fixture
+def bulk_reads(spark, monkeypatch):
+    """For each bulk read, a function from the tables to the DataFrame with which it scans them for one hour."""
+    hour = ("2025-03-12T12:00:00", "2025-03-12T13:00:00", "2025-03-12", None)
+    asked = [(1, "ip_volume", "10.0.0.1", *hour), (2, "top_ips", None, *hour), (3, "anomalies", None, *hour)]
+    validated = validate_requests(frame(spark, "metric_requests", asked))
+    staged, materialize = [], range_reads.materialize
+    monkeypatch.setattr(range_reads, "materialize", lambda rows: staged.append(rows) or materialize(rows))
+
+    def staged_by(read):
+        return lambda tables: (read(validated, tables.by_ip, reads.IP_SERIES), staged[-1])[1]
+
+    return {
+        "series": staged_by(reads.read_series),
+        "totals": staged_by(reads.read_totals),
+        "top_ips": lambda tables: reads.read_top_ips(validated, tables.leaderboard),
+        "anomalies": lambda tables: reads.read_anomalies(validated, tables.anomalies),
+    }
+
+
+@pytest.mark.parametrize("read", ["series", "totals", "top_ips", "anomalies"])
+def test_a_bulk_read_scans_only_the_time_asked_about(spark, tables, small_archive, bulk_reads, read):
+    assert days_scanned(bulk_reads[read](tables)) == {"2025-03-12"}
+    plan = bulk_reads[read](current_tables(spark, small_archive))._jdf.queryExecution().executedPlan().toString()
+    scans = [line for line in plan.splitlines() if "_writes.parquet" in line]
+    assert scans and all("GreaterThanOrEqual(window_start," in scan for scan in scans)
+
+
+def test_many_stretches_are_joined_across_their_narrowest_gaps(spark, monkeypatch):
+    monkeypatch.setattr(pruning, "MOST_STRETCHES", 2)
+    times = frame(spark, "time timestamp", [(at(hours=hour),) for hour in range(12)])
+    periods = frame(spark, "time timestamp", [(None,), *((at(hours=hour),) for hour in (1, 3, 9))])
+    assert sorted_rows(pruning.during(times, "time", periods, "time", "time")) == [(at(hours=h),) for h in (1, 2, 3, 9)]
+
+
 @pytest.mark.parametrize("limit", [1, 7, None])
 def test_bulk_ranges_equal_a_scan_per_request(spark, limit):
     random = Random(limit)
