@@ -1,111 +1,83 @@
-"""The subjects, times and list lengths that free text mentions. Each function gives null if there is none.
+"""The subjects and list lengths that a question mentions, and the repair of slips that leave no doubt.
 
-Something that only resembles an address or a date is returned as written. Validation then refuses it, which is
-better than answering a different question.
+The finders take words that each stand between single spaces, and list their finds by first mention.
 """
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from logtide.functions.addresses import DOTTED_QUAD
 from logtide.functions.times import MONTH_NAMES
 
 # Everyday names of the status classes.
-CLASS_NAMES = {
-    "informational": "1xx",
-    "successful": "2xx",
-    "successes": "2xx",
-    "redirect": "3xx",
-    "client error": "4xx",
-    "server error": "5xx",
+CLASS_NAMES = {"redirects": "3xx", "client errors": "4xx", "server errors": "5xx"}
+
+# Phrases long enough to be recognised with a character missing.
+_LONG_PHRASES = ["yesterday", "this week", "last week", "this month", "last month", *CLASS_NAMES]
+_LONG_PHRASES += [f"in {month}" for month in MONTH_NAMES if len(month) > 4]
+
+_OUTSIDE_PATH = r"(?<![^\s\d])(?<!/\S{0,200})"
+_WORD_END = r"(?![^\s?!,.;])"
+
+# Other ways to write a subject or a time, each with the usual one.
+_REWORDINGS = {
+    r"""(?<!\S)[("']+(/\S*?)[)"':?!,.;]*(?!\S)""": "$1",
+    r"(?<!\S)([1-5])xx?": "$1xx ",
+    rf"(?<!\S)informational{_WORD_END}": "1xx",
+    rf"(?<!\S)success(?:ful|es){_WORD_END}": "2xx",
+    r"(?<!\S)(\d{4}-\d\d-\d\d[t ]\d\d:\d\d)(?![\d:])": "$1:00",
+    r"(?<!\S)between (\S+(?: \S+){0,2}) and ": "from $1 to ",
+    r" (?:until|till|through) ": " until ",
+    r"((?:^| )from \S+(?: \S+){0,2}|\d-\d\d?|:\d\dz?) until ": "$1 to ",
 }
 
-_PATH = r"(?<![\d/])/\S*"
-_MOMENT = r"\d{3,}-[\d-]+(?:(?:T| (?=\d\d?:))[\d:.]*\d|:[\d:.]*\d)?(?:Z|[+-]\d\d:\d\d)?"
-_END_OF_DAY = "T23:59:59"
-
-# A shorter phrase with a letter missing is too easily another word.
-_LEAST_LENGTH_FOR_TYPOS = 8
-
-
-def mentioned_path(text: Column) -> Column:
-    """The first path, without the punctuation that follows it."""
-    return F.regexp_replace(F.regexp_substr(text, F.lit(_PATH)), r"""[?!.,;:)"']+\z""", "")
-
-
-def mentioned_address(text: Column) -> Column:
-    return F.regexp_substr(text, F.lit(r"(?<![\d.])\d++(?:\.++\d++){2,}"))
-
-
-def mentioned_class(text: Column) -> Column:
-    """A status class written like ``4xx`` or called by one of ``CLASS_NAMES``."""
-    lower = F.lower(text)
-    named = [F.when(lower.rlike(_phrase(name)), status_class) for name, status_class in CLASS_NAMES.items()]
-    return F.coalesce(F.concat(F.regexp_substr(lower, F.lit(r"(?<!\d)\d(?=x)")), F.lit("xx")), *named)
-
-
-def mentioned_length(text: Column) -> Column:
-    """A number that stands alone, as in "top 5" or "the 20 heaviest"."""
-    return F.regexp_substr(text, F.lit(r"(?<![\d.:+-])(?<!\d[Tt])\d{1,3}(?![\d:-]|\.\d)")).cast("int")
-
+# Talk of time that no period covers.
+_VAGUE_TIME = (
+    r"(?i) (?:tomorrow|tonight|night|morning|afternoon|evening|weekend|next|past|(?:hour|minute|year)s?|weeks|months"
+    r"|(?:mon|tues|wednes|thurs|fri|satur|sun)day|\d+(?:st|nd|rd|th|am|pm)|\d\d?:\d\d\S*|[a-z]+\d{4}-\S*) "
+)
 
-def mentioned_period(text: Column, today: date) -> Column:
-    """The ``start`` and inclusive ``end``, as ISO-8601 text, of the time that is written out or named.
 
-    A date stands for its whole day. A month without a year is the latest such month that has begun by ``today``.
-    """
-    prose = F.regexp_replace(text, _PATH, " ")
-    moments = F.transform(F.regexp_extract_all(F.upper(prose), F.lit(_MOMENT), 0), _with_seconds)
-    last = F.try_element_at(moments, F.lit(-1))
-    through_last = F.regexp_replace(last, r"^[\d-]+\z", f"$0{_END_OF_DAY}")
-    written = F.when(F.size(moments) > 0, _period(F.get(moments, 0), through_last))
-    lower = F.lower(prose)
-    return F.coalesce(written, *_relative_periods(lower, F.lit(today)), _named_month(lower, today))
+def mentioned_paths(words: Column) -> Column:
+    return _whole_words(words, r"/\S*")
 
 
-def _relative_periods(text: Column, today: Column) -> list[Column]:
-    monday, first = F.trunc(today, "week"), F.trunc(today, "month")
-    spans = {
-        "today": (today, today),
-        "yesterday": (today - 1, today - 1),
-        "this week": (monday, monday + 6),
-        "last week": (monday - 7, monday - 1),
-        "this month": (first, F.last_day(first)),
-        "last month": (F.add_months(first, -1), first - 1),
-    }
-    return [F.when(text.rlike(_phrase(name)), _days(*span)) for name, span in spans.items()]
+def mentioned_addresses(words: Column) -> Column:
+    return _whole_words(words, DOTTED_QUAD)
 
 
-def _named_month(text: Column, today: date) -> Column:
-    month = F.coalesce(*(F.when(text.rlike(_month(name)), number) for number, name in enumerate(MONTH_NAMES, 1)))
-    written_year = F.regexp_substr(text, F.lit(r"\b[12]\d{3}\b(?!\.\d)")).cast("int")
-    first = F.make_date(F.coalesce(written_year, today.year - (month > today.month).cast("int")), month, F.lit(1))
-    return F.when(month.isNotNull(), _days(first, F.last_day(first)))
+def mentioned_classes(words: Column) -> Column:
+    """The status classes written like ``4xx``, given by a code such as 404, or called by one of ``CLASS_NAMES``."""
+    names = F.create_map(*(F.lit(text) for entry in CLASS_NAMES.items() for text in entry))
 
+    def status_class(mention: Column) -> Column:
+        return F.coalesce(names[F.lower(mention)], F.concat(F.substring(mention, 1, 1), F.lit("xx")))
 
-def _month(name: str) -> str:
-    """A pattern for a month's name. On its own, "may" is more likely a verb."""
-    alone = r"\bmay \d{4}" if name == "may" else rf"\b{name}\b"
-    return "|".join([alone, _phrase(f"in {name}")])
+    found = _whole_words(words, "|".join([r"[1-5](?:xx|\d\d)", *CLASS_NAMES]))
+    return F.array_distinct(F.transform(found, status_class))
 
 
-def _with_seconds(moment: Column) -> Column:
-    return F.regexp_replace(F.translate(moment, " ", "T"), r"T\d\d:\d\d(?![\d:])", "$0:00")
+def mentioned_number(words: Column) -> Column:
+    """The first word of digits, as in "top 5". It is a double, so that a number of any length can be compared."""
+    return F.get(_whole_words(words, r"\d+"), 0).cast("double")
 
 
-def _days(first: Column, last: Column) -> Column:
-    return _period(first.cast("string"), F.concat(last.cast("string"), F.lit(_END_OF_DAY)))
+def mentions_vague_time(words: Column) -> Column:
+    return words.rlike(_VAGUE_TIME)
 
 
-def _period(start: Column, end: Column) -> Column:
-    return F.struct(start.alias("start"), end.alias("end"))
+def repaired(text: Column) -> Column:
+    """A question in the usual wording. If it was typed in capitals, the case of its paths says nothing."""
+    text = F.when(text == F.upper(text), F.lower(text)).otherwise(text)
+    for phrase in _LONG_PHRASES:
+        spellings = "|".join([phrase, *(phrase[:place] + phrase[place + 1 :] for place in range(len(phrase)))])
+        text = F.regexp_replace(text, f"(?i)(?={spellings}){_OUTSIDE_PATH}(?:{spellings}){_WORD_END}", f" {phrase}")
+    for pattern, usual in _REWORDINGS.items():
+        text = F.regexp_replace(text, f"(?i){pattern}", usual)
+    return text
 
 
-def _phrase(words: str) -> str:
-    """A pattern for lower-case ``words`` that, if they are long enough, forgives one missing character."""
-    if len(words) < _LEAST_LENGTH_FOR_TYPOS:
-        return rf"\b{words}\b"
-    return "|".join([words, *(words[:place] + words[place + 1 :] for place in range(len(words)))])
+def _whole_words(words: Column, pattern: str) -> Column:
+    return F.array_distinct(F.regexp_extract_all(words, F.lit(f"(?i)(?<= )(?:{pattern})(?= )"), 0))

@@ -1,174 +1,174 @@
 """Answering a backlog of free-text questions whose metric has already been chosen.
 
-The arguments are picked out of the text, which makes each question an ordinary structured request. Those are
-validated and read like any other, and the results are put into sentences that hold only figures from the store.
+Every subject of a question is read over the whole period asked about. An empty read is retried over whole days
+and then whole months. The results are put into sentences that hold only figures from the store.
 """
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime, time
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logtide.folders import materialize
 from logtide.functions.events import present
-from logtide.functions.mentions import (
-    mentioned_address,
-    mentioned_class,
-    mentioned_length,
-    mentioned_path,
-    mentioned_period,
-)
-from logtide.functions.times import utc_text, window_start
+from logtide.functions.mentions import mentioned_addresses, mentioned_classes, mentions_vague_time, repaired
+from logtide.functions.periods import with_period
+from logtide.functions.times import just_before, midnight, plus_minutes, utc_day, utc_text, window_start
+from logtide.operators.intents import SUBJECTS, intents
 from logtide.operators.ranges import widened_totals
-from logtide.operators.reads import all_series, read_top_ips, requested_ranges
-from logtide.operators.requests import (
-    ANOMALY_LIST,
-    ERRORS,
-    HITS_FOR_PATH,
-    IP_VOLUME,
-    RANGE_METRICS,
-    STATUS_DISTRIBUTION,
-    TOP_IPS,
-    valid_requests,
-    validate_requests,
-)
+from logtide.operators.reads import all_series, number_anomalies
+from logtide.operators.requests import ANOMALY_LIST, ERRORS, HITS_FOR_PATH, IP_VOLUME, MAX_TOP, TOP_IPS
 from logtide.relational import compute_once, join_summary, top_per_group, union_all
 from logtide.settings import WINDOW_MINUTES
+from logtide.sources.pruning import during
 from logtide.sources.store import MetricTables
 
-# An answer counts all anomalies of its day and spells out this many, the largest.
-NAMED_ANOMALIES = 3
-
 _OUT_OF_SCOPE = "This is not about hits, client volume, status classes, busiest clients or anomalies."
+_REFUSALS = {**ERRORS, "bad_period": "the period is impossible, empty or not understood"}
+
+# A question about anomalies that names clients or classes gets only theirs.
+_SUBJECTS = {**SUBJECTS, ANOMALY_LIST: [mentioned_addresses, mentioned_classes]}
+
+# The subject of a read that is about all clients and classes.
+_EVERYONE = ""
+_READ = ["metric", "subject", "from_time", "to_time"]
 
 
 def to_requests(routed: DataFrame, first_day: date, today: date) -> DataFrame:
-    """The structured request that each ``question`` makes for its ``predicted_metric``.
+    """The ``intents`` of each ``question`` for its ``predicted_metric``, after repairing slips of the keyboard.
 
-    Words such as "last week" count from ``today``. A range question without any time covers everything from
-    ``first_day``, and an anomaly question without one is about today.
+    Words such as "last week" count from ``today``. A question without any time covers everything from
+    ``first_day`` on.
     """
-    text, metric = F.col("question"), F.col("predicted_metric")
-    # In a question typed in capitals, the path's letter case says nothing.
-    path = mentioned_path(F.when(text == F.upper(text), F.lower(text)).otherwise(text))
-    subject = (
-        F.when(metric == HITS_FOR_PATH, path)
-        .when(metric == IP_VOLUME, mentioned_address(text))
-        .when(metric == STATUS_DISTRIBUTION, mentioned_class(text))
-        .when(metric == ANOMALY_LIST, F.coalesce(mentioned_address(text), mentioned_class(text)))
-    )
-    start, end, ranged = F.col("period.start"), F.col("period.end"), metric.isin(*RANGE_METRICS)
-    return compute_once(routed, period=mentioned_period(text, today)).select(
-        F.col("question_id").alias("request_id"),
-        metric.alias("metric"),
-        subject.alias("subject"),
-        F.coalesce(start, F.when(ranged, first_day.isoformat())).alias("from_text"),
-        F.coalesce(end, F.when(ranged, f"{today.isoformat()}T23:59:59")).alias("to_text"),
-        F.coalesce(F.substring_index(start, "T", 1), F.lit(today.isoformat())).alias("day_text"),
-        mentioned_length(text).alias("n"),
-    )
+    everything = datetime.combine(first_day, time.min), datetime.combine(today, time(23, 60 - WINDOW_MINUTES))
+    mended = compute_once(routed.withColumnRenamed("question", "as_typed"), question=repaired(F.col("as_typed")))
+    dated = with_period(mended, F.lit(today), everything)
+    clear = F.when(~mentions_vague_time(F.col("other_words")), F.col("from_time"))
+    return intents(dated.withColumn("from_time", clear), _SUBJECTS)
 
 
 def answer_questions(requests: DataFrame, tables: MetricTables, minutes: int = WINDOW_MINUTES) -> DataFrame:
-    """One row per request: what was finally read, its main ``value``, and the ``answer`` as a sentence.
+    """The answers as rows with one sentence each, by ``question_id``, ``part`` and ``position``.
 
-    ``outcome`` is ``answered``, ``no_data``, ``out_of_scope`` or the request's error. ``refine_count`` tells how
-    often the request had to be widened.
+    Each subject of a question is one part. A total has one row, and a list has one for every client or anomaly
+    in it. ``outcome`` is ``answered``, ``no_data``, ``out_of_scope`` or the request's error. The times are the
+    inclusive bounds that were finally read, after ``refine_count`` retries.
     """
-    validated = materialize(validate_requests(requests))
-    answers = union_all(
-        [
-            _total_answers(validated, tables),
-            _leader_answers(validated, tables, minutes),
-            _anomaly_answers(validated, tables),
-        ]
+    request_id = F.struct("question_id", F.col("position").alias("part")).alias("request_id")
+    asked = materialize(requests.select(request_id, *_READ, "n", "error"))
+    ranges = asked.filter(F.col("error").isNull()).select(
+        "request_id",
+        "metric",
+        F.coalesce("subject", F.lit(_EVERYONE)).alias("subject"),
+        window_start("from_time", minutes).alias("from_time"),
+        just_before(plus_minutes("to_time", WINDOW_MINUTES)).alias("to_time"),
     )
+    # A sentence presents its total as complete, so the limit on windows is lifted.
+    totals = materialize(widened_totals(ranges, _series_of_all_reads(tables), limit=None, end_at_midnight=False))
+    found = totals.filter(present("value")).select(_READ).distinct()
+    items = union_all([_leaders(found, tables.leaderboard), _anomalies(found, tables.anomalies)])
+    listed = join_summary(totals.withColumnRenamed("value", "total"), items, _READ, "left").drop("metric", "subject")
+    answers = asked.drop("from_time", "to_time").join(listed, "request_id", "left")
+
     error = F.col("error")
-    in_scope = ~error.eqNullSafe("unknown_metric")
-    reasons = F.create_map(*(F.lit(text) for entry in ERRORS.items() for text in entry))
-    refusal = F.when(in_scope, F.format_string("This cannot be answered: %s.", reasons[error])).otherwise(_OUT_OF_SCOPE)
-    found = F.when(present("value"), "answered").otherwise("no_data")
-    outcome = F.when(in_scope, F.coalesce(error, found)).otherwise("out_of_scope")
-    return (
-        validated.drop("from_time", "to_time")
-        .join(answers, "request_id", "left")
-        .select(
-            F.col("request_id").alias("question_id"),
-            *("metric", "subject", "from_time", "to_time", "day", "n"),
-            outcome.alias("outcome"),
-            F.zeroifnull("refine_count").alias("refine_count"),
-            "value",
-            F.coalesce("answer", refusal).alias("answer"),
-        )
+    outcome = F.coalesce(error, F.when(present("total"), "answered").otherwise("no_data"))
+    return answers.filter(F.coalesce(F.col("position") <= F.col("n"), F.lit(True))).select(
+        "request_id.*",
+        F.coalesce("position", F.lit(1)).alias("position"),
+        "metric",
+        F.coalesce("item", "subject").alias("subject"),
+        *("from_time", "to_time", "n"),
+        F.when(error == "unknown_metric", "out_of_scope").otherwise(outcome).alias("outcome"),
+        F.zeroifnull("refine_count").alias("refine_count"),
+        *("window_start", "anomaly_metric"),
+        F.coalesce("value", "total").alias("value"),
+        "threshold",
+        _sentence().alias("answer"),
     )
 
 
-def _total_answers(validated: DataFrame, tables: MetricTables) -> DataFrame:
-    # A sentence presents its total as complete, so the limit on windows is lifted.
-    totals = widened_totals(requested_ranges(validated, *RANGE_METRICS), all_series(tables), limit=None)
-    metric, hits, served = F.col("metric"), _counted("value", "hit"), _counted("total_bytes", "byte")
-    finding = (
-        F.when(~present("value"), F.format_string("No traffic is stored for %s", "subject"))
-        .when(metric == HITS_FOR_PATH, F.format_string("%s had %s and served %s", "subject", hits, served))
-        .when(metric == IP_VOLUME, F.format_string("%s made %s", "subject", _counted("value", "request")))
-        .otherwise(F.format_string("Class %s had %s", "subject", _counted("value", "response")))
-    )
-    answer = F.format_string(
-        "%s%s from %s to %s UTC.",
-        F.when((F.col("refine_count") > 0) & present("value"), "The period asked about is empty. ").otherwise(""),
-        finding,
-        utc_text("from_time"),
-        utc_text("to_time"),
+def _series_of_all_reads(tables: MetricTables) -> DataFrame:
+    """The three series, and for the two lists a series that tells how much each window has to show."""
+
+    def per_window(rows: DataFrame, metric: str, subject: Column, value: Column) -> DataFrame:
+        keys = [F.lit(metric).alias("metric"), subject.alias("subject"), "window_start"]
+        return rows.groupBy(*keys, *{"day"} & {*rows.columns}).agg(value.alias("value"))
+
+    return union_all(
+        series if "day" in series.columns else series.withColumn("day", utc_day("window_start"))
+        for series in (
+            all_series(tables),
+            per_window(tables.leaderboard, TOP_IPS, F.lit(_EVERYONE), F.sum("request_count")),
+            per_window(_in_each_scope(tables.anomalies), ANOMALY_LIST, F.col("scope"), F.count("*")),
+        )
     )
-    return totals.select("request_id", "from_time", "to_time", "refine_count", "value", answer.alias("answer"))
 
 
-def _leader_answers(validated: DataFrame, tables: MetricTables, minutes: int) -> DataFrame:
-    """A time inside a window would match nothing, so it is moved to the window's start."""
-    start = window_start("from_time", minutes)
-    aligned = valid_requests(validated, TOP_IPS).withColumns(
-        {"refine_count": (start != F.col("from_time")).cast("int"), "from_time": start}
+def _in_each_scope(anomalies: DataFrame) -> DataFrame:
+    return anomalies.withColumn("scope", F.explode(F.array_distinct(F.array(F.lit(_EVERYONE), "subject"))))
+
+
+def _by_day(reads: DataFrame, stored: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each read once per ``day`` that it shares with the store's span, and the stored rows that any may need."""
+    needed = during(stored, "window_start", reads, "from_time", "to_time")
+    needed = materialize(needed.withColumn("day", utc_day("window_start")))
+    first, last = needed.agg(F.unix_date(F.min("day")), F.unix_date(F.max("day"))).first()
+    start = F.greatest(utc_day("from_time"), F.date_from_unix_date(F.lit(first)))
+    end = F.least(utc_day("to_time"), F.date_from_unix_date(F.lit(last)))
+    return reads.withColumn("day", F.explode(F.sequence(start, end))), needed
+
+
+def _leaders(reads: DataFrame, leaderboard: DataFrame) -> DataFrame:
+    """The busiest clients of each distinct period. Its whole days are added up from each client's daily sums."""
+    days, counts = _by_day(reads.filter(F.col("metric") == TOP_IPS), leaderboard)
+    whole = (F.col("from_time") <= midnight("day")) & (F.col("to_time") >= just_before(midnight(F.col("day") + 1)))
+    daily = counts.groupBy("day", "client_ip").agg(F.sum("request_count").alias("request_count"))
+    windows = days.filter(~whole).join(counts.select("day", "window_start").distinct(), "day").filter(_in_period())
+    shares = union_all([days.filter(whole).join(daily, "day"), windows.join(counts, ["day", "window_start"])])
+    sums = shares.groupBy(*_READ, F.col("client_ip").alias("item")).agg(F.sum("request_count").alias("value"))
+    return top_per_group(sums, _READ, [F.desc("value"), "item"], MAX_TOP).withColumnRenamed("rank", "position")
+
+
+def _anomalies(reads: DataFrame, anomalies: DataFrame) -> DataFrame:
+    """All anomalies of each distinct period and subject, newest first."""
+    days, flagged = _by_day(reads.filter(F.col("metric") == ANOMALY_LIST), anomalies)
+    scoped = days.drop("metric").withColumnRenamed("subject", "scope").join(_in_each_scope(flagged), ["scope", "day"])
+    listed = number_anomalies(scoped.filter(_in_period()), ["scope", "from_time", "to_time"])
+    names = {"metric": "anomaly_metric", "subject": "item", "scope": "subject"}
+    return listed.drop("day").withColumnsRenamed(names).withColumn("metric", F.lit(ANOMALY_LIST))
+
+
+def _in_period() -> Column:
+    return F.col("window_start").between(F.col("from_time"), F.col("to_time"))
+
+
+def _sentence() -> Column:
+    metric, error = F.col("metric"), F.col("error")
+    about = F.coalesce(F.concat(F.lit(" for "), "subject"), F.lit(""))
+    period = F.format_string("from %s to %s UTC", utc_text("from_time"), F.substring_index(utc_text("to_time"), ".", 1))
+    hits, served, made = _counted("total", "hit"), _counted("total_bytes", "byte"), _counted("value", "request")
+    spike = F.format_string(
+        "%s, %s with %s (floor %d) from %s", "anomaly_metric", "item", made, "threshold", utc_text("window_start")
     )
-    leaders = (
-        read_top_ips(aligned, tables.leaderboard)
-        .groupBy("request_id")
-        .agg(
-            F.max("request_count").alias("value"),
-            _listed(F.format_string("%s (%d)", "client_ip", "request_count"), "position").alias("clients"),
-        )
+    finding = (
+        F.when(metric == HITS_FOR_PATH, F.format_string("%s had %s and served %s %s.", "subject", hits, served, period))
+        .when(metric == IP_VOLUME, F.format_string("%s made %s %s.", "subject", _counted("total", "request"), period))
+        .when(metric == TOP_IPS, F.format_string("Client %d %s: %s with %s.", "position", period, "item", made))
+        .when(metric == ANOMALY_LIST, F.format_string("Spike %d of %d %s: %s.", "position", "total", period, spike))
+        .otherwise(F.format_string("Class %s had %s %s.", "subject", _counted("total", "response"), period))
+    )
+    widened = (F.col("refine_count") > 0) & (F.coalesce("position", F.lit(1)) == 1)
+    reasons = F.create_map(*(F.lit(text) for entry in _REFUSALS.items() for text in entry))
+    return (
+        F.when(error == "unknown_metric", _OUT_OF_SCOPE)
+        .when(error.isNotNull(), F.format_string("This cannot be answered: %s.", reasons[error]))
+        .when(~present("total") & (metric == ANOMALY_LIST), F.format_string("Nothing was flagged%s %s.", about, period))
+        .when(~present("total"), F.format_string("No traffic is stored%s %s.", about, period))
+        .otherwise(F.concat(F.when(widened, "The period asked about is empty. ").otherwise(""), finding))
     )
-    window = utc_text("from_time")
-    answer = F.when(
-        present("value"), F.format_string("The busiest clients in the window from %s UTC: %s.", window, "clients")
-    ).otherwise(F.format_string("No traffic is stored for the window from %s UTC.", window))
-    found = aligned.join(leaders, "request_id", "left")
-    return found.select("request_id", "from_time", "refine_count", "value", answer.alias("answer"))
-
-
-def _anomaly_answers(validated: DataFrame, tables: MetricTables) -> DataFrame:
-    """A question that names a client or class gets only its anomalies. The ``scope`` of all is the empty text."""
-    scope = ["day", "scope"]
-    scoped = tables.anomalies.withColumn("scope", F.explode(F.array_distinct(F.array(F.lit(""), "subject"))))
-    start = utc_text("window_start")
-    entry = F.format_string("%s with %d requests (floor %d) from %s UTC", "subject", "value", "threshold", start)
-    largest = top_per_group(scoped, scope, [F.desc("value"), "window_start", "subject"], NAMED_ANOMALIES)
-    digests = largest.groupBy(scope).agg(_listed(entry, "rank").alias("largest"))
-    digests = digests.join(scoped.groupBy(scope).agg(F.count("*").alias("value")), scope)
-    asked = valid_requests(validated, ANOMALY_LIST).withColumn("scope", F.coalesce("subject", F.lit("")))
-    about = F.concat_ws(" for ", F.col("day").cast("string"), "subject")
-    answer = F.when(
-        present("value"),
-        F.format_string("%s flagged on %s. Largest: %s.", _counted("value", "spike"), about, "largest"),
-    ).otherwise(F.format_string("Nothing was flagged on %s.", about))
-    return join_summary(asked, digests, scope, "left").select("request_id", "value", answer.alias("answer"))
 
 
 def _counted(number: str, noun: str) -> Column:
     return F.format_string(f"%d {noun}%s", number, F.when(F.col(number) == 1, "").otherwise("s"))
-
-
-def _listed(item: Column, order: str) -> Column:
-    """An aggregate that joins the items of a short ranked list."""
-    return F.array_join(F.sort_array(F.collect_list(F.struct(order, item.alias("item"))))["item"], ", ")

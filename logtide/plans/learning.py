@@ -17,9 +17,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logtide.folders import materialize, new_folder, next_version
+from logtide.functions.periods import with_period
 from logtide.functions.times import instant, plus_minutes, utc_day
 from logtide.models import forecast, robots, routing, segments, unusual
 from logtide.operators import questions, templates
+from logtide.operators.intents import intents
 from logtide.plans.reads import current_tables
 from logtide.relational import union_all
 from logtide.sources.archive import read_events, read_table
@@ -30,6 +32,9 @@ log = logging.getLogger(__name__)
 
 FORECAST_CUTOFF = datetime(2025, 3, 25, tzinfo=timezone.utc)
 
+# The first and last window of a dated question that names no time.
+DEFAULT_PERIOD = datetime(2025, 3, 1, tzinfo=timezone.utc), datetime(2025, 4, 1, tzinfo=timezone.utc)
+
 PATH_TEMPLATES = TableLayout(
     "path_templates", "path string, template string, hits bigint, total_bytes bigint, errors bigint", key=("path",)
 )
@@ -51,8 +56,10 @@ def classify_robot_clients(spark: SparkSession, data_dir: str, output: str | Non
     folder = _run_folder(spark, output, "robots")
     labels = read_table(spark, data_dir, "client_labels")
     clients = materialize(robots.behaviour(read_events(spark, data_dir)))
-    scores = robots.score(clients, _saved(robots.fit(clients, labels), folder))
-    write_report(spark, folder, robots.held_out_quality(scores, labels))
+    model = robots.fit(clients, labels)
+    scores = robots.score(clients, _saved(model, folder))
+    cut_short = model is not None and model.summary.totalIterations >= model.getMaxIter()
+    write_report(spark, folder, {**robots.held_out_quality(scores, labels), "hit_iteration_limit": cut_short})
     return scores
 
 
@@ -64,7 +71,8 @@ def cluster_clients(spark: SparkSession, data_dir: str, output: str | None = Non
     model = segments.fit_segments(scaled)
     centres = [] if model is None else [centre.tolist() for centre in model.clusterCenters()]
     sizes = [] if model is None else model.summary.clusterSizes
-    figures = {"scaling": scaling, "centres": centres, "sizes": sizes}
+    cut_short = model is not None and model.summary.numIter >= model.getMaxIter()
+    figures = {"scaling": scaling, "centres": centres, "sizes": sizes, "hit_iteration_limit": cut_short}
     write_report(spark, _run_folder(spark, output, "segments"), figures)
     return segments.assign(scaled, model)
 
@@ -85,10 +93,30 @@ def classify_question_metric(spark: SparkSession, data_dir: str, output: str | N
     return _routed_questions(spark, data_dir, output).select("question_id", "predicted_metric")
 
 
+def resolve_question_periods(
+    spark: SparkSession, data_dir: str, default_period: tuple[datetime, datetime] = DEFAULT_PERIOD
+) -> DataFrame:
+    """The first and last window that each dated question is about, or ``bad_period`` if that is not understood."""
+    dated = with_period(read_table(spark, data_dir, "dated_questions"), utc_day("asked_at"), default_period)
+    error = F.when(F.col("from_time").isNull(), "bad_period")
+    return dated.select("question_id", "from_time", "to_time", error.alias("error"))
+
+
+def extract_question_intents(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    default_period: tuple[datetime, datetime] = DEFAULT_PERIOD,
+) -> DataFrame:
+    """Each dated question as checked requests: its learned metric, every subject, the period and the list length."""
+    routed = _routed_questions(spark, data_dir, output, "dated_questions")
+    return intents(with_period(routed, utc_day("asked_at"), default_period))
+
+
 def answer_questions(
     spark: SparkSession, data_dir: str, output: str | None = None, today: date | None = None
 ) -> DataFrame:
-    """Answer every operator question in a sentence, from the metrics in the archived write histories.
+    """Answer every operator question in sentences, from the metrics in the archived write histories.
 
     ``today`` anchors words such as "last week". By default it is the newest day with stored metrics.
     """
@@ -97,14 +125,14 @@ def answer_questions(
     return questions.answer_questions(requests, current_tables(spark, data_dir))
 
 
-def ask(question: str, model_folder: str, tables: MetricTables, today: date | None = None) -> str:
-    """Answer one question from the metric tables, with the router that ``classify_question_metric`` saved."""
+def ask(question: str, model_folder: str, tables: MetricTables, today: date | None = None) -> DataFrame:
+    """The sentences that answer one question, in order, with the router that ``classify_question_metric`` saved."""
     spark = tables.by_status.sparkSession
     routes = read_report(spark, model_folder)["routes"]
     model = NaiveBayesModel.load(f"{model_folder}/model") if routes else None
     asked = spark.range(1, numPartitions=1).select(F.col("id").alias("question_id"), F.lit(question).alias("question"))
     requests = questions.to_requests(routing.route(asked, model, routes), *_calendar([tables.by_status], today))
-    return questions.answer_questions(requests, tables).first().answer
+    return questions.answer_questions(requests, tables).orderBy("part", "position").select("answer")
 
 
 def mine_path_templates(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -124,9 +152,11 @@ def read_report(spark: SparkSession, folder: str) -> dict:
     return json.loads(spark.read.text(f"{folder}/report").first().value)
 
 
-def _routed_questions(spark: SparkSession, data_dir: str, output: str | None) -> DataFrame:
+def _routed_questions(
+    spark: SparkSession, data_dir: str, output: str | None, table: str = "operator_questions"
+) -> DataFrame:
     folder = _run_folder(spark, output, "routing")
-    asked = read_table(spark, data_dir, "operator_questions")
+    asked = read_table(spark, data_dir, table)
     model, routes = routing.fit(asked)
     routed = materialize(routing.route(asked, _saved(model, folder), routes))
     write_report(spark, folder, {"routes": routes, **routing.held_out_accuracy(routed)})

@@ -21,6 +21,9 @@ SCHEMAS = {
         "day_text string, n int"
     ),
     "operator_questions": "question_id bigint, question string, metric_label string, holdout boolean",
+    "dated_questions": (
+        "question_id bigint, asked_at timestamp, question string, metric_label string, holdout boolean"
+    ),
     "client_labels": "client_ip string, is_robot boolean, holdout boolean",
 }
 

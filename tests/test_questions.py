@@ -5,104 +5,190 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from logtide.functions import mentions
+from logtide.functions.periods import with_period
 from logtide.operators import questions
+from logtide.operators.intents import intents
 from logtide.operators.spikes import anomaly_feed
 from logtide.plans import learning
 from logtide.plans.common_sql import CURRENT_IPS, CURRENT_PATHS, CURRENT_STATUSES
+from logtide.plans.reads import current_tables
 from logtide.sources.store import BY_IP, BY_PATH, BY_STATUS, MetricTables
-from tests.support import NOON, at, frame, query, records, rows, sorted_rows
+from tests.support import NOON, at, frame, query, records, sorted_rows, utc, write_archive
 
 TODAY = date(2025, 3, 12)
+HITS, VOLUME, STATUS, TOP, SPIKES = "hits_for_path", "ip_volume", "status_distribution", "top_ips", "anomalies"
 
+
+def days(first, last=None):
+    return utc(first), utc(f"{last or first}T23:50")
+
+
+def windows(first, last=None):
+    return utc(first), utc(last or first)
+
+
+REFUSED = (None, None)
 PERIODS = {
-    "hits on 2025-03-05?": ("2025-03-05", "2025-03-05T23:59:59"),
-    "from 2025-03-05 to 2025-03-07.": ("2025-03-05", "2025-03-07T23:59:59"),
-    "top 5 at 2025-03-24t19:40:00z": ("2025-03-24T19:40:00Z", "2025-03-24T19:40:00Z"),
-    "2025-03-01 08:30 until 2025-03-01T09:00+05:30": ("2025-03-01T08:30:00", "2025-03-01T09:00:00+05:30"),
-    "on 2025-3-05": ("2025-3-05", "2025-3-05T23:59:59"),
-    "YESTERDAY": ("2025-03-11", "2025-03-11T23:59:59"),
-    "10.0.0.1last wek": ("2025-03-03", "2025-03-09T23:59:59"),
-    "last month": ("2025-02-01", "2025-02-28T23:59:59"),
-    "during December": ("2024-12-01", "2024-12-31T23:59:59"),
-    "/news/2020-01-01/ in July 1995": ("1995-07-01", "1995-07-31T23:59:59"),
-    "may I see /today/": (None, None),
+    "hits on 2025-03-05?!": days("2025-03-05"),
+    "on 2025-3-5": days("2025-03-05"),
+    "from 2025-03-05 to\t7 MARCH.": days("2025-03-05", "2025-03-07"),
+    "top 5 at 2025-03-24t19:43:00.5z": windows("2025-03-24T19:40"),
+    "2025-03-01 03:20:00 to 2025-03-01T09:09:59+05:30": windows("2025-03-01T03:20", "2025-03-01T03:30"),
+    "since 2025-02-10": days("2025-02-10", "2025-03-12"),
+    "before 2025-02-10": days("1970-01-01", "2025-02-09"),
+    "in the last 7 days": days("2025-03-06", "2025-03-12"),
+    "on 10 February 2025": days("2025-02-10"),
+    "February 29, 2024": days("2024-02-29"),
+    "top 5 March 6": days("2025-03-05"),
+    "YESTERDAY to today": days("2025-03-11", "2025-03-12"),
+    "this week": days("2025-03-10", "2025-03-16"),
+    "since last week": days("2025-03-03", "2025-03-12"),
+    "last month": days("2025-02-01", "2025-02-28"),
+    "during December": days("2025-12-01", "2025-12-31"),
+    "/news/2020-01-01/ in July 1995": days("1995-07-01", "1995-07-31"),
+    "may I see it in May": days("2025-05-01", "2025-05-31"),
+    **dict.fromkeys(["may I see /today/", "", None], learning.DEFAULT_PERIOD),
+    **dict.fromkeys(["29 February", "2025-13-01", "2025-03-01T24:00:00", "on 2025-03", "today or yesterday"], REFUSED),
+    **dict.fromkeys(["since 13 March", "today to yesterday", "before 1970-1-1", "last 0 days", "last night"], REFUSED),
+    **dict.fromkeys(["two days ago", "after today", "since yesterday to today", "before since today"], REFUSED),
 }
 
-ANSWERS = {
-    ("hits_for_path", "HITS FOR /DOCS/ TODAY?"): (
-        "answered",
-        "/docs/ had 7 hits and served 1 byte from 2025-03-12 00:00:00 to 2025-03-12 23:59:59 UTC.",
-    ),
-    ("ip_volume", "was 10.0.0.2 active on 2025-03-20"): (
-        "answered",
-        "The period asked about is empty. "
-        "10.0.0.2 made 1 request from 2025-03-01 00:00:00 to 2025-04-01 00:00:00 UTC.",
-    ),
-    ("status_distribution", "total server errors"): (
-        "answered",
-        "Class 5xx had 250 responses from 2025-03-01 00:00:00 to 2025-03-12 23:59:59 UTC.",
-    ),
-    ("hits_for_path", "hits for /nowhere in February"): (
-        "no_data",
-        "No traffic is stored for /nowhere from 2025-02-01 00:00:00 to 2025-03-01 00:00:00 UTC.",
-    ),
-    ("top_ips", "top 2 at 2025-03-12T12:03:00Z"): (
-        "answered",
-        "The busiest clients in the window from 2025-03-12 12:00:00 UTC: 10.0.0.1 (600), 10.0.0.2 (1).",
-    ),
-    ("anomalies", "anything unusual?"): (
-        "answered",
-        "2 spikes flagged on 2025-03-12. Largest: 10.0.0.1 with 600 requests (floor 500) from 2025-03-12 12:00:00 UTC, "
-        "5xx with 250 requests (floor 200) from 2025-03-12 12:10:00 UTC.",
-    ),
-    ("anomalies", "was 10.0.0.2 flagged on 2025-03-12"): ("no_data", "Nothing was flagged on 2025-03-12 for 10.0.0.2."),
-    ("anomalies", "alerts of 2025-02-30"): (
-        "bad_day",
-        "This cannot be answered: the day is not a real date written as yyyy-MM-dd.",
-    ),
-    ("none", "what is the weather like today?"): (
-        "out_of_scope",
-        "This is not about hits, client volume, status classes, busiest clients or anomalies.",
+# Each routed question with the subject, list length and error of its intents.
+INTENTS = {
+    (HITS, "compare /B, /a? and /B. 07/03"): [("/B", None, None), ("/a", None, None)],
+    (HITS, "hits last night"): [(None, None, "missing_argument")],
+    (VOLUME, "1.0.0.256, 01.0.0.1 last night"): [("1.0.0.256", None, "bad_subject"), ("01.0.0.1", None, "bad_period")],
+    (VOLUME, "by 10.20.59 over HTTP 1.1"): [(None, None, "missing_argument")],
+    (STATUS, "Server errors, 404 or 4XX and 600"): [("5xx", None, None), ("4xx", None, None)],
+    (STATUS, "redirects in the last 100 days"): [("3xx", None, None)],
+    (TOP, "on March 6 the top 020 of 30"): [(None, 20, None)],
+    (TOP, "top 0"): [(None, 10, None)],
+    (TOP, "top 1000"): [(None, None, "bad_n")],
+    (TOP, f"top {'9' * 400}"): [(None, None, "bad_n")],
+    (SPIKES, "was 10.0.0.1 flagged 3 times"): [(None, None, None)],
+    ("none", "delete /a last night"): [(None, None, "unknown_metric")],
+}
+
+# Each routed question with its subject and period once its slips are repaired.
+REPAIRS = {
+    (VOLUME, "10.0.0.1last wek"): ("10.0.0.1", *days("2025-03-03", "2025-03-09")),
+    (HITS, "(/s?q=1) this mont"): ("/s?q=1", *days("2025-03-01", "2025-03-31")),
+    (HITS, "/2yesterdy in Febuary"): ("/2yesterdy", *days("2025-02-01", "2025-02-28")),
+    (STATUS, "4XXreplies between 1 March and 3 March"): ("4xx", *days("2025-03-01", "2025-03-03")),
+    (STATUS, "redirets 2025-03-01 08:30 until 2025-03-01T09:00Z"): (
+        "3xx",
+        *windows("2025-03-01T08:30", "2025-03-01T09:00"),
     ),
+    (STATUS, "successful replies on Monday"): ("2xx", *REFUSED),
+    (TOP, "busiest today at 14:20"): (None, *REFUSED),
+    (SPIKES, "list the alerts of 2025-3-20"): (None, *days("2025-03-20")),
 }
 
+THE_DAY = "from 2025-03-12 00:00:00 to 2025-03-12 23:59:59 UTC"
+MARCH = "from 2025-03-01 00:00:00 to 2025-03-31 23:59:59 UTC"
+EMPTY = "The period asked about is empty."
+ERROR_SPIKE = "status_5xx_spike, 5xx with 250 requests (floor 200) from 2025-03-12 12:10:00"
+CLIENT_SPIKE = "ip_request_spike, 10.0.0.1 with 600 requests (floor 500) from 2025-03-12 12:00:00"
+ANSWERS = {
+    (HITS, "HITS FOR /DOCS/ TODAY?"): [("answered", f"/docs/ had 7 hits and served 1 byte {THE_DAY}.")],
+    (VOLUME, "was 10.0.0.2 active on 2025-03-20"): [("answered", f"{EMPTY} 10.0.0.2 made 1 request {MARCH}.")],
+    (STATUS, "total server errors"): [
+        ("answered", "Class 5xx had 250 responses from 2025-03-01 00:00:00 to 2025-03-12 23:59:59 UTC.")
+    ],
+    (STATUS, "4xx and 5xx today"): [
+        ("no_data", f"No traffic is stored for 4xx {MARCH}."),
+        ("answered", f"Class 5xx had 250 responses {THE_DAY}."),
+    ],
+    (TOP, "top 2 at 2025-03-12T12:03:00Z"): [
+        ("answered", "Client 1 from 2025-03-12 12:00:00 to 2025-03-12 12:09:59 UTC: 10.0.0.1 with 600 requests."),
+        ("answered", "Client 2 from 2025-03-12 12:00:00 to 2025-03-12 12:09:59 UTC: 10.0.0.2 with 1 request."),
+    ],
+    (TOP, "top 1 at 2025-03-12T15:00:00Z"): [("answered", f"{EMPTY} Client 1 {THE_DAY}: 10.0.0.1 with 600 requests.")],
+    (TOP, "top 1 in March"): [("answered", f"Client 1 {MARCH}: 10.0.0.3 with 801 requests.")],
+    (TOP, "top 1 from 2025-03-12T12:10:00Z to 13 March"): [
+        ("answered", "Client 1 from 2025-03-12 12:10:00 to 2025-03-13 23:59:59 UTC: 10.0.0.3 with 800 requests.")
+    ],
+    (SPIKES, "anything unusual yesterday?"): [
+        ("answered", f"{EMPTY} Spike 1 of 2 {MARCH}: {ERROR_SPIKE}."),
+        ("answered", f"Spike 2 of 2 {MARCH}: {CLIENT_SPIKE}."),
+    ],
+    (SPIKES, "was 10.0.0.2 flagged on 2025-03-12"): [("no_data", f"Nothing was flagged for 10.0.0.2 {MARCH}.")],
+    (SPIKES, "alerts of 2025-02-30"): [
+        ("bad_period", "This cannot be answered: the period is impossible, empty or not understood.")
+    ],
+    (TOP, "top 1000"): [("bad_n", "This cannot be answered: the list length must be between 1 and 100.")],
+    ("none", "what is the weather like today?"): [
+        ("out_of_scope", "This is not about hits, client volume, status classes, busiest clients or anomalies.")
+    ],
+}
 
-def mentioned(spark, texts, *finders):
-    found = rows(frame(spark, "text string", [(text,) for text in texts]).select("text", *finders))
-    return {text: values[0] if len(values) == 1 else tuple(values) for text, *values in found}
 
+def routed(spark, asked):
+    schema = "question_id bigint, predicted_metric string, question string"
+    return frame(spark, schema, [(number, *each) for number, each in enumerate(asked)])
 
-def test_periods(spark):
-    period = mentions.mentioned_period(F.col("text"), TODAY)
-    assert mentioned(spark, PERIODS, period["start"].alias("start"), period["end"].alias("end")) == PERIODS
 
+def by_question(asked, result, *columns):
+    found = {each: [] for each in asked}
+    order = [name for name in ("question_id", "part", "position") if name in result.columns]
+    for row in records(result.orderBy(order)):
+        found[list(asked)[row["question_id"]]].append(tuple(row[name] for name in columns))
+    return found
+
+
+def test_periods_count_from_the_utc_day_on_which_a_question_was_asked(spark, tmp_path):
+    asked = [(number, utc("2025-03-12"), text, None, False) for number, text in enumerate(PERIODS)]
+    periods = learning.resolve_question_periods(spark, write_archive(tmp_path, dated_questions=asked))
+    assert by_question(PERIODS, periods, "from_time", "to_time", "error") == {
+        text: [(*period, "bad_period" if period == REFUSED else None)] for text, period in PERIODS.items()
+    }
 
-@pytest.mark.parametrize(
-    "finder, expected",
-    [
-        (mentions.mentioned_path, {"of /a/b.html?": "/a/b.html", "is / up": "/", "(/s?q=1)": "/s?q=1", "07/03": None}),
-        (mentions.mentioned_address, {"by 10.0.0.1.": "10.0.0.1", "by 10.20.59 today": "10.20.59", "HTTP 1.1": None}),
-        (mentions.mentioned_class, {"4XXreplies": "4xx", "number of redirets": "3xx", "all errors": None}),
-        (mentions.mentioned_length, {"top 20 at 2025-03-24T19:40:00Z": 20, "busiest at 2025-03-24 19:40": None}),
-    ],
-)
-def test_subjects_and_lengths(spark, finder, expected):
-    assert mentioned(spark, expected, finder(F.col("text")).alias("found")) == expected
+
+def test_every_subject_becomes_an_intent_with_its_own_first_error(spark):
+    found = intents(with_period(routed(spark, INTENTS), F.lit(TODAY), learning.DEFAULT_PERIOD))
+    assert by_question(INTENTS, found, "subject", "n", "error") == INTENTS
+    assert all((row["error"] is None) == bool(row["from_time"]) == bool(row["to_time"]) for row in records(found))
+
+
+def test_slips_are_repaired_and_vague_times_refused(spark):
+    requests = questions.to_requests(routed(spark, REPAIRS), date(2025, 3, 1), TODAY)
+    assert by_question(REPAIRS, requests, "subject", "from_time", "to_time") == {
+        question: [request] for question, request in REPAIRS.items()
+    }
 
 
 def test_answers_are_sentences_about_stored_figures(spark):
     docs = [("/docs/", NOON, 3, 0), ("/docs/", at(10), 4, 1), ("/docs/", at(720), 9, 9)]
     by_path = frame(spark, BY_PATH.schema, docs)
-    by_ip = frame(spark, BY_IP.schema, [("10.0.0.1", NOON, 600), ("10.0.0.2", NOON, 1), ("10.0.0.3", NOON, 1)])
+    steady = [("10.0.0.3", NOON, 1), ("10.0.0.3", at(10), 400), ("10.0.0.3", at(days=1), 400)]
+    by_ip = frame(spark, BY_IP.schema, [("10.0.0.1", NOON, 600), ("10.0.0.2", NOON, 1), *steady])
     by_status = frame(spark, BY_STATUS.schema, [("5xx", at(10), 250)])
     tables = MetricTables(by_path, by_ip, by_status, by_ip, anomaly_feed(by_ip, by_status))
-    schema = "question_id bigint, predicted_metric string, question string"
-    routed = frame(spark, schema, [(number, *asked) for number, asked in enumerate(ANSWERS)])
 
-    answers = questions.answer_questions(questions.to_requests(routed, date(2025, 3, 1), TODAY), tables)
+    answers = questions.answer_questions(questions.to_requests(routed(spark, ANSWERS), date(2025, 3, 1), TODAY), tables)
+
+    assert by_question(ANSWERS, answers, "outcome", "answer") == ANSWERS
+
+
+def test_a_month_s_anomalies_are_all_listed(spark, medium_archive):
+    requests = questions.to_requests(routed(spark, [(SPIKES, "any anomalies in February 2025")]), TODAY, TODAY)
+    answers = questions.answer_questions(requests, current_tables(spark, medium_archive))
+    flagged = query(
+        medium_archive,
+        f"""FROM (SELECT window_start, client_ip, request_count FROM {CURRENT_IPS} WHERE request_count >= 500
+                  UNION ALL SELECT window_start, status_class, request_count FROM {CURRENT_STATUSES}
+                  WHERE status_class IN ('4xx', '5xx') AND request_count >= 200)
+            WHERE window_start >= '2025-02-01' AND window_start < '2025-03-01' ORDER BY ALL""",
+    )
+    assert sorted_rows(answers, "window_start", "subject", "value") == flagged
+    assert sorted_rows(answers, "position") == [(number + 1,) for number in range(len(flagged))] and len(flagged) > 3
+
 
-    assert [row[1:] for row in sorted_rows(answers, "question_id", "outcome", "answer")] == list(ANSWERS.values())
+def test_the_metrics_of_dated_questions_are_learned(spark, medium_archive):
+    metrics = dict(sorted_rows(learning.extract_question_intents(spark, medium_archive), "question_id", "metric"))
+    labels = query(medium_archive, "SELECT question_id, metric_label, holdout FROM dated_questions")
+    right = [metrics[number] == label for number, label, holdout in labels if holdout and label]
+    assert len(metrics) == len(labels) and sum(right) / len(right) == pytest.approx(1, abs=0.15)
 
 
 def test_the_whole_backlog_is_answered_with_true_totals(spark, medium_archive):
@@ -117,11 +203,12 @@ def test_the_whole_backlog_is_answered_with_true_totals(spark, medium_archive):
 
     answers = records(learning.answer_questions(spark, medium_archive))
 
+    openings = [each for each in answers if each["part"] == each["position"] == 1]
     asked = query(medium_archive, "SELECT question_id FROM operator_questions ORDER BY 1")
-    assert sorted((each["question_id"],) for each in answers if each["answer"]) == asked
-    assert sum(each["outcome"] in ("answered", "no_data", "out_of_scope") for each in answers) > 0.9 * len(answers)
-    totals = [each for each in answers if each["to_time"]]
-    assert len(totals) > len(answers) / 2
+    assert sorted((each["question_id"],) for each in openings if each["answer"]) == asked
+    assert sum(each["outcome"] in ("answered", "no_data", "out_of_scope") for each in openings) > 0.9 * len(asked)
+    totals = [each for each in answers if each["to_time"] and each["metric"] != SPIKES]
+    assert len(totals) > len(asked) / 2
     for each in totals:
         counts = [n for start, n in series.get(each["subject"], []) if each["from_time"] <= start <= each["to_time"]]
         assert each["value"] == (sum(counts) if counts else None)
