@@ -13,6 +13,7 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from logtide.functions.times import MINUTES_PER_DAY
 from logtide.operators import lookups
 from logtide.operators.messages import decode_messages
 from logtide.plans import estimates, ingest, learning, maintenance, metrics, reads, reports, streams
@@ -128,7 +129,8 @@ def answer(spark: SparkSession, args: Namespace) -> None:
 
 def ask(spark: SparkSession, args: Namespace) -> None:
     """Answer a question in plain English from the metric store."""
-    print(learning.ask(args.question, args.model, _store(spark, args).read()))
+    for (sentence,) in learning.ask(args.question, args.model, _store(spark, args).read()).toLocalIterator():
+        print(sentence)
 
 
 def compact(spark: SparkSession, args: Namespace) -> None:
@@ -172,7 +174,8 @@ def build_parser() -> ArgumentParser:
         stream_alerts, _logs_option, _topic_options, _store_options, _metric_options, _lateness_options, _stream_options
     )
     options.add_argument("--files-per-batch", type=int, help="most log files to read in one micro-batch")
-    options.set_defaults(window_minutes=1, lateness_minutes=None)
+    # Each server hands over a whole day's log at once, so windows must outlast the slowest of them.
+    options.set_defaults(window_minutes=1, lateness_minutes=2 * MINUTES_PER_DAY)
 
     options = command(stream, _topic_options, _output_option, _metric_options, _lateness_options, _stream_options)
     options.add_argument("table", choices=EVENT_STREAMS)
@@ -201,6 +204,14 @@ def build_parser() -> ArgumentParser:
     options.add_argument("--cutoff", type=datetime.fromisoformat, default=SUPPRESS, help="start of a forecast week")
     options.add_argument("--today", type=date.fromisoformat, default=SUPPRESS, help="the day questions were asked")
     options.add_argument("--stop-at", type=datetime.fromisoformat, default=SUPPRESS, help="when a drill crashes")
+    options.add_argument(
+        "--default-period",
+        type=datetime.fromisoformat,
+        nargs=2,
+        default=SUPPRESS,
+        metavar=("FROM", "TO"),
+        help="first and last window of a question that names no time",
+    )
     return parser
 
 
@@ -210,7 +221,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("logtide").setLevel(logging.INFO)
     try:
         args.action(SparkSession.getActiveSession() or build_session(), args)
-    except lookups.InvalidRequest as refusal:
+    except ValueError as refusal:
         print(refusal, file=sys.stderr)
         return 2
     return 0
@@ -287,6 +298,8 @@ def _optional_arguments(job: Callable, args: Namespace) -> dict:
     arguments = {name: value for name, value in vars(args).items() if name in parameters}
     if "settings" in parameters:
         arguments["settings"] = _settings(args, parameters["settings"].default)
+    elif getattr(args, "lateness_minutes", None) is not None:
+        raise ValueError(f"{job.__name__} counts events of any age, so it takes no lateness limit")
     if "output" in parameters:
         arguments["output"] = f"{args.output}/work"
     return arguments

@@ -1,7 +1,8 @@
 """The streaming jobs run over archived tables, which are replayed in several micro-batches.
 
 Each returns what its job left in storage. Unless it says otherwise, the archive counts as a backlog, so nothing
-is dropped as late. ``output`` holds the replayed input, the checkpoints and the tables, and must be new.
+is dropped as late. Under a lateness limit it is delivered week by week in the order of arrival, so the result does
+not depend on its files. ``output`` holds the replayed input, the checkpoints and the tables, and must be new.
 """
 
 from __future__ import annotations
@@ -29,7 +30,7 @@ from logtide.sources.store import MetricStore, open_store
 from logtide.sources.tables import ParquetTable, TableLayout, read_appended
 from logtide.streaming import alerts, ingest, metrics, recovery, sessions, summaries
 from logtide.streaming.drill import CrashingGroup
-from logtide.streaming.group import StreamGroup, replay
+from logtide.streaming.group import Starter, StreamGroup, replay
 
 log = logging.getLogger(__name__)
 
@@ -42,8 +43,8 @@ def stream_metric_store(
     """The whole streaming job: decode the messages and keep all five metric tables current."""
     folder = output or new_folder(spark, "stream")
     store = open_store(spark, folder)
-    with _catching_up(spark, folder) as group:
-        metrics.start_metric_store(group, _messages(spark, data_dir, folder), store, folder, settings)
+    start = partial(metrics.start_metric_store, store=store, quarantine=folder, settings=settings)
+    _run_on_messages(spark, data_dir, folder, start, settings)
     return store_contents(store.read())
 
 
@@ -137,8 +138,7 @@ def stream_closed_windows(
 def stream_event_archive(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Land every message once in the event archive or the dead-letter table, and total both by day."""
     folder = output or new_folder(spark, "stream")
-    with _catching_up(spark, folder) as group:
-        ingest.start_event_archive(group, _messages(spark, data_dir, folder), folder)
+    _run_on_messages(spark, data_dir, folder, partial(ingest.start_event_archive, folder=folder))
     tables = {"archive": ingest.read_archive(spark, folder), "dead_letter": ingest.read_dead_letters(spark, folder)}
     stored = union_all(table.withColumn("destination", F.lit(name)) for name, table in tables.items())
     return stored.groupBy("destination", "day").agg(
@@ -163,8 +163,8 @@ def stream_sliding_error_rate(
 ) -> DataFrame:
     """The past hour's traffic and error rate, advancing every window."""
     folder = output or new_folder(spark, "stream")
-    with _catching_up(spark, folder) as group:
-        summaries.start_error_rates(group, _events(spark, data_dir, folder, "status"), folder, settings)
+    start = partial(summaries.start_error_rates, folder=folder, settings=settings)
+    _run_on_events(spark, data_dir, folder, start, ["status"], settings)
     return _stored(spark, folder, summaries.ERROR_RATES)
 
 
@@ -173,17 +173,16 @@ def stream_approx_clients(
 ) -> DataFrame:
     """Each window's requests and its estimated distinct clients and paths."""
     folder = output or new_folder(spark, "stream")
-    with _catching_up(spark, folder) as group:
-        summaries.start_audience(group, _events(spark, data_dir, folder, "client_ip", "path"), folder, settings)
+    start = partial(summaries.start_audience, folder=folder, settings=settings)
+    _run_on_events(spark, data_dir, folder, start, ["client_ip", "path"], settings)
     return _stored(spark, folder, summaries.AUDIENCE)
 
 
 def stream_client_registry(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """One running record per client: first and last seen, totals and latest path."""
     folder = output or new_folder(spark, "stream")
-    with _catching_up(spark, folder) as group:
-        events = _events(spark, data_dir, folder, "client_ip", "path", "status", "bytes")
-        summaries.start_client_registry(group, events, folder)
+    start = partial(summaries.start_client_registry, folder=folder)
+    _run_on_events(spark, data_dir, folder, start, ["client_ip", "path", "status", "bytes"])
     return _stored(spark, folder, summaries.CLIENT_REGISTRY)
 
 
@@ -198,21 +197,43 @@ def stream_client_sessions(spark: SparkSession, data_dir: str, output: str | Non
 def stream_failure_recovery(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Server errors, each with the client's next successful retry if there was one."""
     folder = output or new_folder(spark, "stream")
-    with _catching_up(spark, folder) as group:
-        recovery.start_failure_recovery(group, _events(spark, data_dir, folder, "client_ip", "path", "status"), folder)
+    start = partial(recovery.start_failure_recovery, folder=folder)
+    _run_on_events(spark, data_dir, folder, start, ["client_ip", "path", "status"])
     return _stored(spark, folder, recovery.FAILURES)
 
 
-def _catching_up(spark: SparkSession, folder: str) -> StreamGroup:
-    return StreamGroup(spark, f"{folder}/checkpoints", catch_up=True)
+def _run_on_messages(
+    spark: SparkSession, data_dir: str, folder: str, start: Starter, settings: MetricSettings = BACKLOG
+) -> None:
+    _run(spark, data_dir, "log_messages", ["*"], folder, start, settings)
 
 
-def _messages(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
-    return stream_table(spark, data_dir, "log_messages", f"{folder}/inbox")
+def _run_on_events(
+    spark: SparkSession,
+    data_dir: str,
+    folder: str,
+    start: Starter,
+    columns: list[str],
+    settings: MetricSettings = BACKLOG,
+) -> None:
+    _run(spark, data_dir, "access_events", ["event_time", "received_at", *columns], folder, start, settings)
 
 
-def _events(spark: SparkSession, data_dir: str, folder: str, *columns: str) -> DataFrame:
-    return stream_table(spark, data_dir, "access_events", f"{folder}/inbox", "event_time", "received_at", *columns)
+def _run(
+    spark: SparkSession,
+    data_dir: str,
+    table: str,
+    columns: list[str],
+    folder: str,
+    start: Starter,
+    settings: MetricSettings,
+) -> None:
+    """Run a job over an archived table. Only a backlog, whose result no order can change, is read in any order."""
+    if settings.lateness_minutes is None:
+        with StreamGroup(spark, f"{folder}/checkpoints", catch_up=True) as group:
+            start(group, stream_table(spark, data_dir, table, f"{folder}/inbox", *columns))
+    else:
+        replay(weekly_deliveries(read_table(spark, data_dir, table).select(columns)).values(), folder, start)
 
 
 def _run_branch(
@@ -220,8 +241,11 @@ def _run_branch(
 ) -> MetricStore:
     folder = output or new_folder(spark, "stream")
     store = open_store(spark, folder)
-    with _catching_up(spark, folder) as group:
-        start(group, decode_messages(_messages(spark, data_dir, folder)), store, settings)
+
+    def start_decoded(group: StreamGroup, messages: DataFrame) -> None:
+        start(group, decode_messages(messages), store, settings)
+
+    _run_on_messages(spark, data_dir, folder, start_decoded, settings)
     return store
 
 

@@ -16,8 +16,9 @@ from logtide.operators.metrics import with_windows
 from logtide.operators.spikes import ANOMALY_KEY, by_rule, floor_of_metric
 from logtide.relational import cached, narrow_to, top_per_group
 from logtide.session import session_options
-from logtide.settings import DEFAULTS, MetricSettings
-from logtide.sources.tables import ParquetTable, TableLayout, on_days_of
+from logtide.settings import BACKLOG, MetricSettings
+from logtide.sources.pruning import during
+from logtide.sources.tables import ParquetTable, TableLayout
 from logtide.streaming.group import StreamGroup
 
 ALERTS = TableLayout(
@@ -37,13 +38,15 @@ COUNTS = TableLayout(
 
 
 def start_spike_alerts(
-    group: StreamGroup, events: DataFrame, folder: str, settings: MetricSettings = DEFAULTS
+    group: StreamGroup, events: DataFrame, folder: str, settings: MetricSettings = BACKLOG
 ) -> None:
     """Append alerts to the ``ALERTS`` table in ``folder``. No event is dropped as late."""
+    if settings.lateness_minutes is not None:
+        raise ValueError("spike alerts count events of any age, so they take no lateness limit")
     group.for_each_batch("spike_alerts", events, partial(raise_alerts, folder=folder, settings=settings))
 
 
-def raise_alerts(events: DataFrame, label: str, folder: str, settings: MetricSettings = DEFAULTS) -> None:
+def raise_alerts(events: DataFrame, label: str, folder: str, settings: MetricSettings = BACKLOG) -> None:
     """Count one micro-batch. The counts are written last, so an interrupted batch is redone from the same ones."""
     counts, alerts = (ParquetTable(events.sparkSession, folder, layout) for layout in (COUNTS, ALERTS))
     if counts.has_write(label):
@@ -51,7 +54,7 @@ def raise_alerts(events: DataFrame, label: str, folder: str, settings: MetricSet
     counted = by_rule(with_windows(events, settings.window_minutes)).select(*ANOMALY_KEY, "received_at")
     with cached(counted.groupBy(ANOMALY_KEY).agg(F.count("*").alias("arrived"))) as arrivals:
         before = F.zeroifnull("value")
-        totals = arrivals.join(counts.read().filter(on_days_of(COUNTS.with_day(arrivals))), ANOMALY_KEY, "left").select(
+        totals = arrivals.join(counts_so_far(counts, arrivals), ANOMALY_KEY, "left").select(
             *ANOMALY_KEY,
             (before + F.col("arrived")).alias("value"),
             floor_of_metric(settings).alias("threshold"),
@@ -64,6 +67,16 @@ def raise_alerts(events: DataFrame, label: str, folder: str, settings: MetricSet
             counts.upsert(totals, label)
 
 
+def counts_so_far(counts: ParquetTable, arrivals: DataFrame) -> DataFrame:
+    """The stored counts of a batch's windows and keys. Others are dropped before versions are resolved."""
+
+    def of_batch(versions: DataFrame) -> DataFrame:
+        windows = during(versions, "window_start", arrivals, "window_start", "window_start")
+        return narrow_to(windows, arrivals, ANOMALY_KEY)
+
+    return counts.read(of_batch)
+
+
 def _write_alerts(
     alerts: ParquetTable, label: str, crossing: DataFrame, counted: DataFrame, highest_floor: int
 ) -> None:

@@ -124,9 +124,10 @@ class StreamGroup:
             self._counted_batch[name] = progress.batchId
 
 
-def replay(
-    deliveries: Iterable[DataFrame], folder: str, start: Callable[[StreamGroup, DataFrame], None]
-) -> Counter[str]:
+Starter = Callable[[StreamGroup, DataFrame], None]
+
+
+def replay(deliveries: Iterable[DataFrame], folder: str, start: Starter) -> Counter[str]:
     """Run a streaming job over ``deliveries``, one micro-batch each, resuming it from its checkpoints between."""
     counters: Counter[str] = Counter()
     for stream in deliver(deliveries, f"{folder}/inbox"):

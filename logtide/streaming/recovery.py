@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logtide.functions.events import is_server_error, is_success, present
-from logtide.functions.times import plus_minutes, utc_day, window_start
+from logtide.functions.times import plus_minutes, window_start
 from logtide.relational import cached, narrow_to, union_all
-from logtide.sources.tables import ParquetTable, TableLayout, on_days_of
+from logtide.sources.pruning import during
+from logtide.sources.tables import ParquetTable, TableLayout
 from logtide.streaming.group import StreamGroup
 
 RETRY_MINUTES = 5
@@ -45,32 +46,44 @@ def start_failure_recovery(group: StreamGroup, events: DataFrame, folder: str, m
 
 
 def match_retries(events: DataFrame, label: str, folder: str, minutes: int = RETRY_MINUTES) -> None:
-    """Record one micro-batch, and update the failures that it adds to or resolves sooner."""
+    """Record one micro-batch, and update the failures that it adds to or resolves sooner.
+
+    Stored failures are matched with the new successes alone, and stored successes with the new failures alone.
+    """
     failures, successes = (ParquetTable(events.sparkSession, folder, layout) for layout in (FAILURES, SUCCESSES))
     if failures.has_write(label):
         return
-    successes.upsert(events.filter(is_success()), label)
-    reach = F.sequence(*(utc_day(plus_minutes("event_time", offset)) for offset in (-minutes, minutes)))
-    nearby = on_days_of(events.select(F.explode(reach).alias("day")))
-    arrived = events.filter(is_server_error()).select(
-        *_TARGET, F.col("event_time").alias("failed_at"), F.lit(1).alias("failures"), F.lit(True).alias("new")
-    )
-    known = (
-        union_all([failures.read().filter(nearby), arrived])
-        .groupBy(*_TARGET, "failed_at")
-        .agg(F.sum("failures").alias("failures"), F.min("recovered_at").alias("before"), F.bool_or("new").alias("new"))
-    )
-    with cached(known):
-        matched = with_next_success(known, successes.read_versions().filter(nearby), minutes)
-        updated = matched.withColumn("recovered_at", F.least("recovered_at", "before"))
-        failures.upsert(updated.filter(F.col("new") | ~F.col("recovered_at").eqNullSafe(F.col("before"))), label)
+    with cached(events):
+        succeeded = events.filter(is_success()).drop("status")
+        failed = events.filter(is_server_error()).select(
+            *_TARGET, F.col("event_time").alias("failed_at"), F.lit(1).alias("failures"), F.lit(True).alias("new")
+        )
+        retries = succeeded.unionByName(stored_retries(successes, failed, minutes))
+        successes.upsert(succeeded, label)
+        known = union_all([failures_in_reach(failures, events, minutes), failed]).groupBy(*_TARGET, "failed_at")
+        sums = F.sum("failures").alias("failures"), F.min("recovered_at").alias("before"), F.bool_or("new").alias("new")
+        with cached(known.agg(*sums)) as open_failures:
+            matched = with_next_success(open_failures, retries, minutes)
+            updated = matched.withColumn("recovered_at", F.least("recovered_at", "before"))
+            failures.upsert(updated.filter(F.col("new") | ~F.col("recovered_at").eqNullSafe(F.col("before"))), label)
+
+
+def failures_in_reach(failures: ParquetTable, events: DataFrame, minutes: int = RETRY_MINUTES) -> DataFrame:
+    """The stored failures of the ``minutes`` up to any of the new ``events``."""
+    return during(failures.read(), "failed_at", events, plus_minutes("event_time", -minutes), "event_time")
+
+
+def stored_retries(successes: ParquetTable, failed: DataFrame, minutes: int = RETRY_MINUTES) -> DataFrame:
+    """The stored successes of the clients and paths that newly ``failed``, in the ``minutes`` after any failure."""
+    later = during(successes.read_versions(), "event_time", failed, "failed_at", plus_minutes("failed_at", minutes))
+    return narrow_to(later, failed, _TARGET).drop("day")
 
 
 def with_next_success(failures: DataFrame, successes: DataFrame, minutes: int = RETRY_MINUTES) -> DataFrame:
     """Add ``recovered_at``: the first success of the same client and path in the ``minutes`` after ``failed_at``.
 
-    Time is cut into slots of that length. A success is offered to its own slot and the one before, and each
-    slot with a failure is read backwards once.
+    Time is cut into slots of that length, and a success is offered to its own slot and the one before. Each
+    second is read backwards on its own, so a flood's slot brings only one row per second together.
     """
     slot = [*_TARGET, "slot"]
     waiting = failures.withColumns({"slot": window_start("failed_at", minutes), "moment": F.col("failed_at")})
@@ -82,11 +95,18 @@ def with_next_success(failures: DataFrame, successes: DataFrame, minutes: int =
         F.explode(F.array(own_slot, plus_minutes(own_slot, -minutes))).alias("slot"),
     )
     relevant = narrow_to(offered, waiting, slot).distinct()
-    later = Window.partitionBy(slot).orderBy(-F.unix_micros("moment")).rangeBetween(Window.unboundedPreceding, -1)
-    in_time = F.col("next_success") <= plus_minutes("failed_at", minutes)
+    moments = union_all([waiting, relevant]).withColumn("second", F.unix_seconds("moment"))
+
+    def next_success(group: list[str], time: Column) -> Column:
+        later = Window.partitionBy(group).orderBy(-time).rangeBetween(Window.unboundedPreceding, -1)
+        return F.min("succeeded_at").over(later)
+
+    second = [*slot, "second"]
+    seconds = moments.groupBy(second).agg(F.min("succeeded_at").alias("succeeded_at"))
+    first = F.coalesce("same_second", "later_second")
     return (
-        union_all([waiting, relevant])
-        .withColumn("next_success", F.min("succeeded_at").over(later))
+        moments.withColumn("same_second", next_success(second, F.unix_micros("moment")))
         .filter(present("failed_at"))
-        .select(*failures.columns, F.when(in_time, F.col("next_success")).alias("recovered_at"))
+        .join(seconds.select(*second, next_success(slot, F.col("second")).alias("later_second")), second)
+        .select(*failures.columns, F.when(first <= plus_minutes("failed_at", minutes), first).alias("recovered_at"))
     )

@@ -11,14 +11,15 @@ from functools import partial
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from logtide.functions.times import plus_minutes, utc_day
+from logtide.functions.times import MINUTES_PER_DAY, plus_minutes
 from logtide.operators.visits import number_sessions, session_fragments, session_measures
 from logtide.relational import cached, union_all
 from logtide.settings import SESSION_GAP_MINUTES
+from logtide.sources.pruning import during
 from logtide.sources.tables import ParquetTable, TableLayout
 from logtide.streaming.group import StreamGroup
 
-# Filed by their end, the visits that a request can still change are all in the days from its own on.
+# Visits are filed by their end. Those that a request can change end within a day of it, unless they are long.
 SESSIONS = TableLayout(
     "client_sessions",
     "client_ip string, session_start timestamp, session_end timestamp, requests bigint, total_bytes bigint",
@@ -27,6 +28,13 @@ SESSIONS = TableLayout(
     time="session_end",
 )
 
+# Tells where the few visits of over a day are filed. An outdated row costs only a needless read.
+LONG_SESSIONS = TableLayout(
+    "long_sessions",
+    "client_ip string, session_start timestamp, session_end timestamp",
+    key=("client_ip", "session_start"),
+)
+
 
 def start_sessions(group: StreamGroup, events: DataFrame, folder: str, gap: int = SESSION_GAP_MINUTES) -> None:
     """Keep the ``SESSIONS`` table in ``folder`` current."""
@@ -36,22 +44,37 @@ def start_sessions(group: StreamGroup, events: DataFrame, folder: str, gap: int
 
 def extend_sessions(events: DataFrame, label: str, folder: str, gap: int = SESSION_GAP_MINUTES) -> None:
     """Merge one micro-batch into the stored visits, dropping in the same write those that it supersedes."""
-    table = ParquetTable(events.sparkSession, folder, SESSIONS)
+    table, long_ones = (ParquetTable(events.sparkSession, folder, layout) for layout in (SESSIONS, LONG_SESSIONS))
     if table.has_write(label):
         return
     with cached(session_fragments(events, gap=gap).drop("window_start")) as fragments:
-        stored = _within_reach(table.read(), fragments, gap)
+        stored = within_reach(table, long_ones, fragments, gap)
         with cached(number_sessions(union_all([stored, fragments.withColumn("new", F.lit(True))]), gap)) as pieces:
             merged = pieces.groupBy("client_ip", "session").agg(*session_measures(), F.bool_or("new").alias("new"))
             merged_end = F.max("session_end").over(Window.partitionBy("client_ip", "session"))
             superseded = pieces.withColumn("merged_end", merged_end).filter(
                 F.col("new").isNull() & (F.col("session_end") < F.col("merged_end"))
             )
-            table.upsert(merged.filter("new"), label, delete=superseded)
+            changed = merged.filter("new")
+            grown_long = changed.filter(F.col("session_end") > plus_minutes("session_start", MINUTES_PER_DAY))
+            if not grown_long.isEmpty():
+                long_ones.upsert(grown_long, label)
+            table.upsert(changed, label, delete=superseded)
+
+
+def within_reach(
+    table: ParquetTable, long_ones: ParquetTable, fragments: DataFrame, gap: int = SESSION_GAP_MINUTES
+) -> DataFrame:
+    """The stored visits that new ``fragments`` may touch, read from only the days on which those can end."""
+    reaches = fragments.select(
+        "client_ip", plus_minutes("session_start", -gap).alias("since"), plus_minutes("session_end", gap).alias("until")
+    )
+    clients = reaches.groupBy("client_ip").agg(F.min("since").alias("since"), F.max("until").alias("until"))
 
+    def touched(visits: DataFrame) -> DataFrame:
+        overlaps = (F.col("session_end") >= F.col("since")) & (F.col("session_start") <= F.col("until"))
+        return visits.join(clients, "client_ip").filter(overlaps).drop("day", "since", "until")
 
-def _within_reach(stored: DataFrame, fragments: DataFrame, gap: int) -> DataFrame:
-    """The stored visits that had not ended for good before their client's earliest new request."""
-    reach = fragments.groupBy("client_ip").agg(plus_minutes(F.min("session_start"), -gap).alias("reach"))
-    recent = stored.filter(F.col("day") >= reach.select(utc_day(F.min("reach"))).scalar())
-    return recent.join(reach, "client_ip").filter(F.col("session_end") >= F.col("reach")).drop("day", "reach")
+    ends = reaches.select("since", plus_minutes("until", MINUTES_PER_DAY).alias("until"))
+    ends = ends.union(touched(long_ones.read()).select("session_end", "session_end"))
+    return touched(during(table.read(), "session_end", ends, "since", "until"))

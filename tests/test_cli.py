@@ -105,3 +105,10 @@ def test_options_reach_a_job_over_the_archive(spark, logtide, empty_archive, fol
 def test_an_invalid_read_is_refused(spark, capsys, folder):
     assert main(shlex.split(f"read ip-series --store {folder} --subject not-an-address {MARCH}")) == 2
     assert "bad_subject" in capsys.readouterr().err
+
+
+@pytest.mark.parametrize("name", ["sessions", "failure-recovery", "spike-alerts"])
+def test_a_stream_that_drops_nothing_refuses_a_lateness_limit(spark, capsys, folder, name):
+    places = f"--topic {folder}/topic --output {folder} --checkpoints {folder}/checkpoints"
+    assert main(shlex.split(f"stream {name} {places} --catch-up --lateness-minutes 5")) == 2
+    assert "no lateness limit" in capsys.readouterr().err

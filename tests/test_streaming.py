@@ -1,3 +1,4 @@
+from dataclasses import replace
 from datetime import timedelta
 from functools import partial
 from pathlib import Path
@@ -8,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from logtide import MetricSettings
 from logtide.operators.messages import encode_events
+from logtide.operators.visits import session_fragments
 from logtide.plans import streams, streams_sql
 from logtide.settings import BACKLOG
 from logtide.sources.archive import read_events, table_path
@@ -17,7 +19,20 @@ from logtide.sources.tables import ParquetTable, read_appended
 from logtide.streaming import alerts, ingest, metrics, recovery, sessions
 from logtide.streaming.drill import CrashingGroup
 from logtide.streaming.group import StreamGroup, replay
-from tests.support import NOON, assert_matches_sql, at, event, events_frame, rows, sorted_rows, write_archive
+from tests.support import (
+    NOON,
+    assert_matches_sql,
+    at,
+    days_scanned,
+    event,
+    events_frame,
+    executed_plan,
+    frame,
+    rows,
+    sorted_rows,
+    utc,
+    write_archive,
+)
 
 # A window in two parts, an event that closes it, and then one too late and one just in time.
 LATE_MINUTES = [(1, 2, 3), (4, 5), (30,), (6, 24)]
@@ -83,7 +98,7 @@ def test_a_spike_spread_over_replayed_micro_batches_is_stored_once_and_whole(spa
 
     replay_with_crashes(map(as_messages, batches), folder, start)
 
-    assert len(list(Path(store.by_path.folder).glob("write=*/_SUCCESS"))) == 4
+    assert len(list(Path(store.by_path.folder).rglob("write=*/_SUCCESS"))) == 4
     assert rows(store.by_path.read(), "hit_count", "byte_total") == [(5, 50)]
     assert rows(store.leaderboard.read(), "client_ip", "request_count") == [("10.0.0.1", 5)]
     assert sorted_rows(store.anomalies.read(), "subject", "value", "threshold") == [("10.0.0.1", 5, 4), ("4xx", 5, 5)]
@@ -118,7 +133,7 @@ def test_the_archive_stores_a_replayed_micro_batch_once(spark, folder):
 
 def test_an_alert_names_the_arrival_that_reached_the_floor_and_is_not_repeated(spark, folder):
     batches = deliveries(spark, *([event(received_at=at(m)) for m in batch] for batch in [(1, 1), (9, 3, 2), (20, 21)]))
-    start = partial(alerts.start_spike_alerts, folder=folder, settings=MetricSettings(ip_floor=4))
+    start = partial(alerts.start_spike_alerts, folder=folder, settings=replace(BACKLOG, ip_floor=4))
     replay_with_crashes(batches, folder, start)
     raised = ParquetTable(spark, folder, alerts.ALERTS).read_versions()
     assert rows(raised.drop("day")) == [(NOON, "ip_request_spike", "10.0.0.1", 4, at(3))]
@@ -166,4 +181,61 @@ def test_a_table_of_many_files_is_streamed_in_place(spark, odd_archive, folder):
     registry = streams.stream_client_registry(spark, folder, f"{folder}/run")
     assert_matches_sql(registry, odd_archive, streams_sql.STREAM_CLIENT_REGISTRY)
     assert not Path(folder, "run", "inbox").exists()
-    assert len(list(Path(folder, "run", "client_registry").glob("write=*"))) == 4
+    assert len(list(Path(folder, "run", "client_registry").rglob("write=*"))) == 4
+
+
+@pytest.mark.parametrize("files", [1, 6])
+def test_a_replay_under_a_lateness_limit_does_not_depend_on_the_files(spark, folder, files):
+    # The first week ends with the watermark at minute 25. Of the second, minute 6 is then late and minute 24 is not.
+    first_week = [event(at(30)), event(at(1), received_at=at(days=1)), event(at(2), received_at=at(days=2))]
+    second_week = [event(at(minute), received_at=at(minute, days=7)) for minute in (6, 24, 31)]
+    messages = as_messages(events_frame(spark, second_week + first_week))
+    messages.repartition(files).write.parquet(table_path(folder, "log_messages"))
+    stored = streams.stream_status_metrics(spark, folder, settings=MetricSettings(lateness_minutes=5))
+    assert sorted_rows(stored, "window_start", "count") == [(NOON, 2), (at(20), 1), (at(30), 2)]
+
+
+WRONG_CLOCK = utc("2001-01-01T12:00")
+HISTORY = [at(minutes, days=day) for day in range(-5, 6) for minutes in (-60, 0, 3)]
+
+
+def history(spark, folder, layout, values):
+    table = ParquetTable(spark, folder, layout)
+    table.replace(frame(spark, layout.schema, values))
+    return table
+
+
+def test_a_batch_reads_only_the_counts_of_its_own_windows_and_keys(spark, folder):
+    counts = history(spark, folder, alerts.COUNTS, [(time, "m", key, 1) for time in HISTORY for key in "ab"])
+    counts.upsert(frame(spark, alerts.COUNTS.schema, [(NOON, "m", "a", 2)]))
+    arrivals = frame(spark, alerts.COUNTS.schema, [(NOON, "m", "a", 1), (WRONG_CLOCK, "m", "a", 1)])
+    before = alerts.counts_so_far(counts, arrivals)
+    assert rows(before, "window_start", "subject", "value") == [(NOON, "a", 2)]
+    assert days_scanned(before) == {"2001-01-01", "2025-03-12"}
+    plan = executed_plan(before)
+    assert plan.index("partial_max_by") < plan.index("LeftSemi")
+
+
+def test_a_batch_reads_only_the_failures_and_retries_next_to_it(spark, folder):
+    failures = history(spark, folder, recovery.FAILURES, [("a", "/", time, 1, None) for time in HISTORY])
+    successes = history(spark, folder, recovery.SUCCESSES, [(client, "/", time) for time in HISTORY for client in "ab"])
+    batch = events_frame(spark, [event(at(1), "a", "/"), event(WRONG_CLOCK, "a", "/")])
+    earlier = recovery.failures_in_reach(failures, batch)
+    retries = recovery.stored_retries(successes, batch.withColumnRenamed("event_time", "failed_at"))
+    assert (rows(earlier, "failed_at"), rows(retries)) == ([(NOON,)], [("a", "/", at(3))])
+    assert days_scanned(earlier) == days_scanned(retries) == {"2001-01-01", "2025-03-12"}
+
+
+def test_a_batch_reads_only_the_days_on_which_its_visits_can_end(spark, folder):
+    visits = history(spark, folder, sessions.SESSIONS, [("a", time, time, 1, 0) for time in HISTORY])
+    fragments = session_fragments(events_frame(spark, [event(at(31), "a"), event(WRONG_CLOCK, "b")]))
+    near = sessions.within_reach(visits, ParquetTable(spark, folder, sessions.LONG_SESSIONS), fragments)
+    assert rows(near, "session_end") == [(at(3),)]
+    assert days_scanned(near) == {"2001-01-01", "2001-01-02", "2025-03-12", "2025-03-13"}
+
+
+def test_a_late_request_finds_a_visit_that_ends_days_later(spark, folder):
+    batches = deliveries(spark, [event(at(30 * step)) for step in range(200)], [event(at(-30)), event(at(1))])
+    replay_with_crashes(batches, folder, partial(sessions.start_sessions, folder=folder))
+    visits = ParquetTable(spark, folder, sessions.SESSIONS).read()
+    assert rows(visits, "session_start", "session_end", "requests") == [(at(-30), at(30 * 199), 202)]
