@@ -6,10 +6,9 @@ Replayed copies of a write change nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from logtide.functions.events import total
 from logtide.functions.times import midnight, utc_day
 from logtide.operators.spikes import ANOMALY_KEY, floor_of_metric, ip_rule_counts, status_rule_counts
 from logtide.relational import latest_per_key, union_all
@@ -91,22 +90,40 @@ def disagreements(stored: DataFrame, recounted: DataFrame) -> DataFrame:
     )
 
 
-def unbalanced_windows(by_path: DataFrame, by_ip: DataFrame, by_status: DataFrame) -> DataFrame:
-    """The windows in which the three series add up to different totals, and the ``shortfall`` of the smallest.
+def branch_faults(
+    by_path: DataFrame, by_ip: DataFrame, by_status: DataFrame, slack: int = 10, tolerance: float = 0.05
+) -> DataFrame:
+    """The windows in which a ``branch`` has ``stored`` clearly fewer requests than the fullest one, and why.
 
-    All three count the same requests, so a difference means that a branch lags, lost data or skipped events.
+    Healthy branches differ a little, as each skips the events that lack its subject. So a branch is ``short`` in a
+    window only by more than ``slack`` requests plus a ``tolerance`` of those ``expected``. A stretch without any
+    row counts once it lacks more than ``slack``: the branch is ``lagging`` if it has stored next to nothing since,
+    and the stretch is ``missing`` otherwise. Windows before the youngest branch began are not compared.
     """
-    counts = {
-        "path_total": by_path.select("window_start", "hit_count"),
-        "ip_total": by_ip.select("window_start", "request_count"),
-        "status_total": by_status.select("window_start", "count"),
-    }
-    return (
-        union_all(series.toDF("window_start", name) for name, series in counts.items())
+    branches = {"path": (by_path, "hit_count"), "ip": (by_ip, "request_count"), "status": (by_status, "count")}
+    totals = (
+        union_all(rows.select("window_start", F.col(count).alias(name)) for name, (rows, count) in branches.items())
         .groupBy("window_start")
-        .agg(*(total(name).alias(name) for name in counts))
-        .withColumn("shortfall", F.greatest(*counts) - F.least(*counts))
-        .filter(F.col("shortfall") > 0)
+        .agg(*(F.sum(name).alias(name) for name in branches))
+    )
+    # From here on there is one row per window, however much traffic there is.
+    so_far = Window.orderBy("window_start")
+    ever = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    begun = [(F.count(name).over(so_far) > 0) | (F.count(name).over(ever) == 0) for name in branches]
+    shared = totals.withColumns({"shared": F.least(*begun), "expected": F.greatest(*branches)}).filter("shared")
+
+    own = Window.partitionBy("branch")
+    missed = F.sum(F.when(F.col("stored").isNull(), F.col("expected"))).over(Window.partitionBy("branch", "stretch"))
+    since = F.zeroifnull(F.sum("stored").over(own.orderBy(F.desc("window_start"))))
+    absent = F.when(since <= tolerance * missed, "lagging").otherwise("missing")
+    problem = F.when(F.col("stored").isNull() & (missed > slack), absent).when(
+        F.col("expected") - F.col("stored") > slack + tolerance * F.col("expected"), "short"
+    )
+    return (
+        shared.unpivot(["window_start", "expected"], list(branches), "branch", "stored")
+        .withColumn("stretch", F.count("stored").over(own.orderBy("window_start")))
+        .select("window_start", "branch", problem.alias("problem"), F.zeroifnull("stored").alias("stored"), "expected")
+        .filter(F.col("problem").isNotNull())
     )
 
 

@@ -147,9 +147,9 @@ def reconcile_store(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def audit_branch_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The windows on which the stored path, client and status series disagree. It needs no raw events."""
+    """Where the path, client or status branch lags or has lost data, judged by the other two without raw events."""
     tables = current_tables(spark, data_dir)
-    return history.unbalanced_windows(tables.by_path, tables.by_ip, tables.by_status)
+    return history.branch_faults(tables.by_path, tables.by_ip, tables.by_status)
 
 
 def downsample_old_metrics(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -83,13 +83,27 @@ WHERE s.request_count IS DISTINCT FROM r.request_count
 """
 
 AUDIT_BRANCH_TOTALS = f"""
-SELECT window_start, CAST(coalesce(p, 0) AS BIGINT) AS path_total, CAST(coalesce(i, 0) AS BIGINT) AS ip_total,
-       CAST(coalesce(s, 0) AS BIGINT) AS status_total,
-       greatest(path_total, ip_total, status_total) - least(path_total, ip_total, status_total) AS shortfall
-FROM (SELECT window_start, sum(hit_count) AS p FROM {CURRENT_PATHS} GROUP BY 1)
-FULL JOIN (SELECT window_start, sum(request_count) AS i FROM {CURRENT_IPS} GROUP BY 1) USING (window_start)
-FULL JOIN (SELECT window_start, sum(request_count) AS s FROM {CURRENT_STATUSES} GROUP BY 1) USING (window_start)
-WHERE shortfall > 0
+WITH sums AS (
+    SELECT 'path' AS branch, window_start, sum(hit_count) AS n FROM {CURRENT_PATHS} GROUP BY 2
+    UNION ALL SELECT 'ip', window_start, sum(request_count) FROM {CURRENT_IPS} GROUP BY 2
+    UNION ALL SELECT 'status', window_start, sum(request_count) FROM {CURRENT_STATUSES} GROUP BY 2
+), windows AS (
+    SELECT window_start, max(n) AS expected, unnest(['path', 'ip', 'status']) AS branch
+    FROM sums
+    WHERE window_start >= (SELECT max(began) FROM (SELECT min(window_start) AS began FROM sums GROUP BY branch))
+    GROUP BY 1
+), compared AS (
+    SELECT *, count(n) OVER (PARTITION BY branch ORDER BY window_start) AS stretch,
+           coalesce(sum(n) OVER (PARTITION BY branch ORDER BY window_start DESC), 0) AS later
+    FROM windows LEFT JOIN sums USING (branch, window_start)
+), stretches AS (
+    SELECT *, sum(expected) FILTER (n IS NULL) OVER (PARTITION BY branch, stretch) AS missed FROM compared
+)
+SELECT window_start, branch,
+       CASE WHEN n IS NOT NULL THEN 'short' WHEN later <= 0.05 * missed THEN 'lagging' ELSE 'missing' END AS problem,
+       CAST(coalesce(n, 0) AS BIGINT) AS stored, CAST(expected AS BIGINT) AS expected
+FROM stretches
+WHERE CASE WHEN n IS NULL THEN missed > 10 ELSE expected - n > 10 + 0.05 * expected END
 """
 
 DOWNSAMPLE_OLD_METRICS = f"""

@@ -2,25 +2,37 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logtide.folders import materialize
-from logtide.functions.events import present, status_class, total
+from logtide.functions.events import is_error, present, status_class, total
+from logtide.functions.times import utc_day, window_start
 from logtide.operators import metrics, spikes
-from logtide.operators.parsing import parse_lines, rejected_lines
+from logtide.operators.parsing import REJECT_REASONS, classify_lines
 from logtide.relational import union_all
 from logtide.session import run_together
 from logtide.settings import DEFAULTS, MetricSettings
 from logtide.sources.archive import read_events
 from logtide.sources.log_files import read_log_lines
 from logtide.sources.store import LAYOUTS, MetricStore, MetricTables
-from logtide.sources.tables import ParquetTable, TableLayout
+from logtide.sources.tables import ParquetTable, TableLayout, on_days_of
 
 REJECTED_LINES = TableLayout(
     "rejected_lines", "file_name string, line string, reason string, count bigint", key=("file_name", "line")
 )
 
+_COUNT_KEY = ["window_start", "kind", "subject"]
+
+# What each loaded log file adds to each count.
+FILE_COUNTS = TableLayout(
+    "file_counts",
+    "file_name string, window_start timestamp, kind string, subject string, count bigint, byte_total bigint",
+    key=("file_name", *_COUNT_KEY),
+    order=("window_start", "file_name"),
+    time="window_start",
+)
+
 
 def metrics_by_path(spark: SparkSession, data_dir: str, settings: MetricSettings = DEFAULTS) -> DataFrame:
     """Hits and bytes per path and window."""
@@ -50,7 +62,8 @@ def ip_spikes(spark: SparkSession, data_dir: str, settings: MetricSettings = DEF
 
 def status_spikes(spark: SparkSession, data_dir: str, settings: MetricSettings = DEFAULTS) -> DataFrame:
     """The error rule alone. It shuffles a few rows per window, however many clients there are."""
-    return spikes.status_spikes(metrics_by_status(spark, data_dir, settings), settings)
+    errors = read_events(spark, data_dir).filter(is_error())
+    return spikes.status_spikes(metrics.metrics_by_status(errors, settings.window_minutes), settings)
 
 
 def anomalies(spark: SparkSession, data_dir: str, settings: MetricSettings = DEFAULTS) -> DataFrame:
@@ -59,41 +72,82 @@ def anomalies(spark: SparkSession, data_dir: str, settings: MetricSettings = DEF
 
 
 def load_metric_store(events: DataFrame, store: MetricStore, settings: MetricSettings = DEFAULTS) -> None:
-    """Count ``events`` and merge the counts into the five tables.
+    """Count ``events``, in one pass for all three kinds of subject, and merge the counts into the five tables.
 
-    They replace stored counts of the same subject and window, so ``events`` must hold whole windows, and
-    loading them again changes nothing. The events are read once: one shuffle counts all three kinds of subject.
+    They replace smaller stored counts of the same subject and window, so loading them again changes nothing.
     """
-    subjects = ["path", "client_ip", "status_class"]
-    counts = materialize(
-        metrics.with_windows(events, settings.window_minutes)
-        .withColumn("status_class", status_class())
-        .groupingSets([["window_start", subject] for subject in subjects], "window_start", *subjects)
-        .agg(F.count("*").alias("count"), total("bytes").alias("byte_total"))
-    )
-    by_path = counts.filter(present("path")).withColumnRenamed("count", "hit_count")
-    by_ip = counts.filter(present("client_ip")).withColumnRenamed("count", "request_count")
-    by_status = counts.filter(present("status_class"))
-    run_together(
-        events.sparkSession,
-        lambda: store.by_path.merge(by_path),
-        lambda: store.by_ip.merge(by_ip),
-        lambda: store.by_status.merge(by_status),
-        lambda: store.leaderboard.merge(by_ip),
-        lambda: store.anomalies.merge(spikes.anomaly_feed(by_ip, by_status, settings)),
-    )
+    counted = metrics.with_windows(events, settings.window_minutes).select("*", F.inline(_subjects()))
+    counts = counted.filter(present("subject")).groupBy(_COUNT_KEY).agg(*_measures())
+    _merge_counts(materialize(counts, split_by="kind"), store, settings)
 
 
 def backfill(
-    spark: SparkSession, log_folder: str, store: MetricStore, quarantine: str, settings: MetricSettings = DEFAULTS
+    spark: SparkSession, log_folder: str, store: MetricStore, records: str, settings: MetricSettings = DEFAULTS
 ) -> None:
-    """Load a folder of log files into the store, keeping rejected lines in a table below ``quarantine``."""
-    lines = read_log_lines(spark, log_folder)
-    rejected = rejected_lines(lines).groupBy("file_name", "line", "reason").count()
+    """Add a folder of log files to the store, parsing each line once.
+
+    The tables ``REJECTED_LINES`` and ``FILE_COUNTS`` are kept below ``records``. A window's count is the sum over
+    all files ever loaded, so late lines in a later folder add to it. A file is known by its path: loading it again,
+    after a failure or after it has grown, replaces its own share. A copy under another path counts again.
+    """
+    lines = classify_lines(read_log_lines(spark, log_folder))
+    accepted = F.col("reason").isNull()
+    rejection = F.array(F.struct(F.col("reason").alias("kind"), F.col("line").alias("subject")))
+    window = F.when(accepted, window_start("event_time", settings.window_minutes)).alias("window_start")
+    counted = lines.select("file_name", "bytes", window, F.inline(F.when(accepted, _subjects()).otherwise(rejection)))
+    by_file = materialize(counted.groupBy("file_name", *_COUNT_KEY).agg(*_measures()), split_by="kind")
+
+    is_rejected = F.col("kind").isin(*REJECT_REASONS)
+    rejected = by_file.filter(is_rejected).withColumnsRenamed({"subject": "line", "kind": "reason"})
+    loaded, ledger = FILE_COUNTS.with_day(by_file.filter(~is_rejected)), ParquetTable(spark, records, FILE_COUNTS)
+    earlier = ledger.read().filter(on_days_of(loaded)).join(loaded, list(FILE_COUNTS.key), "left_anti")
+    sums = [F.sum(name).alias(name) for name in ("count", "byte_total")]
+    counts = loaded.unionByName(earlier).groupBy(_COUNT_KEY).agg(*sums)
     run_together(
         spark,
-        lambda: load_metric_store(parse_lines(lines), store, settings),
-        lambda: ParquetTable(spark, quarantine, REJECTED_LINES).merge(rejected),
+        lambda: _merge_counts(materialize(counts, split_by="kind"), store, settings),
+        lambda: ledger.upsert(loaded),
+        lambda: ParquetTable(spark, records, REJECTED_LINES).merge(rejected),
+    )
+
+
+def _subjects() -> Column:
+    subjects = {"path": F.col("path"), "client_ip": F.col("client_ip"), "status_class": status_class()}
+    return F.array(*(F.struct(F.lit(kind).alias("kind"), value.alias("subject")) for kind, value in subjects.items()))
+
+
+def _measures() -> list[Column]:
+    return [F.count("*").alias("count"), total("bytes").alias("byte_total")]
+
+
+def _merge_counts(counts: DataFrame, store: MetricStore, settings: MetricSettings) -> None:
+    """Merge counts into the store, and make the flags of their days those that the settings give now.
+
+    A stored count is never lowered: it may come from a stream, of whose events ``counts`` has seen only some.
+    """
+    touched, stored = on_days_of(counts.select(utc_day("window_start").alias("day"))), store.read()
+
+    def merged(kind: str, before: DataFrame, *amounts: str) -> DataFrame:
+        key = [kind, "window_start"]
+        new = counts.filter(F.col("kind") == kind).withColumnsRenamed({"subject": kind, "count": amounts[0]})
+        before = before.filter(touched)
+        if before.isEmpty():
+            return new
+        greatest = F.max(F.struct(*amounts)).alias("greatest")
+        return union_all([new, before]).groupBy(key).agg(greatest).select(*key, "greatest.*")
+
+    by_path = merged("path", stored.by_path, "hit_count", "byte_total")
+    by_ip = merged("client_ip", stored.by_ip, "request_count")
+    by_status = merged("status_class", stored.by_status, "count")
+    flags = spikes.anomaly_feed(by_ip, by_status, settings)
+    withdrawn = stored.anomalies.filter(touched).join(flags, spikes.ANOMALY_KEY, "left_anti")
+    run_together(
+        counts.sparkSession,
+        lambda: store.by_path.merge(by_path),
+        lambda: store.by_ip.merge(by_ip),
+        lambda: store.by_status.merge(by_status),
+        lambda: store.leaderboard.merge(by_ip),
+        lambda: store.anomalies.merge(flags, delete=withdrawn),
     )
 
 

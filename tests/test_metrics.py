@@ -1,10 +1,12 @@
 import pytest
 
 from logtide import MetricSettings
+from logtide.operators.history import branch_faults
 from logtide.operators.incidents import sliding_spikes
-from logtide.operators.metrics import metrics_by_ip, metrics_by_path, rank_clients
+from logtide.operators.metrics import metrics_by_ip, metrics_by_path, metrics_by_status, rank_clients
 from logtide.operators.spikes import find_anomalies
-from logtide.plans.metrics import REJECTED_LINES, backfill, store_contents
+from logtide.plans.metrics import REJECTED_LINES, backfill, load_metric_store, store_contents
+from logtide.sources.archive import read_events
 from logtide.sources.store import open_store
 from logtide.sources.tables import ParquetTable
 from tests.support import NOON, at, event, events_frame, log_line, rows, sorted_rows, utc
@@ -66,3 +68,33 @@ def test_a_backfill_can_be_rerun_and_keeps_other_history(spark, tmp_path, folder
     assert stored == [(name, start, 2) for name in names for start in (at(days=-1), NOON)]
     rejected = ParquetTable(spark, folder, REJECTED_LINES).read()
     assert rows(rejected, "line", "reason", "count") == [("junk", "format", 2)] * 2
+
+
+def test_late_lines_add_to_a_window_once_and_a_raised_floor_withdraws_its_flag(spark, tmp_path, folder):
+    store = open_store(spark, folder)
+
+    def load(name, lines, settings=MetricSettings()):
+        (tmp_path / name).mkdir(exist_ok=True)
+        (tmp_path / name / "access.log").write_text(f"{log_line()}\n" * lines)
+        backfill(spark, f"{folder}/{name}", store, folder, settings)
+        return [value for (value,) in rows(store_contents(store.read()), "value")]
+
+    assert load("first", 600) == [600] * 5
+    assert load("late", 1) == load("first", 600) == load("late", 1) == [601] * 5
+    assert load("late", 2, MetricSettings(ip_floor=700)) == [602] * 4
+
+
+def test_a_fragment_of_a_window_does_not_lower_a_streamed_count(spark, folder):
+    store = open_store(spark, folder)
+    store.by_ip.upsert(metrics_by_ip(events_frame(spark, [event()] * 600)))
+    load_metric_store(events_frame(spark, [event()]), store)
+    assert rows(store.by_ip.read(), "request_count") == rows(store.anomalies.read(), "value") == [(600,)]
+
+
+def test_a_healthy_store_passes_the_audit_and_a_stopped_branch_is_named(spark, medium_archive):
+    events = read_events(spark, medium_archive)
+    by_path, by_status = metrics_by_path(events), metrics_by_status(events)
+    assert rows(branch_faults(by_path, metrics_by_ip(events), by_status)) == []
+    stopped = metrics_by_ip(events.filter("received_at < '2025-03-20T00:00:00Z'"))
+    faults = branch_faults(by_path, stopped, by_status).filter("window_start BETWEEN '2025-03-21' AND '2025-03-31'")
+    assert set(rows(faults, "branch", "problem")) == {("ip", "lagging")}
