@@ -5,9 +5,10 @@ Every pass is written to the shared folder, so plans stay short and a lost execu
 
 from __future__ import annotations
 
+import itertools
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logtide.folders import materialize
@@ -20,7 +21,7 @@ EDGES_PER_SHARD = 1_000_000
 _LEAST_EDGES_PER_TASK = 50_000
 _STEPS_PER_PASS = 12
 _PASSES_PER_UNION = 32
-_GREATEST_DEPTH = 2**31 - 1
+_PLAIN_LEVELS = 5
 
 
 def page_rank(
@@ -88,45 +89,59 @@ def _take_steps(walk: DataFrame, scores: DataFrame, keys: list[str], damping: fl
 def shortest_depths(edges: DataFrame, roots: DataFrame) -> DataFrame:
     """Each ``node`` reachable from ``roots``, with its least ``depth`` and the smallest ``parent`` that gives it.
 
-    The search works on routes, which have a length and begin at a node or, with a null source, at the roots.
-    Each pass settles the nodes nearest to the roots, as a breadth-first search does. It also bypasses every node
-    that only one other leads to, so a crawler's walk through thousands of pages takes logarithmically many passes.
+    The edges stay fixed, and each pass writes only its frontier: the nodes that it reached first or by a better
+    route. Most of a site lies within a few levels. What remains gets shortcuts along its chains, so a crawler's
+    walk or thousands of pages linked by "next" and "previous" take logarithmically many passes.
     """
-    from_roots = F.col("source").isNull()
-    first_routes = [
-        edges.select("source", "target", F.lit(1).cast("long").alias("length"), F.col("source").alias("parent")),
-        roots.select(F.col("node").alias("target"), F.lit(0).alias("length")),
-    ]
-    routes = materialize(union_all(first_routes))
-    reached = [routes.limit(0)]
-    while (nearest := routes.filter(from_roots).agg(F.min("length")).first()[0]) is not None:
-        certain = materialize(
-            routes.groupBy("target")
-            .agg(F.min(F.struct("source", "length", "parent")).alias("best"), F.max("source").alias("last_source"))
-            .select("target", "best.*", "last_source")
-            .filter(F.col("source").eqNullSafe(F.col("last_source")) | (from_roots & (F.col("length") == nearest)))
-            .drop("last_source")
+    routes = materialize(edges.select("source", "target", F.lit(1).alias("length"), F.col("source").alias("parent")))
+    no_parent = F.lit(None).cast(roots.schema["node"].dataType)
+    frontier = materialize(roots.select("node", _arrival(F.lit(0), no_parent).alias("arrival")))
+    reached = [frontier]
+    for level in itertools.count():
+        if frontier.isEmpty():
+            break
+        known = union_all(reached).toDF("known", "best")
+        if level == _PLAIN_LEVELS:
+            routes = _with_shortcuts(materialize(routes.join(known, F.col("target") == F.col("known"), "left_anti")))
+        offers = (
+            routes.join(frontier, F.col("source") == F.col("node"))
+            .groupBy(F.col("target").alias("node"))
+            .agg(F.min(_arrival(F.col("arrival.depth") + F.col("length"), F.col("parent"))).alias("arrival"))
         )
-        settled, bypassed = certain.filter(from_roots), certain.filter(~from_roots)
-        # Bypasses come first, as they can make a route begin at a node that has just been settled.
-        routes = materialize(_prepend(settled, _prepend(bypassed, routes.join(settled, "target", "left_anti"))))
-        reached.append(settled)
+        no_better = (F.col("node") == F.col("known")) & (F.col("best") <= F.col("arrival"))
+        frontier = materialize(offers.join(known, no_better, "left_anti"))
+        reached.append(frontier)
         if len(reached) == _PASSES_PER_UNION:
             reached = [materialize(union_all(reached).hint("rebalance"))]
-    return union_all(reached).select("target", F.col("length").cast("int"), "parent").toDF("node", "depth", "parent")
+    best = union_all(reached).groupBy("node").agg(F.min("arrival").alias("best"))
+    return best.select("node", F.col("best.depth").cast("int").alias("depth"), "best.parent")
 
 
-def _prepend(certain: DataFrame, routes: DataFrame) -> DataFrame:
-    """Extend backwards each route that begins at a node whose own best route is ``certain``."""
-    lead_ins = certain.select("target", "source", "length").toDF("source", "origin", "lead_in")
-    extended = routes.join(lead_ins, "source", "left").select(
-        F.when(F.col("lead_in").isNull(), F.col("source")).otherwise(F.col("origin")).alias("source"),
-        "target",
-        (F.col("length") + F.zeroifnull("lead_in")).alias("length"),
-        "parent",
+def _arrival(depth: Column, parent: Column) -> Column:
+    return F.struct(depth.cast("long").alias("depth"), parent.alias("parent"))
+
+
+def _with_shortcuts(edges: DataFrame) -> DataFrame:
+    """The edges, and routes of doubling length along their one-way and two-way chains.
+
+    A shortest route never turns back. So an edge has a forced predecessor if, apart from the way back, only one
+    edge leads to its source. Two forced routes are joined where the last edge of one is the first of the other.
+    """
+    ways_in = edges.groupBy(F.col("target").alias("parent")).agg(
+        F.count("*").alias("ways"), F.array_distinct(F.array(F.min("source"), F.max("source"))).alias("origins")
     )
-    # Routes around a cycle that nothing leads into would double in length forever.
-    return extended.filter(~F.col("source").eqNullSafe(F.col("target")) & (F.col("length") <= _GREATEST_DEPTH))
+    origins = F.array_except("origins", F.array("target"))
+    forced = join_summary(edges, ways_in.filter(F.col("ways") <= 2), ["parent"]).filter(F.size(origins) == 1)
+    chains = forced.select(F.get(origins, 0).alias("source"), F.col("parent").alias("second"), "parent", "target")
+    routes, length = [edges], 2
+    # Only routes that run around a cycle can be longer than there are edges.
+    most_edges = edges.count()
+    while length <= most_edges and not (chains := materialize(chains)).isEmpty():
+        routes.append(chains.drop("second").withColumn("length", F.lit(length)))
+        lead_ins = chains.toDF("source", "second", "joint", "after_joint")
+        tails = chains.toDF("joint", "after_joint", "parent", "target")
+        chains, length = lead_ins.join(tails, ["joint", "after_joint"]).select(chains.columns), 2 * length - 1
+    return union_all(routes)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

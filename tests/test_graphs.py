@@ -84,6 +84,14 @@ def test_a_long_chain_beside_an_unreachable_cycle_takes_few_passes(spark, passes
     assert len(passes) < 30
 
 
+def test_a_long_two_way_chain_takes_few_passes_and_its_edges_are_written_twice(spark, passes):
+    onward = [(str(n), str(n + 1)) for n in range(1000)] + [("1000", "500")]
+    edges = onward + [(target, source) for source, target in onward] + [(str(n), f"leaf {n}") for n in range(1000)]
+    assert depths(spark, edges) == breadth_first(edges, "0")
+    assert len(passes) < 36
+    assert sum("length" in written.columns for written in passes) == 2
+
+
 def test_components_of_a_long_chain_a_star_and_a_loner(spark, passes):
     chain = [(f"c{n:04d}", f"c{n + 1:04d}") for n in range(1000)]
     star = [(f"s{n}", "s") for n in range(50)]
