@@ -25,8 +25,8 @@ def octets(address: Column) -> Column:
 
 
 def network(address: Column) -> Column:
-    """The address through its second dot, such as ``10.20.``.
+    """The address through its second dot, such as ``10.20.``, but at most twelve characters: ``2001:db8:abc``.
 
     Networks sort in the same order as their addresses do as text, so they can slice an ordered list.
     """
-    return F.regexp_extract(address, r"^[^.]*\.?[^.]*\.?", 0)
+    return F.substring(F.regexp_extract(address, r"^[^.]*\.?[^.]*\.?", 0), 1, 12)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from logtide.functions.events import is_error, is_not_found, is_success, present, total
 from logtide.functions.paths import directory, directory_depth, enclosing_directories
 from logtide.functions.times import midnight, utc_day, utc_month, utc_week, window_start
-from logtide.relational import top_per_group
+from logtide.relational import join_summary, top_per_group
 
 
 def path_rollups(by_path: DataFrame) -> DataFrame:
@@ -33,13 +33,11 @@ def path_rollups(by_path: DataFrame) -> DataFrame:
 def top_paths_by_day(events: DataFrame, limit: int = 10) -> DataFrame:
     """Each UTC day's leading paths by hits and by bytes, with their share of the day."""
     timed = events.filter(present("event_time", "path")).withColumn("day", utc_day("event_time"))
-
-    def measured(keys: list[str], name: str) -> DataFrame:
-        sums = timed.groupBy(keys).agg(F.count("*").alias("hits"), total("bytes").alias("bytes"))
-        return sums.unpivot(keys, ["hits", "bytes"], "measure", name)
-
-    leaders = top_per_group(measured(["day", "path"], "value"), ["day", "measure"], [F.desc("value"), "path"], limit)
-    return leaders.join(measured(["day"], "day_total"), ["day", "measure"]).select(
+    by_path = timed.groupBy("day", "path").agg(F.count("*").alias("hits"), total("bytes").alias("bytes"))
+    values = by_path.unpivot(["day", "path"], ["hits", "bytes"], "measure", "value")
+    totals = values.groupBy("day", "measure").agg(F.sum("value").alias("day_total"))
+    leaders = top_per_group(values, ["day", "measure"], [F.desc("value"), "path"], limit)
+    return join_summary(leaders, totals, ["day", "measure"], "left").select(
         "day", "measure", "rank", "path", "value", F.try_divide("value", "day_total").alias("share")
     )
 
@@ -94,14 +92,12 @@ def weekly_movers(events: DataFrame, limit: int = 10) -> DataFrame:
         F.struct(week.alias("week_start"), hits.alias("hits"), previous.alias("previous_hits"))
         for week, hits, previous in ((F.col("week"), count, none), (F.date_add("week", 7), none, count))
     ]
-
-    def beside_previous_week(*keys: str) -> DataFrame:
-        both = timed.groupBy("week", *keys).count().select(*keys, F.inline(F.array(*roles)))
-        return both.groupBy("week_start", *keys).agg(*(F.sum(name).alias(name) for name in ("hits", "previous_hits")))
-
-    comparable = beside_previous_week().filter(F.least("hits", "previous_hits") > 0)
+    sums = [F.sum(name).alias(name) for name in ("hits", "previous_hits")]
+    both = timed.groupBy("week", "path").count().select("path", F.inline(F.array(*roles)))
+    comparable = both.groupBy("week_start").agg(*sums).filter(F.least("hits", "previous_hits") > 0)
     changes = (
-        beside_previous_week("path")
+        both.groupBy("week_start", "path")
+        .agg(*sums)
         .withColumn("change", F.col("hits") - F.col("previous_hits"))
         .filter(F.col("change") != 0)
         .withColumn("direction", F.when(F.col("change") > 0, "up").otherwise("down"))

@@ -7,8 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from logtide.folders import materialize
 from logtide.functions.events import has_plausible_time, present, total
-from logtide.functions.times import plus_minutes, utc_day, window_start
+from logtide.functions.times import plus_minutes, utc_day
 from logtide.operators.metrics import with_windows
 from logtide.settings import WINDOW_MINUTES
 
@@ -62,20 +63,24 @@ def lateness_profile(
 def _with_high_marks(events: DataFrame) -> DataFrame:
     """The number of ``events`` per arrival time and window, with the ``high_mark`` that they met.
 
-    The running maximum is taken inside each minute of arrival. One row per minute carries it across minutes.
+    The running maximum is taken inside each second of arrival. One row per second carries it through its day,
+    and one row per day across days.
     """
-    timed = events.withColumn("minute", window_start("received_at", 1))
-    newest = F.max("event_time").alias("newest")
-    earlier_minutes = Window.orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
-    earlier_arrivals = (
-        Window.partitionBy("minute").orderBy(F.unix_micros("received_at")).rangeBetween(Window.unboundedPreceding, -1)
+    newest = F.max("newest").alias("newest")
+
+    def mark(order: Column, *group: str) -> Column:
+        earlier = Window.partitionBy(*group).orderBy(order).rangeBetween(Window.unboundedPreceding, -1)
+        return F.max("newest").over(earlier)
+
+    counted = events.groupBy("received_at", "window_start").agg(
+        F.max("event_time").alias("newest"), F.count("*").alias("events")
     )
-    per_minute = timed.groupBy("minute").agg(newest)
-    carried = per_minute.select("minute", F.max("newest").over(earlier_minutes).alias("carried"))
+    arrivals = materialize(counted).withColumn("second", F.unix_seconds("received_at"))
+    seconds = arrivals.groupBy(utc_day("received_at").alias("day"), "second").agg(newest)
+    days = seconds.groupBy("day").agg(newest).select("day", mark(F.unix_date("day")).alias("earlier_days"))
+    carried = seconds.select("day", "second", mark(F.col("second"), "day").alias("earlier_seconds")).join(days, "day")
     return (
-        timed.groupBy("minute", "received_at", "window_start")
-        .agg(newest, F.count("*").alias("events"))
-        .withColumn("inside", F.max("newest").over(earlier_arrivals))
-        .join(carried, "minute")
-        .select("window_start", "events", F.greatest("inside", "carried").alias("high_mark"))
+        arrivals.withColumn("inside", mark(F.unix_micros("received_at"), "second"))
+        .join(carried, "second")
+        .select("window_start", "events", F.greatest("inside", "earlier_seconds", "earlier_days").alias("high_mark"))
     )

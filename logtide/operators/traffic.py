@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from logtide.functions.events import first_with_most, is_client_error, is_server_error, present, total
 from logtide.functions.times import MICROS_PER_MINUTE, MINUTES_PER_DAY, midnight, plus_minutes, utc_day
-from logtide.operators.metrics import metrics_by_ip, per_window
+from logtide.operators.metrics import per_window, with_windows
 from logtide.relational import consecutive_pairs
 from logtide.settings import DEFAULTS, WINDOW_MINUTES, MetricSettings
 
@@ -53,45 +53,31 @@ def status_shares(events: DataFrame) -> DataFrame:
 def daily_summary(events: DataFrame, settings: MetricSettings = DEFAULTS) -> DataFrame:
     """Per UTC day: volume, audience, errors, the peak window and the number of anomalies.
 
-    Windows, clients and paths are three narrow aggregations. One with both distinct counts would shuffle
-    every event three times at full width.
+    One pass counts by window, by client and window, and by path. Each day is then summed from those counts.
     """
-    day = utc_day("window_start").alias("day")
-    error_spikes = [F.count_if(F.col(name) >= settings.status_floor) for name in ("count_4xx", "count_5xx")]
-    volume = (
-        per_window(events, [], *error_counters(), total("bytes").alias("bytes"), minutes=settings.window_minutes)
-        .groupBy(day)
-        .agg(
-            F.sum("requests").alias("requests"),
-            F.sum("bytes").alias("total_bytes"),
-            F.sum("count_4xx").alias("count_4xx"),
-            F.sum("count_5xx").alias("count_5xx"),
-            first_with_most("window_start", "requests").alias("peak_window"),
-            F.max("requests").alias("peak_requests"),
-            (error_spikes[0] + error_spikes[1]).alias("error_spikes"),
-        )
+    timed = with_windows(events, settings.window_minutes).withColumn("day", utc_day("window_start"))
+    groups = [["day", "window_start"], ["day", "window_start", "client_ip"], ["day", "path"]]
+    whole_window = (F.grouping("client_ip") + F.grouping("path") == 2).alias("whole_window")
+    counts = timed.groupingSets(groups, "day", "window_start", "client_ip", "path").agg(
+        *error_counters(), total("bytes").alias("total_bytes"), whole_window
     )
-    clients = (
-        metrics_by_ip(events, settings.window_minutes)
-        .groupBy(day)
+
+    def of_windows(name: str) -> Column:
+        return F.when(F.col("whole_window"), F.col(name))
+
+    spikes = [F.count_if(of_windows(name) >= settings.status_floor) for name in ("count_4xx", "count_5xx")]
+    spikes.append(F.count_if(present("client_ip") & (F.col("requests") >= settings.ip_floor)))
+    return (
+        counts.withColumn("window_start", of_windows("window_start"))
+        .groupBy("day")
         .agg(
+            *(F.sum(of_windows(name)).alias(name) for name in ("requests", "total_bytes")),
             F.count_distinct("client_ip").alias("clients"),
-            F.count_if(F.col("request_count") >= settings.ip_floor).alias("client_spikes"),
-        )
-    )
-    paths = (
-        events.filter(present("event_time"))
-        .groupBy(utc_day("event_time").alias("day"))
-        .agg(F.count_distinct("path").alias("paths"))
-    )
-    return (
-        volume.join(clients, "day", "left")
-        .join(paths, "day", "left")
-        .fillna(0)
-        .select(
-            *("day", "requests", "total_bytes", "clients", "paths", "count_4xx", "count_5xx"),
-            *("peak_window", "peak_requests"),
-            (F.col("client_spikes") + F.col("error_spikes")).alias("anomaly_count"),
+            F.count("path").alias("paths"),
+            *(F.sum(of_windows(name)).alias(name) for name in ("count_4xx", "count_5xx")),
+            first_with_most("window_start", "requests").alias("peak_window"),
+            F.max(of_windows("requests")).alias("peak_requests"),
+            sum(spikes).alias("anomaly_count"),
         )
     )
 

@@ -69,13 +69,14 @@ def message_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def republish_events(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Publish the archived events again, to a folder or Kafka topic, to give a new consumer the history."""
-    events = spread(read_events(spark, data_dir))
-    publish_events(events, open_topic(output or new_folder(spark, "topic")))
-    return messages.encode_events(events.filter(messages.is_publishable())).select(
+    """Publish the archived events again, to a folder or Kafka topic, and return it as a new consumer finds it."""
+    topic = open_topic(output or new_folder(spark, "topic"))
+    publish_events(spread(read_events(spark, data_dir)), topic)
+    value = F.col("msg_value").cast("string")
+    return topic.read(spark).select(
         F.col("msg_key").cast("string").alias("message_key"),
-        "event_time",
-        F.col("msg_value").cast("string").alias("message_value"),
+        F.get_json_object(value, "$.timestamp").try_cast("timestamp").alias("event_time"),
+        value.alias("message_value"),
     )
 
 

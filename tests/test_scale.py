@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from logtide import folders, relational
+from logtide.functions.addresses import network
 from logtide.operators import incidents, visits
 from logtide.operators.metrics import rank_clients
 from logtide.plans import ingest, metrics, reports, reports_sql
@@ -42,6 +43,7 @@ def test_results_hold_when_too_many_keys_are_wanted_to_broadcast(spark, odd_arch
 def test_sliced_ranks_equal_one_sort_for_any_text(spark):
     random = Random(5)
     names = {"".join(random.choices("01.-é😀￮\n", k=random.randrange(7))) for _ in range(1500)}
+    names |= {f"2001:db8:{name}" for name in sorted(names)[::3]}
     counts = [(name, NOON, random.randint(1, 3)) for name in sorted(names)]
     in_order = sorted(counts, key=lambda row: (-row[2], row[0]))
     ranked = sorted_rows(rank_clients(frame(spark, BY_IP.schema, counts)), "rank", "client_ip")
@@ -66,6 +68,20 @@ def test_leaders_are_cut_before_their_shuffle(spark, small_archive):
     assert "10, Partial" in executed_plan(reports.top_paths_by_day(spark, small_archive))
 
 
+@pytest.mark.parametrize("job", [reports.daily_traffic_summary, reports.top_paths_by_day, reports.weekly_path_movers])
+def test_a_report_scans_the_events_once(spark, small_archive, job):
+    assert executed_plan(job(spark, small_archive)).count("FileScan") == 1
+
+
+def test_the_error_rule_reads_only_errors(spark, odd_archive):
+    assert "GreaterThanOrEqual(status,400)" in executed_plan(metrics.status_spikes(spark, odd_archive))
+
+
+def test_addresses_without_dots_share_slices(spark):
+    flood = spark.range(5000).select(F.format_string("2001:db8:%d::%x", F.col("id") % 7, "id").alias("address"))
+    assert flood.select(network(F.col("address"))).distinct().count() == 7
+
+
 def test_each_line_is_matched_once_and_without_python(spark, small_archive):
     plan = executed_plan(ingest.parse_access_log(spark, small_archive))
     assert plan.count("(?<host>") == 1
