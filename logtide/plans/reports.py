@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from logtide.folders import materialize
-from logtide.operators import content, incidents, navigation, traffic, visits
+from logtide.operators import caching, content, incidents, navigation, traffic, visits
 from logtide.operators.metrics import metrics_by_path
 from logtide.operators.spikes import find_anomalies
 from logtide.settings import DEFAULTS, MetricSettings
@@ -47,6 +47,11 @@ def broken_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     return content.broken_paths(read_events(spark, data_dir))
 
 
+def cache_savings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The requests and bytes that a shared cache would have kept from the servers each day, by its lifetime."""
+    return caching.cache_savings(read_events(spark, data_dir))
+
+
 def directory_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Traffic, errors and audience rolled up the directory tree."""
     return content.directory_rollup(read_events(spark, data_dir))
