@@ -123,7 +123,8 @@ _CARD = r"[2-6]\d{12,18}|[2-6]\d{3}([ -])(?:\d{4}\1\d{4}\1\d{4}|\d{6}\1\d{4,5})"
 _IBAN = r"[A-Z]{2}\d\d(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4})(?: (?![A-Z]{4})[A-Z0-9]{4}){1,6}(?: \d{1,3})?)"
 _NORTH_AMERICAN_PHONE = r"\+1\d{10}|(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}|\+1 \d{3} \d{3}[ -]\d{4}"
 _OTHER_PHONE = r"\+[2-9]\d(?:[ -]?\d){6,13}"
-_EMAIL = r"(?<![\w.%+-])[\w.%+-]{1,64}@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}"
+_MAILBOX_LETTER = "[A-Za-z0-9À-ÖØ-öø-ž_.%+-]"
+_EMAIL = rf"(?<!{_MAILBOX_LETTER}){_MAILBOX_LETTER}{{1,64}}@(?:[A-Za-z0-9-]{{1,63}}\.){{1,8}}[A-Za-z]{{2,24}}"
 
 FORMATS = (
     Identifier("email", re.compile(_EMAIL), _mailbox_fields),

@@ -60,6 +60,10 @@ def test_a_mailbox_with_accents_is_replaced_whole():
     assert pseudonyms.rewrite(pseudonym, Feistel(KEY, inverse=True))[0] == "françoise.müller@example.com"
 
 
+def test_a_mailbox_is_found_in_a_script_without_spaces():
+    assert replaced("联系" * 40 + "ann@example.com") == "联系" * 40 + replaced("ann@example.com")
+
+
 def test_values_that_are_not_valid_stay():
     text = "4111111111111112 666-05-1120 256.1.1.1 1.2.3.4.5 2023-02-29 DE88370400440532013000 x4111111111111111 42"
     assert replaced(text) == text
