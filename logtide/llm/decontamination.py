@@ -66,8 +66,9 @@ def drop_contaminated(
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """The rows of ``docs`` in which ``find_leaks`` finds no item."""
-    for hits in _searches(items, threshold, shingle_words, block_bytes):
-        docs = docs.filter(F.size(hits) == 0)
+    for block, hits in enumerate(_searches(items, threshold, shingle_words, block_bytes)):
+        # A pass is finished before the next begins, so that a task never holds two blocks.
+        docs = (materialize(docs) if block else docs).filter(F.size(hits) == 0)
     return docs
 
 

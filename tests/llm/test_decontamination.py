@@ -49,11 +49,13 @@ def test_the_search_misses_nothing_around_the_threshold(spark, threshold, block_
     assert sorted_rows(found) == list(all_leaks(enumerate(texts), items, threshold)) != []
 
 
-def test_clean_rows_stay_with_their_columns(spark):
+@pytest.mark.parametrize("block_bytes", [100, 1 << 20])
+def test_clean_rows_stay_with_their_columns(spark, block_bytes):
     item = prose(1, 14)
     eight_tenths, seven_tenths = (" ".join(item.split()[:length]) for length in (12, 11))
     docs = corpus(spark, [(1, eight_tenths), (2, seven_tenths), (2, seven_tenths), (3, None), (None, item)])
-    kept = decontamination.drop_contaminated(docs, items_frame(spark, [(None, item), (1, None), (2, "")]))
+    items = items_frame(spark, [(None, item), (1, None), (2, "")])
+    kept = decontamination.drop_contaminated(docs, items, block_bytes=block_bytes)
     assert kept.columns == docs.columns
     assert sorted_rows(kept, "doc_id") == [(2,), (2,), (3,)]
     assert decontamination.drop_contaminated(docs, items_frame(spark, [])).count() == 5
