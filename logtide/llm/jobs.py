@@ -159,3 +159,17 @@ def scan_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 def find_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document and benchmark item such that the document holds 80% of the item's five-word shingles."""
     return decontamination.find_leaks(read(spark, data_dir), read(spark, data_dir, "benchmark"))
+
+
+JOBS = (
+    tokenize_documents,
+    group_exact_duplicates,
+    group_near_duplicates,
+    drop_repeated_lines,
+    find_benchmark_leaks,
+    score_toxicity,
+    pseudonymize_documents,
+    scan_secrets,
+    scan_licenses,
+    assign_shards,
+)

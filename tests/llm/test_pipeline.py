@@ -3,25 +3,14 @@ import pytest
 import corpus_pipeline
 from logtide.folders import materialize
 from logtide.llm import jobs
+from logtide.llm.cli import main
 from tests.llm.conftest import write_tables
 from tests.llm.support import prose, stored
 from tests.support import records, sorted_rows
 
-JOBS = [
-    jobs.tokenize_documents,
-    jobs.group_near_duplicates,
-    jobs.drop_repeated_lines,
-    jobs.score_toxicity,
-    jobs.group_exact_duplicates,
-    jobs.assign_shards,
-    jobs.scan_secrets,
-    jobs.scan_licenses,
-    jobs.find_benchmark_leaks,
-    corpus_pipeline.run,
-]
-
-
-@pytest.mark.parametrize("job", JOBS)
+
+@pytest.mark.filterwarnings("ignore:.*anyone can reverse")
+@pytest.mark.parametrize("job", [*jobs.JOBS, corpus_pipeline.run])
 def test_an_empty_corpus_gives_an_empty_result(spark, empty_corpus, job):
     assert records(job(spark, empty_corpus)) == []
 
@@ -48,6 +37,12 @@ def test_each_stage_drops_its_own_cases_and_nothing_else(spark, tmp_path):
     assert all(len(row["packed_ids"]) == 4 * row["n_tokens"] for row in tokens)
 
 
-def test_most_of_an_ordinary_corpus_comes_through(spark, odd_corpus):
-    ids = [doc_id for (doc_id,) in sorted_rows(corpus_pipeline.run(spark, odd_corpus), "doc_id")]
+def test_a_job_runs_from_the_command_line(spark, odd_corpus, folder):
+    main(argv=["scan_licenses", "--data", odd_corpus, "--output", f"{folder}/licenses"])
+    assert spark.read.parquet(f"{folder}/licenses").count() == len(stored(odd_corpus))
+
+
+def test_most_of_an_ordinary_corpus_comes_through(spark, odd_corpus, folder):
+    main(corpus_pipeline.run, ["--data", odd_corpus, "--output", f"{folder}/tokens"])
+    ids = [doc_id for (doc_id,) in sorted_rows(spark.read.parquet(f"{folder}/tokens"), "doc_id")]
     assert 0.6 * len(stored(odd_corpus)) < len(set(ids)) == len(ids) < len(stored(odd_corpus))
