@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logtide.folders import materialize
-from logtide.llm.texts import ASCII_SPACE, ids_and_texts, lower_ascii
+from logtide.llm.texts import ASCII_SPACE, broadcast_if_small, ids_and_texts, lower_ascii
 
 _HASH_BYTES = 16
 
@@ -53,7 +53,7 @@ def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
     lines = F.octet_length("text") - F.octet_length(F.replace("text", F.lit("\n"))) + 1
     dropped_runs = F.filter("keep_runs", lambda _, place: place % 2 == 1)
     changed = F.when(F.col("keep_runs").isNotNull(), F.col("text"))
-    marked = ids_and_texts(docs).join(materialize(bitmaps), "doc_id", "left")
+    marked = ids_and_texts(docs).join(broadcast_if_small(bitmaps, 56 + 4 * F.size("keep_runs")), "doc_id", "left")
     return marked.select(
         "doc_id",
         F.coalesce(F.arrow_udf(_kept_texts, "string")(changed, "keep_runs"), "text").alias("text"),

@@ -5,7 +5,7 @@ import pytest
 from logtide.llm import jobs, jobs_sql, line_dedup
 from logtide.session import SHUFFLE_PARTITIONS, session_options
 from tests.llm.support import corpus, lower_ascii, sql_rows
-from tests.support import sorted_rows
+from tests.support import executed_plan, sorted_rows
 
 TWENTY = "é" * 20
 
@@ -57,5 +57,12 @@ def test_bitmaps_are_run_lengths_and_only_distinct_named_documents_count(spark):
     ]
 
 
-def test_the_job_equals_its_sql(spark, odd_corpus):
-    assert sorted_rows(jobs.drop_repeated_lines(spark, odd_corpus)) == sql_rows(odd_corpus, jobs_sql.DROP_REPEATED_LINES)
+@pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20])
+def test_the_job_equals_its_sql_and_shuffles_text_only_for_large_bitmaps(
+    spark, odd_corpus, monkeypatch, broadcast_bytes
+):
+    monkeypatch.setattr("logtide.llm.texts.BROADCAST_BYTES", broadcast_bytes)
+    with session_options(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        result = jobs.drop_repeated_lines(spark, odd_corpus)
+        assert ("Exchange hashpartitioning" in executed_plan(result)) == (broadcast_bytes == 0)
+        assert sorted_rows(result) == sql_rows(odd_corpus, jobs_sql.DROP_REPEATED_LINES)
