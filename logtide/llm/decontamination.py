@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -150,19 +151,20 @@ class ItemIndex:
                 for row, item in partition.candidates(rows, hashes, words.counts):
                     candidates.setdefault(row, []).append(item)
             for row, items in candidates.items():
-                hits[row] += self._verify(_shingle_set(words.spelled(row), width), items, width)
+                hits[row] += self._verify(words.spelled(row), items, width)
         return pa.array(hits, _ARROW_HITS)
 
-    def _verify(self, present: set[tuple], items: list[int], width: int) -> Iterator[tuple]:
+    def _verify(self, document: list[bytes], items: list[int], width: int) -> Iterator[tuple]:
         words = Words(self._texts.take(items))
-        for place, item in enumerate(items):
-            wanted = _shingle_set(words.spelled(place), width)
-            if (shared := len(wanted & present)) >= _needed(len(wanted), self._threshold):
-                yield self._ids[item].as_py(), shared, len(wanted)
+        wanted = [set(_shingles(words.spelled(place), width)) for place in range(len(items))]
+        present = set().union(*wanted).intersection(_shingles(document, width))
+        for item, own in zip(items, wanted):
+            if (shared := len(own & present)) >= _needed(len(own), self._threshold):
+                yield self._ids[item].as_py(), shared, len(own)
 
 
-def _shingle_set(words: list[bytes], width: int) -> set[tuple]:
-    return set(zip(*(words[shift:] for shift in range(width))))
+def _shingles(words: list[bytes], width: int) -> Iterator[tuple]:
+    return zip(*(islice(words, shift, None) for shift in range(width)))
 
 
 def _distinct_shingles(texts: pa.Array, width: int, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
