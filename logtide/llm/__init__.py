@@ -1,7 +1,8 @@
 """Operators that turn a corpus of documents into training data: filtering, deduplication, scans and tokens.
 
 A corpus is a DataFrame with a ``doc_id`` and a ``text``. Unless an operator says otherwise, a null text counts
-as empty, other columns are ignored whatever their names, and an empty corpus gives an empty result.
+as empty, other columns are ignored whatever their names, and an empty corpus gives an empty result. Where a text
+is read as characters, bytes that are not UTF-8 count as U+FFFD.
 """
 
 import sys

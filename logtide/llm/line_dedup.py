@@ -52,11 +52,11 @@ def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
     """Each row's ``doc_id``, the ``text`` of its kept lines, its ``n_lines`` before and the ``n_dropped``."""
     lines = F.octet_length("text") - F.octet_length(F.replace("text", F.lit("\n"))) + 1
     dropped_runs = F.filter("keep_runs", lambda _, place: place % 2 == 1)
-    changed = F.when(F.col("keep_runs").isNotNull(), F.col("text"))
+    changed = F.when(F.col("keep_runs").isNotNull(), F.col("text").cast("binary"))
     marked = ids_and_texts(docs).join(broadcast_if_small(bitmaps, 56 + 4 * F.size("keep_runs")), "doc_id", "left")
     return marked.select(
         "doc_id",
-        F.coalesce(F.arrow_udf(_kept_texts, "string")(changed, "keep_runs"), "text").alias("text"),
+        F.coalesce(F.arrow_udf(_kept_texts, "binary")(changed, "keep_runs").cast("string"), "text").alias("text"),
         lines.cast("long").alias("n_lines"),
         F.zeroifnull(F.aggregate(dropped_runs, F.lit(0), lambda a, b: a + b)).cast("long").alias("n_dropped"),
     )
@@ -109,9 +109,9 @@ def _run_lengths(dropped: Column) -> Column:
 
 
 def _kept_texts(texts: pa.Array, bitmaps: pa.Array) -> pa.Array:
-    def kept(text: str, runs: list[int]) -> str:
-        lines, edges = text.split("\n"), [0, *accumulate(runs), None]
-        return "\n".join(line for start, stop in zip(edges[::2], edges[1::2]) for line in lines[start:stop])
+    def kept(text: bytes, runs: list[int]) -> bytes:
+        lines, edges = text.split(b"\n"), [0, *accumulate(runs), None]
+        return b"\n".join(line for start, stop in zip(edges[::2], edges[1::2]) for line in lines[start:stop])
 
     pairs = zip(texts, bitmaps.to_pylist())
-    return pa.array([None if runs is None else kept(text.as_py(), runs) for text, runs in pairs], pa.string())
+    return pa.array([None if runs is None else kept(text.as_py(), runs) for text, runs in pairs], pa.binary())

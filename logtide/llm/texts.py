@@ -69,6 +69,8 @@ def small_slices(values: pa.Array) -> Iterator[slice]:
 
 def map_values(rows: DataFrame, compute: Callable[[pa.Array], Sequence], columns: str) -> DataFrame:
     """Replace the last column of ``rows`` with the ``columns`` that ``compute`` makes of each small slice of it."""
+    if rows.columns[-1] == "text":
+        rows = rows.withColumn("text", F.make_valid_utf8("text"))
     added = StructType.fromDDL(columns)
     types = to_arrow_schema(added).types
     schema = StructType(rows.schema.fields[:-1] + added.fields)
@@ -90,4 +92,4 @@ def text_column(compute: Callable[[pa.Array], pa.Array], data_type: str) -> Colu
     def run(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([compute(texts[part]) for part in small_slices(texts)])
 
-    return F.arrow_udf(run, data_type)(whole_text())
+    return F.arrow_udf(run, data_type)(F.make_valid_utf8(whole_text()))

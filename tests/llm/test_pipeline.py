@@ -1,9 +1,12 @@
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
 from logtide.folders import materialize
 from logtide.llm import jobs
 from logtide.llm.cli import main
+from logtide.sources.archive import table_path
 from tests.llm.conftest import write_tables
 from tests.llm.support import prose, stored
 from tests.support import records, sorted_rows
@@ -15,6 +18,16 @@ def test_an_empty_corpus_gives_an_empty_result(spark, empty_corpus, job):
     assert records(job(spark, empty_corpus)) == []
 
 
+@pytest.mark.filterwarnings("ignore:.*anyone can reverse")
+@pytest.mark.parametrize("job", jobs.JOBS)
+def test_bytes_that_are_not_utf8_stop_no_job(spark, tmp_path, job):
+    # Deliberately corrupted for the test.
+    texts = pa.array([b"a line with \xff bad \xe2\x82 bytes in it\nand \xc3"] * 3).view(pa.string())
+    archive = write_tables(tmp_path, labels=[(1, 1), (2, 0)], benchmark=[(1, "a line with bad bytes")])
+    pq.write_table(pa.table({"doc_id": [1, 2, 3], "text": texts}), table_path(archive, "documents"))
+    assert len(records(job(spark, archive))) == 3
+
+
 def test_each_stage_drops_its_own_cases_and_nothing_else(spark, tmp_path):
     # Made-up texts, in which the nonsense word "zorg" stands for abuse.
     texts = {number: f"{prose(number)} {'zorg' * (number < 20)}" for number in range(100)}
