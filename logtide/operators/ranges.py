@@ -52,9 +52,9 @@ def range_totals(ranges: DataFrame, series: DataFrame, limit: int | None = RANGE
     ranges, series = _staged(ranges, series)
     amounts = [name for name in series.columns if name not in (*_SUBJECT, "window_start")]
     spans = _spans(ranges, series, amounts)
-    if limit is not None:
-        too_long = F.col("matched") > limit
-        long_subjects = series.groupBy(_SUBJECT).agg(F.count("*").alias("matched")).filter(too_long)
+    too_long = F.col("matched") > F.lit(limit)
+    long_subjects = series.groupBy(_SUBJECT).agg(F.count("*").alias("matched")).filter(too_long)
+    if limit is not None and not long_subjects.isEmpty():
         trailing = _trailing_totals(series.join(long_subjects, _SUBJECT, "left_semi"), amounts, limit)
         spans = spans.join(trailing, [*_SUBJECT, "ordinal"], "left").withColumns(
             {name: F.when(too_long, F.col(f"trailing_{name}")).otherwise(F.col(name)) for name in amounts}
