@@ -9,34 +9,43 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from logtide.functions.addresses import DOTTED_QUAD
+from logtide.functions.periods import SPAN_MARK
 from logtide.functions.times import MONTH_NAMES
 
 # Everyday names of the status classes.
 CLASS_NAMES = {"redirects": "3xx", "client errors": "4xx", "server errors": "5xx"}
 
-# Phrases long enough to be recognised with a character missing.
-_LONG_PHRASES = ["yesterday", "this week", "last week", "this month", "last month", *CLASS_NAMES]
-_LONG_PHRASES += [f"in {month}" for month in MONTH_NAMES if len(month) > 4]
+# Phrases that are still recognised with a character missing. Alone, a short month would too easily be another word.
+_FORGIVEN_PHRASES = ["today", "yesterday", "this week", "last week", "this month", "last month", *CLASS_NAMES]
+_FORGIVEN_PHRASES += [month if len(month) > 5 else f"in {month}" for month in MONTH_NAMES if len(month) > 4]
 
 _OUTSIDE_PATH = r"(?<![^\s\d])(?<!/\S{0,200})"
 _WORD_END = r"(?![^\s?!,.;])"
+_MONTH = f"(?:{'|'.join(MONTH_NAMES)})"
 
 # Other ways to write a subject or a time, each with the usual one.
 _REWORDINGS = {
+    r"\s+": " ",
     r"""(?<!\S)[("']+(/\S*?)[)"':?!,.;]*(?!\S)""": "$1",
     r"(?<!\S)([1-5])xx?": "$1xx ",
     rf"(?<!\S)informational{_WORD_END}": "1xx",
     rf"(?<!\S)success(?:ful|es){_WORD_END}": "2xx",
+    **{rf"(?<!\S)(?:{month[:3]}|{month[:4]}){_WORD_END}": month for month in MONTH_NAMES if len(month) > 3},
+    rf"(?<!\S)(\d\d?)(?:st|nd|rd|th)(?: of)?(?= {_MONTH})|({_MONTH} \d\d?)(?:st|nd|rd|th)": "$1$2",
+    r"(?<!\S)([a-z]+)(\d{4}-)": "$1 $2",
     r"(?<!\S)(\d{4}-\d\d-\d\d[t ]\d\d:\d\d)(?![\d:])": "$1:00",
+    r"(?<!\S)past(?= \d+ days)": "last",
     r"(?<!\S)between (\S+(?: \S+){0,2}) and ": "from $1 to ",
-    r" (?:until|till|through) ": " until ",
+    r" (?:till|through) ": " until ",
     r"((?:^| )from \S+(?: \S+){0,2}|\d-\d\d?|:\d\dz?) until ": "$1 to ",
 }
 
 # Talk of time that no period covers.
-_VAGUE_TIME = (
-    r"(?i) (?:tomorrow|tonight|night|morning|afternoon|evening|weekend|next|past|(?:hour|minute|year)s?|weeks|months"
-    r"|(?:mon|tues|wednes|thurs|fri|satur|sun)day|\d+(?:st|nd|rd|th|am|pm)|\d\d?:\d\d\S*|[a-z]+\d{4}-\S*) "
+_VAGUE_TIMES = (
+    r"now|tomorrow|tonight|night|morning|noon|afternoon|evening|weekend|(?:mon|tues|wednes|thurs|fri|satur|sun)day",
+    r"next|past|prior|onwards?|except|excluding|(?:hour|minute|year|quarter)s?|weeks|months",
+    r"\d+(?:st|nd|rd|th| ?[ap]m)|\d\d?:\d\d\S*|\d+[/.]\d+[/.]\d+|on \d+|(?:in|during) \d{4}",
+    rf"(?<!{SPAN_MARK} )to {SPAN_MARK}",
 )
 
 
@@ -65,13 +74,13 @@ def mentioned_number(words: Column) -> Column:
 
 
 def mentions_vague_time(words: Column) -> Column:
-    return words.rlike(_VAGUE_TIME)
+    return words.rlike(f"(?i) (?:{'|'.join(_VAGUE_TIMES)}) ")
 
 
 def repaired(text: Column) -> Column:
     """A question in the usual wording. If it was typed in capitals, the case of its paths says nothing."""
     text = F.when(text == F.upper(text), F.lower(text)).otherwise(text)
-    for phrase in _LONG_PHRASES:
+    for phrase in _FORGIVEN_PHRASES:
         spellings = "|".join([phrase, *(phrase[:place] + phrase[place + 1 :] for place in range(len(phrase)))])
         text = F.regexp_replace(text, f"(?i)(?={spellings}){_OUTSIDE_PATH}(?:{spellings}){_WORD_END}", f" {phrase}")
     for pattern, usual in _REWORDINGS.items():

@@ -80,6 +80,11 @@ REPAIRS = {
         *windows("2025-03-01T08:30", "2025-03-01T09:00"),
     ),
     (STATUS, "successful replies on Monday"): ("2xx", *REFUSED),
+    (HITS, "/feb from the 10th of Feb until Mar 2nd"): ("/feb", *days("2025-02-10", "2025-03-02")),
+    (HITS, "/ in the past 2 days"): ("/", *days("2025-03-11", "2025-03-12")),
+    (HITS, "/ since2025-03-05"): ("/", *days("2025-03-05", "2025-03-12")),
+    (HITS, "/ tday"): ("/", *days("2025-03-12")),
+    **{(HITS, f"/ {time}"): ("/", *REFUSED) for time in ("in 2024", "on 02/10/2025", "up to today", "on 10 Mach")},
     (TOP, "busiest today at 14:20"): (None, *REFUSED),
     (SPIKES, "list the alerts of 2025-3-20"): (None, *days("2025-03-20")),
 }
