@@ -25,7 +25,7 @@ from logtide.session import SHUFFLE_PARTITIONS
 # What a document takes in a shard besides its text.
 ROW_BYTES = 8
 
-# A key is two hashes in hexadecimal. A probe adds two digits, which splits a cell up to 256 ways.
+# A key is a row of hashes in hexadecimal. A probe adds two digits, which splits a cell up to 256 ways.
 _HASH_DIGITS = 16
 _PROBE_DIGITS = 2
 
@@ -51,17 +51,22 @@ def shard_documents(docs: DataFrame, shards: int, tolerance: float = 0.001, seed
     at most ``tolerance`` of it, or by the largest document if that is more. Equal texts share a shard unless
     that would break this bound. Every row is placed, repeated ones and those without an id too; with few rows
     some shards are empty. Columns that have one of the three names are replaced.
+
+    If one id and text are repeated too often for a shard or a task, the corpus is first stored with its rows
+    numbered, so that these copies can be split as well.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
-    hashes = (F.lpad(F.hex(F.xxhash64(F.lit(seed), part)), _HASH_DIGITS, "0") for part in (whole_text(), "doc_id"))
     keyed = docs.drop("size", "shard", "slot").select(
         F.struct("*").alias("document"),
-        F.concat(*hashes).alias("key"),
+        F.concat(_hash(whole_text(), seed), _hash(F.col("doc_id"), seed)).alias("key"),
         (F.octet_length(whole_text()).cast("long") + ROW_BYTES).alias("size"),
     )
     tasks = int(docs.sparkSession.conf.get(SHUFFLE_PARTITIONS))
-    cells, splitters = _find_splitters(materialize(keyed.select("key", "size")), shards, tolerance, tasks)
+    cells, splitters, tied = _find_splitters(materialize(keyed.select("key", "size")), shards, tolerance, tasks)
+    if tied:
+        keyed = materialize(keyed.withColumn("key", F.concat("key", _hash(F.monotonically_increasing_id(), seed))))
+        cells, splitters, _ = _find_splitters(keyed, shards, tolerance, tasks)
     ranges = _ranges(cells, splitters, tasks)
     place = _look_up(ranges, "struct<task: long, shard: long, first_slot: long>")
     placed = keyed.withColumn("place", place).select(*keyed.columns, "place.*")
@@ -76,8 +81,12 @@ def write_shards(docs: DataFrame, folder: str, shards: int, tolerance: float = 0
     sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(folder)
 
 
-def _find_splitters(keys: DataFrame, shards: int, tolerance: float, tasks: int) -> tuple[list[_Cell], list[int]]:
-    """A fine enough histogram, and the cells with which the second and later shards begin.
+def _hash(value: Column, seed: int) -> Column:
+    return F.lpad(F.hex(F.xxhash64(F.lit(seed), value)), _HASH_DIGITS, "0")
+
+
+def _find_splitters(keys: DataFrame, shards: int, tolerance: float, tasks: int) -> tuple[list[_Cell], list[int], bool]:
+    """A histogram, the cells with which the second and later shards begin, and whether tied keys left it too coarse.
 
     A pass probes at most one cell per shard and one per task, so the histogram does not grow with the corpus.
     """
@@ -94,12 +103,13 @@ def _find_splitters(keys: DataFrame, shards: int, tolerance: float, tasks: int)
             one_text = cells[at].shared_digits >= _HASH_DIGITS
             if 2 * miss > max(tolerance * mean, largest if one_text else 0):
                 coarse.add(cells[at])
-        coarse = {cell for cell in coarse if cell.first_key != cell.last_key}
+        indivisible = {cell for cell in coarse if cell.first_key == cell.last_key}
+        coarse -= indivisible
         if not coarse:
-            return cells, splitters
+            return cells, splitters, any(cell.size > largest for cell in indivisible)
         digits = {cell.first_key: cell.shared_digits + _PROBE_DIGITS if cell in coarse else 0 for cell in cells}
         cells = sorted([cell for cell in cells if cell not in coarse] + _histogram(keys, _look_up(digits, "long")))
-    return [], []
+    return [], [], False
 
 
 def _histogram(keys: DataFrame, digits: Column) -> list[_Cell]:

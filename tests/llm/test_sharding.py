@@ -30,6 +30,14 @@ def test_shards_meet_the_tolerance_although_a_third_of_the_rows_are_copies(spark
     assert_balanced_and_gapless(placed, 11, tolerance)
 
 
+def test_a_third_of_the_rows_are_split_although_not_even_an_id_tells_them_apart(spark):
+    doc_id = F.when(F.col("id") % 3 > 0, F.col("id"))
+    docs = spark.range(6000).select(doc_id.alias("doc_id"), doc_id.cast("string").alias("text"), "id")
+    placed = records(sharding.shard_documents(docs, 11, 0.02))
+    assert sorted(row["id"] for row in placed) == list(range(6000))
+    assert_balanced_and_gapless(placed, 11, 0.02)
+
+
 def test_small_groups_of_copies_stay_together_and_partitioning_changes_nothing(spark):
     texts = [f"text {number % 150}" for number in range(450)] + ["long" * 30]
     columns = ["doc_id", "text", "shard", "slot"]
