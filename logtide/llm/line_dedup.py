@@ -32,7 +32,9 @@ def keep_bitmaps(docs: DataFrame, min_length: int = 20, min_documents: int = 3)
     """
     order = [F.col("hash"), F.desc("doc_id"), F.col("position")]
     # Ranges are cut on the whole sort key, so the occurrences of a very common line spread over many tasks.
-    in_order = materialize(_line_hashes(docs, min_length)).repartitionByRange(*order).sortWithinPartitions(*order)
+    # Those of a row that is repeated, id and all, are told apart by the part of the input that they came from.
+    hashes = materialize(_line_hashes(docs, min_length).withColumn("origin", F.spark_partition_id()))
+    in_order = hashes.repartitionByRange(*order, "origin").drop("origin").sortWithinPartitions(*order)
     scan = partial(_scan_range, min_documents=min_documents)
     verdicts = materialize(in_order.mapInArrow(scan, "hash binary, doc_id long, position int, settled boolean"))
 
@@ -75,7 +77,7 @@ def _scan_range(batches: Iterator[pa.RecordBatch], min_documents: int) -> Iterat
     """Stream one sorted range and emit, as ``settled``, the lines after each common key's first document.
 
     The range's first and last key may go on in its neighbours. Their first ``min_documents`` documents, which
-    are enough to decide, are emitted unsettled. No more than that is ever carried from one batch to the next.
+    are enough to decide, are emitted unsettled. Only their lines, each once, are carried from one batch to the next.
     """
     first_hash = carried = None
     for batch in batches:
@@ -83,7 +85,9 @@ def _scan_range(batches: Iterator[pa.RecordBatch], min_documents: int) -> Iterat
         first_hash = rows["hash"][0] if first_hash is None else first_hash
         new_key = np.append(True, pc.not_equal(rows["hash"][1:], rows["hash"][:-1]).to_numpy(zero_copy_only=False))
         ids = rows["doc_id"].to_numpy()
-        document = np.cumsum(new_key | np.append(True, ids[1:] != ids[:-1]))
+        new_document = new_key | np.append(True, ids[1:] != ids[:-1])
+        new_line = new_document | np.append(True, np.diff(rows["position"].to_numpy()) != 0)
+        document = np.cumsum(new_document)
         key = np.cumsum(new_key) - 1
         rank = document - document[new_key][key]
         documents = np.maximum.reduceat(rank, np.flatnonzero(new_key))[key] + 1
@@ -93,7 +97,7 @@ def _scan_range(batches: Iterator[pa.RecordBatch], min_documents: int) -> Iterat
         opening = deciding & ~open_ended & (key == 0) & (rows["hash"][0] == first_hash)
         yield _verdicts(rows.filter((rank > 0) & (documents >= min_documents) & ~open_ended & ~opening), True)
         yield _verdicts(rows.filter(opening), False)
-        carried = rows.filter(open_ended)
+        carried = rows.filter(open_ended & new_line)
     if carried is not None:
         yield _verdicts(carried, False)
 

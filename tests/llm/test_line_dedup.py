@@ -2,6 +2,7 @@ from random import Random
 
 import pytest
 
+from logtide.folders import materialize
 from logtide.llm import jobs, jobs_sql, line_dedup
 from logtide.session import SHUFFLE_PARTITIONS, session_options
 from tests.llm.support import corpus, lower_ascii, sql_rows
@@ -57,6 +58,17 @@ def test_bitmaps_are_run_lengths_and_only_distinct_named_documents_count(spark):
     ]
 
 
+def test_a_row_that_is_repeated_very_often_is_spread_over_ranges_and_counts_once(spark, monkeypatch):
+    staged = []
+    monkeypatch.setattr(line_dedup, "materialize", lambda rows: staged.append(materialize(rows)) or staged[-1])
+    docs = corpus(spark, [(1, TWENTY), *[(2, TWENTY)] * 4000, (3, TWENTY)], partitions=4)
+    options = {"spark.sql.adaptive.enabled": "false", "spark.sql.execution.arrow.maxRecordsPerBatch": "100"}
+    with session_options(spark, options):
+        assert sorted_rows(line_dedup.keep_bitmaps(docs)) == [(1, [0, 1]), (2, [0, 1])]
+    ranges = int(spark.conf.get(SHUFFLE_PARTITIONS))
+    assert 1 < staged[-1].filter("doc_id = 2").count() <= ranges
+
+
 @pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20])
 def test_the_job_equals_its_sql_and_shuffles_text_only_for_large_bitmaps(
     spark, odd_corpus, monkeypatch, broadcast_bytes
