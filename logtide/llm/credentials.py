@@ -122,7 +122,8 @@ def _locate_parts(texts: DataFrame) -> DataFrame:
     of_kind = Window.partitionBy(*_DOCUMENT, "kind").orderBy("number")
     end = F.sum(F.col("gap") + F.col("length")).over(of_kind)
     scope = F.count_if(F.col("kind") == _SCOPE_BREAK.kind).over(Window.partitionBy(*_DOCUMENT).orderBy("end"))
-    located = steps.repartition("row_key").distinct().withColumn("end", end).withColumn("scope", scope)
+    # Repeated rows are merged before a document's steps meet in one task.
+    located = steps.distinct().repartition("row_key").withColumn("end", end).withColumn("scope", scope)
     kind = F.when(F.col("counts"), F.col("kind")).alias("kind")
     return located.select(*_DOCUMENT, kind, (F.col("end") - F.col("length")).alias("start"), "end", "scope")
 
