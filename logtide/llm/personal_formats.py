@@ -7,6 +7,7 @@ import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
+from ipaddress import AddressValueError, IPv6Address
 from string import ascii_lowercase, digits
 
 from logtide.llm.feistel import Feistel
@@ -15,6 +16,7 @@ from logtide.llm.feistel import Feistel
 Field = tuple[int, int, Sequence[str]]
 
 _MONTHS = "January February March April May June July August September October November December".split()
+_SHORT_MONTHS = [name[:3] for name in _MONTHS]
 _FIRST_DAY, _END_DAY = date(1900, 1, 1), date(2100, 1, 1)
 _ALPHABETS = (digits, ascii_lowercase, "àáâãäåæçèéêëìíîïðñòóôõöøùúûüýþ")
 _OCTETS_BY_WIDTH = {width: [str(n) for n in range(256) if len(str(n)) == width] for width in (1, 2, 3)}
@@ -58,7 +60,7 @@ class Day:
     kind = "date"
 
     def replace(self, found: re.Match, cipher: Feistel) -> str | None:
-        month = int(found["month"]) if found["month"].isdigit() else _MONTHS.index(found["month"]) + 1
+        month = int(found["month"]) if found["month"].isdigit() else _SHORT_MONTHS.index(found["month"][:3]) + 1
         try:
             day = date(int(found["year"]), month, int(found["day"]))
         except ValueError:
@@ -87,6 +89,19 @@ def _octet_fields(address: str) -> list[Field]:
     return [(*octet.span(1), _OCTETS_BY_WIDTH[len(octet[1])]) for octet in re.finditer(r"0*(\d+)", address)]
 
 
+def _hex_fields(address: str) -> list[Field]:
+    """The places of all groups but the first, which tells the kind of address. Digits and letters stay apart.
+
+    Leading zeros stay and no new ones arise, so an address has one pseudonym however it is shortened.
+    """
+    fields = []
+    for group in re.finditer(r"[:-]0*+(\w+)", address):
+        for at in range(*group.span(1)):
+            numerals = digits[1:] if at == group.start(1) else digits
+            fields.append((at, at + 1, numerals if address[at].isdigit() else "abcdef"))
+    return fields
+
+
 def _mailbox_fields(address: str) -> list[Field]:
     """The letters and digits before the at sign. Each stays in its own alphabet; letters of any other stay as is."""
     mailbox = enumerate(address.partition("@")[0])
@@ -112,6 +127,20 @@ def is_ip_address(address: str) -> bool:
     return all(int(octet) < 256 for octet in address.split("."))
 
 
+def is_ipv6_address(address: str) -> bool:
+    """Letters alone, as in ``feed::add::bed``, are taken for words."""
+    try:
+        IPv6Address(address)
+    except AddressValueError:
+        return False
+    return bool(_digits(address))
+
+
+def is_hardware_address(address: str) -> bool:
+    """Letters alone are a broadcast address or a placeholder, and digits alone between hyphens a date and time."""
+    return bool(_digits(address)) and not address.replace("-", "").isdigit()
+
+
 def _alone(pattern: str, then: str = r"(?![A-Za-z0-9]|\.\d)") -> re.Pattern:
     """A pattern that is not part of a longer word, number or dotted number."""
     return re.compile(rf"(?<![A-Za-z0-9])(?<!\d\.)(?:{pattern}){then}", re.ASCII)
@@ -119,6 +148,11 @@ def _alone(pattern: str, then: str = r"(?![A-Za-z0-9]|\.\d)") -> re.Pattern:
 
 _YEAR, _MONTH, _DAY = r"(?P<year>\d{4})", r"(?P<month>\d\d?)", r"(?P<day>\d\d?)"
 _MONTH_NAME = f"(?P<month>{'|'.join(_MONTHS)})"
+_SHORT_MONTH = f"(?P<month>{'|'.join(_SHORT_MONTHS)})"
+_HEX = "[0-9A-Fa-f]"
+# Global, unique local and link-local addresses, with at least three groups written out.
+_IPV6 = rf"(?:[23]{_HEX}|[Ff][C-Ec-e]){_HEX}{{2}}(?:::?{_HEX}{{1,4}}){{2,7}}(?:::)?"
+_MAC = rf"{_HEX}{{2}}(?<!\b{_HEX}{{2}}[:-]..)([:-]){_HEX}{{2}}(?:\1{_HEX}{{2}}){{4}}(?!\1{_HEX}{{2}}\b)"
 _CARD = r"[2-6]\d{12,18}|[2-6]\d{3}([ -])(?:\d{4}\1\d{4}\1\d{4}|\d{6}\1\d{4,5})"
 _IBAN = r"[A-Z]{2}\d\d(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4})(?: (?![A-Z]{4})[A-Z0-9]{4}){1,6}(?: \d{1,3})?)"
 _NORTH_AMERICAN_PHONE = r"\+1\d{10}|(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}|\+1 \d{3} \d{3}[ -]\d{4}"
@@ -132,13 +166,20 @@ FORMATS = (
     Identifier("card", _alone(_CARD), _digit_fields(1), passes_luhn),
     Identifier("ssn", _alone(r"\d{3}-\d\d-\d{4}"), _digit_fields(0), is_social_security_number),
     Identifier("ip", _alone(r"\d{1,3}(?:\.\d{1,3}){3}"), _octet_fields, is_ip_address),
+    Identifier("ipv6", _alone(_IPV6), _hex_fields, is_ipv6_address),
+    Identifier("mac", _alone(_MAC), _hex_fields, is_hardware_address),
     Identifier("phone", _alone(_NORTH_AMERICAN_PHONE), _digit_fields(-10)),
     Identifier("phone", _alone(_OTHER_PHONE), _digit_fields(2)),
     Day(_alone(f"{_YEAR}-{_MONTH}-{_DAY}", then=r"(?!\d)"), "{year}-{month:02}-{day:02}"),
+    Day(_alone(f"{_YEAR}/{_MONTH}/{_DAY}"), "{year}/{month:02}/{day:02}"),
     Day(_alone(rf"{_DAY}\.{_MONTH}\.{_YEAR}"), "{day:02}.{month:02}.{year}"),
     Day(_alone(f"{_MONTH}/{_DAY}/{_YEAR}"), "{month:02}/{day:02}/{year}"),
     # Only a day above 12 shows that it comes first, so such dates are permuted among themselves.
     Day(_alone(f"{_DAY}/{_MONTH}/{_YEAR}"), "{day:02}/{month:02}/{year}", least_day=13),
     Day(_alone(f"{_DAY} {_MONTH_NAME} {_YEAR}"), "{day} {name} {year}"),
     Day(_alone(f"{_MONTH_NAME} {_DAY}, {_YEAR}"), "{name} {day}, {year}"),
+    Day(_alone(f"{_DAY} {_SHORT_MONTH} {_YEAR}"), "{day} {name:.3} {year}"),
+    Day(_alone(f"{_SHORT_MONTH} {_DAY}, {_YEAR}"), "{name:.3} {day}, {year}"),
+    Day(_alone(f"{_DAY}/{_SHORT_MONTH}/{_YEAR}"), "{day:02}/{name:.3}/{year}"),
+    Day(_alone(f"{_DAY}-{_SHORT_MONTH}-{_YEAR}"), "{day:02}-{name:.3}-{year}"),
 )

@@ -32,7 +32,11 @@ def pseudonymize(docs: DataFrame, key: str | bytes) -> DataFrame:
 
 
 def restore(docs: DataFrame, key: str | bytes) -> DataFrame:
-    """Undo ``pseudonymize``. A date comes back with its layout's usual zeros, whether or not it had them."""
+    """Undo ``pseudonymize``.
+
+    A date comes back with its layout's usual zeros, whether or not it had them. A short month beside spaces comes
+    back in full if its pseudonym was "May".
+    """
     return _rewrite_all(docs, Feistel(key, inverse=True))
 
 

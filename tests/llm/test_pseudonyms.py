@@ -2,6 +2,7 @@
 
 import re
 from datetime import datetime
+from ipaddress import IPv6Address
 
 import pytest
 
@@ -20,10 +21,17 @@ VALUES = {
     "DE89370400440532013000": ("iban", personal_formats.passes_mod_97),
     "078-05-1120": ("ssn", personal_formats.is_social_security_number),
     "192.0.02.255": ("ip", personal_formats.is_ip_address),
+    "2001:db8:85a3::8a2e:0370:7334": ("ipv6", IPv6Address),
+    "FE80::1FF:FE23:4567:890A": ("ipv6", lambda address: IPv6Address(address).is_link_local),
+    "00:00:5e:00:53:af": ("mac", lambda address: address.startswith("00:")),
+    "00-00-5E-00-53-01": ("mac", lambda address: bytes.fromhex(address.replace("-", ""))),
     "+1 (555) 555-0100": ("phone", lambda number: number.startswith("+1 (")),
     "+44 20 7946 0000": ("phone", lambda number: number.startswith("+44")),
     "Ann.Lee7@example.com": ("email", lambda address: address.endswith("@example.com")),
     "2024-02-29": ("date", datetime.fromisoformat),
+    "2024/02/29": ("date", lambda day: datetime.strptime(day, "%Y/%m/%d")),
+    "12/Mar/2025": ("date", lambda day: datetime.strptime(day, "%d/%b/%Y")),
+    "01-May-1987": ("date", lambda day: datetime.strptime(day, "%d-%b-%Y")),
     "25/12/1999": ("date", lambda day: datetime.strptime(day, "%d/%m/%Y").day > 12),
 }
 
@@ -69,11 +77,33 @@ def test_values_that_are_not_valid_stay():
     assert replaced(text) == text
 
 
+@pytest.mark.parametrize(
+    "text",
+    ["rows[2000::2]", "face::add::bad", "2025:10:22:07", "25-03-12-10-22-07", "12:f8:7e:78:61:b4:bf:e2", "30 Feb 2024"],
+)
+def test_code_times_and_key_fingerprints_are_not_taken_for_personal_values(text):
+    assert replaced(text) == text
+
+
+def test_an_ipv6_address_has_one_pseudonym_however_it_is_shortened():
+    spellings = ["2001:db8::a:17", "2001:DB8:0:0:0:0:A:17", "2001:0db8:0000:0000:0000:0000:000a:0017"]
+    (pseudonym,) = {IPv6Address(replaced(spelling)) for spelling in spellings}
+    assert pseudonym != IPv6Address(spellings[0])
+    assert replaced("[2001:db8::a:17]:443, 2001:db8::a:17: refused") == f"[{pseudonym}]:443, {pseudonym}: refused"
+
+
+def test_a_log_line_loses_its_client_and_day_and_nothing_else():
+    line = '{} - - [{}:10:22:07 -0400] "GET /feed.xml HTTP/1.1" 200 5120'
+    values = ["192.0.2.17", "12/Mar/2025"]
+    assert replaced(line.format(*values)) == line.format(*map(replaced, values))
+
+
 def test_equal_values_stay_linked_across_layouts():
     assert replaced("4111 1111 1111 1111").replace(" ", "") == replaced("4111111111111111")
     assert re.sub(r"\D", "", replaced("+1 (555) 555-0100")) == "1" + replaced("555.555.0100").replace(".", "")
     assert replaced("ANN@EXAMPLE.COM").lower() == replaced("ann@example.com")
     layouts = {"1999-03-04": "%Y-%m-%d", "4.3.1999": "%d.%m.%Y", "03/04/1999": "%m/%d/%Y", "March 4, 1999": "%B %d, %Y"}
+    layouts |= {"1999/3/4": "%Y/%m/%d", "04/Mar/1999": "%d/%b/%Y", "4 Mar 1999": "%d %b %Y", "Mar 4, 1999": "%b %d, %Y"}
     assert len({datetime.strptime(replaced(text), layout) for text, layout in layouts.items()}) == 1
 
 
