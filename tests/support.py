@@ -1,7 +1,10 @@
 """Building small inputs and comparing results."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import datetime, timedelta, timezone
+from threading import Event
 
 import duckdb
 import pyarrow as pa
@@ -117,3 +120,25 @@ def days_scanned(result):
     """The dates in the partition filters of the scans of ``result``."""
     filters = re.findall(r"PartitionFilters: \[(.*?)\]", executed_plan(result))
     return set(re.findall(r"\d{4}-\d\d-\d\d", " ".join(filters)))
+
+
+@contextmanager
+def losing_shuffle_output(spark):
+    """Tell Spark, as each job starts, that its worker is gone with all shuffle output. Yields those jobs' ids."""
+    context, tracker = spark._jsc.sc(), spark.sparkContext.statusTracker()
+    scheduler, host = context.dagScheduler(), context.env().blockManager().blockManagerId().host()
+    hit, finished = set(), Event()
+
+    def strike():
+        while not finished.wait(0.002):
+            if running := set(tracker.getActiveJobsIds()) - hit:
+                scheduler.workerRemoved("worker", host, "lost for the test")
+                hit.update(running)
+
+    with ThreadPoolExecutor(1) as pool:
+        striking = pool.submit(strike)
+        try:
+            yield hit
+        finally:
+            finished.set()
+        striking.result()
