@@ -9,13 +9,15 @@ of a text or of a word. The tokenizer file is read where the job is submitted, a
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logtide.llm.texts import ids_and_texts, map_values
+from logtide.llm.texts import SLICE_BYTES, ids_and_texts, map_values
 from logtide.llm.transducers import TextDecoder, TextEncoder
 from logtide.llm.vocabulary import Vocabulary
 
@@ -38,15 +40,31 @@ class _Codec:
         self._vocabulary, self._readable = Vocabulary(path), readable
         self._encoder = self._decoder = None
 
-    def encode(self, text: str) -> np.ndarray:
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
         encoder = self._encoder = self._encoder or TextEncoder(self._vocabulary)
-        parts = (encoder.feed(text[at : at + _STEP], at + _STEP >= len(text)) for at in range(0, len(text), _STEP))
-        return np.frombuffer(b"".join(parts), "<i4")
+        stable = (tokens for parts in _feedings(texts) for tokens in encoder.feed_all(parts))
+        return [np.frombuffer(b"".join(islice(stable, len(_steps(text)))), "<i4") for text in texts]
 
     def decode(self, ids: np.ndarray) -> str:
         decoder = self._decoder = self._decoder or TextDecoder(self._vocabulary, self._readable)
-        steps = range(0, len(ids), _STEP)
-        return "".join(decoder.feed(ids[at : at + _STEP].tolist(), at + _STEP >= len(ids)) for at in steps)
+        return "".join(decoder.feed(ids[at : at + _STEP], at + _STEP >= len(ids)) for at in _steps(ids))
+
+
+def _steps(values: str | np.ndarray) -> range:
+    return range(0, len(values), _STEP)
+
+
+def _feedings(texts: list[str]) -> Iterator[list[tuple[str, bool]]]:
+    """The parts of the texts, each with whether it ends its text, in lists of bounded total length."""
+    parts, length = [], 0
+    for text in texts:
+        for at in _steps(text):
+            parts.append((text[at : at + _STEP], at + _STEP >= len(text)))
+            length += len(parts[-1][0])
+            if length >= 2 * SLICE_BYTES:
+                yield parts
+                parts, length = [], 0
+    yield parts
 
 
 def encode(docs: DataFrame, path: str) -> DataFrame:
@@ -54,7 +72,7 @@ def encode(docs: DataFrame, path: str) -> DataFrame:
     codec = _Codec(path)
 
     def run(texts: pa.Array) -> list[list[np.ndarray]]:
-        return [[codec.encode(text) for text in texts.to_pylist()]]
+        return [codec.encode(texts.to_pylist())]
 
     return map_values(ids_and_texts(docs), run, "ids array<int>")
 
@@ -82,7 +100,7 @@ def round_trip(docs: DataFrame, path: str, readable: bool = False) -> DataFrame:
     codec = _Codec(path, readable)
 
     def run(texts: pa.Array) -> tuple[list[bytes], list[str]]:
-        encoded = [codec.encode(text) for text in texts.to_pylist()]
+        encoded = codec.encode(texts.to_pylist())
         return [ids.tobytes() for ids in encoded], [codec.decode(ids) for ids in encoded]
 
     return map_values(ids_and_texts(docs), run, "packed_ids binary, decoded string")

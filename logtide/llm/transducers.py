@@ -6,31 +6,42 @@ import codecs
 import re
 import struct
 import unicodedata
-from collections.abc import Callable, Iterable
+from collections.abc import Iterator, Sequence
 from itertools import pairwise
+from typing import NamedTuple
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 
 from logtide.llm.vocabulary import Vocabulary
 
 # The word patterns decide by fewer characters than this, as between "'re" and "'" followed by "r".
 _PATTERN_REACH = 4
 
-_MEMO_ENTRIES = 500_000
-_MEMO_KEY_LENGTH = 48
+# Words that are merged side by side take as many steps as the longest has bytes, so longer ones go alone.
+_SIDE_BY_SIDE_BYTES = 128
+
+
+class _Stretch(NamedTuple):
+    """Words that have ended, between the stable tokens of what came before and after them."""
 
+    before: bytes
+    words: list[str]
+    after: bytes = b""
 
-class _Memo(dict):
-    """The results of a function for a bounded number of short arguments."""
 
-    def __init__(self, compute: Callable):
-        self._compute = compute
+def _flat(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of a whole array of large strings or binaries, and the edges of its values among them."""
+    _, edges, data = values.buffers()
+    edges = np.frombuffer(edges, np.int64, len(values) + 1)
+    return np.frombuffer(data, np.uint8, edges[-1]), edges
 
-    def __missing__(self, key):
-        value = self._compute(key)
-        if len(key) <= _MEMO_KEY_LENGTH:
-            if len(self) >= _MEMO_ENTRIES:
-                self.clear()
-            self[key] = value
-        return value
+
+def _without(matrix: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Each column without its entry ``at``."""
+    moves_up = np.arange(len(matrix) - 1, dtype=np.int32)[:, None] >= at
+    return matrix[:-1] + moves_up * (matrix[1:] - matrix[:-1])
 
 
 def _pack(ids: list[int]) -> bytes:
@@ -46,6 +57,9 @@ class WordEncoder:
     def __init__(self, vocabulary: Vocabulary):
         self._vocabulary = vocabulary
         self._window = 3 * max(vocabulary.lookahead, *vocabulary.token_lengths)
+        self._byte_ids = np.array([vocabulary.byte_ids, vocabulary.last_byte_ids], np.int32)
+        self._merged_ids = np.array(vocabulary.merged_ids, np.int32)
+        self._pairs = pd.Index([left << 32 | right for left, right in vocabulary.merges])
         self.held = b""
 
     def feed(self, data: bytes) -> bytes:
@@ -73,6 +87,57 @@ class WordEncoder:
         symbols[-1] = self._vocabulary.last_byte_ids[data[-1]]
         return stable + _pack(self._merge(symbols))
 
+    def encode_ended(self, words: list[str]) -> pa.Array:
+        """The packed tokens of each word. All have ended, so all their tokens are stable; equal ones merge once."""
+        distinct = pa.array(words, pa.large_string()).dictionary_encode()
+        data, edges = _flat(distinct.dictionary)
+        starts, lengths, lasts = edges[:-1], np.diff(edges), edges[1:] - 1
+        tokens = self._byte_ids[0][data]
+        tokens[lasts] = self._byte_ids[1][data[lasts]]
+        short = lengths <= _SIDE_BY_SIDE_BYTES
+        self._merge_side_by_side(tokens, starts[short], lengths[short])
+        held, self.held = self.held, b""
+        for start, length in zip(starts[~short], lengths[~short]):
+            own = np.frombuffer(self.finish(data[start : start + length].tobytes()), "<i4")
+            tokens[start : start + length] = np.pad(own, (0, length - len(own)), constant_values=-1)
+        self.held = held
+        kept = np.flatnonzero(tokens >= 0)
+        buffers = [None, pa.py_buffer(4 * np.searchsorted(kept, edges)), pa.py_buffer(tokens[kept].astype("<u4"))]
+        return pa.Array.from_buffers(pa.large_binary(), len(starts), buffers).take(distinct.indices)
+
+    def _merge_side_by_side(self, tokens: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> None:
+        """Merge the words in ``tokens`` in place, and fill what is left of each word's room with -1.
+
+        Words of equal length are the columns of a matrix. In one step each takes its best merge, the leftmost of
+        equals, and joins the words that are one token shorter, or has none and leaves.
+        """
+        longest, never = int(lengths.max(initial=1)), len(self._merged_ids)
+        homes = np.zeros(0, np.int64)
+        symbols, ranks = np.zeros((longest, 0), np.int32), np.zeros((longest - 1, 0), np.int32)
+        for length in range(longest, 1, -1):
+            places, joining = np.arange(length, dtype=np.int32)[:, None], starts[lengths == length]
+            fresh = tokens[joining + places]
+            tokens[joining + places] = -1
+            homes, symbols = np.append(homes, joining), np.hstack([symbols, fresh])
+            ranks = np.hstack([ranks, self._ranks(fresh[:-1], fresh[1:])])
+
+            best, at = np.divmod((ranks * length + places[:-1]).min(axis=0), length)
+            leaving, merging = np.flatnonzero(best == never), np.flatnonzero(best < never)
+            tokens[homes[leaving] + places] = symbols.take(leaving, axis=1)
+            homes, at, made = homes[merging], at[merging], self._merged_ids[best[merging]]
+            symbols, ranks = (_without(matrix.take(merging, axis=1), at) for matrix in (symbols, ranks))
+            symbols[at, np.arange(len(at))] = made
+            words = np.flatnonzero(at > 0)
+            ranks[at[words] - 1, words] = self._ranks(symbols[at[words] - 1, words], made[words])
+            words = np.flatnonzero(at < length - 2)
+            ranks[at[words], words] = self._ranks(made[words], symbols[at[words] + 1, words])
+        tokens[homes] = symbols[0]
+
+    def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Each pair's place in the merge list, or the list's length if it is not listed."""
+        found = self._pairs.get_indexer((left.astype(np.int64) << 32 | right).ravel())
+        return np.where(found < 0, len(self._pairs), found).astype(np.int32).reshape(left.shape)
+
     def _merge(self, symbols: list[int]) -> list[int]:
         rank_after, made = self._vocabulary.merge_ranks, self._vocabulary.merged_ids
         never = len(made)
@@ -102,9 +167,6 @@ class TextEncoder:
         self._special = re.compile(f"({'|'.join(map(re.escape, specials)) or '(?!)'})")
         self._special_reach = max(map(len, specials), default=1)
         self._raw = self._normalized = ""
-        # The word encoder starts every word in the same state, so its output for a word can be remembered.
-        finish = self._word.finish
-        self._known_words = _Memo(lambda word: finish(word.encode()))
 
     @property
     def held(self) -> int:
@@ -113,16 +175,35 @@ class TextEncoder:
 
     def feed(self, text: str, last: bool = False) -> bytes:
         """Take more text and return the tokens that became stable. After the ``last`` part a new text begins."""
+        return self.feed_all([(text, last)])[0]
+
+    def feed_all(self, parts: Sequence[tuple[str, bool]]) -> list[bytes]:
+        """``feed`` each text and its ``last`` in turn. The words that end in any of them are merged together."""
+        taken = [list(self._take(text, last)) for text, last in parts]
+        words: list[str] = []
+        for stretches in taken:
+            for stretch in stretches:
+                words += stretch.words
+        tokens, edges = _flat(self._word.encode_ended(words))
+        stable, stop = [], 0
+        for stretches in taken:
+            pieces = []
+            for before, own, after in stretches:
+                start, stop = stop, stop + len(own)
+                pieces += [before, tokens[edges[start] : edges[stop]], after]
+            stable.append(b"".join(pieces))
+        return stable
+
+    def _take(self, text: str, last: bool) -> Iterator[_Stretch]:
         *closed, rest = self._special.split(self._raw + text)
-        tokens = [
-            self._encode_words(plain, True) + _pack([self._vocabulary.special_ids[special]])
-            for plain, special in zip(closed[::2], closed[1::2])
-        ]
+        for plain, special in zip(closed[::2], closed[1::2]):
+            yield self._take_words(plain, True)
+            yield _Stretch(_pack([self._vocabulary.special_ids[special]]), [])
         cut = len(rest) if last else _starter_before(rest, len(rest) - self._special_reach)
         self._raw = rest[cut:]
-        return b"".join(tokens) + self._encode_words(rest[:cut], last)
+        yield self._take_words(rest[:cut], last)
 
-    def _encode_words(self, raw: str, last: bool) -> bytes:
+    def _take_words(self, raw: str, last: bool) -> _Stretch:
         text = self._normalized + self._vocabulary.normalize(raw)
         words = self._vocabulary.words(text)
         start = resume = len(text)
@@ -134,8 +215,7 @@ class TextEncoder:
             resume = max(start, end - _PATTERN_REACH)
         self._normalized = text[resume:]
         continued = self._word.finish(words.pop(0).encode()) if words and self._word.held else b""
-        whole = b"".join(map(self._known_words.__getitem__, words))
-        return continued + whole + self._word.feed(text[start:resume].encode())
+        return _Stretch(continued, words, self._word.feed(text[start:resume].encode()))
 
 
 def _starter_before(text: str, at: int) -> int:
@@ -153,16 +233,20 @@ class TextDecoder:
 
     def __init__(self, vocabulary: Vocabulary, readable: bool = False):
         spelled_out = not (readable or vocabulary.decodes_bytes)
-        self._bytes = vocabulary.spellings() if spelled_out else vocabulary.contents()
+        known = vocabulary.spellings() if spelled_out else vocabulary.contents()
         self._separator = b" " if spelled_out else b""
+        # The last entry is empty and stands for all ids outside the vocabulary.
+        entries = [self._separator + known[token] if token in known else b"" for token in range(max(known) + 2)]
+        self._bytes = pa.array(entries, pa.large_binary())
         self._unfinished, self._started = b"", False
 
-    def feed(self, ids: Iterable[int], last: bool = False) -> str:
+    def feed(self, ids: Sequence[int], last: bool = False) -> str:
         """Take more ids and return the characters that they complete. After the ``last`` a new text begins."""
-        data = self._separator.join(filter(None, map(self._bytes.get, ids)))
-        joint = self._separator if data and self._started else b""
+        entries = np.minimum(np.asarray(ids, np.int64).view(np.uint64), len(self._bytes) - 1)
+        data = _flat(self._bytes.take(entries))[0].tobytes()
+        skipped = 0 if self._started else len(self._separator)
         self._started = not last and (self._started or bool(data))
-        data = self._unfinished + joint + data
+        data = self._unfinished + data[skipped:]
         text, used = codecs.utf_8_decode(data, "replace", last)
         self._unfinished = data[used:]
         return text

@@ -35,6 +35,10 @@ _PLAIN = "".join(chr(code) for code in (*range(0x250), *range(0x2010, 0x2028)) i
 _NOT_PLAIN = re.compile(f"[^{re.escape(_PLAIN)}]")
 
 
+def _is_plain(text: str) -> bool:
+    return text.isascii() or not _NOT_PLAIN.search(text)
+
+
 def _for_plain_text(pattern: str) -> re.Pattern:
     for category in "LN":
         members = "".join(letter for letter in _PLAIN if unicodedata.category(letter).startswith(category))
@@ -78,9 +82,10 @@ class Vocabulary:
         self.special_ids = {token["content"]: token["id"] for token in description["added_tokens"]}
         self.byte_ids = [ids[letter] for letter in _LETTERS]
         self.last_byte_ids = [ids[letter + suffix] for letter in _LETTERS]
+        self.merges = [(ids[left], ids[right]) for left, right in model["merges"]]
         self.merge_ranks: list[dict[int, int]] = [{} for _ in range(max(ids.values()) + 1)]
-        for rank, (left, right) in enumerate(model["merges"]):
-            self.merge_ranks[ids[left]][ids[right]] = rank
+        for rank, (left, right) in enumerate(self.merges):
+            self.merge_ranks[left][right] = rank
         self.merged_ids = [ids[left + right] for left, right in model["merges"]]
         self.token_lengths = [0] * len(self.merge_ranks)
         for token, number in ids.items():
@@ -91,11 +96,11 @@ class Vocabulary:
     def normalize(self, text: str) -> str:
         if self._normalizer is None:
             return text
-        return self._normalizer.normalize_str(text) if _NOT_PLAIN.search(text) else text.lower()
+        return text.lower() if _is_plain(text) else self._normalizer.normalize_str(text)
 
     def words(self, text: str) -> list[str]:
         """The words of normalised text. No merge crosses a word's edge, and only white space lies between words."""
-        if _NOT_PLAIN.search(text):
+        if not _is_plain(text):
             return [text[start:end] for _, (start, end) in self._splitter.pre_tokenize_str(text)]
         return self._plain_word.findall(text)
 

@@ -31,7 +31,8 @@ def unpack(packed):
 
 
 def in_pieces(machine, values, step):
-    return [machine.feed(values[at : at + step]) for at in range(0, len(values), step)] + [machine.feed("", True)]
+    results = [machine.feed(values[at : at + step]) for at in range(0, len(values), step)]
+    return results + [machine.feed(values[:0], True)]
 
 
 @settings(max_examples=300, deadline=None, database=None, derandomize=True)
@@ -41,6 +42,27 @@ def test_a_text_cut_anywhere_encodes_as_the_library_does(machines, text, step):
     assert unpack(b"".join(in_pieces(encoder, text, step))) == library.encode(text, add_special_tokens=False).ids
 
 
+@settings(max_examples=100, deadline=None, database=None, derandomize=True)
+@given(texts=st.lists(TEXTS, max_size=6), step=st.integers(1, 40))
+def test_texts_that_are_fed_together_each_get_their_own_tokens(machines, texts, step):
+    library, encoder, _, _ = machines
+    parts = [(text[at : at + step], at + step > len(text)) for text in texts for at in range(0, len(text) + 1, step)]
+    encoded = [[]]
+    for (_, last), tokens in zip(parts, encoder.feed_all(parts), strict=True):
+        encoded[-1] += unpack(tokens)
+        encoded += [[]] * last
+    assert encoded[:-1] == [library.encode(text, add_special_tokens=False).ids for text in texts]
+
+
+def test_words_of_every_length_merge_rightly_beside_a_word_that_has_not_ended(machines):
+    library, encoder, _, _ = machines
+    random = Random(2)
+    words = ["".join(random.choices("etaoinéh", k=length)) for length in (*range(1, 140), 2500, 30)]
+    text = " ".join(words + ["a" * length for length in range(1, 20)] + words)
+    tokens = encoder.feed(text) + encoder.feed("s", True)
+    assert unpack(tokens) == library.encode(f"{text}s", add_special_tokens=False).ids
+
+
 def test_every_latin_character_is_classed_and_cased_as_the_library_does(machines):
     library, encoder, _, _ = machines
     for code in (*range(0x300), *range(0x2000, 0x2070)):
