@@ -29,12 +29,16 @@ _MOST_LANES = 65_536
 _BUCKETS = 2**32
 
 
-def text_identities(docs: DataFrame, block_bytes: int = BLOCK_BYTES, rows_per_lane: int = ROWS_PER_LANE) -> DataFrame:
+def text_identities(
+    docs: DataFrame, block_bytes: int = BLOCK_BYTES, rows_per_lane: int = ROWS_PER_LANE, digests: bool = False
+) -> DataFrame:
     """Each ``doc_id`` with a ``level`` and a ``name``, which are both equal exactly for equal texts.
 
-    The text is shuffled once. A document leaves at the level where it has one name, and each level halves the rest.
+    The text is read twice and shuffled once. A document leaves at the level where it has one name, and each level
+    halves the rest. Names hold within one run only. With ``digests``, the ``text_sha256`` of the normalised text is
+    taken on the way, by which runs can be compared; it decides nothing.
     """
-    names, crowded = _name(_blocks(docs, block_bytes), rows_per_lane)
+    names, crowded = _name(_blocks(docs, block_bytes, digests), rows_per_lane)
     most_blocks = names.agg(F.max("parts")).first()[0] or 1
     levels = [names]
     for _ in range((most_blocks - 1).bit_length()):
@@ -42,17 +46,22 @@ def text_identities(docs: DataFrame, block_bytes: int = BLOCK_BYTES, rows_per_la
         names, crowded = _name(_pairs(names.filter(F.col("parts") > 1)), rows_per_lane if crowded else None)
         levels.append(names)
     return union_all(
-        names.filter(F.col("parts") == 1).select("doc_id", F.lit(level).alias("level"), "name")
+        names.filter(F.col("parts") == 1).select("doc_id", F.lit(level).alias("level"), "name", *_carried(names))
         for level, names in enumerate(levels)
     ).distinct()
 
 
-def exact_duplicates(docs: DataFrame, block_bytes: int = BLOCK_BYTES, rows_per_lane: int = ROWS_PER_LANE) -> DataFrame:
-    """Each ``doc_id`` with ``keep_id``, the largest id of its text, its ``group_size`` and whether it is ``kept``."""
-    identities = materialize(text_identities(docs, block_bytes, rows_per_lane))
+def exact_duplicates(
+    docs: DataFrame, block_bytes: int = BLOCK_BYTES, rows_per_lane: int = ROWS_PER_LANE, digests: bool = False
+) -> DataFrame:
+    """Each ``doc_id`` with ``keep_id``, the largest id of its text, its ``group_size`` and whether it is ``kept``.
+
+    With ``digests``, the ``text_sha256`` of the normalised text follows.
+    """
+    identities = materialize(text_identities(docs, block_bytes, rows_per_lane, digests))
     groups = identities.groupBy("level", "name").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
     return join_summary(identities, groups, ["level", "name"]).select(
-        "doc_id", "keep_id", "group_size", (F.col("doc_id") == F.col("keep_id")).alias("kept")
+        "doc_id", "keep_id", "group_size", (F.col("doc_id") == F.col("keep_id")).alias("kept"), *_carried(identities)
     )
 
 
@@ -64,14 +73,21 @@ def drop_exact_duplicates(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> Da
     return kept if repeated.isEmpty() else kept.dropDuplicates(["doc_id", "text"])
 
 
-def _blocks(docs: DataFrame, block_bytes: int) -> DataFrame:
+def _carried(rows: DataFrame) -> list[str]:
+    """The columns that travel with a document's first part from level to level."""
+    return [name for name in rows.columns if name == "text_sha256"]
+
+
+def _blocks(docs: DataFrame, block_bytes: int, digests: bool) -> DataFrame:
     """Each text as ``parts`` blocks of ``content``. An empty text is one empty block."""
     named = ids_and_texts(docs).filter(F.col("doc_id").isNotNull())
     texts = named.select("doc_id", lower_ascii(F.col("text")).cast("binary").alias("bytes"))
     parts = F.greatest(F.ceil(F.length("bytes") / block_bytes), F.lit(1)).cast("int")
     positions = F.explode(F.sequence(F.lit(0), parts - 1)).alias("position")
     block = F.col("bytes").substr(F.col("position") * block_bytes + 1, F.lit(block_bytes))
-    return texts.select("*", positions).select("doc_id", "position", parts.alias("parts"), block.alias("content"))
+    digest = [F.when(F.col("position") == 0, F.sha2("bytes", 256)).alias("text_sha256")] if digests else []
+    blocks = texts.select("*", positions)
+    return blocks.select("doc_id", "position", parts.alias("parts"), block.alias("content"), *digest)
 
 
 def _pairs(names: DataFrame) -> DataFrame:
@@ -81,13 +97,14 @@ def _pairs(names: DataFrame) -> DataFrame:
         return F.max(F.when(F.col("position") % 2 == parity, F.col("name")).otherwise(0))
 
     halved = [F.shiftright("position", 1).alias("position"), F.shiftright(F.col("parts") + 1, 1).alias("parts")]
-    return names.groupBy("doc_id", *halved).agg(F.array(side(0), side(1)).alias("content"))
+    carried = [F.max(name).alias(name) for name in _carried(names)]
+    return names.groupBy("doc_id", *halved).agg(F.array(side(0), side(1)).alias("content"), *carried)
 
 
 def _name(parts: DataFrame, rows_per_lane: int | None) -> tuple[DataFrame, bool]:
     """Replace each row's ``content`` with its ``name``, and tell whether any content was crowded."""
     parts = parts.withColumn("hash", F.xxhash64("content"))
-    kept = ["doc_id", "position", "parts"]
+    kept = ["doc_id", "position", "parts", *_carried(parts)]
     crowds = None if rows_per_lane is None else _crowds(parts, rows_per_lane)
     if crowds is None or crowds.isEmpty():
         return materialize(_sort_into_names(parts, F.col("hash")).select(*kept, "name")), False

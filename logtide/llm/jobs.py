@@ -24,7 +24,7 @@ from logtide.llm import (
     toxicity,
 )
 from logtide.llm.license_templates import MENTIONS
-from logtide.llm.texts import lower_ascii, whole_text
+from logtide.llm.texts import whole_text
 from logtide.relational import spread
 from logtide.sources.archive import table_path
 
@@ -96,9 +96,7 @@ def pseudonymize_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def group_exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of equal texts, the one of them that stays, and a digest of the normalised text."""
-    docs = read(spark, data_dir)
-    digests = docs.select("doc_id", F.sha2(lower_ascii(whole_text()), 256).alias("text_sha256"))
-    return exact_dedup.exact_duplicates(docs).join(digests, "doc_id")
+    return exact_dedup.exact_duplicates(read(spark, data_dir), digests=True)
 
 
 def assign_shards(spark: SparkSession, data_dir: str) -> DataFrame:

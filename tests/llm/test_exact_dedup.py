@@ -1,3 +1,4 @@
+from hashlib import sha256
 from random import Random
 
 import pytest
@@ -24,8 +25,17 @@ def expected_groups(texts):
 
 @pytest.mark.parametrize("block_bytes, rows_per_lane", [(3, 1000), (5, 10)])
 def test_names_are_equal_exactly_for_equal_texts(spark, block_bytes, rows_per_lane):
-    found = exact_dedup.exact_duplicates(corpus(spark, similar_texts()), block_bytes, rows_per_lane)
-    assert sorted_rows(found) == expected_groups(similar_texts())
+    texts = similar_texts()
+    found = exact_dedup.exact_duplicates(corpus(spark, texts), block_bytes, rows_per_lane, digests=True)
+    digests = [sha256(lower_ascii(text).encode()).hexdigest() for text in texts]
+    assert sorted_rows(found) == [(*group, digest) for group, digest in zip(expected_groups(texts), digests)]
+
+
+def test_a_repeated_row_is_reported_once(spark):
+    docs = corpus(spark, [(1, "two blocks"), (2, "Two Blocks"), (2, "Two Blocks")])
+    digest = sha256(b"two blocks").hexdigest()
+    found = exact_dedup.exact_duplicates(docs, block_bytes=8, digests=True)
+    assert sorted_rows(found) == [(1, 2, 2, False, digest), (2, 2, 2, True, digest)]
 
 
 def test_colliding_hashes_join_no_texts(spark, monkeypatch):
