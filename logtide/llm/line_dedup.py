@@ -54,16 +54,32 @@ def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
     """Each row's ``doc_id``, the ``text`` of its kept lines, its ``n_lines`` before and the ``n_dropped``."""
     lines = F.octet_length("text") - F.octet_length(F.replace("text", F.lit("\n"))) + 1
     dropped_runs = F.filter("keep_runs", lambda _, place: place % 2 == 1)
-    changed = F.when(F.col("keep_runs").isNotNull(), F.col("text").cast("binary"))
-    marked = ids_and_texts(docs).join(broadcast_if_small(bitmaps, 56 + 4 * F.size("keep_runs")), "doc_id", "left")
-    return marked.select(
+    return _with_bitmaps(ids_and_texts(docs), bitmaps).select(
         "doc_id",
-        F.coalesce(F.arrow_udf(_kept_texts, "binary")(changed, "keep_runs").cast("string"), "text").alias("text"),
+        _kept_text(F.col("text")).alias("text"),
         lines.cast("long").alias("n_lines"),
         F.zeroifnull(F.aggregate(dropped_runs, F.lit(0), lambda a, b: a + b)).cast("long").alias("n_dropped"),
     )
 
 
+def drop_repeated_lines(docs: DataFrame, min_length: int = 20, min_documents: int = 3) -> DataFrame:
+    """All rows and columns of ``docs``, with only the kept lines in ``text``. A null text stays null."""
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.struct("*").alias("document"))
+    marked = _with_bitmaps(rows, keep_bitmaps(docs, min_length, min_documents))
+    shortened = F.col("document").withField("text", _kept_text(F.col("document.text")))
+    return marked.select(shortened.alias("document")).select("document.*")
+
+
+def _with_bitmaps(rows: DataFrame, bitmaps: DataFrame) -> DataFrame:
+    return rows.join(broadcast_if_small(bitmaps, 56 + 4 * F.size("keep_runs")), "doc_id", "left")
+
+
+def _kept_text(text: Column) -> Column:
+    """The lines of ``text`` that its row's ``keep_runs`` keep. A text that loses none does not leave the JVM."""
+    changed = F.when(F.col("keep_runs").isNotNull(), text.cast("binary"))
+    return F.coalesce(F.arrow_udf(_kept_texts, "binary")(changed, "keep_runs").cast("string"), text)
+
+
 def _line_hashes(docs: DataFrame, min_length: int) -> DataFrame:
     named = ids_and_texts(docs).filter(F.col("doc_id").isNotNull())
     lines = named.select("doc_id", F.posexplode(F.split("text", "\n")).alias("position", "line"))

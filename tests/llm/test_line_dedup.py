@@ -58,6 +58,18 @@ def test_bitmaps_are_run_lengths_and_only_distinct_named_documents_count(spark):
     ]
 
 
+def test_a_corpus_loses_its_repeated_lines_and_keeps_all_rows_and_other_columns(spark):
+    texts = [(None, TWENTY), (1, f"a\n{TWENTY}\nb"), (2, TWENTY), (2, TWENTY), (3, TWENTY), (4, None), (5, "")]
+    docs = corpus(spark, texts)
+
+    cleaned = line_dedup.drop_repeated_lines(docs)
+
+    assert cleaned.dtypes == docs.dtypes
+    expected = [texts[0], (1, "a\nb"), (2, ""), (2, ""), *texts[4:]]
+    found = sorted_rows(cleaned, "doc_id", "text", "keep_runs", "document")
+    assert found == [(*row, "extra", "extra") for row in expected]
+
+
 def test_a_row_that_is_repeated_very_often_is_spread_over_ranges_and_counts_once(spark, monkeypatch):
     staged = []
     monkeypatch.setattr(line_dedup, "materialize", lambda rows: staged.append(materialize(rows)) or staged[-1])
