@@ -19,6 +19,11 @@ from logtide.folders import materialize
 # Keys are broadcast as 8-byte hashes, so this bounds the broadcast to some tens of megabytes.
 BROADCAST_KEY_LIMIT = 1_000_000
 
+# More keys are broadcast as a Bloom filter with 16 bits for each, in at most this many blocks of 128 bytes.
+FILTER_BLOCK_LIMIT = 250_000
+_KEYS_PER_BLOCK = 64
+_WORDS_PER_BLOCK = 16
+
 # A key is busy if it has at least this many rows and is among this many most frequent keys.
 BUSY_KEY_ROWS = 5_000
 BUSY_KEYS = 100_000
@@ -149,15 +154,33 @@ def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how:
 
 
 def narrow_to(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Drop rows whose keys are not ``wanted`` ahead of a shuffle, if few enough keys are wanted to broadcast.
+    """Drop rows whose keys are not ``wanted`` ahead of a shuffle, by a broadcast of bounded size.
 
-    This only saves work. Other rows may remain, all of them when many keys are wanted, so the caller must
-    still match exactly. ``wanted`` is read twice and should be materialized.
+    This only saves work. Other rows may remain, under 1% of them up to 16 million wanted keys and gradually more
+    beyond, so the caller must still match exactly. ``wanted`` is read twice and should be materialized.
     """
-    if wanted.count() > BROADCAST_KEY_LIMIT:
-        return rows
+    count = wanted.count()
     hashes = wanted.select(F.xxhash64(*keys).alias("_wanted"))
-    return rows.join(F.broadcast(hashes), F.xxhash64(*keys) == F.col("_wanted"), "left_semi")
+    if count <= BROADCAST_KEY_LIMIT:
+        return rows.join(F.broadcast(hashes), F.xxhash64(*keys) == F.col("_wanted"), "left_semi")
+    blocks = min(count // _KEYS_PER_BLOCK + 1, FILTER_BLOCK_LIMIT)
+    block, word, bits = _filter_place("_wanted", blocks)
+    words = (F.bit_or(F.when(word == number, bits).otherwise(0)) for number in range(_WORDS_PER_BLOCK))
+    bloom_filter = hashes.groupBy(block.alias("_block")).agg(F.array(*words).alias("_words"))
+    block, word, bits = _filter_place("_hash", blocks)
+    passes = (block == F.col("_block")) & (F.get("_words", word).bitwiseAND(bits) == bits)
+    hashed = compute_once(rows, _hash=F.xxhash64(*keys))
+    return hashed.join(F.broadcast(bloom_filter), passes, "left_semi").drop("_hash")
+
+
+def _filter_place(hashed: str, blocks: int) -> tuple[Column, Column, Column]:
+    """The block of a Bloom filter, the word in it and the mask of up to four bits that stand for a 64-bit hash."""
+
+    def part(lowest_bit: int, choices: int) -> Column:
+        return (F.shiftrightunsigned(hashed, lowest_bit) % choices).cast("int")
+
+    bits = (F.call_function("shiftleft", F.lit(1).cast("long"), part(lowest, 64)) for lowest in (0, 6, 12, 18))
+    return part(32, blocks), part(24, _WORDS_PER_BLOCK), reduce(lambda left, right: left.bitwiseOR(right), bits)
 
 
 def latest_per_key(writes: DataFrame, key: Sequence[str], version: str) -> DataFrame:

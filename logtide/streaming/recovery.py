@@ -36,6 +36,7 @@ SUCCESSES = TableLayout(
 )
 
 _TARGET = ["client_ip", "path"]
+_SLOT = [*_TARGET, "slot"]
 
 
 def start_failure_recovery(group: StreamGroup, events: DataFrame, folder: str, minutes: int = RETRY_MINUTES) -> None:
@@ -74,9 +75,11 @@ def failures_in_reach(failures: ParquetTable, events: DataFrame, minutes: int =
 
 
 def stored_retries(successes: ParquetTable, failed: DataFrame, minutes: int = RETRY_MINUTES) -> DataFrame:
-    """The stored successes of the clients and paths that newly ``failed``, in the ``minutes`` after any failure."""
+    """The stored successes that may lie in the ``minutes`` after their own client and path newly ``failed``."""
     later = during(successes.read_versions(), "event_time", failed, "failed_at", plus_minutes("failed_at", minutes))
-    return narrow_to(later, failed, _TARGET).drop("day")
+    own_slot = window_start("failed_at", minutes)
+    reached = failed.select(*_TARGET, F.explode(F.array(own_slot, plus_minutes(own_slot, minutes))).alias("slot"))
+    return narrow_to(later.withColumn("slot", window_start("event_time", minutes)), reached, _SLOT).drop("day", "slot")
 
 
 def with_next_success(failures: DataFrame, successes: DataFrame, minutes: int = RETRY_MINUTES) -> DataFrame:
@@ -85,28 +88,29 @@ def with_next_success(failures: DataFrame, successes: DataFrame, minutes: int =
     Time is cut into slots of that length, and a success is offered to its own slot and the one before. Each
     second is read backwards on its own, so a flood's slot brings only one row per second together.
     """
-    slot = [*_TARGET, "slot"]
-    waiting = failures.withColumns({"slot": window_start("failed_at", minutes), "moment": F.col("failed_at")})
+    waiting = failures.withColumn("slot", window_start("failed_at", minutes))
     own_slot = window_start("event_time", minutes)
     offered = successes.select(
         *_TARGET,
-        F.col("event_time").alias("moment"),
         F.col("event_time").alias("succeeded_at"),
         F.explode(F.array(own_slot, plus_minutes(own_slot, -minutes))).alias("slot"),
     )
-    relevant = narrow_to(offered, waiting, slot).distinct()
-    moments = union_all([waiting, relevant]).withColumn("second", F.unix_seconds("moment"))
-
-    def next_success(group: list[str], time: Column) -> Column:
-        later = Window.partitionBy(group).orderBy(-time).rangeBetween(Window.unboundedPreceding, -1)
-        return F.min("succeeded_at").over(later)
-
-    second = [*slot, "second"]
-    seconds = moments.groupBy(second).agg(F.min("succeeded_at").alias("succeeded_at"))
+    moments = union_all([waiting, narrow_to(offered, waiting, _SLOT).distinct()])
+    moment, is_failure = F.coalesce("failed_at", "succeeded_at"), present("failed_at")
+    second = F.unix_seconds(moment)
+
+    # A failure is read ahead of a success at the same instant, which therefore does not resolve it.
+    backwards = Window.partitionBy(*_SLOT, second).orderBy(moment.desc(), F.desc_nulls_last("failed_at"))
+    in_seconds = moments.select(
+        "*",
+        F.min("succeeded_at").over(backwards.rowsBetween(Window.unboundedPreceding, 0)).alias("same_second"),
+        F.lead(F.lit(False), default=True).over(backwards).alias("opens_second"),
+    )
+    later_seconds = Window.partitionBy(_SLOT).orderBy(-second).rangeBetween(Window.unboundedPreceding, -1)
     first = F.coalesce("same_second", "later_second")
     return (
-        moments.withColumn("same_second", next_success(second, F.unix_micros("moment")))
-        .filter(present("failed_at"))
-        .join(seconds.select(*second, next_success(slot, F.col("second")).alias("later_second")), second)
+        in_seconds.filter(is_failure | F.col("opens_second"))
+        .withColumn("later_second", F.min("same_second").over(later_seconds))
+        .filter(is_failure)
         .select(*failures.columns, F.when(first <= plus_minutes("failed_at", minutes), first).alias("recovered_at"))
     )

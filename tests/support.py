@@ -116,6 +116,21 @@ def executed_plan(result):
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def rows_shuffled(result):
+    """How many rows all shuffles of ``result`` wrote together."""
+
+    def written(node):
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return written(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return written(node.plan())
+        own = node.metrics().apply("shuffleRecordsWritten").value() if node.nodeName() == "Exchange" else 0
+        return own + sum(written(node.children().apply(number)) for number in range(node.children().size()))
+
+    result.collect()
+    return written(result._jdf.queryExecution().executedPlan())
+
+
 def days_scanned(result):
     """The dates in the partition filters of the scans of ``result``."""
     filters = re.findall(r"PartitionFilters: \[(.*?)\]", executed_plan(result))

@@ -9,11 +9,13 @@ from logtide import folders, relational
 from logtide.functions.addresses import network
 from logtide.operators import incidents, visits
 from logtide.operators.metrics import rank_clients
-from logtide.plans import ingest, metrics, reports, reports_sql
+from logtide.plans import ingest, metrics, reports, reports_sql, streams, streams_sql
 from logtide.session import session_options
 from logtide.sources.archive import read_events
 from logtide.sources.store import BY_IP
-from tests.support import NOON, assert_matches_sql, executed_plan, frame, sorted_rows
+from logtide.sources.tables import ParquetTable
+from logtide.streaming import recovery
+from tests.support import NOON, assert_matches_sql, at, executed_plan, frame, rows_shuffled, sorted_rows
 
 SKEW_AT_SMALL_SIZE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -40,6 +42,58 @@ def test_results_hold_when_too_many_keys_are_wanted_to_broadcast(spark, odd_arch
     assert_matches_sql(incidents.sliding_spikes(events), odd_archive, reports_sql.SLIDING_IP_SPIKES)
 
 
+def test_rows_are_still_narrowed_when_too_many_keys_are_wanted_to_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(relational, "BROADCAST_KEY_LIMIT", 0)
+    rows = spark.range(100_000).select("id", F.nullif("id", F.lit(0)).cast("string").alias("key"))
+    is_wanted = F.col("id") % 20 == 0
+    narrowed = relational.narrow_to(rows.union(rows), rows.filter(is_wanted), ["key"])
+    wanted, others = narrowed.agg(F.count_if(is_wanted), F.count_if(~is_wanted)).first()
+    assert narrowed.columns == rows.columns
+    assert wanted == 10_000 and others < 1_900
+
+
+def test_results_hold_when_the_filter_of_wanted_keys_overflows(spark, odd_archive, monkeypatch):
+    monkeypatch.setattr(relational, "BROADCAST_KEY_LIMIT", 0)
+    monkeypatch.setattr(relational, "FILTER_BLOCK_LIMIT", 1)
+    for job, sql in [
+        (streams.stream_failure_recovery, streams_sql.STREAM_FAILURE_RECOVERY),
+        (streams.stream_spike_alerts, streams_sql.STREAM_SPIKE_ALERTS),
+    ]:
+        assert_matches_sql(job(spark, odd_archive), odd_archive, sql)
+
+
+def test_successes_far_from_failures_are_not_shuffled_when_failures_are_many(spark, monkeypatch):
+    monkeypatch.setattr(relational, "BROADCAST_KEY_LIMIT", 0)
+    failed = [("a", "/", at(minute)) for minute in range(0, 10_000, 500)]
+    failures = frame(spark, "client_ip string, path string, failed_at timestamp", failed)
+    successes = frame(spark, recovery.SUCCESSES.schema, [("a", "/", at(minute)) for minute in range(10_000)])
+    matched = recovery.with_next_success(failures, successes)
+    assert sorted_rows(matched, "recovered_at") == [(at(minute),) for minute in range(1, 10_000, 500)]
+    assert len(failed) <= rows_shuffled(matched) < 1_000
+
+
+def test_a_stored_success_is_not_matched_again_for_the_failure_of_another_client(spark, folder):
+    successes = ParquetTable(spark, folder, recovery.SUCCESSES)
+    stored = [(client, "/", at(minute)) for client in "ab" for minute in (6, 36)]
+    successes.replace(frame(spark, recovery.SUCCESSES.schema, stored))
+    failed = frame(spark, "client_ip string, path string, failed_at timestamp", [("a", "/", at(1)), ("b", "/", at(35))])
+    assert sorted_rows(recovery.stored_retries(successes, failed)) == [("a", "/", at(6)), ("b", "/", at(36))]
+
+
+def test_sliced_retries_equal_one_search_for_crowded_seconds(spark):
+    random = Random(7)
+    times = [at(m, seconds=s, microseconds=u) for m in (0, 4, 5, 10) for s in (0, 1, 59) for u in (0, 1, 2, 999_999)]
+    moments = [("a", f"/{path:02d}", time) for path in range(40) for time in times]
+    failed, succeeded = sorted(random.sample(moments, 900)), random.choices(moments, k=300)
+
+    def recovery_of(client, path, time):
+        return min((t for _, p, t in succeeded if p == path and time < t <= time + (at(5) - NOON)), default=None)
+
+    failures = frame(spark, "client_ip string, path string, failed_at timestamp", failed)
+    matched = recovery.with_next_success(failures, frame(spark, recovery.SUCCESSES.schema, succeeded))
+    assert sorted_rows(matched) == [(*failure, recovery_of(*failure)) for failure in failed]
+
+
 def test_sliced_ranks_equal_one_sort_for_any_text(spark):
     random = Random(5)
     names = {"".join(random.choices("01.-é😀￮\n", k=random.randrange(7))) for _ in range(1500)}
