@@ -7,8 +7,10 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logtide.functions.events import is_error, is_not_found, present
+from logtide.functions.events import is_error, is_not_found, present, total
 from logtide.functions.times import MICROS_PER_DAY, MICROS_PER_MINUTE, window_start
+from logtide.relational import union_all
+from logtide.settings import WINDOW_MINUTES
 
 _PAGE_ASSET = r"(?i)\.(css|js|png|gif|jpe?g|svg|ico|webp|woff2?)(\?|\z)"
 
@@ -28,17 +30,36 @@ def behaviour(events: DataFrame) -> DataFrame:
         is_not_found(),
         is_error(),
     ]
-    requests, paths, windows = F.count("*"), F.count_distinct(path), F.count_distinct(window_start("event_time"))
+    known = events.filter(present("client_ip"))
     hour = (F.pmod(F.unix_micros("event_time"), MICROS_PER_DAY) / (60 * MICROS_PER_MINUTE)).cast("int")
-    hours_of_day = F.bit_count(F.bit_or(F.call_function("shiftleft", F.lit(1), hour)))
+    totals = known.groupBy("client_ip").agg(
+        F.count("*").alias("requests"),
+        F.bit_count(F.bit_or(F.call_function("shiftleft", F.lit(1), hour))).alias("hours_of_day"),
+        *(F.count_if(habit).alias(f"habit_{number}") for number, habit in enumerate(habits)),
+    )
+    # In one aggregation with the distinct counts, a task would hold all these counters per path and per window.
+    counts = union_all([totals, _distinct_paths(known), _distinct_windows(known)])
+    requests, paths, windows = total("requests"), total("paths"), total("windows")
     features = F.array(
         *(F.log1p(count) for count in (requests, paths, windows)),
         paths / requests,
         windows / requests,
-        F.zeroifnull(hours_of_day),
-        *(F.count_if(habit) / requests for habit in habits),
+        total("hours_of_day"),
+        *(total(f"habit_{number}") / requests for number in range(len(habits))),
     )
-    return events.filter(present("client_ip")).groupBy("client_ip").agg(array_to_vector(features).alias("features"))
+    return counts.groupBy("client_ip").agg(array_to_vector(features).alias("features"))
+
+
+def _distinct_paths(events: DataFrame) -> DataFrame:
+    return events.groupBy("client_ip").agg(F.count_distinct("path").alias("paths"))
+
+
+def _distinct_windows(events: DataFrame) -> DataFrame:
+    """Each client's number of active ``windows``. A window is one bit, so 64 neighbours share a row."""
+    number = F.floor(F.unix_seconds(window_start("event_time")) / (60 * WINDOW_MINUTES))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(number, 64).cast("int"))
+    stretches = events.groupBy("client_ip", F.floor(number / 64)).agg(F.bit_or(bit).alias("active"))
+    return stretches.groupBy("client_ip").agg(F.sum(F.bit_count("active")).alias("windows"))
 
 
 def fit(clients: DataFrame, labels: DataFrame) -> LogisticRegressionModel | None:

@@ -1,3 +1,4 @@
+import re
 from datetime import timedelta
 
 import numpy as np
@@ -8,7 +9,7 @@ from logtide.models import forecast, robots, routing, segments, unusual
 from logtide.plans import learning
 from logtide.plans.common_sql import window
 from logtide.sources.archive import read_events, read_table
-from tests.support import NOON, at, event, events_frame, frame, query, rows, sorted_rows, write_archive
+from tests.support import NOON, at, event, events_frame, executed_plan, frame, query, rows, sorted_rows, write_archive
 
 
 def report(spark, folder):
@@ -50,6 +51,24 @@ def test_held_out_robots_are_recognised(spark, medium_archive, folder):
     assert np.mean(recalls) >= 0.85
 
 
+def test_habits_are_counted_per_client_and_not_per_path_or_window(spark):
+    plan = executed_plan(robots.behaviour(events_frame(spark, [event(), event(at(10), path="/b")])))
+    assert "Expand" not in plan
+    assert set(re.findall(r"keys=\[(.*?)#\d+\], functions=.*partial_count.*partial_count", plan)) == {"client_ip"}
+
+
+def test_behaviour_counts_each_path_and_window_once(spark):
+    before_1970 = -30_000_000
+    minutes = [start + step for start in (0, before_1970) for step in range(0, 1500, 5)]
+    regular = [event(at(minute), "a", f"/{minute % 3}") for minute in minutes]
+    events = [*regular, *regular[:199], event(None, "a", None, 404), event(None, "b", None, None), event(NOON, None)]
+    clients = {client: list(features) for client, features in robots.behaviour(events_frame(spark, events)).collect()}
+    assert clients == {
+        "a": pytest.approx([*np.log1p([800, 3, 300]), 3 / 800, 300 / 800, 24, *[0] * 8, 1 / 800, 1 / 800]),
+        "b": pytest.approx([np.log1p(1), *[0] * 15]),
+    }
+
+
 def test_held_out_labels_teach_nothing(spark):
     clients = robots.behaviour(events_frame(spark, [event(client_ip="a"), event(None, "b", None, None)]))
     model = robots.fit(clients, frame(spark, "client_labels", [("a", True, False), ("b", False, True)]))
