@@ -21,6 +21,8 @@ STATE_OPTIONS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # RocksDB would reserve 4 MB of disk for every state partition, however small, and again at every restart.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
 
 # A query copies the session's options as it starts, so queries that need different ones start in turn.

@@ -75,6 +75,14 @@ def test_a_window_closes_exactly_at_the_limit_and_its_state_is_released(spark, f
     assert group.queries["by_path"].lastProgress.stateOperators[0].numRowsTotal == 1
 
 
+def test_state_partitions_reserve_no_disk_beyond_what_they_hold(spark, folder):
+    start = partial(metrics.start_path_metrics, store=open_store(spark, folder))
+    replay(deliveries(spark, [event()]), folder, start)
+    local = Path(spark._jvm.org.apache.spark.util.Utils.getLocalDir(spark._jsc.getConf()))
+    files = [file.stat() for file in local.glob("StateStoreId*/workingDir*/MANIFEST-*")]
+    assert max(file.st_blocks * 512 - file.st_size for file in files) < 2**20
+
+
 def test_closed_windows_are_appended_once_and_open_ones_withheld(spark, folder):
     replay(late_deliveries(spark), folder, partial(metrics.start_closed_windows, folder=f"{folder}/closed"))
     closed = read_appended(spark, f"{folder}/closed", metrics.CLOSED_WINDOW_SCHEMA)
