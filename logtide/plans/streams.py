@@ -113,14 +113,14 @@ def stream_late_data(
     store = open_store(spark, folder)
 
     def start(group: StreamGroup, events: DataFrame) -> None:
+        # Spark reports dropped partial counts, not events. A delivery is one micro-batch, so it meets one watermark.
+        late = metrics.is_late(group.saved_watermark("by_path"), settings, "path")
         metrics.start_path_metrics(group, events, store, settings)
-        metrics.start_quarantine(group, events, folder, "path")
+        metrics.start_quarantine(group, events, folder, "path", late=late)
 
     counters = replay(weekly_deliveries(read_events(spark, data_dir)).values(), folder, start)
-    stored = store.by_path.read().drop("day")
-    (counted,) = stored.agg(total("hit_count")).first()
-    log.info("%d events set aside, %d dropped as late", counters["set_aside"], counters["admitted"] - counted)
-    return stored
+    log.info("%d events set aside, %d dropped as late", counters["set_aside"], counters["late"])
+    return store.by_path.read().drop("day")
 
 
 def stream_closed_windows(

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import json
 import logging
 from collections import Counter
 from collections.abc import Callable, Iterable
 from threading import Lock
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from logtide.folders import list_names, read_text
+from logtide.functions.times import EPOCH, instant
 from logtide.session import SHUFFLE_PARTITIONS, is_local, session_options, unless_set
 from logtide.sources.replay import deliver
 
@@ -82,6 +86,15 @@ class StreamGroup:
         """Start a query that appends each row exactly once to a Parquet table partitioned by ``day``."""
         self.start(name, rows.writeStream.format("parquet").partitionBy("day").option("path", folder))
 
+    def saved_watermark(self, name: str) -> Column:
+        """The watermark with which the query ``name`` will resume from its checkpoint; the epoch for a new query."""
+        commits = f"{self.checkpoints}/{name}/commits"
+        batches = [int(batch) for batch in list_names(self.spark, commits) if batch.isdigit()]
+        if not batches:
+            return instant(EPOCH)
+        commit = json.loads(read_text(self.spark, f"{commits}/{max(batches)}").splitlines()[-1])
+        return F.timestamp_millis(F.lit(commit["nextBatchWatermarkMs"]))
+
     def wait(self) -> None:
         while True:
             running = [query for query in self.queries.values() if query.isActive]

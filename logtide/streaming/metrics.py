@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logtide.functions.events import has_plausible_time, present
-from logtide.functions.times import EPOCH, instant, utc_day
+from logtide.functions.times import EPOCH, instant, utc_day, window_start
 from logtide.operators.messages import decode_messages
 from logtide.operators.metrics import WATERMARK_TIME, metrics_by_ip, metrics_by_path, metrics_by_status
 from logtide.operators.spikes import ip_spikes, status_spikes
@@ -90,10 +90,14 @@ def start_closed_windows(
     group.append_by_day("closed_windows", counts.withColumn("day", utc_day("window_start")), folder)
 
 
-def start_quarantine(group: StreamGroup, events: DataFrame, folder: str, *needed: str) -> None:
-    """Keep the events that ``within_lateness`` sets aside in a table below ``folder``, by day of arrival."""
+def start_quarantine(group: StreamGroup, events: DataFrame, folder: str, *needed: str, **counted: Column) -> None:
+    """Keep the events that ``within_lateness`` sets aside in a table below ``folder``, by day of arrival.
+
+    The group's counters get the events admitted, those set aside, and those that meet each ``counted`` condition.
+    """
     usable = _usable(needed)
-    counts = F.count_if(usable).alias("admitted"), F.count_if(~usable).alias("set_aside")
+    conditions = {"admitted": usable, "set_aside": ~usable, **counted}
+    counts = (F.count_if(condition).alias(name) for name, condition in conditions.items())
     set_aside = events.observe("quarantine", *counts).filter(~usable)
     group.append_by_day("quarantine", set_aside.withColumn("day", utc_day("received_at")), f"{folder}/{SET_ASIDE}")
 
@@ -106,11 +110,20 @@ def within_lateness(events: DataFrame, settings: MetricSettings, *needed: str) -
     """
     if settings.lateness_minutes is None:
         return events
-    # Spark's watermark starts at the epoch, which would make earlier stamps late before anything has arrived.
-    usable = events.filter(_usable(needed)).withColumn(WATERMARK_TIME, F.greatest("event_time", instant(EPOCH)))
+    usable = events.filter(_usable(needed)).withColumn(WATERMARK_TIME, _watermark_time())
     return usable.withWatermark(WATERMARK_TIME, f"{settings.lateness_minutes} minutes")
 
 
+def is_late(watermark: Column, settings: MetricSettings, *needed: str) -> Column:
+    """True for an event that is not set aside, but whose window ends at or before ``watermark``."""
+    return _usable(needed) & (_watermark_time() < window_start(watermark, settings.window_minutes))
+
+
+def _watermark_time() -> Column:
+    # Spark's watermark starts at the epoch, which would make earlier stamps late before anything has arrived.
+    return F.greatest("event_time", instant(EPOCH))
+
+
 def _usable(needed: tuple[str, ...]) -> Column:
     return present("event_time", *needed) & has_plausible_time()
 

@@ -184,6 +184,33 @@ def test_the_events_lost_to_lateness_are_reported_exactly(spark, tmp_path, caplo
     assert "1 events set aside, 3 dropped as late" in caplog.text
 
 
+def test_late_events_are_reported_without_scanning_the_stored_table(spark, tmp_path, caplog, monkeypatch):
+    read = ParquetTable.read
+    monkeypatch.setattr(ParquetTable, "read", lambda table: read(table).filter("raise_error('scanned') IS NULL"))
+    archive = write_archive(tmp_path, access_events=[event(at(30)), event(received_at=at(days=7))])
+    with caplog.at_level("INFO", "logtide"):
+        streams.stream_late_data(spark, archive)
+    assert "0 events set aside, 1 dropped as late" in caplog.text
+
+
+@pytest.mark.parametrize(
+    ("settings", "late"), [(MetricSettings(), 4), (MetricSettings(window_minutes=60, lateness_minutes=0), 1)]
+)
+def test_every_odd_event_is_counted_or_set_aside_or_reported_late(spark, tmp_path, caplog, settings, late):
+    ancient = utc("1969-12-31T23:00")
+    times = [at(20), at(20, microseconds=-1), NOON, NOON, ancient, None, at(days=4000)]
+    events = [
+        event(at(25), bytes=None),
+        event(ancient, received_at=NOON),
+        event(path=None, received_at=at(days=7)),
+        *(event(time, path="", received_at=at(days=14)) for time in times),
+    ]
+    with caplog.at_level("INFO", "logtide"):
+        stored = streams.stream_late_data(spark, write_archive(tmp_path, access_events=events), settings=settings)
+    assert f"3 events set aside, {late} dropped as late" in caplog.text
+    assert sum(hits for (hits,) in rows(stored, "hit_count")) == len(events) - 3 - late
+
+
 def test_a_table_of_many_files_is_streamed_in_place(spark, odd_archive, folder):
     read_events(spark, odd_archive).repartition(7).write.parquet(table_path(folder, "access_events"))
     registry = streams.stream_client_registry(spark, folder, f"{folder}/run")
