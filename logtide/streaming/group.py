@@ -19,12 +19,14 @@ from logtide.sources.replay import deliver
 
 log = logging.getLogger(__name__)
 
+_CHANGELOG = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
+
 # State for billions of keys does not fit on the heap, where Spark keeps it by default.
 STATE_OPTIONS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    _CHANGELOG: "true",
     # RocksDB would reserve 4 MB of disk for every state partition, however small, and again at every restart.
     "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
@@ -41,15 +43,24 @@ class StreamGroup:
     Start them inside a ``with`` block. Leaving it waits until all have ended, or until one fails, which stops
     the others and raises. With ``catch_up`` they end once they have read what was there at the start; otherwise
     they run on, with a micro-batch every ``interval_seconds``. ``counters`` sums what the queries report.
+
+    A micro-batch saves a log of its changes to the state, which a restart has to apply again row by row. With
+    ``snapshots`` it saves the state's new files instead, which suits queries that restart often.
     """
 
     def __init__(
-        self, spark: SparkSession, checkpoints: str, catch_up: bool = False, interval_seconds: int = 30
+        self,
+        spark: SparkSession,
+        checkpoints: str,
+        catch_up: bool = False,
+        interval_seconds: int = 30,
+        snapshots: bool = False,
     ) -> None:
         self.spark = spark
         self.checkpoints = checkpoints
         self.catch_up = catch_up
         self.interval_seconds = interval_seconds
+        self.snapshots = snapshots
         self.queries: dict[str, StreamingQuery] = {}
         self.counters: Counter[str] = Counter()
         self._counted_batch: dict[str, int] = {}
@@ -112,6 +123,8 @@ class StreamGroup:
 
     def _query_options(self, output_mode: str) -> dict[str, str]:
         defaults = dict(STATE_OPTIONS)
+        if self.snapshots:
+            defaults[_CHANGELOG] = "false"
         if is_local(self.spark):
             # State partitions are never coalesced, and Spark's default of 200 is meant for a cluster.
             defaults[SHUFFLE_PARTITIONS] = str(self.spark.sparkContext.defaultParallelism)
@@ -146,7 +159,7 @@ def replay(deliveries: Iterable[DataFrame], folder: str, start: Starter) -> Coun
     """Run a streaming job over ``deliveries``, one micro-batch each, resuming it from its checkpoints between."""
     counters: Counter[str] = Counter()
     for stream in deliver(deliveries, f"{folder}/inbox"):
-        with StreamGroup(stream.sparkSession, f"{folder}/checkpoints", catch_up=True) as group:
+        with StreamGroup(stream.sparkSession, f"{folder}/checkpoints", catch_up=True, snapshots=True) as group:
             start(group, stream)
         counters.update(group.counters)
     return counters

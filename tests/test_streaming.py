@@ -83,6 +83,14 @@ def test_state_partitions_reserve_no_disk_beyond_what_they_hold(spark, folder):
     assert max(file.st_blocks * 512 - file.st_size for file in files) < 2**20
 
 
+def test_a_replay_resumes_from_snapshots_and_redoes_no_earlier_changes(spark, folder):
+    store = open_store(spark, folder)
+    replay(deliveries(spark, [event()], [event()]), folder, partial(metrics.start_path_metrics, store=store))
+    assert {file.name for file in Path(folder).rglob("*.zip")} == {"1.zip", "2.zip"}
+    assert not list(Path(folder).rglob("*.changelog"))
+    assert rows(store.by_path.read(), "hit_count") == [(2,)]
+
+
 def test_closed_windows_are_appended_once_and_open_ones_withheld(spark, folder):
     replay(late_deliveries(spark), folder, partial(metrics.start_closed_windows, folder=f"{folder}/closed"))
     closed = read_appended(spark, f"{folder}/closed", metrics.CLOSED_WINDOW_SCHEMA)
