republish_events: write messages without sorting them

Symptom: A publishing task held all of its encoded messages, so it spilled once its input split was large.
Evidence: Spark sorted the JSON messages by topic partition ahead of the write. That sort took 151 MB in a task on 4.5 million events.
Fix: A task fills the files of up to 32 topic partitions at once, and they share the buffer of one row group. Publishing log files takes the same path.
Effect, together with 5 more commits on this code: at 1 GB of input CPU 672 -> 676 s, shuffle 0.00 -> 0.00 GB, spill 1.82 -> 0.00 GB, read 2.22 -> 2.19 GB, longest task 29 -> 28 s, peak JVM execution memory of a task 906 -> 0 MB; at 6 GB of input CPU 3189 -> 3049 s, shuffle 0.00 -> 0.00 GB, spill 9.64 -> 0.00 GB, read 13.48 -> 13.23 GB, longest task 36 -> 31 s, peak JVM execution memory of a task 1141 -> 0 MB; with hot keys, at 1 GB of input CPU 680 -> 621 s, shuffle 0.00 -> 0.00 GB, spill 1.88 -> 0.00 GB, read 2.20 -> 2.16 GB, longest task 31 -> 27 s, peak JVM execution memory of a task 906 -> 0 MB.

@@ -14,9 +14,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from logtide.folders import create_folder, exists, list_names
+from logtide.session import session_options
 
 DEFAULT_PARTITIONS = 3
 
+# A publishing task fills the files of up to this many partitions at once. They share the buffer of one row group.
+MOST_OPEN_FILES = 32
+_ROW_GROUP_BYTES = 128 * 2**20
+
 _FOLDER_SCHEMA = "msg_offset bigint, msg_key binary, msg_value binary, received_at timestamp, msg_partition int"
 _STREAM_LOG = "_spark_metadata"
 
@@ -39,7 +44,11 @@ class FolderTopic:
     def publish(self, messages: DataFrame) -> None:
         if exists(messages.sparkSession, f"{self.folder}/{_STREAM_LOG}"):
             raise ValueError(f"{self.folder} is fed by a stream, which would hide these messages")
-        self._records(messages).write.mode("append").partitionBy("msg_partition").parquet(self.folder)
+        open_files = min(self.partitions, MOST_OPEN_FILES)
+        writer = self._records(messages).write.option("parquet.block.size", _ROW_GROUP_BYTES // open_files)
+        # Spark holds and sorts a task's messages by partition, unless its open files stay below this limit.
+        with session_options(messages.sparkSession, {"spark.sql.maxConcurrentOutputFileWriters": str(open_files + 1)}):
+            writer.mode("append").partitionBy("msg_partition").parquet(self.folder)
 
     def stream_writer(self, messages: DataFrame) -> DataStreamWriter:
         names = list_names(messages.sparkSession, self.folder)

@@ -1,5 +1,6 @@
 """Building small inputs and comparing results."""
 
+import json
 import re
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -137,6 +138,28 @@ def days_scanned(result):
     return set(re.findall(r"\d{4}-\d\d-\d\d", " ".join(filters)))
 
 
+@contextmanager
+def finished_tasks(spark, folder):
+    """Yields a list that, after the block, holds the metrics of its tasks from an event log in the new ``folder``."""
+    folder.mkdir()
+    context, java, tasks = spark._jsc.sc(), spark._jvm, []
+    options = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    listener = java.org.apache.spark.scheduler.EventLoggingListener(
+        "log", java.scala.Option.empty(), java.java.net.URI(folder.as_uri()), options, context.hadoopConfiguration()
+    )
+    listener.start()
+    context.listenerBus().waitUntilEmpty()
+    context.addSparkListener(listener)
+    try:
+        yield tasks
+    finally:
+        context.listenerBus().waitUntilEmpty()
+        context.removeSparkListener(listener)
+        listener.stop()
+    logged = map(json.loads, (folder / "log").read_bytes().splitlines())
+    tasks.extend(entry["Task Metrics"] for entry in logged if "Task Metrics" in entry)
+
+
 @contextmanager
 def losing_shuffle_output(spark):
     """Tell Spark, as each job starts, that its worker is gone with all shuffle output. Yields those jobs' ids."""

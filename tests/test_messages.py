@@ -10,7 +10,7 @@ from logtide.operators.messages import MESSAGE_FIELDS, decode_messages, encode_e
 from logtide.plans.ingest import publish_events, republish_events
 from logtide.sources.archive import read_events
 from logtide.sources.topics import FolderTopic, KafkaTopic, from_kafka_records, open_topic, to_kafka_records
-from tests.support import NOON, at, event, events_frame, frame, records, rows
+from tests.support import NOON, at, event, events_frame, finished_tasks, frame, records, rows
 
 # Each value with its non-null decoded fields.
 DECODED = {
@@ -79,6 +79,34 @@ def test_publishing_reports_the_events_left_out(spark, folder):
     assert publish_events(events, FolderTopic(folder)) == {"sent": 2, "left_out": 2}
 
 
+@pytest.fixture
+def sorts_spill_early(spark):
+    options, threshold = spark._jsc.sc().env().conf(), "spark.shuffle.spill.numElementsForceSpillThreshold"
+    options.set(threshold, "100")
+    yield
+    options.remove(threshold)
+
+
+@pytest.mark.parametrize(("partitions", "spills"), [(1, False), (3, False), (50, True)])
+def test_publishing_spills_only_for_very_many_partitions(spark, tmp_path, sorts_spill_early, partitions, spills):
+    clients = ["", *(f"10.0.0.{number}" for number in range(200))] * 2
+    events = [event(None), event(client_ip=None), *(event(client_ip=client, path=None) for client in clients)]
+    topic, options = FolderTopic(str(tmp_path / "topic"), partitions), spark.conf.getAll
+
+    with finished_tasks(spark, tmp_path / "events") as tasks:
+        counts = publish_events(events_frame(spark, events).coalesce(1), topic)
+
+    assert [task["Disk Bytes Spilled"] > 0 for task in tasks] == [spills]
+    assert counts == {"sent": len(clients), "left_out": 2}
+    placed = topic.read(spark).filter(f"msg_partition = pmod(hash(msg_key), {partitions})")
+    assert sorted(key.decode() for (key,) in rows(placed, "msg_key")) == sorted(clients)
+    assert spark.conf.getAll == options
+
+
+def test_publishing_no_events_leaves_an_empty_topic(spark, empty_archive):
+    assert rows(republish_events(spark, empty_archive)) == []
+
+
 def test_a_folder_with_batch_messages_refuses_a_stream(spark, folder):
     topic = FolderTopic(folder)
     publish_events(events_frame(spark, [event()]), topic)
