stream_metric_store: decode a backlog once

Symptom: The job took 2,047 CPU seconds a GB on 800,000 messages: 1,930 in the JVM, 80 in GC, none in Python workers.
Evidence: The path, client and status branches each parsed the JSON and time of every message. Their scans took nearly half of all task CPU.
Fix: One query decodes the backlog into five Parquet columns. The three branches stream those, with their own checkpoints and in batches and tasks of the same size. Runs under a lateness limit and the stream-metrics command are unchanged.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1895 -> 1604 s, shuffle 0.54 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 0.64 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 176 -> 176 MB; at 6 GB of input CPU 3352 -> 2492 s, shuffle 2.70 -> 2.70 GB, spill 0.00 -> 0.00 GB, read 4.11 -> 3.53 GB, longest task 30 -> 30 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 1646 -> 1412 s, shuffle 0.55 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 0.64 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 176 -> 176 MB.

@@ -43,7 +43,8 @@ def stream_metric_store(
     """The whole streaming job: decode the messages and keep all five metric tables current."""
     folder = output or new_folder(spark, "stream")
     store = open_store(spark, folder)
-    start = partial(metrics.start_metric_store, store=store, quarantine=folder, settings=settings)
+    staging = f"{folder}/decoded"
+    start = partial(metrics.start_metric_store, store=store, quarantine=folder, settings=settings, staging=staging)
     _run_on_messages(spark, data_dir, folder, start, settings)
     return store_contents(store.read())
 

@@ -6,6 +6,8 @@ import json
 import logging
 from collections import Counter
 from collections.abc import Callable, Iterable
+from contextlib import ExitStack
+from math import ceil
 from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -64,6 +66,7 @@ class StreamGroup:
         self.queries: dict[str, StreamingQuery] = {}
         self.counters: Counter[str] = Counter()
         self._counted_batch: dict[str, int] = {}
+        self._scan_options = ExitStack()
 
     def __enter__(self) -> StreamGroup:
         return self
@@ -73,6 +76,7 @@ class StreamGroup:
             if error is None:
                 self.wait()
         finally:
+            self._scan_options.close()
             self.stop()
 
     def start(self, name: str, writer: DataStreamWriter, output_mode: str = "append") -> None:
@@ -97,13 +101,28 @@ class StreamGroup:
         """Start a query that appends each row exactly once to a Parquet table partitioned by ``day``."""
         self.start(name, rows.writeStream.format("parquet").partitionBy("day").option("path", folder))
 
+    def stage(self, name: str, rows: DataFrame, folder: str) -> DataFrame:
+        """Catch up with a costly stream once, into ``folder``, and return it as a stream for several queries.
+
+        Its micro-batches and tasks are about as large as those of ``rows``, but their bounds are not kept.
+        """
+        if not self.catch_up:
+            raise ValueError("only a group that catches up can stage a stream")
+        self.start(name, rows.writeStream.format("parquet").option("path", folder))
+        self.wait()
+        files = len(self.spark.read.schema(rows.schema).parquet(folder).inputFiles())
+        files_per_batch = max(1, ceil(files / max(1, self._finished_batches(name))))
+        # A file holds the rows of a whole task. Spark would pack several into one task because they are narrow.
+        tasks = max(files_per_batch, self.spark.sparkContext.defaultParallelism)
+        self._scan_options.enter_context(session_options(self.spark, {"spark.sql.files.minPartitionNum": str(tasks)}))
+        return self.spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+
     def saved_watermark(self, name: str) -> Column:
         """The watermark with which the query ``name`` will resume from its checkpoint; the epoch for a new query."""
-        commits = f"{self.checkpoints}/{name}/commits"
-        batches = [int(batch) for batch in list_names(self.spark, commits) if batch.isdigit()]
+        batches = self._finished_batches(name)
         if not batches:
             return instant(EPOCH)
-        commit = json.loads(read_text(self.spark, f"{commits}/{max(batches)}").splitlines()[-1])
+        commit = json.loads(read_text(self.spark, f"{self.checkpoints}/{name}/commits/{batches - 1}").splitlines()[-1])
         return F.timestamp_millis(F.lit(commit["nextBatchWatermarkMs"]))
 
     def wait(self) -> None:
@@ -121,6 +140,10 @@ class StreamGroup:
         for query in self.queries.values():
             query.stop()
 
+    def _finished_batches(self, name: str) -> int:
+        commits = list_names(self.spark, f"{self.checkpoints}/{name}/commits")
+        return max((int(batch) + 1 for batch in commits if batch.isdigit()), default=0)
+
     def _query_options(self, output_mode: str) -> dict[str, str]:
         defaults = dict(STATE_OPTIONS)
         if self.snapshots:

@@ -30,12 +30,18 @@ def start_metric_store(
     store: MetricStore,
     quarantine: str,
     settings: MetricSettings = DEFAULTS,
+    staging: str | None = None,
 ) -> None:
     """Start the path, client and status branches on a stream of messages.
 
     Under a lateness limit, events with a missing or far-future time are kept in a table below ``quarantine``.
+
+    Each branch decodes the messages for itself. A group that catches up on a backlog can name a ``staging`` folder,
+    into which they are decoded once for all branches. That folder must be kept as long as the checkpoints.
     """
     events = decode_messages(messages)
+    if staging and settings.lateness_minutes is None:
+        events = group.stage("decoded", events.select("event_time", "path", "bytes", "client_ip", "status"), staging)
     start_path_metrics(group, events, store, settings)
     start_ip_metrics(group, events, store, settings)
     start_status_metrics(group, events, store, settings)

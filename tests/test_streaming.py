@@ -11,9 +11,10 @@ from logtide import MetricSettings
 from logtide.operators.messages import encode_events
 from logtide.operators.visits import session_fragments
 from logtide.plans import streams, streams_sql
+from logtide.plans.metrics import store_contents
 from logtide.settings import BACKLOG
-from logtide.sources.archive import read_events, table_path
-from logtide.sources.replay import deliver
+from logtide.sources.archive import read_events, read_table, table_path
+from logtide.sources.replay import deliver, stream_table
 from logtide.sources.store import open_store
 from logtide.sources.tables import ParquetTable, read_appended
 from logtide.streaming import alerts, ingest, metrics, recovery, sessions
@@ -27,6 +28,7 @@ from tests.support import (
     event,
     events_frame,
     executed_plan,
+    finished_tasks,
     frame,
     rows,
     sorted_rows,
@@ -120,6 +122,36 @@ def test_a_spike_spread_over_replayed_micro_batches_is_stored_once_and_whole(spa
     assert sorted_rows(store.anomalies.read(), "subject", "value", "threshold") == [("10.0.0.1", 5, 4), ("4xx", 5, 5)]
 
 
+def test_a_staged_backlog_is_decoded_once_and_counted_once_across_a_crash(spark, odd_archive, folder):
+    read_table(spark, odd_archive, "log_messages").repartition(3).write.parquet(table_path(folder, "log_messages"))
+    store, messages = open_store(spark, folder), stream_table(spark, folder, "log_messages", f"{folder}/inbox")
+    with CrashingGroup(spark, f"{folder}/checkpoints", catch_up=True) as group:
+        metrics.start_metric_store(group, messages, store, folder, BACKLOG, staging=f"{folder}/decoded")
+    plans = {name: query._jsq.explainInternal(False) for name, query in group.queries.items()}
+    assert plans.keys() == {"decoded", "by_path", "by_ip", "by_status"}
+    assert [name for name, plan in plans.items() if "from_json" in plan] == ["decoded"]
+    stored_so_far = store_contents(store.read()).count()
+
+    resumed = streams.stream_metric_store(spark, folder, output=folder).toArrow()
+
+    assert 0 < stored_so_far < len(resumed)
+    assert_matches_sql(resumed, odd_archive, streams_sql.STREAM_METRIC_STORE)
+
+
+def test_staging_makes_no_micro_batch_or_task_larger(spark, tmp_path):
+    spark.range(120, numPartitions=12).write.parquet(str(tmp_path / "input"))
+    stream = spark.readStream.schema("id bigint").option("maxFilesPerTrigger", 6).parquet(str(tmp_path / "input"))
+    options, batches = spark.conf.getAll, []
+    with StreamGroup(spark, str(tmp_path / "checkpoints"), catch_up=True) as group:
+        staged = group.stage("staged", stream.repartition(10), str(tmp_path / "staged"))
+        with finished_tasks(spark, tmp_path / "events") as tasks:
+            group.for_each_batch("reader", staged, lambda batch, _: batches.append(len(batch.collect())))
+            group.wait()
+    assert batches == [60, 60]
+    assert [task["Input Metrics"]["Records Read"] for task in tasks] == [6] * 20
+    assert spark.conf.getAll == options
+
+
 def test_one_failing_branch_ends_the_others_and_the_session_is_left_as_it_was(spark, folder):
     def fail(batch, label):
         raise OSError("the store is full")
