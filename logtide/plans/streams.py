stream_metric_store: stop counting a backlog's state rows

Symptom: With decoding shared, updating the stream state took half of the task CPU.
Evidence: Spark looks every key up again before writing it, only to report the state's row count. The path branch's four state stages took 4 CPU seconds each.
Fix: Jobs that stream an archived table as a backlog turn that count off, so their progress reports 0 state rows. They release no state, so the count only repeated the size of the stored tables. Streams under a lateness limit keep it.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1895 -> 1604 s, shuffle 0.54 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 0.64 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 176 -> 176 MB; at 6 GB of input CPU 3352 -> 2492 s, shuffle 2.70 -> 2.70 GB, spill 0.00 -> 0.00 GB, read 4.11 -> 3.53 GB, longest task 30 -> 30 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 1646 -> 1412 s, shuffle 0.55 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 0.64 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 176 -> 176 MB.

@@ -231,7 +231,8 @@ def _run(
 ) -> None:
     """Run a job over an archived table. Only a backlog, whose result no order can change, is read in any order."""
     if settings.lateness_minutes is None:
-        with StreamGroup(spark, f"{folder}/checkpoints", catch_up=True) as group:
+        # A backlog releases no state, so its row count would only repeat that of the stored tables.
+        with StreamGroup(spark, f"{folder}/checkpoints", catch_up=True, count_state=False) as group:
             start(group, stream_table(spark, data_dir, table, f"{folder}/inbox", *columns))
     else:
         replay(weekly_deliveries(read_table(spark, data_dir, table).select(columns)).values(), folder, start)

@@ -22,6 +22,7 @@ from logtide.sources.replay import deliver
 log = logging.getLogger(__name__)
 
 _CHANGELOG = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
+_COUNT_STATE = "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows"
 
 # State for billions of keys does not fit on the heap, where Spark keeps it by default.
 STATE_OPTIONS = {
@@ -47,7 +48,8 @@ class StreamGroup:
     they run on, with a micro-batch every ``interval_seconds``. ``counters`` sums what the queries report.
 
     A micro-batch saves a log of its changes to the state, which a restart has to apply again row by row. With
-    ``snapshots`` it saves the state's new files instead, which suits queries that restart often.
+    ``snapshots`` it saves the state's new files instead, which suits queries that restart often. Without
+    ``count_state`` Spark reports the state's total rows as 0, which saves a lookup for every row written.
     """
 
     def __init__(
@@ -57,12 +59,14 @@ class StreamGroup:
         catch_up: bool = False,
         interval_seconds: int = 30,
         snapshots: bool = False,
+        count_state: bool = True,
     ) -> None:
         self.spark = spark
         self.checkpoints = checkpoints
         self.catch_up = catch_up
         self.interval_seconds = interval_seconds
         self.snapshots = snapshots
+        self.count_state = count_state
         self.queries: dict[str, StreamingQuery] = {}
         self.counters: Counter[str] = Counter()
         self._counted_batch: dict[str, int] = {}
@@ -148,6 +152,8 @@ class StreamGroup:
         defaults = dict(STATE_OPTIONS)
         if self.snapshots:
             defaults[_CHANGELOG] = "false"
+        if not self.count_state:
+            defaults[_COUNT_STATE] = "false"
         if is_local(self.spark):
             # State partitions are never coalesced, and Spark's default of 200 is meant for a cluster.
             defaults[SHUFFLE_PARTITIONS] = str(self.spark.sparkContext.defaultParallelism)

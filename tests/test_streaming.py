@@ -3,6 +3,7 @@ from datetime import timedelta
 from functools import partial
 from pathlib import Path
 from random import Random
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -152,6 +153,15 @@ def test_staging_makes_no_micro_batch_or_task_larger(spark, tmp_path):
     assert spark.conf.getAll == options
 
 
+def test_a_backlog_does_not_count_the_rows_of_its_state(spark, folder, monkeypatch):
+    start = Mock(wraps=metrics.start_metric_store)
+    monkeypatch.setattr(metrics, "start_metric_store", start)
+    as_messages(events_frame(spark, [event()])).coalesce(1).write.parquet(table_path(folder, "log_messages"))
+    assert rows(streams.stream_metric_store(spark, folder), "value") == [(1,)] * 4
+    (state,) = start.call_args.args[0].queries["by_path"].lastProgress.stateOperators
+    assert (state.numRowsUpdated, state.numRowsTotal) == (1, 0)
+
+
 def test_one_failing_branch_ends_the_others_and_the_session_is_left_as_it_was(spark, folder):
     def fail(batch, label):
         raise OSError("the store is full")
